@@ -1,0 +1,94 @@
+"""Judging and publishing the forecasts that outside forecasters hand in."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from auditcast.functions.forecast_metrics import error_aggregates, percent_text
+from auditcast.functions.values import is_finite
+from auditcast.operators.forecast_logs import (
+    EVALUATE,
+    FORECASTER,
+    PREDICT,
+    forecast_steps,
+    latest_runs,
+    with_actuals,
+    with_distance_to_all_forecasts,
+)
+from auditcast.operators.series import SERIES, year_vectors
+from auditcast.runtime import materialize
+from auditcast.sources.store import Outputs
+from auditcast.sources.tables import read_table
+
+# CSV has no arrays, so the published table holds these two columns as JSON lists.
+_LIST_COLUMNS = {"series_names": "array<string>", "forecasts": "array<double>"}
+_PUBLISHED_COLUMNS = "model_name string, panel_id bigint, yr int, series_names string, forecasts string"
+
+
+def align_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every step of every evaluation run its year, the reading observed then, and the residual."""
+    runs = read_table(spark, data_dir, "forecast_runs").where(F.col("run_kind") == EVALUATE)
+    pairs = with_actuals(forecast_steps(runs), read_table(spark, data_dir, "series_points"), "left")
+    residual = (F.col("actual") - F.col("forecast")).alias("residual")
+    return pairs.select("run_id", "step", "yr", "forecast", "actual", residual)
+
+
+def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report RMSE, MAE and MAPE of each forecaster's latest evaluation of each series.
+
+    ``mape_all_pairs`` compares every actual with every forecast of the run, whatever their years.
+    """
+    pairs = with_distance_to_all_forecasts(_latest_pairs(spark, data_dir), FORECASTER)
+    errors = pairs.groupBy(*FORECASTER).agg(
+        F.count("*").cast("int").alias("n_pairs"),
+        *error_aggregates("actual", "forecast"),
+        (100 * F.avg(F.try_divide("mean_distance", F.abs("actual")))).alias("mape_all_pairs"),
+    )
+    return errors.withColumn("mape_text", percent_text("mape"))
+
+
+def logged_champion_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = 2
+) -> DataFrame:
+    """Publish, per series, the predictions of the forecaster whose latest evaluation has the lowest RMSE.
+
+    Only forecasters with ``horizon`` finite predictions compete. Stores the result as CSV in ``forecasts``.
+    """
+    errors = _latest_pairs(spark, data_dir).groupBy(*FORECASTER).agg(*error_aggregates("actual", "forecast"))
+    predictions = (
+        latest_runs(read_table(spark, data_dir, "forecast_runs"), PREDICT)
+        .withColumn("forecasts", F.slice("forecasts", 1, horizon))
+        .where(F.size(F.filter("forecasts", is_finite)) == horizon)
+    )
+    # Nine significant digits, so that the order of summation never decides between equal forecasters.
+    rounded = F.format_string("%.8e", "rmse").cast("double")
+    candidate = F.struct(rounded, "model_name", F.col("rmse").alias("rmse_val"), "origin_yr", "forecasts")
+    winners = errors.join(predictions, list(FORECASTER)).groupBy(*SERIES).agg(F.min(candidate).alias("best"))
+    steps = forecast_steps(winners.select(*SERIES, "best.*"))
+    champions = materialize(steps.select(*SERIES, "step", "yr", "model_name", "rmse_val", "forecast"))
+    Outputs(spark, output_dir).write_csv(forecasts=champions)
+    return champions
+
+
+def publish_forecast_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Lay out each forecaster's latest predictions as year by series, and publish them as CSV.
+
+    Returns the published ``forecast_table`` as it reads back. A rerun replaces it.
+    """
+    runs = latest_runs(read_table(spark, data_dir, "forecast_runs"), PREDICT)
+    table = year_vectors(forecast_steps(runs), runs, ["model_name", "panel_id"], "forecast")
+    outputs = Outputs(spark, output_dir)
+    outputs.write_csv(forecast_table=table.withColumns({name: F.to_json(name) for name in _LIST_COLUMNS}))
+    return read_forecast_table(outputs)
+
+
+def read_forecast_table(outputs: Outputs) -> DataFrame:
+    """The table that :func:`publish_forecast_table` published last."""
+    published = outputs["forecast_table"].read_csv(_PUBLISHED_COLUMNS)
+    return published.withColumns({name: F.from_json(name, kind) for name, kind in _LIST_COLUMNS.items()})
+
+
+def _latest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    runs = latest_runs(read_table(spark, data_dir, "forecast_runs"), EVALUATE)
+    return with_actuals(forecast_steps(runs), read_table(spark, data_dir, "series_points"))

@@ -1,0 +1,101 @@
+"""Loading, checking and reshaping yearly series."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from auditcast.functions.values import finite, is_finite
+from auditcast.operators import series
+from auditcast.operators.series import CELL, SERIES, WindowShape
+from auditcast.sources import series_files
+from auditcast.sources.store import Outputs
+from auditcast.sources.tables import read_table
+
+
+def ingest_series_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn wide CSV files, one column per series, into a long table.
+
+    Stores it as ``readings``, and the rejected files and lines, with a reason, as ``quarantine``.
+    """
+    return _ingest(read_table(spark, data_dir, "series_files"), Outputs(spark, output_dir))
+
+
+def ingest_series_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Like :func:`ingest_series_files`, for a folder of CSV files whose headers may differ."""
+    return _ingest(series_files.read_series_files(spark, data_dir), Outputs(spark, output_dir))
+
+
+def series_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every series for repeats, blanks, missing years, a constant value and its panel's years."""
+    points = read_table(spark, data_dir, "series_points")
+    cells = points.groupBy(*CELL, finite("reading").alias("reading")).count()
+    point_yr = F.when(F.col("reading").isNotNull(), F.col("yr"))
+    checked = cells.groupBy(*SERIES).agg(
+        F.sum(F.col("count") - 1).alias("n_repeats"),
+        F.count("reading").alias("n_points"),
+        F.count_if(F.col("reading").isNull()).alias("n_blank"),
+        F.min(point_yr).alias("first_yr"),
+        F.max(point_yr).alias("last_yr"),
+        (F.max(point_yr).cast("bigint") - F.min(point_yr) + 1 - F.count("reading")).alias("n_missing"),
+        (F.min("reading") == F.max("reading")).alias("is_constant"),
+    )
+    panels = points.where(is_finite("reading")).groupBy("panel_id").agg(F.count_distinct("yr").alias("n_yrs"))
+    covers = F.when(F.col("n_points") > 0, F.col("n_points") == F.col("n_yrs"))
+    return checked.join(panels, "panel_id", "left").withColumn("covers_panel", covers).drop("n_yrs")
+
+
+def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each request with its series' years and readings, or say that its panel or series is unknown."""
+    points = read_table(spark, data_dir, "series_points")
+    panels = points.select("panel_id").distinct().withColumn("known_panel", F.lit(True))
+    status = (
+        F.when(F.col("known_panel").isNull(), "unknown_panel")
+        .when(F.col("yrs").isNull(), "unknown_series")
+        .otherwise("ok")
+    )
+    return (
+        read_table(spark, data_dir, "series_requests")
+        .join(panels, "panel_id", "left")
+        .join(series.histories(points), list(SERIES), "left")
+        .select("request_id", status.alias("status"), "yrs", "readings")
+    )
+
+
+def chrono_split(spark: SparkSession, data_dir: str, n_in: int = WindowShape.n_in) -> DataFrame:
+    """Split each series in time into 80% train and 20% valid, marking what validation windows draw on."""
+    return series.with_time_split(read_table(spark, data_dir, "series_points"), context=n_in + 1)
+
+
+def stack_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack each panel's series into one vector per year, in code point order of their names."""
+    return series.panel_vectors(read_table(spark, data_dir, "series_points"))
+
+
+def sliding_windows(
+    spark: SparkSession, data_dir: str, n_in: int = WindowShape.n_in, n_out: int = WindowShape.n_out
+) -> DataFrame:
+    """Cut every series into windows of ``n_in`` inputs and the next ``n_out`` targets."""
+    points = series.finite_points(read_table(spark, data_dir, "series_points"))
+    return series.supervised_windows(points, SERIES, "reading", WindowShape(n_in, n_out))
+
+
+def sliding_windows_multi(
+    spark: SparkSession, data_dir: str, n_in: int = WindowShape.n_in, n_out: int = WindowShape.n_out
+) -> DataFrame:
+    """Cut every panel into windows of vectors, over the years in which all its series have a reading."""
+    vectors = series.panel_vectors(read_table(spark, data_dir, "series_points"))
+    complete = vectors.where(F.forall("readings", lambda reading: reading.isNotNull()))
+    return series.supervised_windows(complete, ["panel_id"], "readings", WindowShape(n_in, n_out))
+
+
+def latest_window(spark: SparkSession, data_dir: str, n_in: int = WindowShape.n_in) -> DataFrame:
+    """Take each series' last ``n_in`` points as the input of its next forecast."""
+    latest = series.latest_inputs(read_table(spark, data_dir, "series_points"), n_in)
+    return latest.where(F.col("inputs").isNotNull())
+
+
+def _ingest(files: DataFrame, outputs: Outputs) -> DataFrame:
+    lines = series_files.checked_lines(files)
+    stored = outputs.write(readings=series_files.long_readings(lines), quarantine=series_files.rejections(lines))
+    return stored["readings"]
