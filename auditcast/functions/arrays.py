@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from auditcast.functions.values import as_column
 
 
+def array_sum(values: Column | str) -> Column:
+    """The sum of an array without nulls."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def array_mean(values: Column | str) -> Column:
     """The mean of an array without nulls; null if it is empty."""
-    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-    return F.try_divide(total, F.size(values))
+    return F.try_divide(array_sum(values), F.size(values))
 
 
 def interpolate(start: Column | str, end: Column | str, share: Column | str) -> Column:
@@ -25,3 +29,14 @@ def values_by_name(names: Column | str, entries: Column | str) -> Column:
     no_value = F.lit(None).cast("double").alias("value")
     blanks = F.transform(absent, lambda name: F.struct(name.alias("name"), no_value))
     return F.sort_array(F.concat(entries, blanks))["value"]
+
+
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The inner product of two arrays."""
+    return array_sum(F.zip_with(left, right, lambda a, b: a * b))
+
+
+def differences(values: Column | str, lag: int) -> Column:
+    """Each element minus the one ``lag`` places before it, which leaves ``lag`` elements fewer."""
+    length = F.greatest(F.size(values) - lag, F.lit(0))
+    return F.zip_with(F.slice(values, lag + 1, length), F.slice(values, 1, length), lambda now, then: now - then)
