@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from auditcast.functions.values import as_column
 
 
+def constant_array(values: Sequence[float]) -> Column:
+    """A long array literal. ``lit`` would call into the JVM several times per element."""
+    return F.expr(f"array({', '.join(f'{value!r}d' for value in values)})")
+
+
 def array_sum(values: Column | str) -> Column:
     """The sum of an array without nulls."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

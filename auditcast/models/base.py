@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
+import logging
 import math
+import threading
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Callable, Hashable, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
+from itertools import product
+from typing import ClassVar, TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditcast.functions.class_metrics import DEFAULT_THRESHOLD, predicted_class
+from auditcast.functions.class_metrics import DEFAULT_THRESHOLD
 from auditcast.operators.features import FeatureModel, FeatureOptions
 from auditcast.operators.oversampling import balance_classes
-from auditcast.runtime import materialize
+from auditcast.runtime import concurrently, empty_frame, materialize
+
+View = TypeVar("View")
 
 FEATURE_COLUMNS = ("numbers", "slots", "neighbor_slots", "u")
+HELD_OUT_SCORES = "split_no int, candidate_no int, label int, score double, weight bigint"
 MAX_SHARD_ROWS = 1 << 20
 
+logger = logging.getLogger(__name__)
+
 
-@dataclass(frozen=True)
+@dataclass
 class TrainingData:
     """One split of labelled reports, ready for any classifier.
 
@@ -33,15 +44,15 @@ class TrainingData:
     train: DataFrame
     held_out: DataFrame
     n_rows: int
+    _views: dict = field(default_factory=dict, init=False, repr=False)
+    _lock: threading.RLock = field(default_factory=threading.RLock, init=False, repr=False)
 
     @classmethod
     def prepare(cls, fitting: DataFrame, held_out: DataFrame, options: FeatureOptions) -> TrainingData:
         """Fit the features on the usable reports in ``fitting`` and balance their classes."""
         features = FeatureModel.fit(fitting, options)
         balanced, n_rows = balance_classes(materialize(features.examples(fitting)))
-        identity = ("row_id", "copy_no")
-        sharded = balanced.repartition(shard_count(n_rows), *identity).sortWithinPartitions(*identity)
-        return cls(features, materialize(sharded), features.examples(held_out), n_rows)
+        return cls(features, shard(balanced, n_rows, "row_id", "copy_no"), features.examples(held_out), n_rows)
 
     @property
     def n_numbers(self) -> int:
@@ -53,14 +64,27 @@ class TrainingData:
         """The length of the indicator vector."""
         return self.features.n_slots
 
+    def view(self, build: Callable[..., View], *arguments: Hashable) -> View:
+        """``build(self, *arguments)``, computed once, so that all fits on this split share their input."""
+        with self._lock:
+            if (build, arguments) not in self._views:
+                self._views[build, arguments] = build(self, *arguments)
+            return self._views[build, arguments]
+
 
-def shard_count(n_rows: int) -> int:
-    """How many partitions to train on.
+def shard(rows: DataFrame, n_rows: int, *identity: str) -> DataFrame:
+    """Materialize about ``n_rows`` rows in sorted partitions to train on.
 
     Every shard sends back a model-sized update per pass, so their number grows with the square root of the
     rows until shards reach ``MAX_SHARD_ROWS``. It doesn't depend on the cluster, and so neither do models.
     """
-    return max(math.ceil(math.sqrt(n_rows / 600)), math.ceil(n_rows / MAX_SHARD_ROWS), 1)
+    n_shards = max(math.ceil(math.sqrt(n_rows / 600)), math.ceil(n_rows / MAX_SHARD_ROWS), 1)
+    return materialize(rows.repartition(n_shards, *identity).sortWithinPartitions(*identity))
+
+
+def stored_held_out(data: TrainingData) -> DataFrame:
+    """A view of the held-out examples for repeated use. They are a fraction of the training rows."""
+    return shard(data.held_out, data.n_rows // 8, "row_id")
 
 
 def passed_columns(examples: DataFrame) -> list[str]:
@@ -86,24 +110,41 @@ def indicator_entries(examples: DataFrame) -> Column:
 class Model(ABC):
     """A fitted classifier."""
 
-    threshold: float = DEFAULT_THRESHOLD
-
     @abstractmethod
     def score(self, examples: DataFrame) -> DataFrame:
         """Replace the feature columns by ``score``, which is higher for likelier frauds."""
 
-    def predict(self, examples: DataFrame) -> DataFrame:
-        """:meth:`score`, and ``prediction``: 1 above the threshold, else 0."""
-        return self.score(examples).withColumn("prediction", predicted_class("score", self.threshold))
-
     def history(self) -> DataFrame | None:
         """The course of the training, for models that record one."""
         return None
 
 
 class Classifier(ABC):
-    """The settings of a learning method."""
+    """The settings of a learning method. A score above its ``threshold`` predicts fraud."""
+
+    threshold: ClassVar[float] = DEFAULT_THRESHOLD
 
     @abstractmethod
     def fit(self, data: TrainingData) -> Model:
         """Learn from ``data.train``, which must hold both classes."""
+
+    @classmethod
+    def held_out_scores(cls, splits: Sequence[TrainingData], candidates: Sequence[Classifier]) -> DataFrame:
+        """Fit every candidate on every split, and score that split's held-out examples.
+
+        The result has the ``HELD_OUT_SCORES`` columns; a row stands for ``weight`` examples. A fit that
+        fails is logged and has no rows. Subclasses override this to share work between the fits.
+        """
+
+        def attempt(pair: tuple[int, int]) -> DataFrame | None:
+            data, candidate = splits[pair[0]], candidates[pair[1]]
+            try:
+                scores = candidate.fit(data).score(data.view(stored_held_out))
+            except Exception:
+                logger.exception("Fitting %s failed", candidate)
+                return None
+            return scores.select(*map(F.lit, pair), "label", "score", F.lit(1))
+
+        spark = splits[0].train.sparkSession
+        scored = concurrently(spark, attempt, product(range(len(splits)), range(len(candidates))))
+        return reduce(DataFrame.union, (s for s in scored if s is not None), empty_frame(spark, HELD_OUT_SCORES))

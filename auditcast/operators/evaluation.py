@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from auditcast.functions.arrays import constant_array
 from auditcast.functions.class_metrics import (
     CONFUSION_CELLS,
     REPORT_METRICS,
@@ -80,7 +81,7 @@ def sketched_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     Each class is replaced by ``AUC_QUANTILES`` evenly spaced quantiles from a mergeable sketch. That moves
     its distribution function by at most half a step plus the sketch's error, whatever the scores look like.
     """
-    shares = F.expr(f"array({', '.join(f'{(i + 0.5) / AUC_QUANTILES}d' for i in range(AUC_QUANTILES))})")
+    shares = constant_array([(i + 0.5) / AUC_QUANTILES for i in range(AUC_QUANTILES)])
     sketches = scores.groupBy(*by, "label").agg(
         F.count("*").alias("n"), F.percentile_approx("score", shares, SKETCH_ACCURACY).alias("quantiles")
     )

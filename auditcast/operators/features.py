@@ -37,11 +37,13 @@ class FeatureOptions:
         one_hot: Replace both keys by indicators.
         pair_means: Add the measures' means per seller and product.
         poly: Add the degree-2 terms of quantity and value.
+        scale_keys: Give models standardised keys instead of raw codes, where keys are numbers.
     """
 
     one_hot: bool = False
     pair_means: bool = False
     poly: bool = False
+    scale_keys: bool = False
 
     @property
     def number_columns(self) -> tuple[str, ...]:
@@ -79,7 +81,7 @@ class FeatureModel:
     @classmethod
     def fit(cls, reports: DataFrame, options: FeatureOptions) -> FeatureModel:
         """Learn from :func:`usable_reports`."""
-        scaler = Scaler.fit(reports, SCALED)
+        scaler = Scaler.fit(reports, SCALED + KEYS if options.scale_keys else SCALED)
         means, means_bytes = None, 0
         if options.pair_means:
             averages = (F.avg(scaler.scaled(name)).alias(mean) for name, mean in zip(SCALED, PAIR_MEANS))
@@ -87,14 +89,23 @@ class FeatureModel:
             means_bytes = means.agg(F.sum(row_bytes(means))).first()[0] or 0
         return cls(options, scaler, means, means_bytes, Vocabulary.fit(reports) if options.one_hot else None)
 
+    @property
+    def slots_per_key(self) -> tuple[int, ...]:
+        """How many positions of the indicator vector each key takes; empty without indicators."""
+        if not self.vocabulary:
+            return ()
+        if self.vocabulary.width > MAX_INDICATORS:
+            return (MAX_INDICATORS // len(KEYS),) * len(KEYS)
+        return tuple(size + 1 for size in self.vocabulary.sizes.values())
+
     @property
     def n_slots(self) -> int:
-        """The length of the indicator vector that models see; 0 without indicators."""
-        return min(self.vocabulary.width, MAX_INDICATORS) if self.vocabulary else 0
+        """The length of the indicator vector that models see."""
+        return sum(self.slots_per_key)
 
     def transform(self, reports: DataFrame) -> DataFrame:
         """Standardise the measures and add the optional features as named columns."""
-        features = self.scaler.transform(reports)
+        features = reports.withColumns({name: self.scaler.scaled(name) for name in SCALED})
         if self.options.pair_means:
             features = lookup_join(features, self.pair_means, KEYS, self.pair_means_bytes)
             features = features.fillna(0.0, list(PAIR_MEANS))
@@ -113,12 +124,14 @@ class FeatureModel:
         """
         slots = [F.col(f"{key}_slot") for key in KEYS] if self.vocabulary else []
         if slots and self.vocabulary.width > self.n_slots:
-            per_key = self.n_slots // len(slots)
+            per_key = self.slots_per_key[0]
             slots = [number * per_key + F.pmod(F.xxhash64(s), per_key) for number, s in enumerate(slots)]
+        scaled_keys = {key: self.scaler.scaled(key) for key in KEYS if self.options.scale_keys}
+        numbers = (scaled_keys.get(name, name) for name in self.options.number_columns)
         return self.transform(reports).select(
             "row_id",
             "label",
             *carried,
-            F.array(*self.options.number_columns).alias("numbers"),
+            F.array(*numbers).alias("numbers"),
             F.array(*slots).cast("array<int>").alias("slots"),
         )

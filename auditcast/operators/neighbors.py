@@ -20,7 +20,7 @@ from auditcast.functions.draws import random_uniform
 from auditcast.operators.batches import extended_schema, flat_map_batches, to_matrix, to_vector
 from auditcast.operators.joins import visit_cells
 from auditcast.operators.kdtree import KdTree
-from auditcast.runtime import materialize
+from auditcast.runtime import empty_frame, materialize
 
 # Sizes count coordinates, not rows, so that they bound memory in any number of dimensions.
 CELL_COORDINATES = 1 << 18
@@ -53,7 +53,7 @@ def nearest_neighbors(
     n_donors, n_axes = donors.agg(F.count("*"), F.max(F.size("point"))).first()
     search = _Search(queries, donors, k, len(within))
     if n_donors == 0:
-        return queries.sparkSession.createDataFrame([], search.schema)
+        return empty_frame(queries.sparkSession, search.schema)
     if n_donors * n_axes <= CELL_COORDINATES:
         return _search_broadcast(queries, donors, search)
 

@@ -10,9 +10,7 @@ from auditcast.operators.imputation import clean, fill_within_product, has_keys
 from auditcast.runtime import materialize
 from auditcast.sources.report_files import REPORT_FIELDS, parse_report_lines, read_report_lines
 from auditcast.sources.store import Outputs
-from auditcast.sources.tables import SCHEMAS, read_table, require_columns, table_path
-
-REPORT_COLUMNS = "row_id bigint, id string, prod string, quant double, val double, insp string"
+from auditcast.sources.tables import SCHEMAS, read_checked_reports, read_table
 
 
 def ingest_report_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,9 +36,11 @@ def clean_reports(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Stores the result as CSV in ``cleaned``, and the reports without a seller or product in ``quarantine``.
     """
-    reports, outputs = checked_reports(spark, data_dir), Outputs(spark, output_dir)
+    reports, outputs = read_checked_reports(spark, data_dir), Outputs(spark, output_dir)
     outputs["quarantine"].write(reports.where(~has_keys()).withColumn("reason", F.lit("null_key")))
-    return store_cleaned(reports, outputs)
+    cleaned = materialize(clean(reports))
+    outputs["cleaned"].write_csv(cleaned)
+    return cleaned
 
 
 def impute_within_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,18 +48,6 @@ def impute_within_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_within_product(read_table(spark, data_dir, "reports"))
 
 
-def checked_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw reports, after checking the stored table's columns and types."""
-    return require_columns(spark.read.parquet(table_path(data_dir, "reports")), REPORT_COLUMNS)
-
-
-def store_cleaned(reports: DataFrame, outputs: Outputs) -> DataFrame:
-    """Clean raw reports, store them as CSV in ``cleaned`` and return them."""
-    cleaned = materialize(clean(reports))
-    outputs["cleaned"].write_csv(cleaned)
-    return cleaned
-
-
 def read_cleaned(outputs: Outputs) -> DataFrame:
     """A stored cleaned table, in the layout that the classifier jobs take."""
     return outputs["cleaned"].read_csv(SCHEMAS["coded_reports"])

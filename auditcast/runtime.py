@@ -8,14 +8,17 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from auditcast.sources import filesystem
 
@@ -66,6 +69,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
+    """A DataFrame of a few result rows. They live in its plan, so using it starts no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
+
+
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A DataFrame without rows."""
+    return small_frame(spark, [], schema)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy."""
     return spark.sparkContext.defaultParallelism

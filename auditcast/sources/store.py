@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from auditcast.runtime import concurrently, scratch_folder
+from auditcast.runtime import concurrently, empty_frame, scratch_folder
 from auditcast.sources import filesystem
 
 MARKER = ".committed"
@@ -137,7 +137,7 @@ class KeyedTable(StoredResult):
         """The current rows, or those from before version ``before``. An unwritten table is empty."""
         snapshot, changes = self._layers(before)
         if not changes:
-            return self._scan(snapshot) if snapshot else self.spark.createDataFrame([], self.schema)
+            return self._scan(snapshot) if snapshot else empty_frame(self.spark, self.schema)
         changed = self._scan(changes[0]) if len(changes) == 1 else self._latest_per_key(changes)
         return self._overlay(self._scan(snapshot), changed) if snapshot else changed
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+REPORT_COLUMNS = "row_id bigint, id string, prod string, quant double, val double, insp string"
+
 SCHEMAS = {
-    "reports": "row_id bigint, id string, prod string, quant double, val double, insp string, "
-    "reported_at timestamp",
+    "reports": f"{REPORT_COLUMNS}, reported_at timestamp",
     "report_lines": "line_id bigint, file_name string, line_no int, line_text string",
     "coded_reports": "row_id bigint, id double, prod double, quant double, val double, insp string",
     "inspections": "inspection_id bigint, row_id bigint, verdict string, inspected_at timestamp",
@@ -34,6 +35,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_checked_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the raw reports, after checking that the stored table has their columns and types."""
+    return require_columns(spark.read.parquet(table_path(data_dir, "reports")), REPORT_COLUMNS)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read an input table as a stream of its files, with its declared schema."""
     # A plain path has to be a folder; a pattern matches a single file as well.
