@@ -45,7 +45,7 @@ class TrainingData:
     held_out: DataFrame
     n_rows: int
     _views: dict = field(default_factory=dict, init=False, repr=False)
-    _lock: threading.RLock = field(default_factory=threading.RLock, init=False, repr=False)
+    _locks: dict = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def prepare(cls, fitting: DataFrame, held_out: DataFrame, options: FeatureOptions) -> TrainingData:
@@ -66,7 +66,7 @@ class TrainingData:
 
     def view(self, build: Callable[..., View], *arguments: Hashable) -> View:
         """``build(self, *arguments)``, computed once, so that all fits on this split share their input."""
-        with self._lock:
+        with self._locks.setdefault((build, arguments), threading.Lock()):
             if (build, arguments) not in self._views:
                 self._views[build, arguments] = build(self, *arguments)
             return self._views[build, arguments]
@@ -87,6 +87,13 @@ def stored_held_out(data: TrainingData) -> DataFrame:
     return shard(data.held_out, data.n_rows // 8, "row_id")
 
 
+def per_candidate(scored: DataFrame, split_no: int, candidate_nos: list[int]) -> DataFrame:
+    """``HELD_OUT_SCORES`` rows from examples whose ``score`` is an array with an element per candidate."""
+    numbered = scored.withColumn("candidate_no", F.lit(candidate_nos).cast("array<int>"))
+    each = numbered.select("label", F.inline(F.arrays_zip("candidate_no", "score")))
+    return each.withColumns({"split_no": F.lit(split_no), "weight": F.lit(1).cast("bigint")})
+
+
 def passed_columns(examples: DataFrame) -> list[str]:
     """The columns that scoring passes through: all but the features."""
     return [name for name in examples.columns if name not in FEATURE_COLUMNS]

@@ -114,16 +114,18 @@ class Blocks:
         changed = self.flat_map(lambda block, *tag: [_entry(*tag, change(block, *tag))], _SCHEMA)
         return replace(self, frame=changed)
 
-    def totals(self, measure: Callable[[Any, Any, int], Arrays], requests: Sequence) -> list[Arrays | None]:
+    def totals(
+        self, measure: Callable[[Any, Any, int], Arrays], requests: Sequence, answer_bytes: int = 0
+    ) -> list[Arrays | None]:
         """Per source, the sum over its blocks of ``measure(block, requests[source], number)``.
 
-        The requests are broadcast, and the answers should be about their size. They are added in a tree,
-        always in block order, so that the sum doesn't depend on which task finishes first.
+        The requests are broadcast. The answers, taken to be as large unless ``answer_bytes`` says more, are
+        added in a tree and in block order, so that the sum doesn't depend on which task finishes first.
         """
         payloads = [pickle.dumps(request, pickle.HIGHEST_PROTOCOL) for request in requests]
         shared = self.frame.sparkSession.sparkContext.broadcast(payloads)
         partial = self.map(lambda block, i, number: measure(block, pickle.loads(shared.value[i]), number)).frame
-        fan_in = max(2, min(MAX_SUMMANDS, MAX_SUMMAND_BYTES // sum(map(len, payloads))))
+        fan_in = max(2, min(MAX_SUMMANDS, MAX_SUMMAND_BYTES // max(answer_bytes, sum(map(len, payloads)))))
         remaining = self.n_blocks
         while remaining > fan_in:
             teams = partial.withColumn("team", F.floor(F.col("number") / fan_in)).groupBy("source", "team")

@@ -1,4 +1,4 @@
-"""Pieces of gradient descent that the neural networks share."""
+"""Pieces of gradient descent that several learners share."""
 
 from __future__ import annotations
 
@@ -30,6 +30,13 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
+def scatter(shares: np.ndarray, columns: np.ndarray, width: int) -> np.ndarray:
+    """A dense matrix with each row's ``shares`` added at its ``columns``."""
+    dense = np.zeros((len(shares), width), shares.dtype)
+    np.add.at(dense, (np.arange(len(shares))[:, None], columns), shares)
+    return dense
+
+
 def adam_state(weights: np.ndarray) -> np.ndarray:
     """Three rows: the weights, and the running means of their gradient and of its square."""
     return np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditcast.functions.class_metrics import predicted_class
+from auditcast.functions.values import is_inspected
 from auditcast.models.base import Classifier, Model, TrainingData
 from auditcast.operators import evaluation
 from auditcast.operators.features import FeatureModel, FeatureOptions, usable_reports
-from auditcast.operators.splits import SCORE, TRAIN, VALID, with_cohort
+from auditcast.operators.splits import SCORE, TRAIN, VALID, holdout_cohort
 from auditcast.runtime import materialize, spread
 
 
@@ -25,8 +26,10 @@ class Experiment:
     """
 
     def __init__(self, coded: DataFrame, valid_share: float = 0.2, seed: int = 42):
-        self.reports = with_cohort(usable_reports(coded), valid_share, seed)
-        self.labelled = materialize(self.reports.where(F.col("label").isNotNull()))
+        usable = usable_reports(coded)
+        labelled = materialize(usable.where(is_inspected()))
+        cohort = holdout_cohort(labelled, valid_share, seed)
+        self.reports, self.labelled = usable.withColumn("cohort", cohort), labelled.withColumn("cohort", cohort)
         counts = self.labelled.groupBy("cohort", "label").count().collect()
         self._counts = {(cohort, label): n_rows for cohort, label, n_rows in counts}
 

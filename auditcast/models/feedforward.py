@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 
 from auditcast.models.blocks import Blocks, Examples
-from auditcast.models.descent import Shape, adam_state, adam_step, initial_weights, split_weights
+from auditcast.models.descent import Shape, adam_state, adam_step, initial_weights, scatter, split_weights
 
 # Every indicator costs a row of weights that each shard sends back. More than this share rows.
 MAX_INDICATOR_INPUTS = 1 << 16
@@ -86,13 +86,6 @@ class Network:
         return signals[-1], backward
 
 
-def scatter(shares: np.ndarray, columns: np.ndarray, width: int) -> np.ndarray:
-    """A dense matrix with each row's ``shares`` added at its ``columns``."""
-    dense = np.zeros((len(shares), width), shares.dtype)
-    np.add.at(dense, (np.arange(len(shares))[:, None], columns), shares)
-    return dense
-
-
 @dataclass(frozen=True)
 class Trainer:
     """Mini-batch Adam on ``loss``. ``summarize`` turns a shard's per-row figures into an array that adds up."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer, classification
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from auditcast.functions.values import sigmoid
+from auditcast.models import linear
 from auditcast.models.base import Classifier, Model, TrainingData, indicator_entries, passed_columns
 from auditcast.runtime import materialize
 
@@ -45,6 +48,12 @@ class LogisticRegression(Classifier):
         )
         return FromEstimator(estimator).fit(data)
 
+    @classmethod
+    def held_out_scores(cls, splits: Sequence[TrainingData], candidates: Sequence[LogisticRegression]) -> DataFrame:
+        """Minimises the same convex loss as :meth:`fit`, for all candidates in shared passes over the data."""
+        objectives = [linear.Objective(m.c, None, m.fit_intercept, m.max_iter, m.tol) for m in candidates]
+        return linear.held_out_margins(splits, objectives, linear.logistic_loss).withColumn("score", sigmoid("score"))
+
 
 @dataclass(frozen=True)
 class DecisionTree(Classifier):

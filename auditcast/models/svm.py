@@ -1,44 +1,25 @@
-"""Soft-margin support vector machines with a linear or a radial kernel.
-
-An exact kernel machine is quadratic in the rows. The radial kernel is therefore approximated from a fixed
-number of landmark rows (Nyström; Williams and Seeger, 2001), which makes the problem linear. It is solved by
-L-BFGS, with loss and gradient summed over the shards. All fits of a search advance in the same Spark job,
-whereas MLlib's ``LinearSVC`` would take hundreds of jobs for each of them.
-"""
+"""Soft-margin support vector machines with a linear or a radial kernel."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from typing import ClassVar, NamedTuple
+from typing import ClassVar
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditcast.functions.draws import random_bits
-from auditcast.models import lbfgs
+from auditcast.models import linear
 from auditcast.models.base import Classifier, Model, TrainingData
-from auditcast.models.blocks import Blocks, Examples
-from auditcast.models.feedforward import scatter
 from auditcast.models.scoring import apply_model
-from auditcast.runtime import concurrently
-
-CHUNK_ROWS = 1024
-MAX_WEIGHTS_PER_JOB = 1 << 22
-TOLERANCE = 1e-4
-
-logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class SupportVectorMachine(Classifier):
     """Minimises ``c`` times the summed hinge loss plus half the squared norm. The score is the signed margin.
 
-    The ``rbf`` kernel is ``exp(-gamma * squared distance)``; the ``linear`` one ignores ``gamma``.
+    The ``rbf`` kernel is ``exp(-gamma * squared distance)``, approximated as :mod:`auditcast.models.linear`
+    describes. The ``linear`` one ignores ``gamma``.
     """
 
     threshold: ClassVar[float] = 0.0
@@ -46,184 +27,32 @@ class SupportVectorMachine(Classifier):
     c: float = 10.0
     gamma: float = 0.1
     kernel: str = "rbf"
-    n_landmarks: int = 256
     max_passes: int = 100
+    tol: float = 1e-4
 
     def __post_init__(self):
         if self.kernel not in ("linear", "rbf"):
             raise ValueError(f"kernel must be linear or rbf, not {self.kernel!r}")
 
     def fit(self, data: TrainingData) -> MarginModel:
-        (machines,) = _fit_together([data], [self])
-        if not machines.separators:
+        (models,) = linear.fit_together([data], [self._objective()], linear.hinge_loss)
+        if not models.candidate_nos:
             raise ArithmeticError(f"Fitting {self} failed")
-        return MarginModel(machines)
+        return MarginModel(models)
 
     @classmethod
     def held_out_scores(cls, splits: Sequence[TrainingData], candidates: Sequence[SupportVectorMachine]) -> DataFrame:
-        width = max(data.n_numbers + data.n_slots for data in splits)
-        per_job = max(MAX_WEIGHTS_PER_JOB // (width * len(candidates)), 1)
-        fits = [m for i in range(0, len(splits), per_job) for m in _fit_together(splits[i : i + per_job], candidates)]
-
-        def scores_of(split_no: int) -> DataFrame:
-            margins = apply_model(splits[split_no].held_out, fits[split_no], "score array<double>")
-            numbered = margins.withColumn("candidate_no", F.lit(list(fits[split_no].separators)).cast("array<int>"))
-            each = numbered.select("label", F.inline(F.arrays_zip("candidate_no", "score")))
-            return each.withColumns({"split_no": F.lit(split_no), "weight": F.lit(1).cast("bigint")})
-
-        return reduce(DataFrame.union, map(scores_of, range(len(splits))))
+        return linear.held_out_margins(splits, [machine._objective() for machine in candidates], linear.hinge_loss)
 
-
-class Separator(NamedTuple):
-    """A decision function. Its ``weights`` are per landmark, or per feature if ``gamma`` is ``None``."""
-
-    gamma: float | None
-    weights: np.ndarray
-    intercept: float
-
-
-@dataclass(frozen=True)
-class Machines:
-    """The separators of several candidates on one split, which share its landmarks and kernel values."""
-
-    landmarks: Examples
-    separators: dict[int, Separator]
-
-    def __call__(self, batch: pa.RecordBatch) -> np.ndarray:
-        """The margins, as rows by separators."""
-        return np.vstack([margins for _, _, margins in self._chunks(Examples.from_arrow(batch))])
-
-    def hinge(self, shard: Examples) -> list[np.ndarray]:
-        """Per separator one vector: the hinge loss, and its gradient by the intercept and by the weights."""
-        totals = [np.zeros(2 + len(separator.weights)) for separator in self.separators.values()]
-        for chunk, kernels, margins in self._chunks(shard):
-            sign = 2 * chunk.labels[:, None] - 1
-            shortfall = np.maximum(1 - sign * margins, 0)
-            pulls = (-sign * (shortfall > 0)).T.copy()
-            for total, separator, loss, pull in zip(totals, self.separators.values(), shortfall.sum(axis=0), pulls):
-                total[:2] += loss, pull.sum()
-                dense = chunk.numbers if separator.gamma is None else kernels[separator.gamma]
-                total[2 : 2 + dense.shape[1]] += pull @ dense
-                if separator.gamma is None:
-                    pulled = (chunk.shares * pull[:, None]).astype(float)
-                    np.add.at(total, 2 + dense.shape[1] + chunk.slots.ravel(), pulled.ravel())
-        return totals
-
-    def _chunks(self, examples: Examples) -> Iterator[tuple[Examples, dict[float, np.ndarray], np.ndarray]]:
-        gammas = {separator.gamma for separator in self.separators.values()} - {None}
-        distances_of = _distances_to(self.landmarks) if gammas else lambda _: None
-        for chunk in examples.chunks(CHUNK_ROWS):
-            distances = distances_of(chunk)
-            kernels = {gamma: _shifted_kernel(distances, gamma) for gamma in gammas}
-            margins = np.empty((len(chunk), len(self.separators)))
-            for column, (gamma, weights, intercept) in enumerate(self.separators.values()):
-                if gamma is None:
-                    of_numbers, of_slots = np.split(weights, [chunk.numbers.shape[1]])
-                    margin = chunk.numbers @ of_numbers + (chunk.shares * of_slots[chunk.slots]).sum(axis=1)
-                else:
-                    margin = kernels[gamma] @ weights.astype(np.float32)
-                margins[:, column] = margin + intercept
-            yield chunk, kernels, margins
+    def _objective(self) -> linear.Objective:
+        return linear.Objective(self.c, self.gamma if self.kernel == "rbf" else None, True, self.max_passes, self.tol)
 
 
 @dataclass(frozen=True)
 class MarginModel(Model):
     """A fitted support vector machine."""
 
-    machines: Machines
+    models: linear.LinearModels
 
     def score(self, examples: DataFrame) -> DataFrame:
-        return apply_model(examples, self.machines, "score array<double>").withColumn("score", F.col("score")[0])
-
-
-class _Problem:
-    """One candidate on one split, in coordinates scaled so that the loss curves about equally in each."""
-
-    def __init__(self, machine: SupportVectorMachine, landmarks: Examples, n_rows: int, n_slots: int):
-        self.c, self.gamma = machine.c, machine.gamma if machine.kernel == "rbf" else None
-        if self.gamma is None:
-            self.centre = np.append(landmarks.numbers.mean(axis=0), np.zeros(n_slots))
-            variances = np.append(landmarks.numbers.var(axis=0), np.full(n_slots, 2 / max(n_slots, 1)))
-        else:
-            kernel = _shifted_kernel(_distances_to(landmarks)(landmarks), self.gamma).astype(float)
-            self.centre = kernel.mean(axis=0)
-            strengths, axes = np.linalg.eigh(kernel - self.centre - self.centre[:, None] + self.centre.mean())
-            kept = strengths > 1e-5
-            self.basis, variances = axes[:, kept] / np.sqrt(strengths[kept]), strengths[kept] / len(landmarks)
-        self.scale = np.append(self.c * n_rows, 1 + self.c * n_rows * variances) ** -0.5
-        self.solver = lbfgs.minimize(np.zeros(len(self.scale)), machine.max_passes, TOLERANCE)
-        self.point, self.is_solved = next(self.solver), False
-
-    def separator(self) -> Separator:
-        intercept, weights = np.split(self.point * self.scale, [1])
-        weights = weights if self.gamma is None else self.basis @ weights
-        return Separator(self.gamma, weights, intercept[0] - self.centre @ weights)
-
-    def advance(self, hinge: np.ndarray) -> None:
-        """Take the hinge loss and gradient at the current point, and move on."""
-        weights, by_weights = (self.point * self.scale)[1:], hinge[2:] - hinge[1] * self.centre
-        by_weights = by_weights if self.gamma is None else self.basis.T @ by_weights
-        gradient = np.append(self.c * hinge[1], self.c * by_weights + weights) * self.scale
-        try:
-            self.point = self.solver.send((self.c * hinge[0] + weights @ weights / 2, gradient))
-        except StopIteration as end:
-            self.point, self.is_solved = end.value, True
-
-
-def _fit_together(splits: Sequence[TrainingData], candidates: Sequence[SupportVectorMachine]) -> list[Machines]:
-    """Fit every candidate on every split, with one Spark job per step. Failed fits are left out."""
-    draw = partial(_draw_landmarks, max(candidate.n_landmarks for candidate in candidates))
-    landmarks = concurrently(splits[0].train.sparkSession, draw, splits)
-    problems = [dict(_pose(candidates, rows, data)) for rows, data in zip(landmarks, splits)]
-
-    def machines(chosen: list[dict[int, _Problem]]) -> list[Machines]:
-        return [Machines(rows, {n: p.separator() for n, p in own.items()}) for rows, own in zip(landmarks, chosen)]
-
-    with Blocks.pack([data.train for data in splits], Examples.from_arrow) as shards:
-        while any(unsolved := [{n: p for n, p in own.items() if not p.is_solved} for own in problems]):
-            answers = shards.totals(lambda shard, asked, _: asked.hinge(shard), machines(unsolved))
-            for own, hinges in zip(unsolved, answers):
-                for problem, hinge in zip(own.values(), hinges):
-                    problem.advance(hinge)
-    return machines(problems)
-
-
-def _pose(
-    candidates: Sequence[SupportVectorMachine], landmarks: Examples, data: TrainingData
-) -> Iterator[tuple[int, _Problem]]:
-    for number, candidate in enumerate(candidates):
-        try:
-            with np.errstate(invalid="raise", divide="raise", over="raise"):
-                problem = _Problem(candidate, landmarks, data.n_rows, data.n_slots)
-        except (ArithmeticError, np.linalg.LinAlgError):
-            logger.exception("Fitting %s failed", candidate)
-        else:
-            yield number, problem
-
-
-def _draw_landmarks(n_landmarks: int, data: TrainingData) -> Examples:
-    drawn = data.train.orderBy(random_bits(0, "landmarks", "copy_no", "row_id")).limit(n_landmarks)
-    return Examples.from_arrow(drawn.toArrow())
-
-
-def _distances_to(landmarks: Examples):
-    """A function for the squared distances of examples to the landmarks, keeping indicators sparse."""
-    used, column = np.unique(landmarks.slots, return_inverse=True)
-    by_slot = scatter(landmarks.shares, column.reshape(landmarks.slots.shape), len(used) + 1).T.copy()
-    row_of = np.full(used.max(initial=0) + 2, len(used))
-    row_of[used] = np.arange(len(used))
-
-    def distances(examples: Examples) -> np.ndarray:
-        total = (examples.shares**2).sum(axis=1)[:, None] + (landmarks.shares**2).sum(axis=1)
-        for own, theirs in zip(examples.numbers.T, landmarks.numbers.T):
-            total += (own[:, None] - theirs) ** 2
-        for slots, shares in zip(examples.slots.T, examples.shares.T):
-            total -= 2 * shares[:, None] * by_slot[row_of.take(slots, mode="clip")]
-        return total
-
-    return distances
-
-
-def _shifted_kernel(distances: np.ndarray, gamma: float) -> np.ndarray:
-    """The radial kernel minus 1. The intercept absorbs the shift, which saves digits when gamma is tiny."""
-    return np.exp(np.float32(-gamma) * distances) - 1
+        return apply_model(examples, self.models, "score array<double>").withColumn("score", F.col("score")[0])

@@ -1,8 +1,7 @@
-"""Four boosting methods.
+"""Boosting methods whose trees split each node on its own.
 
-Three descend the log loss with second-order steps and differ in how a tree grows: level by level (Chen and
-Guestrin, 2016), best leaf first (Ke et al., 2017) or symmetrically (Prokhorenkova et al., 2018). The fourth
-is real-valued AdaBoost (Zhu et al., 2009).
+Two descend the log loss with second-order steps, and grow trees level by level (Chen and Guestrin, 2016) or
+best leaf first (Ke et al., 2017). The third is real-valued AdaBoost (Zhu et al., 2009).
 """
 
 from __future__ import annotations
@@ -16,9 +15,9 @@ import numpy as np
 
 from auditcast.models.trees.binning import Binning
 from auditcast.models.trees.boosting import Booster, Ensemble
-from auditcast.models.trees.cells import CellBlock, Cells
-from auditcast.models.trees.growth import Sapling, SymmetricTree, Tree, Walkers, spell_leaves
-from auditcast.models.trees.histograms import Criterion, Histogram, best_splits, level_gains, tally
+from auditcast.models.trees.cells import CellBlock, Cells, on_grid
+from auditcast.models.trees.growth import Sapling, Tree, Walkers
+from auditcast.models.trees.histograms import Criterion, Histogram, best_splits
 
 Statistics = Callable[[CellBlock], np.ndarray]
 
@@ -56,37 +55,6 @@ class LeafwiseBoosting(Booster):
         return _newton_boost(cells, criterion, self.n_rounds, self.learning_rate, depth, self.max_leaves)
 
 
-@dataclass(frozen=True)
-class SymmetricBoosting(Booster):
-    """All nodes of a level share one split. Leaf values take ``leaf_steps`` Newton steps."""
-
-    n_rounds: int = 1_000
-    depth: int = 6
-    learning_rate: float = 0.03
-    l2: float = 3.0
-    leaf_steps: int = 1
-    max_bins: int = 64
-
-    def boost(self, cells: Cells) -> Ensemble:
-        if self.l2 <= 0:
-            raise ValueError("Symmetric trees have empty leaves, so l2 must be positive")
-        binning, n_rows, trees = cells.binning, cells.n_rows, []
-        gains_of = partial(level_gains, binning=binning, criterion=Criterion(l2=self.l2))
-        for _ in range(self.n_rounds):
-            splits = ()
-            for level in range(self.depth):
-                gains = sum(cells.judge(partial(_tally_level, binning, n_rows, splits), gains_of, 2, 2**level))
-                # Equal gains differ by rounding, depending on how the nodes were grouped.
-                splits += (int(gains.astype(np.float32).argmax()),)
-            value = np.zeros(2**self.depth)
-            for _ in range(self.leaf_steps):
-                gradient, hessian = cells.total(partial(_leaf_derivatives, binning, n_rows, splits, value))
-                value = value - (gradient + self.l2 * value) / (hessian + self.l2)
-            trees.append(SymmetricTree(splits, self.learning_rate * value))
-            cells.add(trees[-1])
-        return Ensemble(binning, trees)
-
-
 @dataclass(frozen=True)
 class AdaBoost(Booster):
     """SAMME.R on Gini trees. It ends early only when one tree classifies every training row right."""
@@ -99,17 +67,18 @@ class AdaBoost(Booster):
     def boost(self, cells: Cells) -> Ensemble:
         trees, log_total = [], math.log(cells.n_rows)
         for _ in range(self.n_rounds):
-            weights = partial(_exponential_weights, log_total)
-            sapling = _grow(cells, weights, Criterion(), self.max_depth)
-            fraud, both, n_fraud, n_both = cells.total(partial(_leaf_classes, cells.binning, sapling.tree, weights))
-            shares = np.maximum(np.array([fraud, both - fraud]) / np.maximum(both, 1e-300), np.finfo(float).eps)
-            value = self.learning_rate * np.log(shares[0] / shares[1]) / 2
+            sapling = _grow(cells, partial(_gini_statistics, log_total), Criterion(), self.max_depth)
+            measure = partial(_leaf_classes, cells.binning, sapling.tree, log_total, cells.n_rows)
+            coarse, fine, rows = cells.total(measure, 3 * sapling.sums.nbytes)
+            ok, fraud = weights = coarse + fine
+            shares = np.maximum(weights / np.maximum(ok + fraud, 1e-300), np.finfo(float).eps)
+            value = self.learning_rate * np.log(shares[1] / shares[0]) / 2
             trees.append(sapling.finish(value))
-            if not np.where(value > 0, n_both - n_fraud, n_fraud).any():
+            if not np.where(value > 0, rows[0], rows[1]).any():
                 break
             cells.add(trees[-1])
             # The reweighted total follows from the leaves, so normalising takes no pass of its own.
-            log_total += math.log(fraud @ np.exp(-value) + (both - fraud) @ np.exp(value))
+            log_total += math.log(fraud @ np.exp(-value) + ok @ np.exp(value))
         return Ensemble(cells.binning, trees, scale=2 / (self.learning_rate * len(trees)))
 
 
@@ -144,57 +113,27 @@ def _tally_frontier(
     return block.memo.tally(binning, tree, frontier)
 
 
-def _symmetric_state(binning: Binning, n_rows: int, splits: tuple[int, ...], block: CellBlock):
-    """Each cell's leaf under ``splits``, and its derivatives."""
-    if block.memo is None:
-        block.memo = (0, np.zeros(len(block.label), dtype=np.intp), _derivatives(n_rows, block, block.margin))
-    depth, leaf, derivatives = block.memo
-    block.memo = (len(splits), spell_leaves(binning, block.bins, splits[depth:], leaf), derivatives)
-    return block.memo[1:]
-
-
-def _tally_level(binning: Binning, n_rows: int, splits: tuple[int, ...], block: CellBlock) -> Histogram:
-    leaf, derivatives = _symmetric_state(binning, n_rows, splits, block)
-    return tally(leaf, block.bins, derivatives, 2 ** len(splits), binning.n_bins)
-
-
-def _leaf_derivatives(
-    binning: Binning, n_rows: int, splits: tuple[int, ...], value: np.ndarray, block: CellBlock
-) -> np.ndarray:
-    leaf, _ = _symmetric_state(binning, n_rows, splits, block)
-    return _sum_by(leaf, _derivatives(n_rows, block, block.margin + value[leaf]), len(value))
-
-
-def _leaf_classes(binning: Binning, tree: Tree, weights: Statistics, block: CellBlock) -> np.ndarray:
-    statistics = [*weights(block), block.weight * block.label, block.weight]
-    return _sum_by(tree.descend(binning, block.bins), statistics, len(tree.left))
-
-
-def _sum_by(leaf: np.ndarray, statistics, n_leaves: int) -> np.ndarray:
-    return np.array([np.bincount(leaf, statistic, n_leaves) for statistic in statistics])
-
-
 def _newton_statistics(n_rows: int, with_rows: bool, block: CellBlock) -> np.ndarray:
-    derivatives = _derivatives(n_rows, block, block.margin)
-    return np.vstack([derivatives, block.weight]) if with_rows else derivatives
+    """The gradient and Hessian of each cell's log loss, and optionally its rows."""
+    probability = 1 / (1 + np.exp(np.minimum(-block.margin, 700)))
+    statistics = [probability - block.label, probability * (1 - probability), np.ones_like(probability)]
+    return on_grid(block.weight * statistics[: 3 if with_rows else 2], n_rows)
 
 
-def _derivatives(n_rows: int, block: CellBlock, margin: np.ndarray) -> np.ndarray:
-    """The gradient and Hessian of each cell's log loss."""
-    probability = 1 / (1 + np.exp(np.minimum(-margin, 700)))
-    weighted = block.weight * probability
-    return _on_grid(np.array([weighted - block.weight * block.label, weighted * (1 - probability)]), n_rows)
+def _exponential_weights(log_total: float, block: CellBlock) -> np.ndarray:
+    """Each cell's weight under AdaBoost. Over all blocks they sum to 1."""
+    return block.weight * np.exp((1 - 2 * block.label) * block.margin - log_total)
 
 
-def _exponential_weights(log_total: float, block: CellBlock) -> np.ndarray:
-    """Each cell's fraud weight and weight under AdaBoost; the weights sum to about 1."""
-    weight = _on_grid(block.weight * np.exp((1 - 2 * block.label) * block.margin - log_total), 1)
+def _gini_statistics(log_total: float, block: CellBlock) -> np.ndarray:
+    weight = on_grid(_exponential_weights(log_total, block), 1)
     return np.array([weight * block.label, weight])
 
 
-def _on_grid(values: np.ndarray, largest_sum: int) -> np.ndarray:
-    """Snap to a binary grid on which all sums are exact, so that trees don't depend on the order of adding."""
-    offset = 1.5 * 2.0 ** (largest_sum.bit_length() + 4)
-    values += offset
-    values -= offset
-    return values
+def _leaf_classes(binning: Binning, tree: Tree, log_total: float, n_rows: int, block: CellBlock) -> np.ndarray:
+    """Weights and rows by class and leaf. Weights span many magnitudes, so they come in two exact parts."""
+    weight, n_nodes = _exponential_weights(log_total, block), len(tree.left)
+    coarse = on_grid(weight.copy(), 1)
+    fine = on_grid((weight - coarse) * 2.0**47, n_rows) / 2.0**47
+    place = block.label.astype(np.intp) * n_nodes + tree.descend(binning, block.bins)
+    return np.array([np.bincount(place, part, 2 * n_nodes).reshape(2, -1) for part in (coarse, fine, block.weight)])

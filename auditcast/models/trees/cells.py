@@ -43,8 +43,8 @@ class Cells(ABC):
         self.binning, self.n_rows = binning, n_rows
 
     @abstractmethod
-    def total(self, measure: Callable[[CellBlock], np.ndarray]) -> np.ndarray:
-        """The sum of ``measure`` over all blocks."""
+    def total(self, measure: Callable[[CellBlock], np.ndarray], n_bytes: int) -> np.ndarray:
+        """The sum of ``measure``, an array of about ``n_bytes``, over all blocks."""
 
     @abstractmethod
     def judge(
@@ -68,9 +68,9 @@ class SpreadCells(Cells):
         super().__init__(table.binning, n_rows)
         self._store(Blocks.pack([table.cells], CellBlock))
 
-    def total(self, measure):
-        binning, pending = self.binning, self._pending
-        ((summed,),) = self._blocks.totals(lambda block, trees, _: [measure(block.add(binning, *trees))], [pending])
+    def total(self, measure, n_bytes):
+        request = (self.binning, *self._pending)
+        ((summed,),) = self._blocks.totals(lambda block, trees, _: [measure(block.add(*trees))], [request], n_bytes)
         return summed
 
     def judge(self, tally, judge, n_stats, n_nodes):
@@ -95,7 +95,7 @@ class BlockCells(Cells):
         self._block = CellBlock(cells)
         super().__init__(binning, int(self._block.weight.sum()))
 
-    def total(self, measure):
+    def total(self, measure, n_bytes):
         return measure(self._block)
 
     def judge(self, tally, judge, n_stats, n_nodes):
@@ -103,3 +103,11 @@ class BlockCells(Cells):
 
     def add(self, tree):
         self._block.add(self.binning, tree)
+
+
+def on_grid(values: np.ndarray, largest_sum: int) -> np.ndarray:
+    """Snap, in place, to a binary grid on which sums are exact, so that trees don't depend on the order of adding."""
+    offset = 1.5 * 2.0 ** (largest_sum.bit_length() + 4)
+    values += offset
+    values -= offset
+    return values

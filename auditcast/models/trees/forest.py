@@ -9,16 +9,18 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditcast.models.base import Classifier, Model, TrainingData, passed_columns
+from auditcast.models.base import Classifier, Model, TrainingData, passed_columns, per_candidate, stored_held_out
 from auditcast.models.blocks import Blocks
 from auditcast.models.scoring import apply_model
 from auditcast.models.trees.binning import Binning, training_cells
@@ -27,11 +29,12 @@ from auditcast.models.trees.growth import Sapling, Tree, Walkers, scramble
 from auditcast.models.trees.histograms import Criterion, best_splits, judge_across
 from auditcast.operators.batches import flat_map_batches, from_matrix, to_matrix, to_vector
 from auditcast.operators.joins import visit_cells
-from auditcast.runtime import materialize, task_count
+from auditcast.runtime import concurrently, materialize, task_count
 
 SUBTREE_ROWS = 1 << 17
 SUBTREES_PER_GROVE = 1 << 18
 BROADCAST_FOREST_BYTES = 128 << 20
+PATHS_PER_SWEEP = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -70,14 +73,45 @@ class RandomForest(Classifier):
 
     def fit(self, data: TrainingData) -> ForestModel:
         table = data.view(training_cells, self.max_bins)
+        return ForestModel(table.binning, self._grow_groves(data, 0))
+
+    @classmethod
+    def held_out_scores(cls, splits: Sequence[TrainingData], candidates: Sequence[RandomForest]) -> DataFrame:
+        """Forests that differ only in their number and depth of trees are cuts of one forest, which is grown once.
+
+        It is kept with the split, so later waves of a search only add the trees that are still missing.
+        """
+        if max(data.n_rows for data in splits) > SUBTREE_ROWS:
+            return super().held_out_scores(splits, candidates)
+        families = defaultdict(dict)
+        for (split_no, data), (number, forest) in product(enumerate(splits), enumerate(candidates)):
+            families[split_no, forest._family(data)][number] = forest
+
+        def score_family(key: tuple[int, RandomForest]) -> DataFrame:
+            (split_no, family), members = key, families[key]
+            data, cuts = splits[split_no], [(forest.n_trees, forest.max_depth) for forest in members.values()]
+            groves = data.view(_groves_so_far, family)
+            groves += replace(family, n_trees=max(cuts)[0])._grow_groves(data, sum(g.n_trees for g in groves))
+            model = ForestModel(data.view(training_cells, family.max_bins).binning, groves)
+            return per_candidate(model.score_cuts(data.view(stored_held_out), cuts), split_no, list(members))
+
+        return reduce(DataFrame.union, concurrently(splits[0].train.sparkSession, score_family, families))
+
+    def _family(self, data: TrainingData) -> RandomForest:
+        """The settings of the forest that this one is a cut of."""
+        n_features = data.view(training_cells, self.max_bins).binning.n_features
+        rule = "sqrt" if self._n_tried(n_features) == math.isqrt(n_features) else "log2"
+        return replace(self, n_trees=0, max_depth=max(self.max_depth, RandomForest.max_depth), max_features=rule)
+
+    def _grow_groves(self, data: TrainingData, first_tree: int) -> list[Grove]:
+        """The trees from ``first_tree`` on, in groups whose crowns together stay bounded."""
+        table, numbers = data.view(training_cells, self.max_bins), np.arange(self.n_trees)
         blocks = Blocks.pack([table.cells], CellBlock)
         per_grove = max(SUBTREES_PER_GROVE * SUBTREE_ROWS // data.n_rows, 1)
-        numbers = np.arange(self.n_trees)
-        groves = [
+        return [
             self._grow_grove(blocks, table.binning, data.n_rows, numbers[first : first + per_grove])
-            for first in range(0, self.n_trees, per_grove)
+            for first in range(first_tree, self.n_trees, per_grove)
         ]
-        return ForestModel(table.binning, groves)
 
     def _grow_grove(self, blocks: Blocks, binning: Binning, n_rows: int, tree_nos: np.ndarray) -> Grove:
         crown, stubs, sizes = self._grow_crown(blocks, binning, n_rows, tree_nos)
@@ -145,10 +179,12 @@ class RandomForest(Classifier):
 
     def _tried(self, sapling: Sapling, binning: Binning) -> np.ndarray:
         """The features that each frontier node tries, as choices by nodes."""
-        n_tried = int((math.sqrt if self.max_features == "sqrt" else math.log2)(binning.n_features))
         features = np.arange(2, binning.n_features + 2, dtype=np.uint64)
         draws = scramble(sapling.key[sapling.frontier, None] + features)
-        return np.ascontiguousarray(draws.argsort(axis=1)[:, : max(n_tried, 1)].T)
+        return np.ascontiguousarray(draws.argsort(axis=1)[:, : self._n_tried(binning.n_features)].T)
+
+    def _n_tried(self, n_features: int) -> int:
+        return math.isqrt(n_features) if self.max_features == "sqrt" else max(int(math.log2(n_features)), 1)
 
 
 @dataclass(frozen=True)
@@ -162,12 +198,20 @@ class ForestModel(Model):
         n_trees = sum(grove.n_trees for grove in self.groves)
         sizes = [grove.bundles.agg(F.sum(F.length("subtrees"))).first()[0] or 0 for grove in self.groves]
         if sum(sizes) <= BROADCAST_FOREST_BYTES:
-            whole = [(_graft(grove), grove.n_trees) for grove in self.groves]
-            return apply_model(examples, partial(_mean_share, self.binning, whole, n_trees))
+            return self.score_cuts(examples, [(n_trees, None)]).withColumn("score", F.col("score")[0])
         votes = reduce(DataFrame.union, (_votes(examples, self.binning, grove) for grove in self.groves))
         shares = votes.groupBy("row_id").agg((F.sum("lean") / n_trees + 0.5).alias("score"))
         return examples.select(*passed_columns(examples)).join(shares, "row_id")
 
+    def score_cuts(self, examples: DataFrame, cuts: Sequence[tuple[int, int | None]]) -> DataFrame:
+        """Broadcast a forest of bounded size, and give an array of scores: one per (trees, depth) it is cut to."""
+        whole = [(_graft(grove), grove.n_trees) for grove in self.groves]
+        return apply_model(examples, partial(_mean_shares, self.binning, whole, cuts), "score array<double>")
+
+
+def _groves_so_far(_data: TrainingData, _family: RandomForest) -> list[Grove]:
+    return []
+
 
 def _extend_impure(sapling: Sapling, found: list) -> None:
     sapling.extend(found)
@@ -202,9 +246,17 @@ def _graft(grove: Grove) -> Tree:
     return Tree(*(np.concatenate([getattr(part, name) for part in parts]) for name in vars(grove.crown)))
 
 
-def _mean_share(binning: Binning, groves: list[tuple[Tree, int]], n_trees: int, examples: pa.RecordBatch):
-    bins = binning.bins(examples)
-    return sum(trees.predict(binning, bins, root) for trees, n_roots in groves for root in range(n_roots)) / n_trees
+def _mean_shares(
+    binning: Binning, groves: list[tuple[Tree, int]], cuts: Sequence[tuple[int, int | None]], examples: pa.RecordBatch
+) -> np.ndarray:
+    bins, totals = binning.bins(examples), np.zeros((len(cuts), examples.num_rows))
+    for total, (wanted, depth) in zip(totals, cuts):
+        for trees, n_roots in groves:
+            roots, wanted = np.arange(min(n_roots, wanted))[:, None], wanted - n_roots
+            trees = trees.cut(len(roots), depth) if depth else trees
+            for some in np.array_split(roots, len(roots) * examples.num_rows // PATHS_PER_SWEEP + 1):
+                total += trees.predict(binning, bins, some).sum(axis=0)
+    return totals.T / [n_trees for n_trees, _ in cuts]
 
 
 def _votes(examples: DataFrame, binning: Binning, grove: Grove) -> DataFrame:

@@ -21,25 +21,34 @@ class Tree:
     value: np.ndarray
 
     def descend(self, binning: Binning, bins: np.ndarray, start: np.ndarray | int = 0) -> np.ndarray:
-        """The leaf that each row reaches from its ``start`` node."""
-        n_rows, flat = bins.shape[1], bins.ravel()
-        node = np.zeros(n_rows, dtype=np.intp) + start
-        rows = np.flatnonzero(self.left[node] > 0)
-        at = node[rows]
-        while len(rows):
+        """The leaf that each row reaches from its ``start`` node. A column of roots gives a row of leaves each."""
+        reached = np.zeros(bins.shape[1], dtype=np.intp) + start
+        node, flat = reached.ravel(), bins.ravel()
+        moving = (self.left[node] > 0).nonzero()[0]
+        at, row = node[moving], moving if reached.ndim == 1 else moving % bins.shape[1]
+        left = self.left[at]
+        while len(moving):
             split = self.split[at]
-            at = self.left[at] + binning.goes_right(flat[binning.feature_of[split] * n_rows + rows], split)
-            inner = self.left[at] > 0
-            if not inner.all():
-                node[rows] = at
-                going = np.flatnonzero(inner)
-                rows, at = rows[going], at[going]
-        return node
+            at = left + binning.goes_right(flat[binning.feature_of[split] * bins.shape[1] + row], split)
+            left = self.left[at]
+            if not left.all():
+                node[moving] = at
+                going = (left > 0).nonzero()[0]
+                moving, row, at, left = moving[going], row[going], at[going], left[going]
+        return reached
 
     def predict(self, binning: Binning, bins: np.ndarray, start: np.ndarray | int = 0) -> np.ndarray:
         """The value of each row's leaf."""
         return self.value[self.descend(binning, bins, start)]
 
+    def cut(self, n_roots: int, max_depth: int) -> Tree:
+        """The first ``n_roots`` trees, down to ``max_depth``."""
+        left, level = np.zeros_like(self.left), np.arange(n_roots)
+        for _ in range(max_depth):
+            left[level] = children = self.left[level]
+            level = np.concatenate([children[children > 0], children[children > 0] + 1])
+        return Tree(self.split, left, self.value)
+
 
 @dataclass(frozen=True)
 class SymmetricTree:

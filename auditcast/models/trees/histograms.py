@@ -66,18 +66,22 @@ class Criterion:
 
 def tally(node: np.ndarray, bins: np.ndarray, stats: np.ndarray, n_nodes: int, n_bins: int) -> Histogram:
     """Sum ``stats`` (statistics by rows) per ``node`` and each of the rows' ``bins`` (features by rows)."""
-    keys, n_keys = (node * n_bins + bins).ravel(), n_nodes * n_bins
-    repeated = np.concatenate([stats] * len(bins), axis=1)
-    if n_keys > 256 * len(keys):
-        occupied, entry = np.unique(keys, return_inverse=True)
+    keys, n_keys = node * n_bins + bins, n_nodes * n_bins
+    if n_keys <= keys.size:
+        listed, entries = np.arange(n_keys), keys
+    elif n_keys <= 256 * keys.size:
+        seen, entry_of = np.zeros(n_keys, dtype=bool), np.empty(n_keys, dtype=np.int32)
+        seen[keys.ravel()] = True
+        listed = seen.nonzero()[0]
+        entry_of[listed] = np.arange(len(listed), dtype=np.int32)
+        entries = entry_of.take(keys).astype(np.intp)
     else:
-        seen = np.zeros(n_keys, dtype=bool)
-        seen[keys] = True
-        occupied = np.flatnonzero(seen)
-        entry_of = np.empty(n_keys, dtype=np.intp)
-        entry_of[occupied] = np.arange(len(occupied))
-        entry = entry_of[keys]
-    return Histogram(occupied, np.array([np.bincount(entry, stat) for stat in repeated], dtype=float))
+        listed, entries = np.unique(keys, return_inverse=True)
+    sums = np.zeros((len(stats), len(listed)))
+    for row, stat in zip(sums, stats):
+        np.add.at(row, entries.ravel(), np.concatenate([stat] * len(bins)))
+    filled = sums.any(axis=0).nonzero()[0]
+    return Histogram(listed, sums) if len(filled) == len(listed) else Histogram(listed[filled], sums.take(filled, 1))
 
 
 def best_splits(histogram: Histogram, binning: Binning, criterion: Criterion) -> Splits:
@@ -93,14 +97,6 @@ def best_splits(histogram: Histogram, binning: Binning, criterion: Criterion) ->
     return Splits(node[best], (lower[best] + upper[best]) // 2, gain[best], total[:, best], right[:, best])
 
 
-def level_gains(histogram: Histogram, binning: Binning, criterion: Criterion) -> np.ndarray:
-    """Per split, the gain of applying it to every node in the histogram at once."""
-    _, upper, lower, total, right = _sides(histogram, binning)
-    gain = criterion.quality(total - right) + criterion.quality(right) - criterion.quality(total)
-    changes = np.bincount(lower, gain, binning.n_bins + 1) - np.bincount(upper + 1, gain, binning.n_bins + 1)
-    return changes.cumsum()[:-1]
-
-
 def judge_across(
     blocks: Blocks,
     tallies: Callable[[Any, int], Iterable[Histogram]],
@@ -140,8 +136,8 @@ def _sides(histogram: Histogram, binning: Binning) -> tuple[np.ndarray, ...]:
     upper = keys - node * binning.n_bins
     firsts, lengths = _runs(node * binning.n_features + binning.feature_of[upper])
     through = sums.cumsum(axis=1)
-    right = through[:, firsts + lengths - 1].repeat(lengths, axis=1) - through + sums
-    total = right[:, firsts].repeat(lengths, axis=1)
+    right = through.take(firsts + lengths - 1, 1).repeat(lengths, axis=1) - through + sums
+    total = right.take(firsts, 1).repeat(lengths, axis=1)
     lower = np.empty_like(upper)
     lower[1:] = upper[:-1] + 1
     lower[firsts] = upper[firsts]

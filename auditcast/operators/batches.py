@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +43,16 @@ def flat_map_batches(
     """Replace every non-empty batch of ``rows`` by the batches that ``expand`` gives for it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _freeze_imports()
         for batch in batches:
             if batch.num_rows:
                 yield from expand(batch)
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(run, schema)
+
+
+@cache
+def _freeze_imports() -> None:
+    """Workers collect garbage after every task. Walking the imported modules takes longer than a short task."""
+    gc.freeze()

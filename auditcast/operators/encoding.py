@@ -9,23 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditcast.operators.joins import lookup_join, row_bytes
-from auditcast.operators.ordering import with_totals_before
-from auditcast.runtime import materialize
+from auditcast.runtime import materialize, small_frame
 
 KEYS = ("id", "prod")
 
 
-def key_codes(rows: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """``key_name, key_value, code, n_reports``: each non-null value's position in its column's order."""
-    values = rows.unpivot([], list(keys), "key_name", "key_value").where(F.col("key_value").isNotNull())
-    counted = values.groupBy("key_name", "key_value").agg(F.count("*").alias("n_reports"))
-    coded = with_totals_before(counted, ["key_name"], ["key_value"], {"code": F.lit(1)})
-    return coded.select("key_name", "key_value", "code", "n_reports")
-
-
 @dataclass(frozen=True)
 class Vocabulary:
-    """A table of :func:`key_codes`, with the number of values and of bytes that each key takes."""
+    """Each key's distinct values, numbered from 0 in sorted order.
+
+    Attributes:
+        codes: ``key_name, key_value, code, n_reports``.
+        sizes: The number of values per key.
+        sizes_in_bytes: Their size in memory, which decides whether they are broadcast.
+    """
 
     codes: DataFrame
     sizes: dict[str, int]
@@ -33,8 +30,25 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str] = KEYS) -> Vocabulary:
-        """Learn the values of ``keys`` from ``rows``."""
-        return cls.from_codes(materialize(key_codes(rows, keys)), keys)
+        """Learn the non-null values of ``keys`` from ``rows``.
+
+        The values are sorted across partitions and numbered within each. Only one summary row per partition
+        and key is collected, to shift those numbers into one sequence.
+        """
+        values = rows.unpivot([], list(keys), "key_name", "key_value").where(F.col("key_value").isNotNull())
+        counted = values.groupBy("key_name", "key_value").agg(F.count("*").alias("n_reports"))
+        run = F.concat_ws(":", "key_name", F.spark_partition_id())
+        ordered = counted.orderBy("key_name", "key_value")
+        numbered = materialize(ordered.withColumns({"run": run, "code": F.monotonically_increasing_id()}))
+        runs = numbered.groupBy("run", "key_name").agg(F.min("code"), F.count("*"), F.sum(row_bytes(numbered)))
+        sizes, sizes_in_bytes, shifts = dict.fromkeys(keys, 0), dict.fromkeys(keys, 0), {}
+        for name, key, first, size, size_in_bytes in sorted(runs.collect(), key=lambda row: row[2]):
+            shifts[name] = sizes[key] - first
+            sizes[key] += size
+            sizes_in_bytes[key] += size_in_bytes
+        shift_table = F.broadcast(small_frame(rows.sparkSession, list(shifts.items()), "run string, shift bigint"))
+        shifted = numbered.join(shift_table, "run").withColumn("code", F.col("code") + F.col("shift"))
+        return cls(materialize(shifted.select("key_name", "key_value", "code", "n_reports")), sizes, sizes_in_bytes)
 
     @classmethod
     def from_codes(cls, codes: DataFrame, keys: Sequence[str] = KEYS) -> Vocabulary:

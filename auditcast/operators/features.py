@@ -84,7 +84,7 @@ class FeatureModel:
         scaler = Scaler.fit(reports, SCALED + KEYS if options.scale_keys else SCALED)
         means, means_bytes = None, 0
         if options.pair_means:
-            averages = (F.avg(scaler.scaled(name)).alias(mean) for name, mean in zip(SCALED, PAIR_MEANS))
+            averages = (_repeatable_mean(scaler.scaled(name)).alias(mean) for name, mean in zip(SCALED, PAIR_MEANS))
             means = materialize(reports.groupBy(*KEYS).agg(*averages, F.count("*").alias("n_reports")))
             means_bytes = means.agg(F.sum(row_bytes(means))).first()[0] or 0
         return cls(options, scaler, means, means_bytes, Vocabulary.fit(reports) if options.one_hot else None)
@@ -135,3 +135,8 @@ class FeatureModel:
             F.array(*numbers).alias("numbers"),
             F.array(*slots).cast("array<int>").alias("slots"),
         )
+
+
+def _repeatable_mean(scaled: Column) -> Column:
+    """Averages on a fine binary grid, where sums are exact, so that row order can't change a model."""
+    return F.avg(F.rint(scaled * 2.0**40)) / 2.0**40

@@ -37,8 +37,10 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_by
     hot = table.orderBy(F.desc("n_reports"), *keys).limit(HOT_KEYS)
     served = rows.join(F.broadcast(hot.select(*keys, F.struct(*values).alias("_hot"))), keys, "left")
     settled = F.greatest(F.col("_hot").isNotNull(), *(F.col(key).isNull() for key in keys))
-    salted = served.withColumn("_salt", F.when(settled, F.xxhash64("row_id")).otherwise(0))
-    rest = table.select(*keys, F.lit(0).cast("bigint").alias("_salt"), F.struct(*values).alias("_rest"))
+    # A constant salt for the other rows would be optimised out of the join key.
+    key_hash = F.xxhash64(*keys)
+    salted = served.withColumn("_salt", F.when(settled, F.xxhash64("row_id")).otherwise(key_hash))
+    rest = table.select(*keys, key_hash.alias("_salt"), F.struct(*values).alias("_rest"))
     found = salted.join(rest, [*keys, "_salt"], "left").withColumn("_found", F.coalesce("_hot", "_rest"))
     return found.select(*rows.columns, "_found.*")
 

@@ -2,38 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
-LEAF_POINTS = 24
-QUERIES_PER_SWEEP = 2048
+LEAF_POINTS = 16
+PAIRS_PER_SWEEP = 1 << 16
+MAX_PAIRS = 1 << 23
+
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 class KdTree:
-    """Cuts space into boxes of about ``leaf_points`` points each, by median splits on the widest axis.
+    """Cuts space into boxes of up to ``leaf_points`` points each, to find the ``k`` nearest of them.
 
     The first ``n_exact`` coordinates name a group. They add nothing to a distance, but points and boxes of
     another group are out of reach, which is expressed as a distance of NaN. All distances are squared.
     """
 
-    def __init__(self, points: np.ndarray, n_exact: int, leaf_points: int = LEAF_POINTS):
-        self.n_exact = n_exact
+    def __init__(self, points: np.ndarray, n_exact: int, k: int, leaf_points: int = LEAF_POINTS):
+        self.n_exact, self.k, self.leaf_points = n_exact, k, leaf_points
         self.order = np.arange(len(points))
         self.columns = np.array(points.T, dtype=float, order="C")
         unbounded = np.full(points.shape[1], np.inf)
         nodes, splits = [(0, len(points), -unbounded, unbounded)], []
-        while len(splits) < len(nodes):
-            start, end, low, high = nodes[len(splits)]
-            cut = self._cut(start, end) if end - start > leaf_points else None
-            if cut is None:
-                splits.append((0, 0.0, 0))
-                continue
-            axis, threshold, middle = cut
-            splits.append((axis, threshold, len(nodes)))
-            left_high, right_low = high.copy(), low.copy()
-            left_high[axis], right_low[axis] = threshold, np.nextafter(threshold, np.inf)
-            nodes += [(start, middle, low, left_high), (middle, end, right_low, high)]
-        self.axis, self.threshold, self.left = map(np.array, zip(*splits))
-        self.start, self.end, low, high = map(np.array, zip(*nodes))
+        for start, end, low, high in nodes:
+            if end - start <= leaf_points:
+                splits.append((0, 0.0, 0, end))
+            elif (cut := self._cut(start, end)) is None:
+                # Of many equal points, only the first k can be among the nearest.
+                self.order[start:end].sort()
+                splits.append((0, 0.0, 0, min(end, start + k)))
+            else:
+                axis, threshold, middle = cut
+                splits.append((axis, threshold, len(nodes), end))
+                left_high, right_low = high.copy(), low.copy()
+                left_high[axis], right_low[axis] = threshold, np.nextafter(threshold, np.inf)
+                nodes += [(start, middle, low, left_high), (middle, end, right_low, high)]
+        self.axis, self.threshold, self.left, self.end = map(np.array, zip(*splits))
+        self.start, _, low, high = map(np.array, zip(*nodes))
         self.low, self.high = low.T.copy(), high.T.copy()
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
@@ -48,14 +55,14 @@ class KdTree:
 
     def leaves_within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All (point number, leaf) pairs whose distance is at most the point's ``reach``."""
-        query, node = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
+        query, node, columns = np.arange(len(points)), np.zeros(len(points), dtype=np.int64), points.T.copy()
         found_queries, found_leaves = [], []
         while len(query):
             gaps = (
-                values - np.clip(values, low[node], high[node])
-                for values, low, high in zip(points.T[:, query], self.low, self.high)
+                values - np.minimum(np.maximum(values, low[node]), high[node])
+                for values, low, high in zip((column[query] for column in columns), self.low, self.high)
             )
-            near = self._length(gaps) <= reach[query]
+            near = np.flatnonzero(self._length(gaps) <= reach[query])
             query, node = query[near], node[near]
             inner = self.left[node] > 0
             found_queries.append(query[~inner])
@@ -64,26 +71,28 @@ class KdTree:
             query, node = np.tile(query[inner], 2), np.concatenate([left, left + 1])
         return np.concatenate(found_queries), np.concatenate(found_leaves)
 
-    def nearest(
-        self, points: np.ndarray, k: int, reach: np.ndarray | float = np.inf
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def nearest(self, points: np.ndarray, reach: np.ndarray | float = np.inf) -> Matches:
         """The ``k`` nearest stored points within ``reach``, ties going to the one stored first.
 
         Returns the number of the given point, the rank from 0, the number of the stored point and their
         distance.
         """
-        reach = np.broadcast_to(reach, len(points))
-        sweeps = []
-        for first in range(0, len(points), QUERIES_PER_SWEEP):
-            part = slice(first, first + QUERIES_PER_SWEEP)
-            query, *rest = self._sweep(points[part], k, reach[part])
-            sweeps.append((query + first, *rest))
-        return tuple(map(np.concatenate, zip(*sweeps)))
-
-    def _sweep(self, points: np.ndarray, k: int, reach: np.ndarray) -> tuple[np.ndarray, ...]:
-        reach = np.fmin(reach, self._reach_from_own_leaf(points, k))
+        per_sweep = max(PAIRS_PER_SWEEP // (self.leaf_points + self.k), 1)
+        return self._in_parts(points, np.broadcast_to(reach, len(points)), per_sweep)
+
+    def _in_parts(self, points: np.ndarray, reach: np.ndarray, size: int) -> Matches:
+        parts = []
+        for first in range(0, len(points), size):
+            query, *rest = self._sweep(points[first : first + size], reach[first : first + size])
+            parts.append((query + first, *rest))
+        return tuple(map(np.concatenate, zip(*parts)))
+
+    def _sweep(self, points: np.ndarray, reach: np.ndarray) -> Matches:
+        reach = np.fmin(reach, self._reach_from_own_leaf(points))
         query, leaf = self.leaves_within(points, reach)
         sizes = self.end[leaf] - self.start[leaf]
+        if sizes.sum() > MAX_PAIRS and len(points) > 1:
+            return self._in_parts(points, reach, len(points) // 2)
         place = np.arange(sizes.sum()) + np.repeat(self.end[leaf] - np.cumsum(sizes), sizes)
         query = np.repeat(query, sizes)
         distance = self._length(given[query] - held[place] for given, held in zip(points.T, self.columns))
@@ -91,21 +100,21 @@ class KdTree:
         query, stored, distance = query[near], self.order[place[near]], distance[near]
         ranked = np.lexsort((stored, distance, query))
         rank = np.arange(len(ranked)) - np.searchsorted(query[ranked], query[ranked])
-        best = ranked[rank < k]
-        return query[best], rank[rank < k], stored[best], distance[best]
+        best = ranked[rank < self.k]
+        return query[best], rank[rank < self.k], stored[best], distance[best]
 
-    def _reach_from_own_leaf(self, points: np.ndarray, k: int) -> np.ndarray:
+    def _reach_from_own_leaf(self, points: np.ndarray) -> np.ndarray:
         """An upper bound on each point's k-th distance, from the points stored around its leaf."""
-        size = min(2 * (LEAF_POINTS + k), len(self.order))
-        if size < k:
+        size = min(2 * (self.leaf_points + self.k), len(self.order))
+        if size < self.k:
             return np.full(len(points), np.inf)
         leaf = self.leaf_of(points)
         first = np.clip((self.start[leaf] + self.end[leaf] - size) // 2, 0, len(self.order) - size)
         place = first[:, None] + np.arange(size)
         distance = self._length(given[:, None] - held[place] for given, held in zip(points.T, self.columns))
-        return np.partition(distance, k - 1, axis=1)[:, k - 1]
+        return np.partition(distance, self.k - 1, axis=1)[:, self.k - 1]
 
-    def _length(self, gaps) -> np.ndarray:
+    def _length(self, gaps: Iterable[np.ndarray]) -> np.ndarray:
         """Sums axis by axis, so that rounding never puts a box farther away than a point inside it."""
         total = 0.0
         with np.errstate(over="ignore"):
@@ -114,15 +123,15 @@ class KdTree:
         return total
 
     def _cut(self, start: int, end: int) -> tuple[int, float, int] | None:
-        """Partition a run of points at a median, separating groups first; ``None`` if all are equal."""
+        """Partition a run of points at a median of its widest axis, groups first; ``None`` if all are equal."""
         run = self.columns[:, start:end]
         extent = run.max(axis=1) - run.min(axis=1)
         if not extent.any():
             return None
         mixed = np.flatnonzero(extent[: self.n_exact])
         axis = mixed[0] if len(mixed) else extent.argmax()
-        by_value = np.argsort(run[axis])
-        run[:] = run[:, by_value]
+        by_value = run[axis].argsort()
+        run[:] = run.take(by_value, axis=1)
         self.order[start:end] = self.order[start:end][by_value]
         steps = np.flatnonzero(run[axis, 1:] > run[axis, :-1]) + 1
         middle = steps[np.abs(2 * steps - (end - start)).argmin()]

@@ -3,11 +3,12 @@
 A small donor table is broadcast, and the queries are answered where they lie. A large one is cut into
 spatial cells of similar size, laid out from a bounded sample. The k-th nearest *sampled* donor bounds a
 query's true k-th distance, so the query only visits the cells within that reach, and the best of their
-answers are exactly its nearest donors.
+answers are exactly its nearest donors. Donors are shuffled once.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 from auditcast.functions.draws import random_uniform
 from auditcast.operators.batches import extended_schema, flat_map_batches, to_matrix, to_vector
 from auditcast.operators.joins import visit_cells
-from auditcast.operators.kdtree import KdTree
+from auditcast.operators.kdtree import LEAF_POINTS, KdTree
 from auditcast.runtime import empty_frame, materialize
 
 # Sizes count coordinates, not rows, so that they bound memory in any number of dimensions.
@@ -27,6 +28,7 @@ CELL_COORDINATES = 1 << 18
 SAMPLE_COORDINATES = 1 << 23
 SAMPLES_PER_CELL = 512
 MIN_SAMPLES_PER_CELL = 16
+CROWDED_SAMPLES = 3
 
 _MATCH_COLUMNS = "neighbor_no int, squared_distance double"
 
@@ -38,7 +40,7 @@ def nearest_neighbors(
 
     Args:
         queries: ``row_id``, a ``point`` array of finite doubles, and any columns to carry along.
-        donors: ``neighbor_id``, ``point``, and any short columns to carry along.
+        donors: ``neighbor_id``, ``point``, and any short columns to carry along. It is read several times.
         k: How many donors to find. Ties go to the smaller ``neighbor_id``.
         within: Whole-number columns of both tables that have to be equal. Ids are unique per such group.
         reach_share: Below 1, a query skips the other cells beyond this share of its reach. That saves
@@ -47,18 +49,26 @@ def nearest_neighbors(
     Returns:
         The columns of both tables except ``point``, ``neighbor_no`` from 1, and ``squared_distance``.
     """
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
     located = F.concat(F.array(*within).cast("array<double>"), "point")
-    queries = queries.withColumn("point", located)
-    donors = materialize(_first_per_point(donors.withColumn("point", located).drop(*within), k))
+    queries, donors = queries.withColumn("point", located), donors.withColumn("point", located).drop(*within)
     n_donors, n_axes = donors.agg(F.count("*"), F.max(F.size("point"))).first()
     search = _Search(queries, donors, k, len(within))
     if n_donors == 0:
         return empty_frame(queries.sparkSession, search.schema)
     if n_donors * n_axes <= CELL_COORDINATES:
-        return _search_broadcast(queries, donors, search)
+        index = queries.sparkSession.sparkContext.broadcast(search.index(donors.toArrow()))
+        return flat_map_batches(queries, lambda batch: search.answer(batch, *index.value).to_batches(), search.schema)
 
-    candidates = _search_cells(queries, donors, search, n_donors, n_axes, reach_share)
-    return keep_nearest(candidates, ["row_id", *within], k)
+    n_cells = n_donors * n_axes / CELL_COORDINATES
+    sample_size = min(n_cells * SAMPLES_PER_CELL, SAMPLE_COORDINATES / n_axes, n_donors)
+    sampled = donors.where(random_uniform(0, "cells", "point", "neighbor_id") < sample_size / n_donors)
+    sample = sampled.select("point", F.xxhash64("point").alias("spot")).toArrow()
+    layout = _Layout(to_matrix(sample["point"]), max(int(sample_size / n_cells), MIN_SAMPLES_PER_CELL), search)
+    visits = materialize(layout.plan_visits(queries, reach_share))
+    residents = layout.settle(_thin_crowds(donors, to_vector(sample["spot"]), k))
+    return keep_nearest(visit_cells(visits, residents, search.meet, search.schema), ["row_id", *within], k)
 
 
 def nearest_others(
@@ -93,10 +103,20 @@ def neighbor_votes(queries: DataFrame, voters: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _first_per_point(donors: DataFrame, k: int) -> DataFrame:
-    """Of donors at one point, only the ``k`` smallest ids can ever be chosen. Spark prunes them map-side."""
-    place = F.row_number().over(Window.partitionBy("point").orderBy("neighbor_id"))
-    return donors.withColumn("_place", place).where(F.col("_place") <= k).drop("_place")
+def _thin_crowds(donors: DataFrame, sampled_spots: np.ndarray, k: int) -> DataFrame:
+    """Keep only ``k`` donors at each point that recurs in the sample.
+
+    No cell border can divide a crowd of copies, but only its ``k`` smallest ids can ever be chosen. Spark
+    prunes the others map-side.
+    """
+    spots, counts = np.unique(sampled_spots, return_counts=True)
+    if counts.max() < CROWDED_SAMPLES:
+        return donors
+    crowds = F.broadcast(donors.sparkSession.createDataFrame(pa.table({"_spot": spots[counts >= CROWDED_SAMPLES]})))
+    spotted = donors.withColumn("_spot", F.xxhash64("point"))
+    place = F.row_number().over(Window.partitionBy("_spot", "point").orderBy("neighbor_id"))
+    firsts = spotted.join(crowds, "_spot", "left_semi").withColumn("_place", place).where(F.col("_place") <= k)
+    return spotted.join(crowds, "_spot", "left_anti").select(*donors.columns).union(firsts.select(*donors.columns))
 
 
 class _Search:
@@ -108,62 +128,55 @@ class _Search:
         self.query_columns, self.donor_columns = queries.columns, donors.columns
         self.schema = StructType(queries.schema.fields + extended_schema(donors, _MATCH_COLUMNS).fields)
 
-    def index(self, donors: pa.Table) -> tuple[pa.Table, KdTree]:
+    def index(self, donors: pa.Table, leaf_points: int = LEAF_POINTS) -> tuple[pa.Table, KdTree]:
         donors = donors.sort_by("neighbor_id")
-        return donors.select(self.donor_columns), KdTree(to_matrix(donors["point"]), self.n_exact)
+        return donors.select(self.donor_columns), KdTree(to_matrix(donors["point"]), self.n_exact, self.k, leaf_points)
 
-    def answer(
-        self, queries: pa.Table | pa.RecordBatch, donors: pa.Table, tree: KdTree, reach=np.inf
-    ) -> pa.Table:
-        if queries.num_rows:
-            query, rank, donor, distance = tree.nearest(to_matrix(queries["point"]), self.k, reach)
+    def answer(self, queries: pa.Table | pa.RecordBatch, donors: pa.Table, tree: KdTree, reach=np.inf) -> pa.Table:
+        if queries.num_rows and donors.num_rows:
+            query, rank, donor, distance = tree.nearest(to_matrix(queries["point"]), reach)
         else:
             query = rank = donor = distance = np.empty(0, dtype=np.int64)
         carried = queries.select(self.query_columns).take(query).columns + donors.take(donor).columns
         found = [(rank + 1).astype(np.int32), distance.astype(float)]
         return pa.table(carried + found, names=self.schema.names)
 
+    def meet(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        """Answer one cell's visitors. The fewer they are, the less a fine index pays."""
+        leaf_points = int(LEAF_POINTS * math.sqrt(max(residents.num_rows / max(visitors.num_rows, 1), 1)))
+        return self.answer(visitors, *self.index(residents, leaf_points), to_vector(visitors["reach"]))
 
-def _search_broadcast(queries: DataFrame, donors: DataFrame, search: _Search) -> DataFrame:
-    index = queries.sparkSession.sparkContext.broadcast(search.index(donors.toArrow()))
-    return flat_map_batches(
-        queries, lambda batch: search.answer(batch, *index.value).to_batches(), search.schema
-    )
 
+class _Layout:
+    """The spatial cells, as the leaves of a tree over a bounded sample of the donors."""
 
-def _search_cells(
-    queries: DataFrame, donors: DataFrame, search: _Search, n_donors: int, n_axes: int, reach_share: float
-) -> DataFrame:
-    """Each visited cell's ``k`` best donors for every query."""
-    n_cells = n_donors * n_axes / CELL_COORDINATES
-    sample_size = min(n_cells * SAMPLES_PER_CELL, SAMPLE_COORDINATES / n_axes, n_donors)
-    sampled = donors.where(random_uniform(0, "cells", "point", "neighbor_id") < sample_size / n_donors)
-    sample = to_matrix(sampled.select("point").toArrow()["point"])
-    per_cell = max(int(sample_size / n_cells), MIN_SAMPLES_PER_CELL)
-    context = queries.sparkSession.sparkContext
-    layout = KdTree(sample, search.n_exact, per_cell)
-    cells = context.broadcast(layout)
-    probes = context.broadcast((KdTree(sample, search.n_exact), layout.leaf_of(sample)))
-
-    def settle(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        yield batch.append_column("cell", pa.array(cells.value.leaf_of(to_matrix(batch["point"]))))
-
-    def plan_visits(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        points = to_matrix(batch["point"])
-        tree, cell_of_sampled = probes.value
-        prober, rank, found, distance = tree.nearest(points, search.k)
-        reach = np.full(len(points), np.inf)
-        reach[prober[rank == search.k - 1]] = distance[rank == search.k - 1]
-        query, cell = cells.value.leaves_within(points, reach * reach_share**2)
-        if reach_share < 1:
-            # The cells of the sampled donors that set the reach are sure to hold k answers between them.
-            query, cell = np.unique([np.append(query, prober), np.append(cell, cell_of_sampled[found])], axis=1)
-        visits = batch.take(query).append_column("cell", pa.array(cell))
-        yield visits.append_column("reach", pa.array(reach[query]))
+    def __init__(self, sample: np.ndarray, samples_per_cell: int, search: _Search):
+        self.cells = KdTree(sample, search.n_exact, search.k, samples_per_cell)
+        self.sampled = KdTree(sample, search.n_exact, search.k)
+        self.cell_of_sampled = self.cells.leaf_of(sample)
+
+    def settle(self, donors: DataFrame) -> DataFrame:
+        """Add each donor's ``cell``."""
+        cells = donors.sparkSession.sparkContext.broadcast(self.cells)
 
-    def meet(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        return search.answer(visitors, *search.index(residents), to_vector(visitors["reach"]))
+        def locate(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            yield batch.append_column("cell", pa.array(cells.value.leaf_of(to_matrix(batch["point"]))))
 
-    residents = flat_map_batches(donors, settle, extended_schema(donors, "cell bigint"))
-    visits = flat_map_batches(queries, plan_visits, extended_schema(queries, "cell bigint, reach double"))
-    return visit_cells(materialize(visits), residents, meet, search.schema)
+        return flat_map_batches(donors, locate, extended_schema(donors, "cell bigint"))
+
+    def plan_visits(self, queries: DataFrame, reach_share: float) -> DataFrame:
+        """Repeat each query for every ``cell`` that it has to visit, with its ``reach``."""
+        layout = queries.sparkSession.sparkContext.broadcast(self)
+        schema = extended_schema(queries, "cell bigint, reach double")
+        return flat_map_batches(queries, lambda batch: [layout.value._visits(batch, reach_share)], schema)
+
+    def _visits(self, queries: pa.RecordBatch, reach_share: float) -> pa.RecordBatch:
+        points = to_matrix(queries["point"])
+        prober, rank, found, distance = self.sampled.nearest(points)
+        reach, is_last = np.full(len(points), np.inf), rank == self.sampled.k - 1
+        reach[prober[is_last]] = distance[is_last]
+        query, cell = self.cells.leaves_within(points, reach * reach_share**2)
+        if reach_share < 1:
+            # The cells of the sampled donors that set the reach are sure to hold k answers between them.
+            query, cell = np.unique([np.append(query, prober), np.append(cell, self.cell_of_sampled[found])], axis=1)
+        return queries.take(query).append_column("cell", pa.array(cell)).append_column("reach", pa.array(reach[query]))

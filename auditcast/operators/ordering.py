@@ -1,13 +1,14 @@
 """Running totals and positions over groups that are too large for one window partition.
 
-Both operators cut the order into ranges, total each range, and add the totals of the earlier ranges to a
+These operators cut the order into ranges, total each range, and add the totals of the earlier ranges to a
 window inside each range. No task ever sees a whole group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,41 +38,36 @@ def with_totals_before(
     return ranged.select("*", group).join(offsets, ["_group", "_range"]).select(*rows.columns, *totals)
 
 
-def with_draw_position(rows: DataFrame, draw: Column, by: Sequence[str] = ()) -> DataFrame:
+def with_draw_position(rows: DataFrame, draw: Column, by: Sequence[str]) -> DataFrame:
     """Add ``position``, from 0, in the order of ``draw`` within each of a handful of ``by`` groups.
 
-    ``draw`` holds 64 uniform bits that no two rows share, so its leading bits make even ranges.
+    ``draw`` holds 64 uniform bits that no two rows share, so its leading bits make even ranges. Their
+    offsets take at most ``2 ** DRAW_RANGE_BITS`` rows per group, however large the table is.
     """
-    drawn = _with_draw_range(rows, draw)
-    in_range = Window.partitionBy(*by, "_range").orderBy("_draw")
-    position = F.col("_offset") + F.row_number().over(in_range) - 1
-    located = drawn.join(F.broadcast(_range_offsets(drawn, by)), [*by, "_range"])
-    return located.select(*rows.columns, position.alias("position"))
+    drawn = rows.withColumns({"_draw": draw, "_range": _draw_range(draw)})
+    sizes = drawn.groupBy(*by, "_range").count()
+    offsets = sizes.select(*by, "_range", _sum_over(F.col("count"), _preceding(by, ["_range"])).alias("_offset"))
+    position = F.col("_offset") + F.row_number().over(Window.partitionBy(*by, "_range").orderBy("_draw")) - 1
+    return drawn.join(F.broadcast(offsets), [*by, "_range"]).select(*rows.columns, position.alias("position"))
 
 
-def draw_quantile(rows: DataFrame, draw: Column, share: Column) -> int | None:
-    """The draw that exactly ``ceil(share * n)`` of the n rows don't exceed; ``None`` if that is no row.
+def among_lowest_draws(rows: DataFrame, draw: Column, how_many: Callable[[int], int]) -> Column:
+    """A condition that holds for exactly the ``how_many(n)`` of the n rows with the lowest ``draw``.
 
-    Only the one range that holds this draw is shuffled.
+    Counts per range of draws show which range holds the last of them, and only that range is sorted.
     """
-    drawn = _with_draw_range(rows, draw)
-    wanted = F.ceil(share * F.col("_total")) - F.col("_offset")
-    ranges = _range_offsets(drawn, []).withColumn("_wanted", wanted)
-    boundary = ranges.where(F.col("_wanted").between(1, F.col("_size")))
-    rank = F.row_number().over(Window.partitionBy("_range").orderBy("_draw"))
-    ranked = drawn.join(F.broadcast(boundary), "_range").withColumn("_rank", rank)
-    return ranked.where(F.col("_rank") == F.col("_wanted")).agg(F.max("_draw")).first()[0]
-
-
-def _with_draw_range(rows: DataFrame, draw: Column) -> DataFrame:
-    return rows.withColumns({"_draw": draw, "_range": F.shiftright(draw, 64 - DRAW_RANGE_BITS)})
-
-
-def _range_offsets(drawn: DataFrame, by: Sequence[str]) -> DataFrame:
-    """At most ``2 ** DRAW_RANGE_BITS`` rows per group, however large the table is."""
-    sizes = drawn.groupBy(*by, "_range").agg(F.count("*").alias("_size"))
-    offset = _sum_over(F.col("_size"), _preceding(by, ["_range"]))
-    return sizes.withColumns({"_offset": offset, "_total": F.sum("_size").over(Window.partitionBy(*by))})
+    sizes = rows.groupBy(_draw_range(draw).alias("range")).count().toArrow().sort_by("range")
+    before = np.append(0, np.cumsum(sizes["count"].to_numpy()))
+    wanted = how_many(int(before[-1]))
+    if not wanted:
+        return F.lit(False)
+    last = int(np.searchsorted(before, wanted)) - 1
+    boundary = rows.where(_draw_range(draw) == sizes["range"][last].as_py()).select(draw.alias("draw"))
+    return draw <= boundary.orderBy("draw").limit(wanted - int(before[last])).agg(F.max("draw")).first()[0]
+
+
+def _draw_range(draw: Column) -> Column:
+    return F.shiftright(draw, 64 - DRAW_RANGE_BITS)
 
 
 def _preceding(by: Sequence[str], order: Sequence[str]):

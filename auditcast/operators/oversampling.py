@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditcast.functions.arrays import interpolate
 from auditcast.functions.draws import random_bits, random_index, random_uniform
 from auditcast.operators.neighbors import nearest_neighbors
-from auditcast.operators.ordering import with_draw_position
+from auditcast.operators.ordering import among_lowest_draws
+
+COPIES_PER_RUN = 64
+COPIES_PER_TASK = 1 << 20
 
 
 def balance_classes(examples: DataFrame, k: int = 5, seed: int = 2) -> tuple[DataFrame, int]:
@@ -18,8 +21,8 @@ def balance_classes(examples: DataFrame, k: int = 5, seed: int = 2) -> tuple[Dat
 
     A synthetic row lies a uniform share ``u`` of the way from its base ``row_id`` to ``neighbor_id``, one of
     the base's ``k`` nearest rows of the class. Its indicator vector is ``1 - u`` at ``slots`` plus ``u`` at
-    ``neighbor_slots``. Bases take turns in a random order, and ``copy_no`` counts each base's turns. Real
-    rows have ``copy_no`` 0 and none of the other three.
+    ``neighbor_slots``. All bases get equally many, but for a random few that get one more, and ``copy_no``
+    counts them. Real rows have ``copy_no`` 0 and none of the other three.
 
     Args:
         examples: ``row_id, label, numbers, slots``. It is read several times.
@@ -36,52 +39,53 @@ def balance_classes(examples: DataFrame, k: int = 5, seed: int = 2) -> tuple[Dat
             "u": F.lit(None).cast("double"),
         }
     )
-    sizes = [F.count_if(F.col("label") == label) for label in (0, 1)]
-    n_ok, n_fraud, n_keys = examples.agg(*sizes, F.max(F.size("slots"))).first()
-    n_bases = min(n_ok, n_fraud)
-    if n_bases < 2 or n_ok == n_fraud:
-        return real, n_ok + n_fraud
-
-    minority = examples.where(F.col("label") == int(n_fraud < n_ok))
-    bases = with_draw_position(minority, random_bits(seed, "base", "row_id"))
-    turns = examples.sparkSession.range(abs(n_ok - n_fraud)).select(
-        (F.col("id") % n_bases).alias("position"),
-        (F.floor(F.col("id") / n_bases) + 1).cast("int").alias("copy_no"),
-    )
+    n_rows, n_fraud, n_keys = examples.agg(F.count("*"), F.sum("label"), F.max(F.size("slots"))).first()
+    n_bases = min(n_fraud, n_rows - n_fraud) if n_rows else 0
+    if n_bases < 2 or 2 * n_bases == n_rows:
+        return real, n_rows
+
+    minority = examples.where(F.col("label") == int(n_fraud == n_bases))
+    each, left_over = divmod(n_rows - 2 * n_bases, n_bases)
+    gets_extra = among_lowest_draws(minority, random_bits(seed, "base", "row_id"), lambda _: left_over)
     choice = random_index(F.size("neighbors"), seed, "neighbor", "copy_no", "row_id").cast("int")
-    drawn = (
-        bases.join(_neighbor_lists(minority, n_keys, k), "row_id")
-        .join(turns, "position")
+    synthetic = (
+        _copies(_with_neighbors(minority, n_keys, k), n_bases, each, gets_extra)
         .withColumn("neighbor", F.col("neighbors")[choice])
         .withColumn("u", random_uniform(seed, "share", "copy_no", "row_id"))
         .select("*", "neighbor.*")
+        .withColumn("numbers", interpolate("numbers", "neighbor_numbers", "u"))
     )
-    synthetic = drawn.withColumn("numbers", interpolate("numbers", "neighbor_numbers", "u"))
-    return real.unionByName(synthetic.select(*real.columns)), 2 * max(n_ok, n_fraud)
+    return real.unionByName(synthetic.select(*real.columns)), 2 * (n_rows - n_bases)
+
 
+def _copies(bases: DataFrame, n_bases: int, each: int, gets_extra: Column) -> DataFrame:
+    """Repeat the bases, with ``copy_no`` from 1. A few bases with very many copies are spread over tasks first."""
+    quota, first = each + gets_extra.cast("int"), F.col("first_copy")
+    run_starts = F.sequence(F.lit(1), quota, F.lit(COPIES_PER_RUN))
+    runs = bases.where(quota > 0).withColumn("first_copy", F.explode(run_starts))
+    if each > COPIES_PER_RUN:
+        runs = runs.repartition(n_bases * each // COPIES_PER_TASK + 1, "row_id", "first_copy")
+    return runs.withColumn("copy_no", F.explode(F.sequence(first, F.least(first + COPIES_PER_RUN - 1, quota))))
 
-def _neighbor_lists(rows: DataFrame, n_keys: int, k: int) -> DataFrame:
-    """``row_id`` and its ``k`` nearest other rows, counting indicators as coordinates.
+
+def _with_neighbors(rows: DataFrame, n_keys: int, k: int) -> DataFrame:
+    """Add each row's ``k`` nearest others as ``neighbors``, counting indicators as coordinates.
 
     Each key on which two rows differ adds 2 to their squared distance. So a true neighbour is also among
     the nearest, by the numbers alone, of the rows that agree on the same keys. Searching once per subset of
     the keys is therefore exact, and stays low-dimensional however many indicators there are.
     """
-    matched = [f"slot{number}" for number in range(n_keys)]
-    located = rows.withColumn("point", F.col("numbers"))
+    own, matched = ["row_id", "label", "numbers", "slots"], [f"slot{number}" for number in range(n_keys)]
+    located = rows.select(*own, F.col("numbers").alias("point"))
     if matched:
         choices = [(F.lit(-1).alias(name), F.col("slots")[i].alias(name)) for i, name in enumerate(matched)]
         located = located.select("*", F.inline(F.array(*(F.struct(*keys) for keys in product(*choices)))))
-    donors = located.select(
-        F.col("row_id").alias("neighbor_id"),
-        F.col("numbers").alias("neighbor_numbers"),
-        F.col("slots").alias("neighbor_slots"),
-        "point",
-        *matched,
-    )
-    matches = nearest_neighbors(located.select("row_id", "slots", "point", *matched), donors, k + 1, matched)
+    renamed = {"row_id": "neighbor_id", "numbers": "neighbor_numbers", "slots": "neighbor_slots"}
+    matches = nearest_neighbors(located, located.drop("label").withColumnsRenamed(renamed), k + 1, matched)
     unequal = sum((F.col("slots")[i] != F.col("neighbor_slots")[i]).cast("int") for i in range(n_keys))
-    distance = (F.col("squared_distance") + 2 * unequal).alias("distance")
-    candidates = F.collect_set(F.struct(distance, "neighbor_id", "neighbor_numbers", "neighbor_slots"))
-    others = matches.where(F.col("row_id") != F.col("neighbor_id"))
-    return others.groupBy("row_id").agg(F.slice(F.sort_array(candidates), 1, k).alias("neighbors"))
+    candidate = F.struct((F.col("squared_distance") + 2 * unequal).alias("distance"), *renamed.values())
+    return (
+        matches.where(F.col("row_id") != F.col("neighbor_id"))
+        .groupBy(*own)
+        .agg(F.slice(F.sort_array(F.collect_set(candidate)), 1, k).alias("neighbors"))
+    )

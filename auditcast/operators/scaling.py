@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -32,9 +33,8 @@ class Scaler:
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Scaler:
         """Measure ``columns`` in one pass."""
         n_rows, *measured = rows.agg(F.count("*"), *map(moments, columns)).first()
-        means = {name: found.mean or 0.0 for name, found in zip(columns, measured)}
-        deviations = {name: found.variance**0.5 or 1.0 for name, found in zip(columns, measured)}
-        return cls(n_rows, means, deviations)
+        means, deviations = zip(*(_settled(found.mean or 0.0, found.variance**0.5) for found in measured))
+        return cls(n_rows, dict(zip(columns, means)), dict(zip(columns, deviations)))
 
     def scaled(self, column: str) -> Column:
         """The standardised value of one fitted column."""
@@ -47,3 +47,11 @@ class Scaler:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Standardise the fitted columns in place."""
         return rows.withColumns({column: self.scaled(column) for column in self.means})
+
+
+def _settled(mean: float, deviation: float) -> tuple[float, float]:
+    """Drop the last digits, which depend on the order of summing and would break ties differently in each run."""
+    if not 0 < deviation < math.inf:
+        return mean, 1.0
+    step = math.ulp(deviation) * 2**12
+    return mean - math.remainder(mean, step), deviation - math.remainder(deviation, step)

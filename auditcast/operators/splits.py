@@ -2,30 +2,30 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+import math
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditcast.functions.draws import random_bits
-from auditcast.operators.ordering import draw_quantile, with_draw_position
+from auditcast.operators.ordering import among_lowest_draws, with_draw_position
 
 TRAIN, VALID, SCORE = "train", "valid", "score"
 
 
-def with_cohort(rows: DataFrame, valid_share: float = 0.2, seed: int = 42) -> DataFrame:
-    """Add ``cohort``: ``score`` without a ``label``, else ``train`` or ``valid``.
+def holdout_cohort(rows: DataFrame, valid_share: float = 0.2, seed: int = 42) -> Column:
+    """Each row's cohort: ``score`` without a ``label``, else ``train`` or ``valid``.
 
     Of the n labelled rows exactly ``ceil(valid_share * n)``, drawn without regard to class, are valid. The
-    result is a plain projection of ``rows``, without a shuffle.
+    result is an expression of ``row_id`` and ``label``, so applying it takes no shuffle.
     """
     if not 0 <= valid_share <= 1:
         raise ValueError(f"valid_share must lie between 0 and 1, not {valid_share}")
     draw = random_bits(seed, "holdout", "row_id")
     labelled = F.col("label").isNotNull()
-    last_valid = draw_quantile(rows.where(labelled), draw, F.lit(Decimal(str(valid_share))))
-    cohort = F.when(~labelled, SCORE).when(draw <= F.lit(last_valid), VALID).otherwise(TRAIN)
-    return rows.withColumn("cohort", cohort)
+    is_valid = among_lowest_draws(rows.where(labelled), draw, lambda n: math.ceil(Fraction(str(valid_share)) * n))
+    return F.when(~labelled, SCORE).when(is_valid, VALID).otherwise(TRAIN)
 
 
 def with_folds(rows: DataFrame, n_folds: int = 5, n_repeats: int = 3, seed: int = 1) -> DataFrame:

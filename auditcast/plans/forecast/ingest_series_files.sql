@@ -16,10 +16,12 @@ accepted AS (
     QUALIFY row_number() OVER (PARTITION BY file_id, yr ORDER BY line_no DESC) = 1
 ),
 long AS (
-    SELECT file_id, unnest(names) AS series, yr, generate_subscripts(names, 1)::INT AS column_no, unnest(cells[2:]) AS cell
+    SELECT file_id, unnest(names) AS series, yr, generate_subscripts(names, 1)::INT AS column_no,
+           unnest(cells[2:]) AS cell
     FROM accepted
 )
 SELECT file_id, series, yr, column_no,
-       if(regexp_full_match(cell, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(try_cast(cell AS DOUBLE)),
+       if(regexp_full_match(cell, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              AND isfinite(try_cast(cell AS DOUBLE)),
           try_cast(cell AS DOUBLE), NULL) AS reading
 FROM long

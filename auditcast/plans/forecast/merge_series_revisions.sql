@@ -8,7 +8,9 @@ winners AS (
 ),
 cells AS (
     SELECT panel_id, series, yr, coalesce(w.reading, p.reading) AS reading, revision_id,
-           CASE WHEN revision_id IS NULL THEN 'kept' WHEN p.reading IS NULL THEN 'inserted' ELSE 'updated' END AS outcome
+           CASE WHEN revision_id IS NULL THEN 'kept'
+                WHEN p.reading IS NULL THEN 'inserted'
+                ELSE 'updated' END AS outcome
     FROM points p FULL JOIN winners w USING (panel_id, series, yr)
     WHERE revision_id IS NULL OR isfinite(w.reading)
 )

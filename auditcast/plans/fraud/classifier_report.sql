@@ -19,7 +19,8 @@ metrics AS (
     SELECT model_name, cohort,
            (tp / nullif(tp + fn, 0) + tn / nullif(tn + fp, 0)) / 2 AS auc,
            (tp + tn) / (tp + fp + fn + tn) AS acc,
-           coalesce((tp * tn - fp * fn) / nullif(sqrt((tp + fp)::DOUBLE * (tp + fn) * (tn + fp) * (tn + fn)), 0), 0) AS mcc,
+           coalesce((tp * tn - fp * fn)
+               / nullif(sqrt((tp + fp)::DOUBLE * (tp + fn) * (tn + fp) * (tn + fn)), 0), 0) AS mcc,
            coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1
     FROM counts
 )

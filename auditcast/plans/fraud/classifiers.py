@@ -19,8 +19,9 @@ from auditcast.models.mllib import DecisionTree, LogisticRegression
 from auditcast.models.naive_bayes import NaiveBayes
 from auditcast.models.perceptron import Perceptron
 from auditcast.models.svm import SupportVectorMachine
-from auditcast.models.trees.boosters import AdaBoost, DepthwiseBoosting, LeafwiseBoosting, SymmetricBoosting
+from auditcast.models.trees.boosters import AdaBoost, DepthwiseBoosting, LeafwiseBoosting
 from auditcast.models.trees.forest import RandomForest
+from auditcast.models.trees.symmetric import SymmetricBoosting
 from auditcast.operators.features import FeatureOptions
 from auditcast.operators.splits import TRAIN
 from auditcast.plans.fraud.publishing import publish
@@ -47,12 +48,16 @@ CLASSIFIERS: dict[str, tuple[Classifier, FeatureOptions]] = {
 }
 
 
-def evaluate_classifier(spark: SparkSession, data_dir: str, model: str, **features: bool) -> DataFrame:
+def evaluate_classifier(
+    spark: SparkSession, data_dir: str, model: str = "random_forest", **features: bool
+) -> DataFrame:
     """Train the classifier named ``model`` and return its train and valid metrics, scoring nothing else."""
     return _train(Experiment(read_table(spark, data_dir, "coded_reports")), model, features).evaluate()
 
 
-def predict_uninspected(spark: SparkSession, data_dir: str, model: str, **features: bool) -> DataFrame:
+def predict_uninspected(
+    spark: SparkSession, data_dir: str, model: str = "random_forest", **features: bool
+) -> DataFrame:
     """Train the classifier named ``model`` and return its predictions for the uninspected reports."""
     return _train(Experiment(read_table(spark, data_dir, "coded_reports")), model, features).predict()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditcast.operators.encoding import key_codes
+from auditcast.operators.encoding import Vocabulary
 from auditcast.operators.imputation import clean, fill_within_product, has_keys
 from auditcast.runtime import materialize
 from auditcast.sources.report_files import REPORT_FIELDS, parse_report_lines, read_report_lines
@@ -28,7 +28,7 @@ def ingest_report_folder(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def label_encode_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each seller and product to its position in code point order, and count its reports."""
-    return key_codes(read_table(spark, data_dir, "reports"))
+    return Vocabulary.fit(read_table(spark, data_dir, "reports")).codes
 
 
 def clean_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -27,7 +27,8 @@ watched AS (
     FROM marked
 ),
 stops AS (
-    SELECT model_name, coalesce(min(round_no) FILTER (stalled), max(round_no)) AS stop_round, bool_or(stalled) AS stopped
+    SELECT model_name, coalesce(min(round_no) FILTER (stalled), max(round_no)) AS stop_round,
+           bool_or(stalled) AS stopped
     FROM watched
     GROUP BY ALL
 )

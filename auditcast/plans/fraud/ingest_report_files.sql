@@ -19,7 +19,8 @@ judged AS (
         WHEN coalesce(record, '') = '' THEN 'blank'
         WHEN NOT regexp_full_match(record || ',', '(("([^"]|"")*"|[^",\r\n]*),){5}') THEN 'malformed'
         WHEN list_contains([
-            regexp_full_match(t, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *') AND coalesce(isfinite(try_cast(t AS DOUBLE)), false)
+            regexp_full_match(t, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+                AND coalesce(isfinite(try_cast(t AS DOUBLE)), false)
             FOR t IN fields[3:4] IF t IS NOT NULL
         ], false) THEN 'bad_number'
         ELSE 'ok' END AS status

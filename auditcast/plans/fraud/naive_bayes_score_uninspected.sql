@@ -32,7 +32,8 @@ model AS (
 ),
 scored AS (
     SELECT row_id, ln(any_value(fraud.n / ok.n)) + sum(
-               ln(ok.variance / fraud.variance) + (x - ok.mean) ** 2 / ok.variance - (x - fraud.mean) ** 2 / fraud.variance
+               ln(ok.variance / fraud.variance)
+               + (x - ok.mean) ** 2 / ok.variance - (x - fraud.mean) ** 2 / fraud.variance
            ) / 2 AS log_odds
     FROM features f JOIN model ok USING (feature) JOIN model fraud USING (feature)
     WHERE f.label IS NULL AND ok.label = 0 AND fraud.label = 1

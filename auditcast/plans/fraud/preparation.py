@@ -18,7 +18,7 @@ from auditcast.operators.features import SCALED, FeatureModel, FeatureOptions, u
 from auditcast.operators.imputation import with_gaps_as_null
 from auditcast.operators.oversampling import balance_classes
 from auditcast.operators.scaling import Scaler
-from auditcast.operators.splits import with_cohort, with_folds
+from auditcast.operators.splits import holdout_cohort, with_folds
 from auditcast.sources.tables import read_table
 
 
@@ -66,7 +66,8 @@ def one_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str, valid_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Split the labelled reports at random, repeatably, into train rows and an exact share of valid rows."""
-    return with_cohort(_labels(spark, data_dir), valid_share, seed)
+    labels = _labels(spark, data_dir)
+    return labels.withColumn("cohort", holdout_cohort(labels, valid_share, seed))
 
 
 def stratified_kfold(

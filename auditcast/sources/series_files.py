@@ -26,7 +26,7 @@ def checked_lines(files: DataFrame) -> DataFrame:
 
     A rejected file gives a single row instead, for line 1.
     """
-    body = F.regexp_replace(F.coalesce("csv_text", F.lit("")), r"\A﻿|\r?\n\z", "")
+    body = F.regexp_replace(F.coalesce("csv_text", F.lit("")), r"\A\uFEFF|\r?\n\z", "")
     header, names, cells = F.col("header"), F.col("names"), F.col("cells")
     file_problem = (
         F.when(F.col("lines") == F.array(F.lit("")), "empty_file")

@@ -19,7 +19,7 @@ from auditcast.functions.values import (
     utc_date,
 )
 from auditcast.models import naive_bayes
-from auditcast.operators.encoding import KEYS, Vocabulary, key_codes
+from auditcast.operators.encoding import KEYS, Vocabulary
 from auditcast.operators.imputation import MEASURES, has_keys, knn_impute, with_gaps_as_null
 from auditcast.runtime import materialize
 from auditcast.sources.store import Outputs
@@ -38,7 +38,7 @@ def stream_clean_reports(
     outputs, columns = Outputs(spark, output_dir), ("row_id", *KEYS, *MEASURES)
     complete = is_inspected() & has_keys() & is_finite("quant") & is_finite("val")
     inspected = read_table(spark, data_dir, "reports").where(complete).select(*columns)
-    vocabulary = Vocabulary.from_codes(outputs["vocabulary"].read_or_write(lambda: key_codes(inspected)))
+    vocabulary = Vocabulary.from_codes(outputs["vocabulary"].read_or_write(lambda: Vocabulary.fit(inspected).codes))
     donors = outputs["donors"].read_or_write(lambda: vocabulary.encode(inspected))
     cleaned = outputs.appended("cleaned", donors.schema)
 

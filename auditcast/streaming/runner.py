@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from auditcast.runtime import materialize
 from auditcast.sources.store import Outputs
 
 FILES_PER_BATCH = 1_000
@@ -21,7 +22,8 @@ def append_rows(stream: DataFrame, outputs: Outputs, name: str) -> DataFrame:
 def upsert_aggregates(stream: DataFrame, outputs: Outputs, name: str, key: Sequence[str]) -> DataFrame:
     """Upsert the changed rows of a streaming aggregation into table ``name``, and return the table."""
     table = outputs.keyed(name, key, stream.schema)
-    for_each_batch(stream, outputs, name, table.upsert)
+    # The state only advances if the batch is computed, which the upsert alone would skip on a replay.
+    for_each_batch(stream, outputs, name, lambda batch, batch_no: table.upsert(materialize(batch), batch_no))
     return table.read()
 
 

@@ -39,7 +39,7 @@ REPORT_LINES = (
     '"' + 'x""' * 20_000 + '",p1,2,3,ok',
 )
 SERIES_FILES = (
-    "﻿Year,A,a, A\r\n2000,1,2.5,-3e2\r\n2001,NA,, 4\r\n",
+    "\ufeffYear,A,a, A\r\n2000,1,2.5,-3e2\r\n2001,NA,, 4\r\n",
     "Year,Year\n7,1\n0007,2\n\n12345,3\n 8,4\n9,5,6\n9\nSource: none,\n10,1e999",
     "Year,A\n2000,1\r",
     "Year,A,A\n2000,1,2\n",
@@ -180,7 +180,8 @@ def forecast_runs(draw, points):
 
     def run(run_id):
         forecasts = [sometimes_gap(draw, draw.uniform(40, 60)) for _ in range(draw.randint(0, 6))]
-        target = (draw.choice(MODELS), *draw.choice([*known, (1, " A")]), draw.choice(("evaluate", "predict", "Predict")))
+        kind = draw.choice(("evaluate", "predict", "Predict"))
+        target = (draw.choice(MODELS), *draw.choice([*known, (1, " A")]), kind)
         return (run_id, *target, draw.randint(2014, 2020), None if run_id % 23 == 0 else forecasts)
 
     twins = [

@@ -3,10 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from auditcast.models.experiment import Experiment
+from auditcast.operators.features import FeatureOptions
 from auditcast.runtime import session_builder
 from auditcast.sources.store import Outputs
-from auditcast.sources.tables import SCHEMAS
-from tests import awkward
+from auditcast.sources.tables import SCHEMAS, read_table
+from tests import awkward, known_panel
 from tests.support import write_tables
 
 
@@ -16,6 +18,7 @@ def spark():
     session = (
         builder.config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -44,6 +47,34 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
 
 
+@pytest.fixture(scope="session")
+def known_panel_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("known"), series_points=known_panel.series_points())
+
+
 @pytest.fixture
 def outputs(spark, tmp_path):
     return Outputs(spark, str(tmp_path / "outputs"))
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keeps small shuffles in all their partitions, so that tests cross partition borders."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture(scope="session")
+def experiment(spark, medium_dir):
+    return Experiment(read_table(spark, medium_dir, "coded_reports"))
+
+
+@pytest.fixture(scope="session")
+def numeric_data(experiment):
+    return experiment.training_data()
+
+
+@pytest.fixture(scope="session")
+def indicator_data(experiment):
+    return experiment.training_data(FeatureOptions(one_hot=True))

@@ -96,3 +96,48 @@ def standardised(values, fitted_on=None) -> np.ndarray:
     values = np.asarray(values, dtype=float)
     basis = values if fitted_on is None else values[np.asarray(fitted_on)]
     return (values - basis.mean(axis=0)) / np.where(basis.std(axis=0) > 0, basis.std(axis=0), 1)
+
+
+def dense(examples, n_slots) -> tuple[np.ndarray, np.ndarray]:
+    """Examples in row id order as a full feature matrix, and their labels."""
+    rows = sorted(examples.toArrow().to_pylist(), key=lambda row: (row["row_id"], row.get("copy_no")))
+    indicators = np.zeros((len(rows), n_slots))
+    for vector, row in zip(indicators, rows):
+        vector[row["slots"]] += 1 - (row.get("u") or 0)
+        vector[row.get("neighbor_slots") or []] += row.get("u") or 0
+    return np.hstack([[row["numbers"] for row in rows], indicators]), np.array([row["label"] for row in rows])
+
+
+def held_out_scores(model, data) -> np.ndarray:
+    """A model's scores for the held-out examples, in row id order."""
+    return to_pandas(model.score(data.held_out), "row_id").score.to_numpy()
+
+
+def series_of(folder) -> dict[tuple[int, str], pd.Series]:
+    """Each series' finite readings by year."""
+    points = load(folder, "series_points").drop_duplicates()
+    finite = points[np.isfinite(points.reading)].sort_values("yr")
+    return {key: rows.set_index("yr").reading for key, rows in finite.groupby(["panel_id", "series"])}
+
+
+def is_consecutive(years) -> bool:
+    return years[-1] - years[0] + 1 == len(years)
+
+
+def aligned_panels_of(folder) -> dict[int, pd.DataFrame]:
+    """The panels whose series cover the same consecutive years, as years by series."""
+    members = {}
+    for (panel_id, name), readings in series_of(folder).items():
+        members.setdefault(panel_id, {})[name] = readings
+    wide = {panel_id: pd.DataFrame(columns) for panel_id, columns in members.items()}
+    return {key: panel for key, panel in wide.items() if panel.notna().all(axis=None) and is_consecutive(panel.index)}
+
+
+def errors_of(actuals, forecasts, suffix) -> dict:
+    actuals, misses = np.asarray(actuals), np.abs(np.subtract(actuals, forecasts))
+    relative = misses[actuals != 0] / np.abs(actuals[actuals != 0])
+    return {
+        f"rmse_{suffix}": float(np.sqrt(np.mean(misses**2))),
+        f"mae_{suffix}": float(misses.mean()),
+        f"mape_{suffix}": float(100 * relative.mean()) if len(relative) else None,
+    }
