@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from auditcast.operators.batches import flat_map_batches, to_matrix, to_vector
 from auditcast.runtime import ship_package, task_count
 
+MAX_BLOCKS_PER_TASK = 8
+
 # One task or process never adds up more partial sums than this, by number or by size.
 MAX_SUMMANDS = 128
 MAX_SUMMAND_BYTES = 256 << 20
@@ -68,7 +70,7 @@ class Examples:
 class Blocks:
     """A DataFrame with one pickled block per row. Blocks of several tables are told apart by ``source``.
 
-    Inside a ``with`` statement the blocks are cached.
+    ``n_blocks`` is the most that one source has. Inside a ``with`` statement the blocks are cached.
     """
 
     frame: DataFrame
@@ -90,8 +92,8 @@ class Blocks:
         spark = tables[0].sparkSession
         ship_package(spark)
         packed = reduce(DataFrame.union, map(pack_table, range(len(tables))))
-        n_blocks = max(table.rdd.getNumPartitions() for table in tables)
-        return cls(packed.repartition(max(n_blocks, task_count(spark))) if len(tables) > 1 else packed, n_blocks)
+        sizes = [table.rdd.getNumPartitions() for table in tables]
+        return cls(packed.coalesce(max(task_count(spark), sum(sizes) // MAX_BLOCKS_PER_TASK)), max(sizes))
 
     def __enter__(self) -> Blocks:
         self.frame.persist()
@@ -131,8 +133,8 @@ class Blocks:
             teams = partial.withColumn("team", F.floor(F.col("number") / fan_in)).groupBy("source", "team")
             partial, remaining = teams.applyInArrow(_add_team, _SCHEMA), -(-remaining // fan_in)
         answers = [[] for _ in requests]
-        for source, _, content in sorted(partial.collect(), key=lambda row: row.number):
-            answers[source].append(content)
+        for source, _, content in zip(*partial.toArrow().sort_by("number").columns):
+            answers[source.as_py()].append(content.as_buffer())
         shared.destroy()
         return [_add(contents) if contents else None for contents in answers]
 

@@ -14,7 +14,7 @@ from auditcast.models.base import Classifier, Model, TrainingData
 from auditcast.operators import evaluation
 from auditcast.operators.features import FeatureModel, FeatureOptions, usable_reports
 from auditcast.operators.splits import SCORE, TRAIN, VALID, holdout_cohort
-from auditcast.runtime import materialize, spread
+from auditcast.runtime import spread, stage
 
 
 class Experiment:
@@ -27,7 +27,7 @@ class Experiment:
 
     def __init__(self, coded: DataFrame, valid_share: float = 0.2, seed: int = 42):
         usable = usable_reports(coded)
-        labelled = materialize(usable.where(is_inspected()))
+        labelled = stage(usable.where(is_inspected()))
         cohort = holdout_cohort(labelled, valid_share, seed)
         self.reports, self.labelled = usable.withColumn("cohort", cohort), labelled.withColumn("cohort", cohort)
         counts = self.labelled.groupBy("cohort", "label").count().collect()

@@ -1,7 +1,8 @@
 """Feed-forward networks, trained across partitions by averaging (Zinkevich et al., 2010).
 
-Each epoch is one Spark job: every shard runs mini-batch Adam from the same broadcast state, and the results
-are averaged by their rows. MLlib's perceptron has neither ReLU, dropout nor Adam.
+Each epoch is one Spark job: every shard runs mini-batch Adam from the same broadcast weights, and the results
+are averaged by their rows. Only weights travel, so Adam's running means start afresh in each epoch. MLlib's
+perceptron has neither ReLU, dropout nor Adam.
 """
 
 from __future__ import annotations
@@ -99,27 +100,23 @@ class Trainer:
 
     def epochs(self, shards: Blocks) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The weights and the summed summary after each epoch, for as long as the caller asks."""
-        state = adam_state(initial_weights(self.network.shapes, np.random.default_rng(self.seed)))
+        weights = initial_weights(self.network.shapes, np.random.default_rng(self.seed))
         for epoch in count():
-            ((change, n_rows, summary),) = shards.totals(partial(self._train_shard, epoch), [state])
-            state = state + change / np.float32(n_rows)
-            np.maximum(state[2], 0, out=state[2])
-            yield state[0], summary
+            ((change, n_rows, summary),) = shards.totals(partial(self._train_shard, epoch), [weights])
+            weights = weights + change / np.float32(n_rows)
+            yield weights, summary
 
     def _train_shard(self, epoch: int, shard: Examples, start: np.ndarray, number: int) -> list[np.ndarray]:
-        random, state, gradient = np.random.default_rng([self.seed, epoch, number]), start.copy(), start[0].copy()
+        random, state, gradient = np.random.default_rng([self.seed, epoch, number]), adam_state(start), start.copy()
         weights, gradients = (split_weights(flat, self.network.shapes) for flat in (state[0], gradient))
         shuffled, figures = shard[random.permutation(len(shard))], []
-        first_step = epoch * -(-len(shard) // self.batch_size) + 1
-        for step_no, batch in enumerate(shuffled.chunks(self.batch_size), first_step):
+        for step_no, batch in enumerate(shuffled.chunks(self.batch_size), 1):
             outputs, backward = self.network.run(weights, batch, random)
             error, figure = self.loss(batch, outputs)
             backward(error, gradients)
             adam_step(state, gradient, step_no, self.learning_rate)
             figures.append(figure)
-        state -= start
-        state *= len(shard)
-        return [state, len(shard), self.summarize(shuffled, np.concatenate(figures))]
+        return [(state[0] - start) * len(shard), len(shard), self.summarize(shuffled, np.concatenate(figures))]
 
 
 def _activate(summed: np.ndarray, activation: str | None) -> tuple[np.ndarray, np.ndarray | float]:

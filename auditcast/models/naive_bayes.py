@@ -1,4 +1,7 @@
-"""Gaussian naive Bayes: one aggregation to fit, one expression to score."""
+"""Gaussian naive Bayes: one aggregation to fit, one expression to score.
+
+MLlib's version needs dense vectors and can't hand out log odds as a column expression.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from auditcast.functions.values import sigmoid
@@ -21,31 +24,62 @@ VARIANCE_SMOOTHING = 1e-9
 
 def class_moments(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
     """The fitted model as a table: per ``label``, its ``n_rows`` and each feature's mean and variance."""
-    return rows.groupBy("label").agg(
-        F.count("*").alias("n_rows"), F.array(*map(moments, features)).alias("moments")
-    )
+    return rows.groupBy("label").agg(F.count("*").alias("n_rows"), F.array(*map(moments, features)).alias("moments"))
 
 
-def log_odds(model: DataFrame, features: Sequence[Column]) -> Column:
-    """The log of the fraud posterior over the ok posterior, under a table of :func:`class_moments`.
+def classify(rows: DataFrame, model: DataFrame, features: Sequence[Column]) -> DataFrame:
+    """``row_id, log_odds, prediction`` for a table or a stream, under a model from :func:`class_moments`.
 
-    It is null if a class is absent or all features are constant.
+    The last two are null if the model lacks a class or all its features are constant.
     """
     classes = sorted(model.collect(), key=lambda row: row.label)
-    if len(classes) < 2:
-        return F.lit(None).cast("double")
-    ok, fraud = classes
-    smoothing = VARIANCE_SMOOTHING * _largest_variance(ok, fraud)
-    return _numeric_log_odds(ok, fraud, features, smoothing) if smoothing else F.lit(None).cast("double")
+    smoothing = VARIANCE_SMOOTHING * _largest_variance(*classes) if len(classes) == 2 else 0
+    log_odds = _log_odds(*classes, features, smoothing) if smoothing else F.lit(None).cast("double")
+    scored = rows.select("row_id", log_odds.alias("log_odds"))
+    return scored.withColumn("prediction", (F.col("log_odds") > 0).cast("int"))
 
 
-def classify(rows: DataFrame, model: DataFrame, features: Sequence[Column]) -> DataFrame:
-    """``row_id``, :func:`log_odds` and ``prediction`` for a table or a stream."""
-    scored = rows.select("row_id", log_odds(model, features).alias("log_odds"))
-    return scored.withColumn("prediction", (F.col("log_odds") > 0).cast("int"))
+@dataclass(frozen=True)
+class NaiveBayes(Classifier):
+    """Gaussian naive Bayes on all features. Indicators count as Gaussian too, but are never made dense."""
+
+    def fit(self, data: TrainingData) -> NaiveBayesModel:
+        numbers = [F.col("numbers")[i] for i in range(data.n_numbers)]
+        ok, fraud = sorted(class_moments(data.train, numbers).collect(), key=lambda row: row.label)
+        largest = _largest_variance(ok, fraud)
+        if not data.n_slots:
+            return NaiveBayesModel(_log_odds(ok, fraud, numbers, VARIANCE_SMOOTHING * largest or 1.0))
+
+        slots = _indicator_moments(data.train, ok.n_rows, fraud.n_rows)
+        smoothing = VARIANCE_SMOOTHING * max(largest, slots.agg(F.max("both.variance")).first()[0]) or 1.0
+        when_off, when_on = (_evidence(F.lit(x), F.col("ok"), F.col("fraud"), smoothing) for x in (0.0, 1.0))
+        all_off = slots.agg(F.sum(when_off)).first()[0]
+        switches = slots.select("slot", (when_on - when_off).alias("evidence"))
+        return NaiveBayesModel(_log_odds(ok, fraud, numbers, smoothing) + all_off, switches)
+
+
+@dataclass(frozen=True)
+class NaiveBayesModel(Model):
+    """The log odds with all indicators off, and what each of at most ``MAX_INDICATORS`` adds when it is on."""
 
+    log_odds: Column
+    switches: DataFrame | None = None
 
-def _largest_variance(ok, fraud) -> float:
+    def score(self, examples: DataFrame) -> DataFrame:
+        scored = examples.withColumn("log_odds", self.log_odds)
+        if self.switches is not None:
+            for key_no in range(len(KEYS)):
+                scored = (
+                    scored.withColumn("slot", F.col("slots")[key_no])
+                    .join(F.broadcast(self.switches), "slot", "left")
+                    .withColumn("log_odds", F.col("log_odds") + F.zeroifnull("evidence"))
+                    .drop("slot", "evidence")
+                )
+        return scored.select(*passed_columns(examples), sigmoid("log_odds").alias("score"))
+
+
+def _largest_variance(ok: Row, fraud: Row) -> float:
+    """Over both classes together, by the law of total variance."""
     share = fraud.n_rows / (ok.n_rows + fraud.n_rows)
     return max(
         (1 - share) * a.variance + share * b.variance + share * (1 - share) * (a.mean - b.mean) ** 2
@@ -53,70 +87,33 @@ def _largest_variance(ok, fraud) -> float:
     )
 
 
-def _log_density(value: Column, mean: Column | float, variance: Column | float) -> Column:
-    return -(F.log(F.lit(variance)) + (value - mean) * (value - mean) / variance) / 2
+def _log_odds(ok: Row, fraud: Row, features: Sequence[Column], smoothing: float) -> Column:
+    prior = F.lit(math.log(fraud.n_rows / ok.n_rows))
+    return sum((_evidence(*feature, smoothing) for feature in zip(features, ok.moments, fraud.moments)), prior)
 
 
-def _numeric_log_odds(ok, fraud, features: Sequence[Column], smoothing: float) -> Column:
-    evidence = (
-        _log_density(value, b.mean, b.variance + smoothing) - _log_density(value, a.mean, a.variance + smoothing)
-        for value, a, b in zip(features, ok.moments, fraud.moments)
-    )
-    return sum(evidence, F.lit(math.log(fraud.n_rows / ok.n_rows)))
+def _evidence(value: Column, ok: Row | Column, fraud: Row | Column, smoothing: float) -> Column:
+    """The log ratio of a value's densities, given each class's ``mean`` and ``variance``."""
 
+    def surprise(of_class: Row | Column) -> Column:
+        deviation, variance = value - of_class["mean"], F.lit(of_class["variance"] + smoothing)
+        return (F.log(variance) + deviation * deviation / variance) / 2
 
-@dataclass(frozen=True)
-class NaiveBayes(Classifier):
-    """Gaussian naive Bayes on all features. Indicators count as Gaussian too, but are never made dense."""
-
-    def fit(self, data: TrainingData) -> Model:
-        numbers = [F.col("numbers")[i] for i in range(data.n_numbers)]
-        ok, fraud = sorted(class_moments(data.train, numbers).collect(), key=lambda row: row.label)
-        largest = _largest_variance(ok, fraud)
-        if not data.n_slots:
-            smoothing = VARIANCE_SMOOTHING * largest or 1.0
-            return _NaiveBayesModel(_numeric_log_odds(ok, fraud, numbers, smoothing), None)
-
-        slots = _indicator_moments(data, ok.n_rows, fraud.n_rows)
-        smoothing = VARIANCE_SMOOTHING * max(largest, slots.agg(F.max("all.variance")).first()[0]) or 1.0
-        when_off, when_on = (
-            _log_density(F.lit(value), F.col("fraud.mean"), F.col("fraud.variance") + smoothing)
-            - _log_density(F.lit(value), F.col("ok.mean"), F.col("ok.variance") + smoothing)
-            for value in (0.0, 1.0)
-        )
-        all_off = slots.agg(F.sum(when_off)).first()[0]
-        switches = slots.select("slot", (when_on - when_off).alias("evidence"))
-        return _NaiveBayesModel(_numeric_log_odds(ok, fraud, numbers, smoothing) + all_off, switches)
+    return surprise(ok) - surprise(fraud)
 
 
-def _indicator_moments(data: TrainingData, n_ok: int, n_fraud: int) -> DataFrame:
-    """Per ``slot`` that occurs, the indicator's mean and variance over ``ok``, ``fraud`` and ``all`` rows."""
+def _indicator_moments(train: DataFrame, n_ok: int, n_fraud: int) -> DataFrame:
+    """Per ``slot`` that occurs, the indicator's mean and variance over ``ok``, ``fraud`` and ``both``."""
 
-    def over(member: Column, n_rows: int) -> Column:
-        mean, mean_square = (F.sum(member * F.col("share") ** power) / n_rows for power in (1, 2))
+    def over(is_member: Column, n_rows: int) -> Column:
+        mean, mean_square = (F.sum(is_member * F.col("share") ** power) / n_rows for power in (1, 2))
         return F.struct(mean.alias("mean"), F.greatest(mean_square - mean**2, F.lit(0.0)).alias("variance"))
 
-    label = F.col("label")
-    entries = data.train.select("label", F.inline(indicator_entries(data.train)))
+    entries = train.select("label", F.inline(indicator_entries(train)))
     return materialize(
         entries.groupBy("slot").agg(
-            over(1 - label, n_ok).alias("ok"),
-            over(label, n_fraud).alias("fraud"),
-            over(F.lit(1), n_ok + n_fraud).alias("all"),
+            over(1 - F.col("label"), n_ok).alias("ok"),
+            over(F.col("label"), n_fraud).alias("fraud"),
+            over(F.lit(1), n_ok + n_fraud).alias("both"),
         )
     )
-
-
-@dataclass(frozen=True)
-class _NaiveBayesModel(Model):
-    """``switches`` holds what each of at most ``MAX_INDICATORS`` indicators adds when it is on."""
-
-    base_log_odds: Column
-    switches: DataFrame | None
-
-    def score(self, examples: DataFrame) -> DataFrame:
-        scored = examples.withColumn("score", self.base_log_odds)
-        for key in range(len(KEYS) if self.switches is not None else 0):
-            joined = scored.withColumn("slot", F.col("slots")[key]).join(F.broadcast(self.switches), "slot", "left")
-            scored = joined.withColumn("score", F.col("score") + F.zeroifnull("evidence")).drop("slot", "evidence")
-        return scored.select(*passed_columns(examples), sigmoid("score").alias("score"))

@@ -10,13 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditcast.functions.arrays import constant_array
 from auditcast.functions.draws import random_uniform
 from auditcast.models.base import TrainingData, shard
 from auditcast.operators.batches import flat_map_batches, from_matrix, to_matrix
 from auditcast.runtime import materialize
 
-QUANTILE_SAMPLE_ROWS = 100_000
+QUANTILE_SAMPLE_ROWS = 50_000
 
 
 class Binning:
@@ -42,9 +41,10 @@ class Binning:
         """Cut at quantiles of a hash sample: unlike a sketch's, they don't depend on the partitioning."""
         drawn = random_uniform(0, "bins", "copy_no", "row_id") < QUANTILE_SAMPLE_ROWS / data.n_rows
         values = data.train.where(drawn).select(F.posexplode("numbers").alias("feature", "value"))
-        shares = constant_array([i / max_bins for i in range(1, max_bins)])
-        quantiles = values.groupBy("feature").agg(F.percentile("value", shares).alias("edges")).collect()
-        return cls([np.unique(row.edges) for row in sorted(quantiles)], data.features.slots_per_key)
+        ordered = values.groupBy("feature").agg(F.sort_array(F.collect_list("value")).alias("sample"))
+        ranks = F.transform(F.sequence(F.lit(1), F.lit(max_bins - 1)), lambda i: i / max_bins * F.size("sample"))
+        edges = ordered.select("feature", F.transform(ranks, lambda rank: F.col("sample")[rank.cast("int")]))
+        return cls([np.unique(cuts) for _, cuts in sorted(edges.collect())], data.features.slots_per_key)
 
     def bins(self, examples: pa.RecordBatch) -> np.ndarray:
         """The examples' bins, as features by rows."""

@@ -11,6 +11,7 @@ import logging
 import pickle
 from abc import abstractmethod
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -86,7 +87,8 @@ class Booster(Classifier):
     def fit(self, data: TrainingData) -> BoostedModel:
         table, spark = data.view(training_cells, self.max_bins), data.train.sparkSession
         if table.n_bytes > BROADCAST_CELL_BYTES:
-            return BoostedModel(self.boost(SpreadCells(table, data.n_rows)), table)
+            with closing(SpreadCells(table, data.n_rows)) as cells:
+                return BoostedModel(self.boost(cells), table)
         shared = data.view(_broadcast, training_cells, self.max_bins)
 
         def run(_fit_no: int) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import replace
 
 import numpy as np
@@ -61,13 +62,18 @@ class SpreadCells(Cells):
     """Cells that stay on the executors; every question is one Spark job.
 
     Passes apply the latest few trees on the fly. Every ``TREES_PER_CHECKPOINT`` trees, the margins are
-    checkpointed, which bounds both that work and the lineage to replay when an executor is lost.
+    checkpointed and cached, which bounds both that work and the lineage to replay when an executor is lost.
     """
 
     def __init__(self, table: CellTable, n_rows: int):
         super().__init__(table.binning, n_rows)
+        self._cached = ExitStack()
         self._store(Blocks.pack([table.cells], CellBlock))
 
+    def close(self) -> None:
+        """Release the cached blocks."""
+        self._cached.close()
+
     def total(self, measure, n_bytes):
         request = (self.binning, *self._pending)
         ((summed,),) = self._blocks.totals(lambda block, trees, _: [measure(block.add(*trees))], [request], n_bytes)
@@ -85,7 +91,9 @@ class SpreadCells(Cells):
             self._store(self._blocks.map(lambda block, *_: block.add(binning, *pending)))
 
     def _store(self, blocks: Blocks) -> None:
-        self._blocks, self._pending = replace(blocks, frame=materialize(blocks.frame)), ()
+        stored = replace(blocks, frame=materialize(blocks.frame))
+        self.close()
+        self._blocks, self._pending = self._cached.enter_context(stored), ()
 
 
 class BlockCells(Cells):

@@ -1,8 +1,8 @@
-"""Random forests of unpruned trees, whose size grows with the data (after PLANET; Panda et al., 2009).
+"""Growing random forests of unpruned trees (after PLANET; Panda et al., 2009).
 
-Only each tree's *crown*, the nodes with more than ``SUBTREE_ROWS`` rows, is grown from Spark histograms and
-held in one place. Below it, the cells are shuffled to their node, and tasks finish the subtrees, which stay
-in a table. A small forest is broadcast for scoring; otherwise the rows travel to the subtrees.
+Such trees grow with the data, and MLlib holds all their nodes in one place. Here only each tree's *crown*, the
+nodes with more than ``SUBTREE_ROWS`` rows, is grown from Spark histograms. Below it, the cells are shuffled to
+their node, and tasks finish the subtrees, which stay in a table.
 """
 
 from __future__ import annotations
@@ -18,41 +18,21 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from auditcast.models.base import Classifier, Model, TrainingData, passed_columns, per_candidate, stored_held_out
+from auditcast.models.base import Classifier, TrainingData, per_candidate, stored_held_out
 from auditcast.models.blocks import Blocks
-from auditcast.models.scoring import apply_model
 from auditcast.models.trees.binning import Binning, training_cells
 from auditcast.models.trees.cells import CellBlock
-from auditcast.models.trees.growth import Sapling, Tree, Walkers, scramble
-from auditcast.models.trees.histograms import Criterion, best_splits, judge_across
-from auditcast.operators.batches import flat_map_batches, from_matrix, to_matrix, to_vector
-from auditcast.operators.joins import visit_cells
-from auditcast.runtime import concurrently, materialize, task_count
+from auditcast.models.trees.groves import ABSTENTION, Crowns, Cut, ForestModel, Grove
+from auditcast.models.trees.growth import Sapling, Tree, Walkers
+from auditcast.models.trees.histograms import Criterion, Histogram, Splits, best_splits, judge_across
+from auditcast.runtime import concurrently, materialize, spread_by
 
 SUBTREE_ROWS = 1 << 17
 SUBTREES_PER_GROVE = 1 << 18
-BROADCAST_FOREST_BYTES = 128 << 20
-PATHS_PER_SWEEP = 1 << 15
 
-
-@dataclass(frozen=True)
-class Grove:
-    """Some of a forest's trees.
-
-    Attributes:
-        crown: The trees' upper parts, with ``n_trees`` roots.
-        bundle_of: Per crown node, the bundle that holds its subtree, or -1.
-        root_of: Per crown node, which root of that bundle it is.
-        bundles: ``cell, subtrees``: each bundle's number and its pickled tree arrays.
-    """
-
-    n_trees: int
-    crown: Tree
-    bundle_of: np.ndarray
-    root_of: np.ndarray
-    bundles: DataFrame
+# A tree has fewer than two nodes per row, so rows times trees bound the forests that a search may broadcast.
+MAX_SHARED_ROW_TREES = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -71,9 +51,12 @@ class RandomForest(Classifier):
         if self.max_features not in ("sqrt", "log2") or self.criterion not in ("gini", "entropy"):
             raise ValueError("max_features must be sqrt or log2, and criterion gini or entropy")
 
+    def n_tried(self, n_features: int) -> int:
+        """How many features a split tries."""
+        return math.isqrt(n_features) if self.max_features == "sqrt" else max(int(math.log2(n_features)), 1)
+
     def fit(self, data: TrainingData) -> ForestModel:
-        table = data.view(training_cells, self.max_bins)
-        return ForestModel(table.binning, self._grow_groves(data, 0))
+        return self._complete(_bare_forest(data, self), data)
 
     @classmethod
     def held_out_scores(cls, splits: Sequence[TrainingData], candidates: Sequence[RandomForest]) -> DataFrame:
@@ -81,204 +64,167 @@ class RandomForest(Classifier):
 
         It is kept with the split, so later waves of a search only add the trees that are still missing.
         """
-        if max(data.n_rows for data in splits) > SUBTREE_ROWS:
+        if max(data.n_rows for data in splits) * max(forest.n_trees for forest in candidates) > MAX_SHARED_ROW_TREES:
             return super().held_out_scores(splits, candidates)
         families = defaultdict(dict)
-        for (split_no, data), (number, forest) in product(enumerate(splits), enumerate(candidates)):
-            families[split_no, forest._family(data)][number] = forest
+        for (split_no, data), (candidate_no, forest) in product(enumerate(splits), enumerate(candidates)):
+            families[split_no, forest._family(data)][candidate_no] = Cut(forest.n_trees, forest.max_depth)
 
         def score_family(key: tuple[int, RandomForest]) -> DataFrame:
-            (split_no, family), members = key, families[key]
-            data, cuts = splits[split_no], [(forest.n_trees, forest.max_depth) for forest in members.values()]
-            groves = data.view(_groves_so_far, family)
-            groves += replace(family, n_trees=max(cuts)[0])._grow_groves(data, sum(g.n_trees for g in groves))
-            model = ForestModel(data.view(training_cells, family.max_bins).binning, groves)
-            return per_candidate(model.score_cuts(data.view(stored_held_out), cuts), split_no, list(members))
+            split_no, family = key
+            data, cuts = splits[split_no], list(families[key].values())
+            model = replace(family, n_trees=max(cuts).n_trees)._complete(data.view(_bare_forest, family), data)
+            return per_candidate(model.score_cuts(data.view(stored_held_out), cuts), split_no, list(families[key]))
 
         return reduce(DataFrame.union, concurrently(splits[0].train.sparkSession, score_family, families))
 
     def _family(self, data: TrainingData) -> RandomForest:
         """The settings of the forest that this one is a cut of."""
         n_features = data.view(training_cells, self.max_bins).binning.n_features
-        rule = "sqrt" if self._n_tried(n_features) == math.isqrt(n_features) else "log2"
+        rule = "sqrt" if self.n_tried(n_features) == math.isqrt(n_features) else "log2"
         return replace(self, n_trees=0, max_depth=max(self.max_depth, RandomForest.max_depth), max_features=rule)
 
-    def _grow_groves(self, data: TrainingData, first_tree: int) -> list[Grove]:
-        """The trees from ``first_tree`` on, in groups whose crowns together stay bounded."""
-        table, numbers = data.view(training_cells, self.max_bins), np.arange(self.n_trees)
-        blocks = Blocks.pack([table.cells], CellBlock)
+    def _complete(self, model: ForestModel, data: TrainingData) -> ForestModel:
+        """Add the trees that ``model`` lacks, in groves whose crowns together stay bounded."""
+        blocks = Blocks.pack([data.view(training_cells, self.max_bins).cells], CellBlock)
         per_grove = max(SUBTREES_PER_GROVE * SUBTREE_ROWS // data.n_rows, 1)
-        return [
-            self._grow_grove(blocks, table.binning, data.n_rows, numbers[first : first + per_grove])
-            for first in range(first_tree, self.n_trees, per_grove)
-        ]
+        for first in range(model.n_trees, self.n_trees, per_grove):
+            planting = _Planting(self, model.binning, range(first, min(first + per_grove, self.n_trees)))
+            model.groves.append(planting.grow(blocks, data.n_rows))
+        return model
 
-    def _grow_grove(self, blocks: Blocks, binning: Binning, n_rows: int, tree_nos: np.ndarray) -> Grove:
-        crown, stubs, sizes = self._grow_crown(blocks, binning, n_rows, tree_nos)
-        # Small subtrees are bundled, so that a task grows many of them in the same arrays.
-        bundles = (np.cumsum(sizes) - sizes).astype(np.int64) // SUBTREE_ROWS
-        bundle_of, root_of = np.full(len(crown.key), -1), np.zeros(len(crown.key), dtype=np.int64)
-        bundle_of[stubs], root_of[stubs] = bundles, np.arange(len(stubs)) - np.searchsorted(bundles, bundles)
-        tree, keys, depths = crown.finish(_fraud_share(crown.sums)), crown.key[stubs], crown.depth[stubs]
-        record = np.dtype([("root", "i4"), ("bins", "i4", binning.n_features), ("stats", "f4", 2)])
-
-        def ship(block: CellBlock, _source: int, number: int) -> Iterator[pa.RecordBatch]:
-            for sample in self._samples(tree_nos, block, number):
-                node = tree.descend(binning, sample.bins, sample.node)
-                rows = np.empty(len(node), record)
-                rows["root"], rows["bins"], rows["stats"] = root_of[node], sample.bins.T, sample.stats.T
-                yield _parcels(rows, bundle_of[node])
 
-        def grow_bundle(key: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
-            own = slice(*np.searchsorted(bundles, [key[0].as_py(), key[0].as_py() + 1]))
-            rows = np.frombuffer(b"".join(parcels["rows"].to_pylist()), record)
-            walkers = Walkers(rows["bins"].T.copy(), rows["stats"].T.astype(float, order="C"), rows["root"])
-            sapling = self._sapling(keys[own], depths[own])
-            while len(sapling.frontier):
-                histogram = walkers.tally(binning, sapling.tree, sapling.frontier, self._tried(sapling, binning))
-                _extend_impure(sapling, [best_splits(histogram, binning, sapling.criterion)])
-            subtrees = pickle.dumps(sapling.finish(_fraud_share(sapling.sums)))
-            return pa.table({"cell": [key[0].as_py()], "subtrees": [subtrees]})
-
-        n_bundles = len(np.unique(bundles))
-        n_tasks = max(min(n_bundles, 4 * task_count(blocks.frame.sparkSession)), n_bundles // 32, 1)
-        parcels = blocks.flat_map(ship, "cell bigint, rows binary").repartition(n_tasks, "cell")
-        grown = parcels.groupBy("cell").applyInArrow(grow_bundle, "cell bigint, subtrees binary")
-        return Grove(len(tree_nos), tree, bundle_of, root_of, materialize(grown))
-
-    def _grow_crown(
-        self, blocks: Blocks, binning: Binning, n_rows: int, tree_nos: np.ndarray
-    ) -> tuple[Sapling, np.ndarray, np.ndarray]:
-        """The crowns, the leaves of theirs at which subtrees remain to be grown, and those leaves' rows."""
-        crown = self._sapling(scramble(tree_nos.astype(np.uint64) + np.uint64(self.seed << 32)))
-        crown.sums[:] = [[n_rows / 2], [n_rows]]
-        choose, stubs = partial(best_splits, binning=binning, criterion=crown.criterion), []
-        while True:
-            is_small = crown.sums[1, crown.frontier] <= SUBTREE_ROWS
-            stubs.append(crown.frontier[is_small])
-            crown.frontier = crown.frontier[~is_small]
-            if not len(crown.frontier):
-                return crown, np.concatenate(stubs), crown.sums[1, np.concatenate(stubs)]
-            level = (binning, crown.tree, crown.frontier, self._tried(crown, binning))
-            shape = (2, len(crown.frontier), binning.n_bins)
-            _extend_impure(crown, judge_across(blocks, partial(self._tallies, tree_nos, level), choose, shape))
-
-    def _sapling(self, keys: np.ndarray, depth: np.ndarray | int = 0) -> Sapling:
-        criterion = Criterion(min_weight=self.min_leaf_rows, min_gain=1e-9, entropy=self.criterion == "entropy")
-        return Sapling(criterion, self.max_depth, keys, depth)
-
-    def _samples(self, tree_nos: np.ndarray, block: CellBlock, number: int) -> Iterator[Walkers]:
-        """Each tree's bootstrap sample of a block, at its root. Every pass draws the same."""
-        for root, tree_no in enumerate(tree_nos):
-            weight = np.random.default_rng([self.seed, tree_no, number]).poisson(block.weight)
-            drawn = np.flatnonzero(weight)
-            yield Walkers(block.bins.take(drawn, 1), np.array([weight * block.label, weight]).take(drawn, 1), root)
+def _bare_forest(data: TrainingData, settings: RandomForest) -> ForestModel:
+    return ForestModel(data.view(training_cells, settings.max_bins).binning, [])
 
-    def _tallies(self, tree_nos: np.ndarray, level: tuple, block: CellBlock, number: int):
-        return (sample.tally(*level) for sample in self._samples(tree_nos, block, number))
 
-    def _tried(self, sapling: Sapling, binning: Binning) -> np.ndarray:
-        """The features that each frontier node tries, as choices by nodes."""
-        features = np.arange(2, binning.n_features + 2, dtype=np.uint64)
-        draws = scramble(sapling.key[sapling.frontier, None] + features)
-        return np.ascontiguousarray(draws.argsort(axis=1)[:, : self._n_tried(binning.n_features)].T)
+class _RandomSapling(Sapling):
+    """Trees whose nodes try random features. The sums are fraud weight and weight.
 
-    def _n_tried(self, n_features: int) -> int:
-        return math.isqrt(n_features) if self.max_features == "sqrt" else max(int(math.log2(n_features)), 1)
+    A node's order of features follows from its ``key``, and that from its parent's. So a tree comes out the
+    same wherever its parts are grown.
+    """
+
+    def __init__(self, settings: RandomForest, binning: Binning, keys: np.ndarray, depth: np.ndarray | int = 0):
+        criterion = Criterion(min_weight=settings.min_leaf_rows, min_gain=1e-9, entropy=settings.criterion == "entropy")
+        super().__init__(criterion, settings.max_depth, len(keys), depth)
+        self.n_features, self.n_tried = binning.n_features, settings.n_tried(binning.n_features)
+        self.key, self.n_rejected = keys, np.zeros(len(keys), dtype=int)
+
+    def tried(self) -> np.ndarray:
+        """The features that each frontier node tries next, as choices by nodes."""
+        draws = _scramble(self.key[self.frontier, None] + np.arange(2, self.n_features + 2, dtype=np.uint64))
+        turns = (self.n_rejected[:, None] + np.arange(self.n_tried)) % self.n_features
+        return np.ascontiguousarray(np.take_along_axis(draws.argsort(axis=1), turns, axis=1).T)
+
+    def extend(self, found: list[Splits]) -> None:
+        """Also drop pure nodes, and let a node that none of its features could split try further ones."""
+        judged = self.frontier
+        super().extend(found)
+        was_split = self.tree.left[judged] > 0
+        children = self.key[judged[was_split], None] + np.arange(2, dtype=np.uint64)
+        self.key = np.append(self.key, _scramble(children))
+
+        n_rejected = np.append(self.n_rejected[~was_split] + self.n_tried, np.zeros_like(self.frontier))
+        waiting = np.append(judged[~was_split], self.frontier)
+        fraud, both = self.sums[:, waiting]
+        is_open = (fraud > 0) & (fraud < both) & (n_rejected < self.n_features)
+        self.frontier, self.n_rejected = waiting[is_open], n_rejected[is_open]
+
+    def set_aside(self, max_rows: int) -> np.ndarray:
+        """Take the nodes with at most ``max_rows`` rows off the frontier, and return them."""
+        is_small = self.sums[1, self.frontier] <= max_rows
+        small = self.frontier[is_small]
+        self.frontier, self.n_rejected = self.frontier[~is_small], self.n_rejected[~is_small]
+        return small
+
+    def with_fraud_shares(self) -> Tree:
+        fraud, both = self.sums
+        return self.finish(np.where(both > 0, fraud / np.maximum(both, 1), ABSTENTION))
 
 
 @dataclass(frozen=True)
-class ForestModel(Model):
-    """A fitted forest. Its score is the trees' mean fraud share."""
+class _Planting:
+    """The growing of one grove."""
 
+    settings: RandomForest
     binning: Binning
-    groves: list[Grove]
-
-    def score(self, examples: DataFrame) -> DataFrame:
-        n_trees = sum(grove.n_trees for grove in self.groves)
-        sizes = [grove.bundles.agg(F.sum(F.length("subtrees"))).first()[0] or 0 for grove in self.groves]
-        if sum(sizes) <= BROADCAST_FOREST_BYTES:
-            return self.score_cuts(examples, [(n_trees, None)]).withColumn("score", F.col("score")[0])
-        votes = reduce(DataFrame.union, (_votes(examples, self.binning, grove) for grove in self.groves))
-        shares = votes.groupBy("row_id").agg((F.sum("lean") / n_trees + 0.5).alias("score"))
-        return examples.select(*passed_columns(examples)).join(shares, "row_id")
-
-    def score_cuts(self, examples: DataFrame, cuts: Sequence[tuple[int, int | None]]) -> DataFrame:
-        """Broadcast a forest of bounded size, and give an array of scores: one per (trees, depth) it is cut to."""
-        whole = [(_graft(grove), grove.n_trees) for grove in self.groves]
-        return apply_model(examples, partial(_mean_shares, self.binning, whole, cuts), "score array<double>")
-
-
-def _groves_so_far(_data: TrainingData, _family: RandomForest) -> list[Grove]:
-    return []
-
-
-def _extend_impure(sapling: Sapling, found: list) -> None:
-    sapling.extend(found)
-    fraud, both = sapling.sums[:, sapling.frontier]
-    sapling.frontier = sapling.frontier[(fraud > 0) & (fraud < both)]
-
-
-def _fraud_share(sums: np.ndarray) -> np.ndarray:
-    """A tree whose bootstrap sample came out empty abstains with one half."""
-    return np.where(sums[1] > 0, sums[0] / np.maximum(sums[1], 1), 0.5)
-
-
-def _parcels(rows: np.ndarray, bundle: np.ndarray) -> pa.RecordBatch:
-    """The records bound for each bundle as one binary value, which shuffles far faster than Spark rows."""
-    order = np.argsort(bundle, kind="stable")[np.count_nonzero(bundle < 0) :]
-    cells, starts = np.unique(bundle[order], return_index=True)
-    offsets = (np.append(starts, len(order)) * rows.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows[order].tobytes())]
-    return pa.record_batch({"cell": cells, "rows": pa.Array.from_buffers(pa.binary(), len(cells), buffers)})
-
-
-def _graft(grove: Grove) -> Tree:
-    """The crowns with all their subtrees attached."""
-    parts, size = [Tree(*(array.copy() for array in vars(grove.crown).values()))], len(grove.crown.left)
-    for cell, content in grove.bundles.collect():
-        subtrees, stubs = pickle.loads(content), np.flatnonzero(grove.bundle_of == cell)
-        subtrees.left = np.where(subtrees.left > 0, subtrees.left + size, 0)
-        for name, array in vars(subtrees).items():
-            getattr(parts[0], name)[stubs] = array[grove.root_of[stubs]]
-        parts.append(subtrees)
-        size += len(subtrees.left)
-    return Tree(*(np.concatenate([getattr(part, name) for part in parts]) for name in vars(grove.crown)))
-
-
-def _mean_shares(
-    binning: Binning, groves: list[tuple[Tree, int]], cuts: Sequence[tuple[int, int | None]], examples: pa.RecordBatch
-) -> np.ndarray:
-    bins, totals = binning.bins(examples), np.zeros((len(cuts), examples.num_rows))
-    for total, (wanted, depth) in zip(totals, cuts):
-        for trees, n_roots in groves:
-            roots, wanted = np.arange(min(n_roots, wanted))[:, None], wanted - n_roots
-            trees = trees.cut(len(roots), depth) if depth else trees
-            for some in np.array_split(roots, len(roots) * examples.num_rows // PATHS_PER_SWEEP + 1):
-                total += trees.predict(binning, bins, some).sum(axis=0)
-    return totals.T / [n_trees for n_trees, _ in cuts]
-
-
-def _votes(examples: DataFrame, binning: Binning, grove: Grove) -> DataFrame:
-    """``row_id, lean``: per example and tree, how far its leaf's fraud share lies above one half."""
-    top = examples.sparkSession.sparkContext.broadcast((grove.n_trees, grove.crown, grove.bundle_of, grove.root_of))
-
-    def cross_crowns(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        n_trees, crown, bundle_of, root_of = top.value
-        bins = binning.bins(batch)
-        traveller = {"row_id": batch["row_id"], "bins": from_matrix(bins.T)}
-        for node in (crown.descend(binning, bins, root) for root in range(n_trees)):
-            ticket = {"cell": bundle_of[node], "root": root_of[node], "lean": crown.value[node] - 0.5}
-            yield pa.record_batch(traveller | ticket)
-
-    def finish(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        lean = np.zeros(visitors.num_rows)
-        for content in residents["subtrees"]:
-            bins = np.ascontiguousarray(to_matrix(visitors["bins"]).T)
-            lean = pickle.loads(content.as_buffer()).predict(binning, bins, to_vector(visitors["root"])) - 0.5
-        return pa.table({"row_id": visitors["row_id"], "lean": lean})
-
-    schema = "row_id bigint, bins array<int>, cell bigint, root bigint, lean double"
-    visits = materialize(flat_map_batches(examples.select("row_id", "numbers", "slots"), cross_crowns, schema))
-    below = visit_cells(visits.where(F.col("cell") >= 0), grove.bundles, finish, "row_id bigint, lean double")
-    return below.union(visits.where(F.col("cell") < 0).select("row_id", "lean"))
+    tree_nos: range
+
+    def grow(self, blocks: Blocks, n_rows: int) -> Grove:
+        top, stubs = self._grow_crowns(blocks, n_rows)
+        # Small subtrees are bundled, so that a task grows many of them in the same arrays.
+        sizes = top.sums[1, stubs].astype(np.int64)
+        bundle = (np.cumsum(sizes) - sizes) // SUBTREE_ROWS
+        bundle_of, root_of = np.full((2, len(top.key)), -1)
+        bundle_of[stubs] = bundle
+        root_of[stubs] = np.arange(len(stubs)) - np.searchsorted(bundle, bundle)
+        crowns = Crowns(len(self.tree_nos), top.with_fraud_shares(), bundle_of, root_of)
+        keys, depths = top.key[stubs], top.depth[stubs]
+
+        def grow_bundle(key: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
+            number = key[0].as_py()
+            own = slice(*np.searchsorted(bundle, [number, number + 1]))
+            subtrees = self._grow_subtrees(parcels, keys[own], depths[own])
+            return pa.table({"cell": [number], "subtrees": [pickle.dumps(subtrees)]})
+
+        parcels = blocks.flat_map(partial(self._parcels, crowns), "cell bigint, rows binary")
+        bundles = spread_by(parcels, "cell", n_keys=len(np.unique(bundle))).groupBy("cell")
+        return Grove(crowns, materialize(bundles.applyInArrow(grow_bundle, "cell bigint, subtrees binary")))
+
+    def _grow_crowns(self, blocks: Blocks, n_rows: int) -> tuple[_RandomSapling, np.ndarray]:
+        """The crowns, by one pass per level, and their leaves at which subtrees remain to be grown."""
+        keys = _scramble(np.array(self.tree_nos, dtype=np.uint64) + np.uint64(self.settings.seed << 32))
+        top = _RandomSapling(self.settings, self.binning, keys)
+        top.sums[1] = n_rows
+        choose = partial(best_splits, binning=self.binning, criterion=top.criterion)
+        stubs = [top.set_aside(SUBTREE_ROWS)]
+        while len(top.frontier):
+            tallies = partial(self._tallies, top.tree, top.frontier, top.tried())
+            top.extend(judge_across(blocks, tallies, choose, (len(top.sums), len(top.frontier), self.binning.n_bins)))
+            stubs.append(top.set_aside(SUBTREE_ROWS))
+        return top, np.concatenate(stubs)
+
+    def _grow_subtrees(self, parcels: pa.Table, keys: np.ndarray, depths: np.ndarray) -> Tree:
+        rows = np.frombuffer(b"".join(parcels["rows"].to_pylist()), self._record())
+        walkers = Walkers(rows["bins"].T.copy(), rows["stats"].T.astype(float, order="C"), rows["root"])
+        sapling = _RandomSapling(self.settings, self.binning, keys, depths)
+        while len(sapling.frontier):
+            histogram = walkers.tally(self.binning, sapling.tree, sapling.frontier, sapling.tried())
+            sapling.extend([best_splits(histogram, self.binning, sapling.criterion)])
+        return sapling.with_fraud_shares()
+
+    def _samples(self, block: CellBlock, block_no: int) -> Iterator[Walkers]:
+        """Each tree's bootstrap sample of a block, at its root. Every pass draws the same."""
+        for root, tree_no in enumerate(self.tree_nos):
+            weight = np.random.default_rng([self.settings.seed, tree_no, block_no]).poisson(block.weight)
+            drawn = np.flatnonzero(weight)
+            yield Walkers(block.bins.take(drawn, 1), np.array([weight * block.label, weight]).take(drawn, 1), root)
+
+    def _tallies(
+        self, trees: Tree, frontier: np.ndarray, tried: np.ndarray, block: CellBlock, block_no: int
+    ) -> Iterator[Histogram]:
+        return (sample.tally(self.binning, trees, frontier, tried) for sample in self._samples(block, block_no))
+
+    def _parcels(self, crowns: Crowns, block: CellBlock, _source: int, block_no: int) -> Iterator[pa.RecordBatch]:
+        """The sampled cells bound for each bundle as one binary value, which shuffles far faster than rows."""
+        for sample in self._samples(block, block_no):
+            node = crowns.trees.descend(self.binning, sample.bins, sample.node)
+            rows, bundle = np.empty(len(node), self._record()), crowns.bundle_of[node]
+            rows["root"], rows["bins"], rows["stats"] = crowns.root_of[node], sample.bins.T, sample.stats.T
+            order = np.argsort(bundle, kind="stable")[np.count_nonzero(bundle < 0) :]
+            numbers, starts = np.unique(bundle[order], return_index=True)
+            offsets = (np.append(starts, len(order)) * rows.itemsize).astype(np.int32)
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows[order].tobytes())]
+            yield pa.record_batch({"cell": numbers, "rows": pa.Array.from_buffers(pa.binary(), len(numbers), buffers)})
+
+    def _record(self) -> np.dtype:
+        return np.dtype([("root", "i4"), ("bins", "i4", self.binning.n_features), ("stats", "f4", 2)])
+
+
+def _scramble(keys: np.ndarray) -> np.ndarray:
+    """The SplitMix64 mixing function."""
+    keys = keys + np.uint64(0x9E3779B97F4A7C15)
+    keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ (keys >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return keys ^ (keys >> np.uint64(31))

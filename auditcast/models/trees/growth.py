@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from auditcast.models.trees.binning import Binning
 from auditcast.models.trees.histograms import Criterion, Histogram, Splits, tally
 
+PATHS_PER_SWEEP = 1 << 15
 
-@dataclass
-class Tree:
+
+class Tree(NamedTuple):
     """One or more binary trees, roots first. A leaf's ``left`` is 0; a right child follows its sibling."""
 
     split: np.ndarray
@@ -23,18 +25,22 @@ class Tree:
     def descend(self, binning: Binning, bins: np.ndarray, start: np.ndarray | int = 0) -> np.ndarray:
         """The leaf that each row reaches from its ``start`` node. A column of roots gives a row of leaves each."""
         reached = np.zeros(bins.shape[1], dtype=np.intp) + start
-        node, flat = reached.ravel(), bins.ravel()
-        moving = (self.left[node] > 0).nonzero()[0]
-        at, row = node[moving], moving if reached.ndim == 1 else moving % bins.shape[1]
-        left = self.left[at]
-        while len(moving):
-            split = self.split[at]
-            at = left + binning.goes_right(flat[binning.feature_of[split] * bins.shape[1] + row], split)
-            left = self.left[at]
-            if not left.all():
-                node[moving] = at
-                going = (left > 0).nonzero()[0]
-                moving, row, at, left = moving[going], row[going], at[going], left[going]
+        node, flat, is_inner = reached.ravel(), bins.ravel(), self.left > 0
+        # Leaves lead to themselves, so that finished rows need only be set aside every few levels.
+        onward = np.where(is_inner, self.left, np.arange(len(is_inner)))
+        lowest, highest = np.where(is_inner, self.split, binning.n_bins).astype(bins.dtype), binning.top_of[self.split]
+        row_start = binning.feature_of[self.split] * bins.shape[1]
+        for first in range(0, len(node), PATHS_PER_SWEEP):
+            moving, level = np.arange(first, min(first + PATHS_PER_SWEEP, len(node))), 0
+            at, row = node[first : first + PATHS_PER_SWEEP], moving if reached.ndim == 1 else moving % bins.shape[1]
+            while len(moving):
+                value = flat[row_start[at] + row]
+                goes_right = value >= lowest[at]
+                at = onward[at] + (goes_right & (value <= highest[at]) if binning.has_indicators else goes_right)
+                if level % 5 == 0:
+                    node[moving], going = at, is_inner[at].nonzero()[0]
+                    moving, row, at = moving[going], row[going], at[going]
+                level += 1
         return reached
 
     def predict(self, binning: Binning, bins: np.ndarray, start: np.ndarray | int = 0) -> np.ndarray:
@@ -70,19 +76,15 @@ def spell_leaves(binning: Binning, bins: np.ndarray, splits: Iterable[int], leaf
 
 
 class Sapling:
-    """Trees under construction. The ``frontier`` lists the leaves to try splitting next, in ascending order.
+    """Trees under construction. The ``frontier`` lists the leaves to try splitting next, in ascending order."""
 
-    Every node has a ``key`` that follows from its root's key and its path, and seeds its random choices.
-    """
-
-    def __init__(self, criterion: Criterion, max_depth: int, keys: Sequence[int] = (0,), depth: np.ndarray | int = 0):
+    def __init__(self, criterion: Criterion, max_depth: int, n_roots: int = 1, depth: np.ndarray | int = 0):
         self.criterion, self.max_depth = criterion, max_depth
-        self.key = np.array(keys, dtype=np.uint64)
-        self.frontier = np.arange(len(keys))
-        self.depth = np.zeros_like(self.frontier) + depth
+        self.frontier = np.arange(n_roots)
         self.tree = Tree(np.zeros_like(self.frontier), np.zeros_like(self.frontier), np.empty(0))
-        self.gain = np.zeros(len(keys))
-        self.sums = np.zeros((3 if criterion.min_rows else 2, len(keys)))
+        self.depth = np.zeros_like(self.frontier) + depth
+        self.gain = np.zeros(n_roots)
+        self.sums = np.zeros((3 if criterion.min_rows else 2, n_roots))
 
     def extend(self, found: list[Splits]) -> None:
         """Apply the worthwhile splits of the frontier. The children that can split again take its place."""
@@ -90,19 +92,20 @@ class Sapling:
         self.sums[:, self.frontier[splits.node]] = splits.total
         taken = np.flatnonzero(splits.gain > self.criterion.min_gain)
         taken = taken[np.argsort(splits.node[taken])]
-        parents, children = self.frontier[splits.node[taken]], len(self.key) + np.arange(2 * len(taken))
-        self.tree.split[parents], self.tree.left[parents] = splits.split[taken], children[::2]
+        parents = self.frontier[splits.node[taken]]
+        children = len(self.depth) + np.arange(2 * len(taken))
+        self.tree.split[parents] = splits.split[taken]
+        self.tree.left[parents] = children[::2]
         self.gain[parents] = splits.gain[taken]
 
-        sums, keys = splits.right[:, taken].repeat(2, axis=1), self.key[parents].repeat(2)
+        sums = splits.right[:, taken].repeat(2, axis=1)
         sums[:, ::2] = splits.total[:, taken] - sums[:, ::2]
-        keys[1::2] += np.uint64(1)
-        depths, blank = self.depth[parents].repeat(2) + 1, np.zeros_like(children)
+        depths = self.depth[parents].repeat(2) + 1
+        blank = np.zeros_like(children)
+        split, left, self.gain = (np.concatenate([old, blank]) for old in (self.tree.split, self.tree.left, self.gain))
+        self.tree = Tree(split, left, self.tree.value)
         self.sums = np.concatenate([self.sums, sums], axis=1)
-        self.key, self.depth = np.concatenate([self.key, scramble(keys)]), np.concatenate([self.depth, depths])
-        self.tree.split, self.tree.left, self.gain = (
-            np.concatenate([old, blank]) for old in (self.tree.split, self.tree.left, self.gain)
-        )
+        self.depth = np.concatenate([self.depth, depths])
         self.frontier = children[(depths < self.max_depth) & self.criterion.can_fill(sums, 2)]
 
     def keep_best_first(self, max_leaves: int) -> None:
@@ -154,11 +157,3 @@ class Walkers:
         if tried is not None:
             bins = bins.take(tried.take(place, 1) * len(place) + np.arange(len(place)))
         return tally(place, bins, self.stats, len(frontier), binning.n_bins)
-
-
-def scramble(keys: np.ndarray) -> np.ndarray:
-    """The SplitMix64 mixing function."""
-    keys = keys + np.uint64(0x9E3779B97F4A7C15)
-    keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    keys = (keys ^ (keys >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return keys ^ (keys >> np.uint64(31))

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from auditcast.runtime import ship_package
+from auditcast.runtime import ship_package, spread_by
 
 BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 10_000
-VISITS_PER_LANE = 100_000
+VISITS_PER_LANE = 50_000
 
 
 def row_bytes(table: DataFrame) -> Column:
@@ -62,5 +62,6 @@ def visit_cells(
     left = visits.join(lanes, "cell").withColumn("_lane", F.pmod(F.xxhash64("row_id"), F.col("_lanes")))
     every_lane = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_lanes") - 1))
     right = residents.join(lanes, "cell").withColumn("_lane", every_lane)
-    left_groups, right_groups = (side.drop("_lanes").groupBy("cell", "_lane") for side in (left, right))
+    key = ("cell", "_lane")
+    left_groups, right_groups = (spread_by(side.drop("_lanes"), *key).groupBy(*key) for side in (left, right))
     return left_groups.cogroup(right_groups).applyInArrow(lambda a, b: meet(a, b), schema)

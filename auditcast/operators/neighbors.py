@@ -21,7 +21,7 @@ from auditcast.functions.draws import random_uniform
 from auditcast.operators.batches import extended_schema, flat_map_batches, to_matrix, to_vector
 from auditcast.operators.joins import visit_cells
 from auditcast.operators.kdtree import LEAF_POINTS, KdTree
-from auditcast.runtime import empty_frame, materialize
+from auditcast.runtime import empty_frame, stage
 
 # Sizes count coordinates, not rows, so that they bound memory in any number of dimensions.
 CELL_COORDINATES = 1 << 18
@@ -66,7 +66,7 @@ def nearest_neighbors(
     sampled = donors.where(random_uniform(0, "cells", "point", "neighbor_id") < sample_size / n_donors)
     sample = sampled.select("point", F.xxhash64("point").alias("spot")).toArrow()
     layout = _Layout(to_matrix(sample["point"]), max(int(sample_size / n_cells), MIN_SAMPLES_PER_CELL), search)
-    visits = materialize(layout.plan_visits(queries, reach_share))
+    visits = stage(layout.plan_visits(queries, reach_share))
     residents = layout.settle(_thin_crowds(donors, to_vector(sample["spot"]), k))
     return keep_nearest(visit_cells(visits, residents, search.meet, search.schema), ["row_id", *within], k)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auditcast.operators.encoding import Vocabulary
 from auditcast.operators.imputation import clean, fill_within_product, has_keys
-from auditcast.runtime import materialize
+from auditcast.runtime import stage
 from auditcast.sources.report_files import REPORT_FIELDS, parse_report_lines, read_report_lines
 from auditcast.sources.store import Outputs
 from auditcast.sources.tables import SCHEMAS, read_checked_reports, read_table
@@ -38,7 +38,7 @@ def clean_reports(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     reports, outputs = read_checked_reports(spark, data_dir), Outputs(spark, output_dir)
     outputs["quarantine"].write(reports.where(~has_keys()).withColumn("reason", F.lit("null_key")))
-    cleaned = materialize(clean(reports))
+    cleaned = stage(clean(reports))
     outputs["cleaned"].write_csv(cleaned)
     return cleaned
 

@@ -51,7 +51,7 @@ def shared_root(spark: SparkSession) -> str:
     with _setup_lock:
         root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not root:
-            if context.master.partition("[")[0] != "local":
+            if not _is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             root = tempfile.mkdtemp(prefix="auditcast-")
         if context.getCheckpointDir() is None:
@@ -59,17 +59,20 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, so that it outlives the loss of any executor."""
     shared_root(frame.sparkSession)
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table: for large frames that are read often, or only in part."""
+    spark = frame.sparkSession
+    path = f"{filesystem.create_temporary_folder(spark, shared_root(spark), 'stage')}/rows"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few result rows. They live in its plan, so using it starts no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -82,9 +85,10 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return small_frame(spark, [], schema)
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy."""
-    return spark.sparkContext.defaultParallelism
+def task_count(spark: SparkSession, per_core: int = 1) -> int:
+    """How many tasks keep all cores busy. A cluster may still grow, so there the shuffle width is the least."""
+    tasks = per_core * spark.sparkContext.defaultParallelism
+    return tasks if _is_local(spark) else max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -93,6 +97,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(tasks) if scan.rdd.getNumPartitions() < tasks else scan
 
 
+def spread_by(rows: DataFrame, *key: str, tasks_per_core: int = 4, n_keys: int | None = None) -> DataFrame:
+    """Partition by ``key`` for costly work. Adaptive execution goes by bytes and would use too few tasks."""
+    tasks = task_count(rows.sparkSession, tasks_per_core)
+    return rows.repartition(min(tasks, n_keys or tasks), *key)
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the Spark jobs of independent ``items`` side by side and return the results in order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
@@ -109,11 +119,15 @@ def ship_package(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             _add_modules(archive, resources.files(__package__), __package__)
-        path = f"{scratch_folder(spark, __package__)}.zip"
+        path = f"{filesystem.create_temporary_folder(spark, shared_root(spark), 'code')}/{uuid.uuid4().hex}.zip"
         context.addPyFile(filesystem.create_file(spark, path, content.getvalue()))
         _contexts_with_package.add(context)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _add_modules(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
     for entry in folder.iterdir():
         if entry.is_dir():

@@ -1,7 +1,9 @@
-"""The two file operations that DataFrame readers and writers lack, on any Hadoop file system."""
+"""The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +26,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a new, uniquely named folder that is removed when the application ends, and return its path."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

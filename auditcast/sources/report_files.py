@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auditcast.functions.values import parse_decimal
 from auditcast.operators.ordering import with_totals_before
-from auditcast.runtime import materialize
+from auditcast.runtime import stage
 
 # The fields of a line, in order, with their types.
 REPORT_FIELDS = {"id": "string", "prod": "string", "quant": "double", "val": "double", "insp": "string"}
@@ -25,7 +25,7 @@ def read_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     Large files are read in parallel splits; line numbers add up the sizes of the earlier splits.
     """
     text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv")
-    lines = materialize(
+    lines = stage(
         text.select(
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_path").alias("path"),

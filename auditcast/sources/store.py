@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from auditcast.runtime import concurrently, empty_frame, scratch_folder
+from auditcast.runtime import concurrently, empty_frame, shared_root
 from auditcast.sources import filesystem
 
 MARKER = ".committed"
@@ -179,7 +179,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = str(folder) if folder else scratch_folder(spark, "outputs")
+        self.folder = str(folder) if folder else f"{shared_root(spark)}/outputs-{uuid.uuid4().hex}"
 
     def __getitem__(self, name: str) -> StoredResult:
         return StoredResult(self.spark, self.path(name))

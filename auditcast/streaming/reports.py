@@ -21,7 +21,7 @@ from auditcast.functions.values import (
 from auditcast.models import naive_bayes
 from auditcast.operators.encoding import KEYS, Vocabulary
 from auditcast.operators.imputation import MEASURES, has_keys, knn_impute, with_gaps_as_null
-from auditcast.runtime import materialize
+from auditcast.runtime import stage
 from auditcast.sources.store import Outputs
 from auditcast.sources.tables import read_table, stream_table
 from auditcast.streaming.runner import FILES_PER_BATCH, append_rows, for_each_batch, upsert_aggregates
@@ -43,7 +43,7 @@ def stream_clean_reports(
     cleaned = outputs.appended("cleaned", donors.schema)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        coded = materialize(vocabulary.encode(with_gaps_as_null(batch)))
+        coded = stage(vocabulary.encode(with_gaps_as_null(batch)))
         cleaned.append(knn_impute(coded, donors), batch_no)
 
     arriving = stream_table(spark, data_dir, "reports", files_per_batch).where(is_uninspected())

@@ -17,7 +17,8 @@ def spark():
     builder = session_builder("auditcast tests").master("local[*]")
     session = (
         builder.config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:TieredStopAtLevel=1")
         .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

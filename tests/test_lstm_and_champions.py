@@ -1,7 +1,10 @@
 import numpy as np
 import pytest
 
+from auditcast.models import lstm
+from auditcast.operators.series import WindowShape, histories
 from auditcast.plans.forecast import champions, forecasters, reshaping
+from auditcast.sources.tables import read_table
 from tests.support import aligned_panels_of, assert_same_frames, errors_of, load, series_of, to_pandas, write_tables
 
 
@@ -34,6 +37,15 @@ def test_a_network_per_panel(spark, request, tables):
     assert np.median([row.mape_val for row in rows if row.mape_val is not None]) < 8
 
 
+def test_a_very_wide_panel_is_divided_but_keeps_all_its_series(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lstm, "MAX_SERIES_PER_NETWORK", 20)
+    folder = write_tables(tmp_path, series_points=[(1, f"s{n}", yr, n + yr / 2) for n in range(60) for yr in range(9)])
+    fits = lstm.fit_panels(histories(read_table(spark, folder, "series_points")), WindowShape())
+    rows = lstm.one_step_errors(lstm.series_of_panels(fits), WindowShape()).collect()
+    assert fits.count() == 3 and len(rows) == 60
+    assert_one_step_errors(rows, series_of(folder))
+
+
 @pytest.mark.parametrize("job", [forecasters.lstm_univariate_evaluate, forecasters.lstm_multivariate_evaluate])
 def test_networks_learn_a_cycle_with_other_window_lengths(spark, tmp_path, job):
     readings = 50 + 0.3 * np.arange(120) + 5 * np.sin(np.arange(120))

@@ -76,6 +76,13 @@ def test_the_perceptron_stops_early_and_restores_its_best_epoch(indicator_data):
     assert history.auc_valid.max() > 0.7
 
 
+def test_training_repeats_itself_when_cached_blocks_are_lost(spark, indicator_data, monkeypatch):
+    settings, totals = Perceptron(n_layers=3, units=8, learning_rate=0.01, max_epochs=3), Blocks.totals
+    undisturbed = settings.fit(indicator_data).weights
+    monkeypatch.setattr(Blocks, "totals", lambda *arguments: spark.catalog.clearCache() or totals(*arguments))
+    assert np.array_equal(settings.fit(indicator_data).weights, undisturbed)
+
+
 def test_the_perceptron_trains_without_valid_rows(indicator_data):
     unchecked = replace(indicator_data, held_out=indicator_data.held_out.where(F.lit(False)))
     history = to_pandas(Perceptron(n_layers=1, units=4, max_epochs=2).fit(unchecked).history())

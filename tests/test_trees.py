@@ -3,12 +3,15 @@
 import numpy as np
 import pytest
 
-from auditcast.models.trees import boosting, cells, forest, histograms, symmetric
+from auditcast.models.experiment import Experiment
+from auditcast.models.trees import boosting, cells, forest, groves, histograms, symmetric
 from auditcast.models.trees.binning import training_cells
 from auditcast.models.trees.boosters import AdaBoost, DepthwiseBoosting, LeafwiseBoosting
 from auditcast.models.trees.cells import BlockCells, CellBlock
 from auditcast.models.trees.forest import RandomForest
 from auditcast.models.trees.symmetric import SymmetricBoosting
+from auditcast.runtime import small_frame
+from auditcast.sources.tables import SCHEMAS
 from tests.support import held_out_scores, to_pandas
 
 BINS = 16
@@ -138,9 +141,9 @@ def test_a_forest_is_the_same_with_crowns_groves_and_shuffled_scoring(numeric_da
     monkeypatch.setattr(forest, "SUBTREE_ROWS", 700)
     monkeypatch.setattr(forest, "SUBTREES_PER_GROVE", 10)
     model = settings.fit(numeric_data)
-    assert len(model.groves) == 2 and all(len(grove.crown.left) > 10 for grove in model.groves)
+    assert len(model.groves) == 2 and all(len(grove.crowns.trees.left) > 10 for grove in model.groves)
     assert np.allclose(held_out_scores(model, numeric_data), from_one_piece)
-    monkeypatch.setattr(forest, "BROADCAST_FOREST_BYTES", 0)
+    monkeypatch.setattr(groves, "BROADCAST_FOREST_BYTES", 0)
     assert np.allclose(held_out_scores(model, numeric_data), from_one_piece)
 
 
@@ -149,6 +152,13 @@ def test_unpruned_trees_fit_their_training_rows(numeric_data):
     assert ((scored.score > 0.5) == scored.label).mean() > 0.995
 
 
+def test_a_node_looks_past_constant_features(spark):
+    rows = [(n, 7.0, 7.0, 1.0, float(n % 10), "fraud" if n % 2 else "ok") for n in range(400)]
+    data = Experiment(small_frame(spark, rows, SCHEMAS["coded_reports"])).training_data()
+    scored = to_pandas(RandomForest(n_trees=10).fit(data).score(data.held_out))
+    assert (scored.score == scored.label).all()
+
+
 def test_cuts_of_a_shared_forest_equal_forests_grown_alone(numeric_data):
     later = [RandomForest(7, 2, max_features="log2"), RandomForest(2, 5, 4, criterion="entropy")]
     for wave in ([RandomForest(3, 9)], later):
