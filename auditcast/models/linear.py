@@ -174,7 +174,8 @@ class _Problem:
     def __init__(self, number: int, objective: Objective, coordinates: _Coordinates, n_rows: int):
         self.number, self.objective, self.axes = number, objective, coordinates.axes
         self.centre = coordinates.centre * objective.fit_intercept
-        curvature = objective.c * n_rows / 4
+        # Near the optimum, only a few percent of the rows lie where the loss bends.
+        curvature = objective.c * n_rows / 50
         self.scale = np.append(objective.fit_intercept / curvature, 1 / (1 + curvature * coordinates.variances)) ** 0.5
         self.solver = lbfgs.minimize(np.zeros(len(self.scale)), objective.max_passes, objective.tolerance)
         self.point, self.is_solved = next(self.solver), False

@@ -10,7 +10,8 @@ from __future__ import annotations
 import math
 import pickle
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import product
@@ -30,6 +31,7 @@ from auditcast.runtime import concurrently, materialize, spread_by
 
 SUBTREE_ROWS = 1 << 17
 SUBTREES_PER_GROVE = 1 << 18
+ROW_TREES_PER_GROVE = 1 << 25
 
 # A tree has fewer than two nodes per row, so rows times trees bound the forests that a search may broadcast.
 MAX_SHARED_ROW_TREES = 20_000_000
@@ -85,12 +87,17 @@ class RandomForest(Classifier):
         return replace(self, n_trees=0, max_depth=max(self.max_depth, RandomForest.max_depth), max_features=rule)
 
     def _complete(self, model: ForestModel, data: TrainingData) -> ForestModel:
-        """Add the trees that ``model`` lacks, in groves whose crowns together stay bounded."""
+        """Add the trees that ``model`` lacks.
+
+        Groves are made small enough to broadcast. If not even one tree is, they are made as large as their
+        crowns allow, since the trees of a grove share their passes.
+        """
+        per_grove = ROW_TREES_PER_GROVE // data.n_rows or SUBTREES_PER_GROVE * SUBTREE_ROWS // data.n_rows or 1
         blocks = Blocks.pack([data.view(training_cells, self.max_bins).cells], CellBlock)
-        per_grove = max(SUBTREES_PER_GROVE * SUBTREE_ROWS // data.n_rows, 1)
-        for first in range(model.n_trees, self.n_trees, per_grove):
-            planting = _Planting(self, model.binning, range(first, min(first + per_grove, self.n_trees)))
-            model.groves.append(planting.grow(blocks, data.n_rows))
+        with blocks if data.n_rows > SUBTREE_ROWS else nullcontext():
+            for first in range(model.n_trees, self.n_trees, per_grove):
+                planting = _Planting(self, model.binning, range(first, min(first + per_grove, self.n_trees)))
+                model.groves.append(planting.grow(blocks, data.n_rows))
         return model
 
 
@@ -109,7 +116,8 @@ class _RandomSapling(Sapling):
         criterion = Criterion(min_weight=settings.min_leaf_rows, min_gain=1e-9, entropy=settings.criterion == "entropy")
         super().__init__(criterion, settings.max_depth, len(keys), depth)
         self.n_features, self.n_tried = binning.n_features, settings.n_tried(binning.n_features)
-        self.key, self.n_rejected = keys, np.zeros(len(keys), dtype=int)
+        self.key, self.root = keys, np.arange(len(keys))
+        self.n_rejected = np.zeros(len(keys), dtype=int)
 
     def tried(self) -> np.ndarray:
         """The features that each frontier node tries next, as choices by nodes."""
@@ -124,6 +132,7 @@ class _RandomSapling(Sapling):
         was_split = self.tree.left[judged] > 0
         children = self.key[judged[was_split], None] + np.arange(2, dtype=np.uint64)
         self.key = np.append(self.key, _scramble(children))
+        self.root = np.append(self.root, self.root[judged[was_split]].repeat(2))
 
         n_rejected = np.append(self.n_rejected[~was_split] + self.n_tried, np.zeros_like(self.frontier))
         waiting = np.append(judged[~was_split], self.frontier)
@@ -180,7 +189,8 @@ class _Planting:
         choose = partial(best_splits, binning=self.binning, criterion=top.criterion)
         stubs = [top.set_aside(SUBTREE_ROWS)]
         while len(top.frontier):
-            tallies = partial(self._tallies, top.tree, top.frontier, top.tried())
+            growing = np.unique(top.root[top.frontier])
+            tallies = partial(self._tallies, top.tree, growing, top.frontier, top.tried())
             top.extend(judge_across(blocks, tallies, choose, (len(top.sums), len(top.frontier), self.binning.n_bins)))
             stubs.append(top.set_aside(SUBTREE_ROWS))
         return top, np.concatenate(stubs)
@@ -194,21 +204,21 @@ class _Planting:
             sapling.extend([best_splits(histogram, self.binning, sapling.criterion)])
         return sapling.with_fraud_shares()
 
-    def _samples(self, block: CellBlock, block_no: int) -> Iterator[Walkers]:
-        """Each tree's bootstrap sample of a block, at its root. Every pass draws the same."""
-        for root, tree_no in enumerate(self.tree_nos):
-            weight = np.random.default_rng([self.settings.seed, tree_no, block_no]).poisson(block.weight)
+    def _samples(self, block: CellBlock, block_no: int, roots: Iterable[int]) -> Iterator[Walkers]:
+        """The bootstrap samples of a block for the trees with these ``roots``. Every pass draws the same."""
+        for root in roots:
+            weight = np.random.default_rng([self.settings.seed, self.tree_nos[root], block_no]).poisson(block.weight)
             drawn = np.flatnonzero(weight)
             yield Walkers(block.bins.take(drawn, 1), np.array([weight * block.label, weight]).take(drawn, 1), root)
 
     def _tallies(
-        self, trees: Tree, frontier: np.ndarray, tried: np.ndarray, block: CellBlock, block_no: int
+        self, trees: Tree, roots: np.ndarray, frontier: np.ndarray, tried: np.ndarray, block: CellBlock, block_no: int
     ) -> Iterator[Histogram]:
-        return (sample.tally(self.binning, trees, frontier, tried) for sample in self._samples(block, block_no))
+        return (sample.tally(self.binning, trees, frontier, tried) for sample in self._samples(block, block_no, roots))
 
     def _parcels(self, crowns: Crowns, block: CellBlock, _source: int, block_no: int) -> Iterator[pa.RecordBatch]:
         """The sampled cells bound for each bundle as one binary value, which shuffles far faster than rows."""
-        for sample in self._samples(block, block_no):
+        for sample in self._samples(block, block_no, range(crowns.n_trees)):
             node = crowns.trees.descend(self.binning, sample.bins, sample.node)
             rows, bundle = np.empty(len(node), self._record()), crowns.bundle_of[node]
             rows["root"], rows["bins"], rows["stats"] = crowns.root_of[node], sample.bins.T, sample.stats.T

@@ -1,7 +1,7 @@
 """A fitted random forest, kept as small tree tops plus a table of subtrees, and scoring with it.
 
-A forest within ``BROADCAST_FOREST_BYTES`` is put together and broadcast. For a larger one, the rows cross the
-broadcast tops and are then shuffled to the subtrees they end up in.
+The trees come in groves. A grove within ``BROADCAST_GROVE_BYTES`` is put together and broadcast. For a larger
+one, the rows cross the broadcast tops and are then shuffled to the subtrees they end up in.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +25,7 @@ from auditcast.operators.batches import flat_map_batches, from_matrix, to_matrix
 from auditcast.operators.joins import visit_cells
 from auditcast.runtime import stage
 
-BROADCAST_FOREST_BYTES = 128 << 20
+BROADCAST_GROVE_BYTES = 128 << 20
 
 # The fraud share of a tree whose bootstrap sample came out empty.
 ABSTENTION = 0.5
@@ -58,9 +58,10 @@ class Grove:
     crowns: Crowns
     bundles: DataFrame
 
-    def n_bytes(self) -> int:
-        """The size of the subtrees."""
-        return self.bundles.agg(F.sum(F.length("subtrees"))).first()[0] or 0
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether the subtrees, as measured, may be broadcast."""
+        return (self.bundles.agg(F.sum(F.length("subtrees"))).first()[0] or 0) <= BROADCAST_GROVE_BYTES
 
     def graft(self) -> Tree:
         """Collect the subtrees and attach them to the crowns."""
@@ -96,10 +97,10 @@ class Grove:
             return pa.table({"row_id": visitors["row_id"], "share": share})
 
         schema = "row_id bigint, bins array<int>, cell bigint, root bigint, share double"
-        visits = stage(flat_map_batches(examples.select("row_id", "numbers", "slots"), cross_crowns, schema))
-        goes_on = F.col("cell") >= 0
-        below = visit_cells(visits.where(goes_on), self.bundles, cross_subtrees, "row_id bigint, share double")
-        return below.union(visits.where(~goes_on).select("row_id", "share"))
+        visits = stage(flat_map_batches(examples, cross_crowns, schema))
+        in_crown = visits.where(F.col("cell") < 0).select("row_id", "share")
+        onward, n_bundles = visits.where(F.col("cell") >= 0), self.crowns.bundle_of.max() + 1
+        return in_crown.union(visit_cells(onward, self.bundles, cross_subtrees, in_crown.schema, n_bundles))
 
 
 @dataclass(frozen=True)
@@ -115,12 +116,19 @@ class ForestModel(Model):
         return sum(grove.crowns.n_trees for grove in self.groves)
 
     def score(self, examples: DataFrame) -> DataFrame:
-        if sum(grove.n_bytes() for grove in self.groves) <= BROADCAST_FOREST_BYTES:
+        if len(self.groves) == 1 and self.groves[0].is_small:
             return self.score_cuts(examples, [Cut(self.n_trees)]).withColumn("score", F.col("score")[0])
-        shares = reduce(DataFrame.union, (grove.shares(examples, self.binning) for grove in self.groves))
-        scores = shares.groupBy("row_id").agg(F.avg("share").alias("score"))
+        features = examples.select("row_id", "numbers", "slots")
+        shares = reduce(DataFrame.union, (self._shares(features, grove) for grove in self.groves))
+        scores = shares.groupBy("row_id").agg((F.sum("share") / self.n_trees).alias("score"))
         return examples.select(*passed_columns(examples)).join(scores, "row_id")
 
+    def _shares(self, features: DataFrame, grove: Grove) -> DataFrame:
+        if not grove.is_small:
+            return grove.shares(features, self.binning)
+        scored = ForestModel(self.binning, [grove]).score(features)
+        return scored.select("row_id", (F.col("score") * grove.crowns.n_trees).alias("share"))
+
     def score_cuts(self, examples: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
         """Broadcast a forest whose size the caller has bounded, and give an array with a score per cut."""
         whole = [(grove.graft(), grove.crowns.n_trees) for grove in self.groves]

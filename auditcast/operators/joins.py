@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,18 +50,25 @@ def visit_cells(
     residents: DataFrame,
     meet: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
+    n_cells: float,
+    visitor_id: str = "row_id",
 ) -> DataFrame:
-    """Call ``meet(visits, residents)`` for the rows of both tables that share a ``cell``.
+    """Call ``meet(visits, residents)`` for the rows of both tables that share one of about ``n_cells`` cells.
 
-    The caller bounds the number of cells and the residents of each. Visits are unbounded: a busy cell is
-    split by ``row_id`` into lanes of about ``VISITS_PER_LANE``, each with its own copy of the residents.
-    ``visits`` is read twice, so it should be materialized.
+    The caller bounds the residents of a ``cell``. Visits are unbounded: a busy cell is split by ``visitor_id``
+    into lanes of about ``VISITS_PER_LANE``, each with its own copy of the residents. ``visits`` is read twice,
+    so it should be stored.
     """
     ship_package(visits.sparkSession)
-    lanes = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / VISITS_PER_LANE).alias("_lanes")))
-    left = visits.join(lanes, "cell").withColumn("_lane", F.pmod(F.xxhash64("row_id"), F.col("_lanes")))
+    lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / VISITS_PER_LANE).alias("_lanes"))
+    if 32 * n_cells <= BROADCAST_BYTES:
+        lanes = F.broadcast(lanes)
+    own_lane = F.pmod(F.xxhash64(visitor_id), F.col("_lanes"))
     every_lane = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_lanes") - 1))
-    right = residents.join(lanes, "cell").withColumn("_lane", every_lane)
-    key = ("cell", "_lane")
-    left_groups, right_groups = (spread_by(side.drop("_lanes"), *key).groupBy(*key) for side in (left, right))
-    return left_groups.cogroup(right_groups).applyInArrow(lambda a, b: meet(a, b), schema)
+
+    def grouped(rows: DataFrame, lane: Column) -> GroupedData:
+        in_lanes = rows.join(lanes, "cell").select(*rows.columns, lane.alias("_lane"))
+        return spread_by(in_lanes, "cell", "_lane").groupBy("cell", "_lane")
+
+    pairs = grouped(visits, own_lane).cogroup(grouped(residents, every_lane))
+    return pairs.applyInArrow(lambda left, right: meet(left.drop_columns("_lane"), right), schema)

@@ -1,15 +1,14 @@
 """The k-nearest-neighbour join, without comparing all pairs.
 
-A small donor table is broadcast, and the queries are answered where they lie. A large one is cut into
-spatial cells of similar size, laid out from a bounded sample. The k-th nearest *sampled* donor bounds a
-query's true k-th distance, so the query only visits the cells within that reach, and the best of their
-answers are exactly its nearest donors. Donors are shuffled once.
+A small donor table is broadcast, and the queries are answered where they lie. A large one is cut into the
+spatial cells of :mod:`auditcast.operators.spatial`. Each query asks the cells within its reach, and the best of
+their answers are exactly its nearest donors.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +16,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from auditcast.functions.draws import random_uniform
 from auditcast.operators.batches import extended_schema, flat_map_batches, to_matrix, to_vector
 from auditcast.operators.joins import visit_cells
 from auditcast.operators.kdtree import LEAF_POINTS, KdTree
-from auditcast.runtime import empty_frame, stage
+from auditcast.operators.spatial import Space
+from auditcast.runtime import empty_frame
 
-# Sizes count coordinates, not rows, so that they bound memory in any number of dimensions.
+# The size of a cell counts coordinates, not rows, so that it bounds memory in any number of dimensions.
 CELL_COORDINATES = 1 << 18
-SAMPLE_COORDINATES = 1 << 23
-SAMPLES_PER_CELL = 512
-MIN_SAMPLES_PER_CELL = 16
-CROWDED_SAMPLES = 3
 
 _MATCH_COLUMNS = "neighbor_no int, squared_distance double"
 
@@ -62,13 +57,9 @@ def nearest_neighbors(
         return flat_map_batches(queries, lambda batch: search.answer(batch, *index.value).to_batches(), search.schema)
 
     n_cells = n_donors * n_axes / CELL_COORDINATES
-    sample_size = min(n_cells * SAMPLES_PER_CELL, SAMPLE_COORDINATES / n_axes, n_donors)
-    sampled = donors.where(random_uniform(0, "cells", "point", "neighbor_id") < sample_size / n_donors)
-    sample = sampled.select("point", F.xxhash64("point").alias("spot")).toArrow()
-    layout = _Layout(to_matrix(sample["point"]), max(int(sample_size / n_cells), MIN_SAMPLES_PER_CELL), search)
-    visits = stage(layout.plan_visits(queries, reach_share))
-    residents = layout.settle(_thin_crowds(donors, to_vector(sample["spot"]), k))
-    return keep_nearest(visit_cells(visits, residents, search.meet, search.schema), ["row_id", *within], k)
+    space = Space(n_donors, n_axes, len(within), n_cells, k)
+    visits, residents = space.divide(queries, donors, reach_share)
+    return keep_nearest(visit_cells(visits, residents, search.meet, search.schema, n_cells), ["row_id", *within], k)
 
 
 def nearest_others(
@@ -103,22 +94,6 @@ def neighbor_votes(queries: DataFrame, voters: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _thin_crowds(donors: DataFrame, sampled_spots: np.ndarray, k: int) -> DataFrame:
-    """Keep only ``k`` donors at each point that recurs in the sample.
-
-    No cell border can divide a crowd of copies, but only its ``k`` smallest ids can ever be chosen. Spark
-    prunes the others map-side.
-    """
-    spots, counts = np.unique(sampled_spots, return_counts=True)
-    if counts.max() < CROWDED_SAMPLES:
-        return donors
-    crowds = F.broadcast(donors.sparkSession.createDataFrame(pa.table({"_spot": spots[counts >= CROWDED_SAMPLES]})))
-    spotted = donors.withColumn("_spot", F.xxhash64("point"))
-    place = F.row_number().over(Window.partitionBy("_spot", "point").orderBy("neighbor_id"))
-    firsts = spotted.join(crowds, "_spot", "left_semi").withColumn("_place", place).where(F.col("_place") <= k)
-    return spotted.join(crowds, "_spot", "left_anti").select(*donors.columns).union(firsts.select(*donors.columns))
-
-
 class _Search:
     """Answers a batch of queries from one batch of donors."""
 
@@ -145,38 +120,3 @@ class _Search:
         """Answer one cell's visitors. The fewer they are, the less a fine index pays."""
         leaf_points = int(LEAF_POINTS * math.sqrt(max(residents.num_rows / max(visitors.num_rows, 1), 1)))
         return self.answer(visitors, *self.index(residents, leaf_points), to_vector(visitors["reach"]))
-
-
-class _Layout:
-    """The spatial cells, as the leaves of a tree over a bounded sample of the donors."""
-
-    def __init__(self, sample: np.ndarray, samples_per_cell: int, search: _Search):
-        self.cells = KdTree(sample, search.n_exact, search.k, samples_per_cell)
-        self.sampled = KdTree(sample, search.n_exact, search.k)
-        self.cell_of_sampled = self.cells.leaf_of(sample)
-
-    def settle(self, donors: DataFrame) -> DataFrame:
-        """Add each donor's ``cell``."""
-        cells = donors.sparkSession.sparkContext.broadcast(self.cells)
-
-        def locate(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            yield batch.append_column("cell", pa.array(cells.value.leaf_of(to_matrix(batch["point"]))))
-
-        return flat_map_batches(donors, locate, extended_schema(donors, "cell bigint"))
-
-    def plan_visits(self, queries: DataFrame, reach_share: float) -> DataFrame:
-        """Repeat each query for every ``cell`` that it has to visit, with its ``reach``."""
-        layout = queries.sparkSession.sparkContext.broadcast(self)
-        schema = extended_schema(queries, "cell bigint, reach double")
-        return flat_map_batches(queries, lambda batch: [layout.value._visits(batch, reach_share)], schema)
-
-    def _visits(self, queries: pa.RecordBatch, reach_share: float) -> pa.RecordBatch:
-        points = to_matrix(queries["point"])
-        prober, rank, found, distance = self.sampled.nearest(points)
-        reach, is_last = np.full(len(points), np.inf), rank == self.sampled.k - 1
-        reach[prober[is_last]] = distance[is_last]
-        query, cell = self.cells.leaves_within(points, reach * reach_share**2)
-        if reach_share < 1:
-            # The cells of the sampled donors that set the reach are sure to hold k answers between them.
-            query, cell = np.unique([np.append(query, prober), np.append(cell, self.cell_of_sampled[found])], axis=1)
-        return queries.take(query).append_column("cell", pa.array(cell)).append_column("reach", pa.array(reach[query]))

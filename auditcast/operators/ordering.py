@@ -6,15 +6,16 @@ window inside each range. No task ever sees a whole group.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditcast.runtime import materialize
 
 DRAW_RANGE_BITS = 14
+MAX_SORTED_DRAWS = 100_000
 
 
 def with_totals_before(
@@ -44,7 +45,7 @@ def with_draw_position(rows: DataFrame, draw: Column, by: Sequence[str]) -> Data
     ``draw`` holds 64 uniform bits that no two rows share, so its leading bits make even ranges. Their
     offsets take at most ``2 ** DRAW_RANGE_BITS`` rows per group, however large the table is.
     """
-    drawn = rows.withColumns({"_draw": draw, "_range": _draw_range(draw)})
+    drawn = rows.withColumns({"_draw": draw, "_range": _draw_range(draw, DRAW_RANGE_BITS)})
     sizes = drawn.groupBy(*by, "_range").count()
     offsets = sizes.select(*by, "_range", _sum_over(F.col("count"), _preceding(by, ["_range"])).alias("_offset"))
     position = F.col("_offset") + F.row_number().over(Window.partitionBy(*by, "_range").orderBy("_draw")) - 1
@@ -54,20 +55,26 @@ def with_draw_position(rows: DataFrame, draw: Column, by: Sequence[str]) -> Data
 def among_lowest_draws(rows: DataFrame, draw: Column, how_many: Callable[[int], int]) -> Column:
     """A condition that holds for exactly the ``how_many(n)`` of the n rows with the lowest ``draw``.
 
-    Counts per range of draws show which range holds the last of them, and only that range is sorted.
+    Counts per range of draws show which range holds the last of them. That range is divided again until it
+    has at most ``MAX_SORTED_DRAWS`` rows, and only those are sorted.
     """
-    sizes = rows.groupBy(_draw_range(draw).alias("range")).count().toArrow().sort_by("range")
-    before = np.append(0, np.cumsum(sizes["count"].to_numpy()))
-    wanted = how_many(int(before[-1]))
-    if not wanted:
-        return F.lit(False)
-    last = int(np.searchsorted(before, wanted)) - 1
-    boundary = rows.where(_draw_range(draw) == sizes["range"][last].as_py()).select(draw.alias("draw"))
-    return draw <= boundary.orderBy("draw").limit(wanted - int(before[last])).agg(F.max("draw")).first()[0]
-
-
-def _draw_range(draw: Column) -> Column:
-    return F.shiftright(draw, 64 - DRAW_RANGE_BITS)
+    draws, wanted = rows.select(draw.alias("draw")), None
+    for bits in range(DRAW_RANGE_BITS, 64, DRAW_RANGE_BITS):
+        draw_range = _draw_range(F.col("draw"), bits)
+        sizes = draws.groupBy(draw_range.alias("range")).count().toArrow().sort_by("range")
+        before = [0, *sizes["count"].to_numpy().cumsum().tolist()]
+        wanted = wanted or how_many(before[-1])
+        if not wanted:
+            return F.lit(False)
+        last = bisect_left(before, wanted) - 1
+        draws, wanted = draws.where(draw_range == sizes["range"][last].as_py()), wanted - before[last]
+        if sizes["count"][last].as_py() <= MAX_SORTED_DRAWS:
+            break
+    return draw <= draws.orderBy("draw").limit(wanted).agg(F.max("draw")).first()[0]
+
+
+def _draw_range(draw: Column, bits: int) -> Column:
+    return F.shiftright(draw, 64 - bits)
 
 
 def _preceding(by: Sequence[str], order: Sequence[str]):

@@ -2,6 +2,7 @@
 
 import math
 import uuid
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -27,6 +28,12 @@ def write_tables(folder, **tables) -> str:
     return str(folder)
 
 
+def run_all(work, items) -> dict[object, Future]:
+    """Finish independent cases side by side. Each test then takes its own result, or its own error."""
+    with ThreadPoolExecutor(6) as pool:
+        return {item: pool.submit(work, item) for item in items}
+
+
 def load(folder, name) -> pd.DataFrame:
     return pq.read_table(table_path(str(folder), name)).to_pandas()
 

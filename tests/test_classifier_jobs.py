@@ -11,7 +11,7 @@ from auditcast.models.trees.forest import RandomForest
 from auditcast.operators.features import FeatureOptions
 from auditcast.plans.fraud import classifiers, cleaning, comparison, detection
 from auditcast.sources.tables import read_table
-from tests.support import assert_same_frames, load, pairwise_auc, to_pandas, usable, write_tables
+from tests.support import assert_same_frames, load, pairwise_auc, run_all, to_pandas, usable, write_tables
 
 LEAST_AUC = {
     "logistic_regression": 0.7,
@@ -32,12 +32,21 @@ def stored_csv(outputs, name):
     return to_pandas(outputs.spark.read.csv(outputs[name].current_path(), header=True, inferSchema=True))
 
 
-@pytest.mark.parametrize("name", classifiers.CLASSIFIERS)
-def test_each_classifier_ranks_held_out_frauds_high(experiment, numeric_data, indicator_data, name):
-    classifier, options = classifiers.CLASSIFIERS[name]
+@pytest.fixture(scope="module")
+def valid_predictions(experiment, numeric_data, indicator_data):
     prepared = {data.features.options: data for data in (numeric_data, indicator_data)}
-    trained = experiment.train(classifier, prepared.get(options) or experiment.training_data(options))
-    valid = to_pandas(trained.apply(experiment.cohort("valid")))
+
+    def train_and_predict(name):
+        classifier, options = classifiers.CLASSIFIERS[name]
+        trained = experiment.train(classifier, prepared.get(options) or experiment.training_data(options))
+        return to_pandas(trained.apply(experiment.cohort("valid")))
+
+    return run_all(train_and_predict, reversed(classifiers.CLASSIFIERS))
+
+
+@pytest.mark.parametrize("name", classifiers.CLASSIFIERS)
+def test_each_classifier_ranks_held_out_frauds_high(experiment, valid_predictions, name):
+    (classifier, _), valid = classifiers.CLASSIFIERS[name], valid_predictions[name].result()
     assert len(valid) == experiment.size("valid")
     assert (valid.prediction == (valid.score > classifier.threshold)).all()
     assert pairwise_auc(valid.label, valid.score) > LEAST_AUC[name]

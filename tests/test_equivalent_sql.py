@@ -3,13 +3,21 @@
 import pytest
 
 from auditcast.catalog import equivalent_sql, jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_same_rows, run_all, run_sql
 
 SPECIFIED = {name: job for name, job in jobs().items() if equivalent_sql(job)}
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    return run_all(lambda name: SPECIFIED[name](spark, folder).toArrow(), SPECIFIED)
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_job_matches_its_sql(spark, request, name, tables):
-    folder, job = request.getfixturevalue(tables), SPECIFIED[name]
-    assert_matches_sql(job(spark, folder), job, folder)
+def test_job_matches_its_sql(folder, results, name):
+    assert_same_rows(results[name].result().to_pylist(), run_sql(folder, equivalent_sql(SPECIFIED[name])))

@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from auditcast.operators import joins, kdtree, neighbors
+from auditcast.operators import joins, kdtree, neighbors, spatial
 from auditcast.operators.imputation import clean
 from auditcast.operators.kdtree import KdTree
 from auditcast.plans.fraud import cleaning, similarity
@@ -21,7 +21,7 @@ POINTS = st.lists(
 @pytest.fixture
 def small_cells(monkeypatch):
     monkeypatch.setattr(neighbors, "CELL_COORDINATES", 150)
-    monkeypatch.setattr(neighbors, "SAMPLES_PER_CELL", 16)
+    monkeypatch.setattr(spatial, "SAMPLES_PER_CELL", 16)
     monkeypatch.setattr(joins, "VISITS_PER_LANE", 40)
 
 
@@ -50,7 +50,11 @@ def test_a_sweep_with_too_many_pairs_is_divided(monkeypatch):
     assert list(zip(*KdTree(points, 1, 3).nearest(points[:30])[:3])) == brute_force(points[:30], points, 3)
 
 
-def test_the_join_is_exact_across_cells_with_a_crowd_of_copies(spark, small_cells):
+@pytest.mark.parametrize("n_levels", [1, 2])
+def test_the_join_is_exact_across_cells_with_a_crowd_of_copies(spark, small_cells, monkeypatch, n_levels):
+    if n_levels == 2:
+        monkeypatch.setattr(spatial, "SAMPLE_COORDINATES", 200)
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     random = np.random.default_rng(1)
 
     def points(n):
@@ -76,7 +80,7 @@ def test_jobs_give_the_same_rows_through_cells(spark, awkward_dir, small_cells,
 @pytest.mark.parametrize("cell_coordinates", [neighbors.CELL_COORDINATES, 1500])
 def test_approximate_neighbors_are_nearly_all_true_ones(spark, medium_dir, monkeypatch, cell_coordinates):
     monkeypatch.setattr(neighbors, "CELL_COORDINATES", cell_coordinates)
-    monkeypatch.setattr(neighbors, "SAMPLES_PER_CELL", 16)
+    monkeypatch.setattr(spatial, "SAMPLES_PER_CELL", 16)
     reports = usable(load(medium_dir, "coded_reports")).dropna(subset="label").reset_index(drop=True)
     points, labels = standardised(reports[["id", "prod", "quant", "val", "price"]]), reports.label.to_numpy()
     distances = np.sqrt(sum(np.subtract.outer(axis, axis) ** 2 for axis in points.T))

@@ -21,6 +21,7 @@ def test_totals_run_across_partitions_of_a_hot_group(spark, many_partitions):
 @pytest.mark.parametrize("wanted", [0, 1, 777, 2000])
 def test_exactly_the_lowest_draws_are_chosen(spark, monkeypatch, wanted):
     monkeypatch.setattr(ordering, "DRAW_RANGE_BITS", 3)
+    monkeypatch.setattr(ordering, "MAX_SORTED_DRAWS", 100)
     rows, draw = spark.range(2000), random_bits(1, "test", "id")
     chosen = ordering.among_lowest_draws(rows, draw, lambda _: wanted)
     found = to_pandas(rows.select(draw.alias("draw"), chosen.alias("chosen")), "draw")

@@ -5,6 +5,7 @@ import pytest
 
 from auditcast import cli, runtime
 from auditcast.catalog import jobs
+from tests.support import run_all
 
 READING_OTHER_INPUT = {"ingest_report_folder", "ingest_series_folder", "detect_fraud_from_cleaned"}
 NEEDING_BOTH_CLASSES = ["evaluate_classifier", "predict_uninspected"]
@@ -16,16 +17,21 @@ def plan_of(frame, capsys) -> str:
     return capsys.readouterr().out
 
 
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, empty_dir):
+    return run_all(lambda name: TABLE_JOBS[name](spark, empty_dir).collect(), TABLE_JOBS)
+
+
 @pytest.mark.parametrize("name", [name for name in TABLE_JOBS if name not in NEEDING_BOTH_CLASSES])
-def test_empty_tables_give_empty_results(spark, empty_dir, name):
+def test_empty_tables_give_empty_results(on_empty_tables, name):
     grid_sizes = {"grid_search_boost_symmetric": 90, "grid_search_svm": 32}
-    assert len(TABLE_JOBS[name](spark, empty_dir).collect()) == grid_sizes.get(name, 0)
+    assert len(on_empty_tables[name].result()) == grid_sizes.get(name, 0)
 
 
 @pytest.mark.parametrize("name", NEEDING_BOTH_CLASSES)
-def test_asking_for_a_model_that_cant_be_trained_is_an_error(spark, empty_dir, name):
+def test_asking_for_a_model_that_cant_be_trained_is_an_error(on_empty_tables, name):
     with pytest.raises(ValueError, match="both ok and fraud"):
-        TABLE_JOBS[name](spark, empty_dir)
+        on_empty_tables[name].result()
 
 
 @pytest.mark.parametrize(

@@ -139,11 +139,13 @@ def test_a_forest_is_the_same_with_crowns_groves_and_shuffled_scoring(numeric_da
     settings = RandomForest(n_trees=4)
     from_one_piece = held_out_scores(settings.fit(numeric_data), numeric_data)
     monkeypatch.setattr(forest, "SUBTREE_ROWS", 700)
-    monkeypatch.setattr(forest, "SUBTREES_PER_GROVE", 10)
+    monkeypatch.setattr(forest, "ROW_TREES_PER_GROVE", 2 * numeric_data.n_rows)
     model = settings.fit(numeric_data)
     assert len(model.groves) == 2 and all(len(grove.crowns.trees.left) > 10 for grove in model.groves)
     assert np.allclose(held_out_scores(model, numeric_data), from_one_piece)
-    monkeypatch.setattr(groves, "BROADCAST_FOREST_BYTES", 0)
+    monkeypatch.setattr(groves, "BROADCAST_GROVE_BYTES", 0)
+    model = settings.fit(numeric_data)
+    assert not any(grove.is_small for grove in model.groves)
     assert np.allclose(held_out_scores(model, numeric_data), from_one_piece)
 
 
