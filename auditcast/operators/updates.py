@@ -26,10 +26,11 @@ def standing_verdicts(inspections: DataFrame) -> DataFrame:
 
 def rejected_verdicts(inspections: DataFrame, reports: DataFrame) -> DataFrame:
     """The inspections that can't be applied, with a ``reason``."""
-    known = reports.select("row_id", F.lit(True).alias("known"))
+    inspections = inspections.distinct()
+    known = reports.join(inspections, "row_id", "left_semi").select("row_id", F.lit(True).alias("known"))
     unmatched = F.when(F.col("known").isNull(), "unknown_report")
     reason = F.when(is_inspected("verdict"), unmatched).otherwise("invalid_verdict")
-    checked = inspections.distinct().join(known, "row_id", "left").withColumn("reason", reason)
+    checked = inspections.join(known, "row_id", "left").withColumn("reason", reason)
     return checked.where(F.col("reason").isNotNull()).select(*inspections.columns, "reason")
 
 

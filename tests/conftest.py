@@ -11,6 +11,9 @@ from auditcast.sources.tables import SCHEMAS, read_table
 from tests import awkward, known_panel
 from tests.support import write_tables
 
+# Thousands of tiny jobs gain nothing from the optimising compiler, which would double their CPU time.
+SHORT_JOB_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,7 +21,7 @@ def spark():
     session = (
         builder.config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:TieredStopAtLevel=1")
+        .config("spark.driver.extraJavaOptions", SHORT_JOB_JVM)
         .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
