@@ -6,6 +6,7 @@ checkpoint, so the blocks of a lost executor are rebuilt.
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -93,7 +94,8 @@ class Blocks:
         ship_package(spark)
         packed = reduce(DataFrame.union, map(pack_table, range(len(tables))))
         sizes = [table.rdd.getNumPartitions() for table in tables]
-        return cls(packed.coalesce(max(task_count(spark), sum(sizes) // MAX_BLOCKS_PER_TASK)), max(sizes))
+        waves = math.ceil(sum(sizes) / MAX_BLOCKS_PER_TASK / task_count(spark)) or 1
+        return cls(packed.coalesce(waves * task_count(spark)), max(sizes))
 
     def __enter__(self) -> Blocks:
         self.frame.persist()
@@ -131,7 +133,7 @@ class Blocks:
         remaining = self.n_blocks
         while remaining > fan_in:
             teams = partial.withColumn("team", F.floor(F.col("number") / fan_in)).groupBy("source", "team")
-            partial, remaining = teams.applyInArrow(_add_team, _SCHEMA), -(-remaining // fan_in)
+            partial, remaining = teams.applyInArrow(_add_team, _SCHEMA), math.ceil(remaining / fan_in)
         answers = [[] for _ in requests]
         for source, _, content in zip(*partial.toArrow().sort_by("number").columns):
             answers[source.as_py()].append(content.as_buffer())

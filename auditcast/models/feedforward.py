@@ -21,6 +21,7 @@ from auditcast.models.descent import Shape, adam_state, adam_step, initial_weigh
 # Every indicator costs a row of weights that each shard sends back. More than this share rows.
 MAX_INDICATOR_INPUTS = 1 << 16
 INFERENCE_ROWS = 2048
+MAX_STRIDE = 5e-4
 
 # Maps a batch and the network's outputs to the loss's gradient, and to one figure per row for the history.
 Loss = Callable[[Examples, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -103,7 +104,7 @@ class Trainer:
         weights = initial_weights(self.network.shapes, np.random.default_rng(self.seed))
         for epoch in count():
             ((change, n_rows, summary),) = shards.totals(partial(self._train_shard, epoch), [weights])
-            weights = weights + change / np.float32(n_rows)
+            weights = weights + _stride(change / np.float32(n_rows), shards.n_blocks)
             yield weights, summary
 
     def _train_shard(self, epoch: int, shard: Examples, start: np.ndarray, number: int) -> list[np.ndarray]:
@@ -119,6 +120,16 @@ class Trainer:
         return [(state[0] - start) * len(shard), len(shard), self.summarize(shuffled, np.concatenate(figures))]
 
 
+def _stride(mean_change: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shards' summed change, as far as it stays within ``MAX_STRIDE``, but never less than their mean.
+
+    Tiny changes add up as they would in sequence, while large ones overshoot. With the mean alone, a network
+    with a tiny learning rate would need as many times more epochs as there are shards.
+    """
+    room = MAX_STRIDE / max(float(np.abs(mean_change).max()), 1e-30)
+    return mean_change * min(max(room, 1.0), n_shards)
+
+
 def _activate(summed: np.ndarray, activation: str | None) -> tuple[np.ndarray, np.ndarray | float]:
     """The activation and its derivative."""
     if activation == "relu":
