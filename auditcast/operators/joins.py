@@ -22,24 +22,31 @@ def row_bytes(table: DataFrame) -> Column:
     return sum(text, F.lit(8 * (len(table.columns) + 1)).cast("bigint"))
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes: int) -> DataFrame:
-    """Left-join ``rows``, identified by ``row_id``, to a table with one row per key.
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    table_bytes: int,
+    row_key: Sequence[str] = ("row_id",),
+    frequency: str = "n_reports",
+) -> DataFrame:
+    """Left-join ``rows``, identified by ``row_key``, to a table with one row per key.
 
-    ``table`` counts each key's rows in ``n_reports``. It is broadcast if ``table_bytes`` allows. Otherwise
+    ``table`` counts each key's rows in ``frequency``. It is broadcast if ``table_bytes`` allows. Otherwise
     only its ``HOT_KEYS`` most frequent keys are, and the rows they serve are scattered evenly through the
     shuffle that serves the rest.
     """
     keys = list(keys)
-    values = [name for name in table.columns if name not in (*keys, "n_reports")]
+    values = [name for name in table.columns if name not in (*keys, frequency)]
     if table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), keys, "left").select(*rows.columns, *values)
 
-    hot = table.orderBy(F.desc("n_reports"), *keys).limit(HOT_KEYS)
+    hot = table.orderBy(F.desc(frequency), *keys).limit(HOT_KEYS)
     served = rows.join(F.broadcast(hot.select(*keys, F.struct(*values).alias("_hot"))), keys, "left")
     settled = F.greatest(F.col("_hot").isNotNull(), *(F.col(key).isNull() for key in keys))
     # A constant salt for the other rows would be optimised out of the join key.
     key_hash = F.xxhash64(*keys)
-    salted = served.withColumn("_salt", F.when(settled, F.xxhash64("row_id")).otherwise(key_hash))
+    salted = served.withColumn("_salt", F.when(settled, F.xxhash64(*row_key)).otherwise(key_hash))
     rest = table.select(*keys, key_hash.alias("_salt"), F.struct(*values).alias("_rest"))
     found = salted.join(rest, [*keys, "_salt"], "left").withColumn("_found", F.coalesce("_hot", "_rest"))
     return found.select(*rows.columns, "_found.*")
