@@ -29,5 +29,6 @@ def jobs() -> dict[str, Job]:
 
 def equivalent_sql(job: Job) -> str | None:
     """The DuckDB query beside a job's module that states its result by brute force, if there is one."""
-    file = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
-    return file.read_text(encoding="utf-8") if file.is_file() else None
+    package = job.__module__.rpartition(".")[0]
+    file = resources.files(package) / f"{job.__name__}.sql" if package else None
+    return file.read_text(encoding="utf-8") if file and file.is_file() else None
