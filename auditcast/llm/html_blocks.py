@@ -5,20 +5,21 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from itertools import groupby
 from typing import NamedTuple
 
-# Elements that flow within a block, that have no content, that are never read, and that frame an article.
+# Elements that flow within a block, that have no content, whose content isn't markup, whose content is never read,
+# and that frame an article.
 INLINE = frozenset(
     """
-    a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr noscript picture q
-    ruby s samp script small source span strike strong style sub sup svg time tt u var wbr
+    a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr picture q ruby s
+    samp small source span strike strong sub sup svg time tt u var wbr
     """.split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNREAD = frozenset("audio button canvas iframe label noscript object script select style svg template textarea".split())
-UNREAD |= {"title", "video"}
+RAW = frozenset("iframe noscript script style textarea title".split())
+UNREAD = frozenset("audio button canvas label object select svg template video".split())
 FRAMING = frozenset("aside dialog footer form header menu nav".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag closes by implication.
@@ -37,6 +38,14 @@ FRAMING_NAMES = frozenset(
 INCIDENTAL_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A comment, a tag or a declaration. An unclosed one runs to the end of the page, so the search is linear.
+MARKUP = re.compile(
+    r"""<!(?=--).*?(?:-->|\Z)
+    | <(?P<is_end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?
+    | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # Python refuses to convert thousands of digits; any number above seven digits is out of range anyway.
 LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -60,8 +69,7 @@ class Block(NamedTuple):
 def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
     """A page's distinct tag paths, parents first, and in page order its blocks that aren't marked as framing."""
     reader = _Reader()
-    reader.feed(LONG_REFERENCE.sub(r"&#\1", html.removeprefix("﻿")))
-    reader.close()
+    reader.read(LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     return list(reader.paths), reader.blocks()
 
 
@@ -77,9 +85,10 @@ class _Element:
     n_chars: int = 0
 
 
-class _Reader(HTMLParser):
+class _Reader:
+    """Follows the open elements. The standard parser won't do: it raises on some pages and is quadratic on others."""
+
     def __init__(self) -> None:
-        super().__init__()
         self.paths = {TagPath(-1, "body", ""): 0}
         self._open = [_Element("body", None, 0, 0)]
         self._depths: dict[str, list[int]] = defaultdict(list)
@@ -87,31 +96,22 @@ class _Reader(HTMLParser):
         self._texts: list[tuple[int, _Element, str, bool]] = []
         self._block_no = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in INLINE:
-            self._block_no += 1
-        if tag in VOID or tag in ("html", "head", "body"):
-            return
-        if tag not in INLINE:
-            closes = CLOSES.get(tag, ())
-            while (block := self._open[self._open[-1].block_depth]).tag == "p" or block.tag in closes:
-                if self._open[-1].is_unread and not block.is_unread:
-                    break
-                self._close_from(block.block_depth)
-        self._enter(tag, {name: value or "" for name, value in attrs})
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
-            self._block_no += 1
-        depths = self._depths[tag]
-        if depths and (tag not in INLINE or tag in UNREAD or depths[-1] > self._open[-1].block_depth):
-            self._close_from(depths[-1])
-
-    def handle_data(self, data: str) -> None:
-        element = self._open[-1]
-        if not element.is_unread:
-            element.n_chars += len(data.strip())
-            self._texts.append((self._block_no, element, data, bool(self._depths["a"])))
+    def read(self, html: str) -> None:
+        """Take in a whole page."""
+        position = 0
+        while markup := MARKUP.search(html, position):
+            self._add_text(html[position : markup.start()])
+            position, tag = markup.end(), (markup["tag"] or "").lower()
+            if not tag or (markup["attributes"].endswith("/") and tag in RAW | UNREAD):
+                continue
+            if markup["is_end"]:
+                self._end(tag)
+            elif tag in RAW:
+                ending = re.compile(rf"(?i)</{tag}\b[^>]*+>?|\Z").search(html, position)
+                position = ending.end()
+            else:
+                self._start(tag, {name.lower(): value for name, value in ATTRIBUTE.findall(markup["attributes"])})
+        self._add_text(html[position:])
 
     def blocks(self) -> list[Block]:
         """The blocks with any text outside framing elements, each with its white space collapsed."""
@@ -124,6 +124,27 @@ class _Reader(HTMLParser):
                 blocks.append(Block(elements[0].path, text, min(n_linked, len(text))))
         return blocks
 
+    def _add_text(self, text: str) -> None:
+        element = self._open[-1]
+        if text and not element.is_unread:
+            element.n_chars += len(text.strip())
+            self._texts.append((self._block_no, element, unescape(text), bool(self._depths["a"])))
+
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
+        self._block_no += tag not in INLINE
+        if tag in VOID or tag in ("html", "head", "body"):
+            return
+        if tag not in INLINE:
+            while (block := self._open[self._open[-1].block_depth]).tag in ("p", *CLOSES.get(tag, ())):
+                self._close_from(block.block_depth)
+        self._enter(tag, attributes)
+
+    def _end(self, tag: str) -> None:
+        self._block_no += tag not in INLINE
+        depths = self._depths[tag]
+        if depths and (tag not in INLINE or tag in UNREAD or depths[-1] > self._open[-1].block_depth):
+            self._close_from(depths[-1])
+
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         parent, depth = self._open[-1], len(self._open)
         element = _Element(tag, parent, parent.path, parent.block_depth, holds_headline=tag in ("h1", "main"))
