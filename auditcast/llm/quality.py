@@ -24,13 +24,11 @@ from auditcast.models.descent import adam_state, adam_step, logistic
 from auditcast.operators.batches import from_matrix, to_matrix, to_vector
 
 MEASURES = (
-    "log_words",
-    "log_words_per_line",
     "log_word_length",
+    "log_words_per_line",
     "short_words",
     "doubled_words",
     "commonest_word",
-    "distinct_words",
     "repeated_trigrams",
     "capitals",
     "digits",
@@ -43,8 +41,9 @@ BYTE_CLASSES = np.array([[chr(byte) in members for byte in range(256)] for membe
 # Shares are taken as if a text had so many more plain words, which calms those of very short texts.
 EXTRA_WORDS, BYTES_PER_WORD = 8, 6
 
-# Each measure enters through ramps that start so many standard deviations above and below its trusted median.
-RAMP_STARTS, RAMP_WIDTH = (0.0, 1.5, 3.0), 1.5
+# Each measure enters through ramps that start so many standard deviations above and below its median, both of the
+# trusted documents, and end twice as far out. Their ordinary spread thus carries no weight that noise could set.
+RAMP_STARTS, MIN_DEVIATION = (3, 4.5, 7, 10), 0.005
 SCORE_BINS = 1000
 N_STEPS, LEARNING_RATE = 400, 0.05
 
@@ -69,7 +68,7 @@ class QualityModel:
     def features(self, measures: np.ndarray) -> np.ndarray:
         """A constant, then the ramps."""
         distances = (measures - self.medians) / self.deviations
-        ramps = [np.clip(side * distances - start, 0, RAMP_WIDTH) for side in (1, -1) for start in RAMP_STARTS]
+        ramps = [np.clip(side * distances / start - 1, 0, 1) for side in (1, -1) for start in RAMP_STARTS]
         return np.column_stack([np.ones(len(measures)), *ramps])
 
 
@@ -92,7 +91,8 @@ def fit_quality_model(
     measured = docs.select(F.col(id_column).alias("id"), measures.alias("measures")).where(F.col("measures")[0] > 0)
     marks = trusted_ids.select(F.col(id_column).alias("id"), F.lit(True).alias("trusted")).distinct()
     corpus = store(join_by_id(measured, marks, "id", "left"))
-    spreads = F.array(*(F.stddev_pop(F.col("measures")[place]) for place in range(len(MEASURES))))
+    of_trusted = F.when(F.col("trusted"), F.col("measures"))
+    spreads = F.array(*(F.stddev_pop(of_trusted[place]) for place in range(len(MEASURES))))
     n_all, n_trusted, deviations = corpus.agg(F.count("*"), F.count("trusted"), spreads).first()
     no_weights = np.zeros(1 + 2 * len(RAMP_STARTS) * len(MEASURES))
     if not n_trusted:
@@ -102,7 +102,7 @@ def fit_quality_model(
         return to_matrix(bounded_sample(rows, sample_docs, n_rows, "id").select("measures").toArrow()["measures"])
 
     trusted, unlabelled = sample(corpus.where("trusted"), n_trusted), sample(corpus, n_all)
-    model = QualityModel(np.median(trusted, axis=0), np.maximum(np.round(deviations, 9), 0.01), no_weights, 0.5)
+    model = QualityModel(np.median(trusted, axis=0), np.round(deviations, 9).clip(MIN_DEVIATION), no_weights, 0.5)
     positives, mixture = model.features(trusted), model.features(unlabelled)
     if class_prior is None:
         class_prior = _estimate_class_prior(corpus, replace(model, weights=_tell_apart(positives, mixture)))
@@ -115,7 +115,7 @@ def keep_good(docs: DataFrame, model: QualityModel, min_score: float = 0.3, text
 
 
 def measure(texts: pa.Array) -> np.ndarray:
-    """A row of ``MEASURES`` for each text, none of which depends on its language. Zeros if it has no words."""
+    """A row of ``MEASURES`` for each text, none of which goes by its language or length. Zeros if it has no words."""
     words = Words.of(texts)
     lengths = to_vector(pc.utf8_length(words.vocabulary))[words.codes]
     parts = zip(texts.cast(pa.binary()).to_pylist(), words.by_text(words.codes.astype(np.uint64)), words.by_text(lengths))
@@ -151,13 +151,11 @@ def _measure_text(data: bytes, codes: np.ndarray, lengths: np.ndarray) -> list[f
     word_counts = np.diff(run_starts(np.sort(codes)), append=n_words)
     trigrams = np.sort((codes[:-2] * GOLDEN + codes[1:-1]) * GOLDEN + codes[2:])
     return [
-        math.log1p(n_words),
-        math.log(n_words / (byte_counts[ord("\n")] + 1)),
         math.log((lengths.sum() + EXTRA_WORDS * (BYTES_PER_WORD - 1)) / padded),
+        math.log(n_words / (byte_counts[ord("\n")] + 1)),
         (np.count_nonzero(lengths <= 3) + EXTRA_WORDS / 3) / padded,
         np.count_nonzero(codes[1:] == codes[:-1]) / padded,
         word_counts.max() / padded,
-        len(word_counts) / n_words,
         np.count_nonzero(trigrams[1:] == trigrams[:-1]) / padded,
         *(BYTE_CLASSES @ byte_counts / (len(data) + EXTRA_WORDS * BYTES_PER_WORD)),
     ]
