@@ -64,5 +64,10 @@ def bounded_sample(rows: DataFrame, limit: int, population: Column | int, *key:
     return rows.where(expected_rank < 2 * limit).orderBy(expected_rank).limit(limit)
 
 
+def columns_of(rows: DataFrame) -> list[Column]:
+    """All columns by name, whatever characters the names hold."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
+
+
 def _size(table: DataFrame) -> int:
     return table.count() * len(table.columns) * FIELD_BYTES

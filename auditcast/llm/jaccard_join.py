@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditcast.llm import token_sets
-from auditcast.llm.frames import join_by_id, one_row_per_id, store
+from auditcast.llm.frames import columns_of, join_by_id, one_row_per_id, store
 from auditcast.llm.linking import distinct_nodes, link_nodes, with_components
 from auditcast.llm.parity_sketch import BAND_BITS, ParitySketcher
 from auditcast.llm.texts import GOLDEN, Words, map_texts, mix, run_starts
@@ -74,7 +74,7 @@ def drop_near_duplicates(
     unique = one_row_per_id(docs, id_column)
     classes = similar_documents(unique, min_similarity, shingle_words, id_column, text_column)
     kept = join_by_id(unique, classes.where(~F.col("kept")).select(id_column), id_column, "anti")
-    return kept.to(docs.schema)
+    return kept.select(*columns_of(docs))
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:

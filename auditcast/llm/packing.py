@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from auditcast.llm.frames import one_row_per_id, store
+from auditcast.llm.frames import columns_of, one_row_per_id, store
 from auditcast.llm.packing_plan import Pattern, plan_packing
 from auditcast.llm.texts import Words, map_texts, offsets_of
 from auditcast.llm.token_cache import ID_LISTS, ID_TYPE, TokenCache
@@ -68,7 +68,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, key: tuple[str, ...] = ("doc_i
     ``length`` are told apart by ``key``, so the result doesn't depend on their order; repeated rows each get a
     place. A length that is null or not from 1 to ``capacity`` raises ``ValueError``.
     """
-    whole = F.struct(*(F.col(f"`{name}`") for name in pieces.drop("sequence_id", "offset").columns))
+    whole = F.struct(*columns_of(pieces.drop("sequence_id", "offset")))
     stored = store(pieces.select(F.col("length").cast("long"), whole.alias("row")))
     checked = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(stored.groupBy(checked).count().collect())
