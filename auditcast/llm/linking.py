@@ -26,6 +26,8 @@ from auditcast.runtime import ship_package, spread_by
 # Takes the contents of two lists of nodes and a matrix of the pairs to examine, and returns those that link.
 Verifier = Callable[[pa.ListArray, pa.ListArray, np.ndarray], np.ndarray]
 
+# Blocks grow with the square root of their group, which weighs copying against uneven tasks, up to these bounds.
+SMALLEST_SPLIT = 64
 BLOCK_NODES = 1024
 BLOCK_VALUES = 1 << 20
 ANCHORS_PER_STEP = 512
@@ -80,7 +82,8 @@ def _anchors(postings: DataFrame) -> DataFrame:
 def _tile_visits(members: DataFrame) -> DataFrame:
     """One copy of each member for every tile, ``anchor, first, second``, that its ``block`` is part of."""
     visits = members.withColumn("anchor", F.explode("anchors"))
-    n_blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum(F.size("content")) / BLOCK_VALUES))
+    block_nodes = F.least(F.sqrt(SMALLEST_SPLIT * F.count("*")), F.lit(BLOCK_NODES))
+    n_blocks = F.ceil(F.greatest(F.count("*") / block_nodes, F.sum(F.size("content")) / BLOCK_VALUES))
     groups = store(visits.groupBy("anchor").agg(F.count("*").alias("n_rows"), n_blocks.cast("int").alias("n_blocks")))
     sized = look_up(visits, groups.where(F.col("n_rows") > 1), "anchor", ["node"]).where(F.col("n_blocks").isNotNull())
     dealt = sized.withColumn("block", F.pmod(F.hash("node", "anchor"), "n_blocks"))
