@@ -19,6 +19,7 @@ from auditcast.operators.batches import to_vector
 from auditcast.runtime import ship_package
 
 CHUNK_BYTES = 4 << 20
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 # The multipliers of the SplitMix64 generator.
 GOLDEN, MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -26,15 +27,24 @@ GOLDEN, MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5
 def map_texts(
     text: Column | str, compute: Callable[[pa.Array], pa.Array | list], result: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
-    """A column of type ``result`` that ``compute`` makes from chunks of whole texts, with null taken as empty."""
-    ship_package(SparkSession.active())
+    """A column of type ``result`` that ``compute`` makes from chunks of whole texts, with null taken as empty.
+
+    Unless the session sets the size of Arrow batches, it is lowered: a batch of texts is held several times over,
+    outside the heap.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    ship_package(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     def as_array(values: pa.Array | list) -> pa.Array:
         return pa.array(values, arrow_type) if isinstance(values, list) else values.cast(arrow_type)
 
     def by_chunk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([as_array([]), *(as_array(compute(chunk)) for chunk in chunks(texts, chunk_bytes))])
+        parts = [as_array(compute(chunk)) for chunk in chunks(texts, chunk_bytes)]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays([as_array([]), *parts])
 
     # The mark keeps the optimiser from copying the call into filters on its result, which would run it twice.
     return F.arrow_udf(by_chunk, result).asNondeterministic()(text)
@@ -42,8 +52,8 @@ def map_texts(
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Runs of whole texts of about ``chunk_bytes``, so that working memory doesn't depend on the batch size."""
-    sizes = to_vector(pc.binary_length(texts).fill_null(0))
-    chunk_no = np.cumsum(sizes) // chunk_bytes
+    starts = offsets_of(to_vector(pc.binary_length(texts).fill_null(0)) + 1)
+    chunk_no = starts[:-1] * round(starts[-1] / chunk_bytes) // starts[-1]
     for start, end in pairwise([*run_starts(chunk_no), len(texts)]):
         yield texts[start:end].fill_null("")
 
