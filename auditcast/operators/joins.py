@@ -22,6 +22,11 @@ def row_bytes(table: DataFrame) -> Column:
     return sum(text, F.lit(8 * (len(table.columns) + 1)).cast("bigint"))
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a table of numbers and strings, and mark it for broadcast if ``BROADCAST_BYTES`` allows."""
+    return F.broadcast(table) if (table.agg(F.sum(row_bytes(table))).first()[0] or 0) <= BROADCAST_BYTES else table
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from auditcast.functions.class_metrics import DEFAULT_THRESHOLD, predicted_class
 from auditcast.functions.values import finite, fraud_label, is_finite, is_inspected
+from auditcast.operators.joins import broadcast_if_small
+
+ENTRY = ("row_id", "model_name")
 
 
 def once_each(log: DataFrame) -> DataFrame:
-    """Drop the repeated deliveries of a model's entry for a report."""
-    return log.distinct()
+    """Drop the repeated deliveries of a model's entry for a report. After a shuffled label join, none moves."""
+    return log.dropDuplicates(list(ENTRY))
 
 
 def finite_scores(scores: DataFrame) -> DataFrame:
@@ -27,7 +30,7 @@ def with_labels(log: DataFrame, reports: DataFrame, how: str = "inner") -> DataF
 
 def with_predictions(scores: DataFrame, models: DataFrame) -> DataFrame:
     """Add each model's ``threshold``, 0.5 if it has no finite one, and the resulting ``prediction``."""
-    joined = scores.join(models.select("model_name", "threshold"), "model_name", "left")
+    joined = scores.join(broadcast_if_small(models.select("model_name", "threshold")), "model_name", "left")
     decided = joined.withColumn("threshold", F.coalesce(finite("threshold"), F.lit(DEFAULT_THRESHOLD)))
     return decided.withColumn("prediction", predicted_class("score", F.col("threshold")))
 

@@ -1,22 +1,25 @@
 """Applying feeds of verdicts and revisions to stored tables.
 
 Each stored row remembers the time and id of the change that set it, and only a later change replaces it.
-So batches may arrive in any order, or twice.
+So batches may arrive in any order, or twice. Base tables may grow between runs; their new rows are taken in first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditcast.functions.values import finite, is_inspected
 from auditcast.operators.series import CELL, finite_points
+from auditcast.runtime import materialize
 from auditcast.sources.store import KeyedTable, Outputs
 
 VERDICT_ORDER = ("inspected_at", "inspection_id")
 REVISION_ORDER = ("issued_at", "revision_id")
+PANELS_PER_RANGE = 1 << 16
 
 
 def standing_verdicts(inspections: DataFrame) -> DataFrame:
@@ -27,7 +30,7 @@ def standing_verdicts(inspections: DataFrame) -> DataFrame:
 def rejected_verdicts(inspections: DataFrame, reports: DataFrame) -> DataFrame:
     """The inspections that can't be applied, with a ``reason``."""
     inspections = inspections.distinct()
-    known = reports.join(inspections, "row_id", "left_semi").select("row_id", F.lit(True).alias("known"))
+    known = reports.select("row_id", F.lit(True).alias("known"))
     unmatched = F.when(F.col("known").isNull(), "unknown_report")
     reason = F.when(is_inspected("verdict"), unmatched).otherwise("invalid_verdict")
     checked = inspections.join(known, "row_id", "left").withColumn("reason", reason)
@@ -35,7 +38,7 @@ def rejected_verdicts(inspections: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def stored_reports(outputs: Outputs, reports: DataFrame) -> KeyedTable:
-    """The stored copy of ``reports``, created on first use. ``old_insp`` keeps each first label."""
+    """The stored copy of ``reports``, with any that it lacked added. ``old_insp`` keeps each first label."""
     start = reports.withColumns(
         {
             "old_insp": F.col("insp"),
@@ -52,30 +55,57 @@ def apply_verdicts(table: KeyedTable, inspections: DataFrame) -> None:
     table.upsert(_changed_rows(table, verdicts, VERDICT_ORDER, "inner"))
 
 
-def stored_cells(outputs: Outputs, points: DataFrame) -> KeyedTable:
-    """The stored copy of the series table, created on first use. ``original`` marks the first cells.
+@dataclass(frozen=True)
+class SeriesSummary:
+    """A stored table ``name`` with a row per ``key`` that ``compute`` makes from all the cells with that key."""
 
-    A withdrawn cell stays, with a null reading, so that an older revision can't bring it back.
-    """
-    start = finite_points(points).withColumns(
-        {
-            "original": F.lit(True),
-            "issued_at": F.lit(None).cast("timestamp"),
-            "revision_id": F.lit(None).cast("bigint"),
-        }
-    )
-    return outputs.seeded("series_points", CELL, start)
+    name: str
+    key: Sequence[str]
+    compute: Callable[[DataFrame], DataFrame]
 
 
-def apply_revisions(table: KeyedTable, revisions: DataFrame) -> None:
-    """Set, add or withdraw the cells for which ``revisions`` holds a later edition."""
-    editions = _latest(revisions.withColumn("reading", finite("reading")), CELL, REVISION_ORDER, "reading")
-    table.upsert(_changed_rows(table, editions, REVISION_ORDER, "right").fillna({"original": False}))
+class StoredSeries:
+    """The stored copy of the series table, and optionally a summary of it that every change keeps current.
 
+    Attributes:
+        cells: The copy. ``original`` marks the cells that the base table has. A withdrawn cell stays, with a null
+            reading, so that an older revision can't bring it back.
+        summaries: The summary's table, if there is one.
+    """
 
-def current_cells(table: KeyedTable) -> DataFrame:
-    """The stored cells that aren't withdrawn."""
-    return table.read().where(F.col("reading").isNotNull())
+    def __init__(self, outputs: Outputs, points: DataFrame, summary: SeriesSummary | None = None):
+        unrevised = {"issued_at": F.lit(None).cast("timestamp"), "revision_id": F.lit(None).cast("bigint")}
+        base = finite_points(points).withColumns({"original": F.lit(True), **unrevised})
+        self.cells, self._summary = outputs.keyed("series_points", CELL, base.schema, PANELS_PER_RANGE), summary
+        if is_new := not self.cells.exists():
+            self.cells.write(base)
+        if summary:
+            of_all = summary.compute(self.cells.read())
+            self.summaries = outputs.keyed(summary.name, summary.key, of_all.schema, PANELS_PER_RANGE)
+            if not self.summaries.exists():
+                self.summaries.write(of_all)
+        if not is_new and not (unseen := materialize(self._unseen(base))).isEmpty():
+            self._commit(unseen)
+
+    def apply_revisions(self, revisions: DataFrame) -> None:
+        """Set, add or withdraw the cells for which ``revisions`` holds a later edition."""
+        editions = _latest(revisions.withColumn("reading", finite("reading")), CELL, REVISION_ORDER, "reading")
+        self._commit(_changed_rows(self.cells, editions, REVISION_ORDER, "right").fillna({"original": False}))
+
+    def _unseen(self, base: DataFrame) -> DataFrame:
+        """The base cells that are new. One that a revision got to first keeps that revision."""
+        stored = self.cells.read().select(*CELL, F.struct(*base.columns).alias("stored"))
+        unseen = base.join(stored, list(CELL), "left").where(~F.col("stored.original").eqNullSafe(True))
+        cell = F.coalesce("stored", F.struct(*base.columns)).withField("original", F.lit(True))
+        return unseen.select(cell.alias("cell")).select("cell.*")
+
+    def _commit(self, changed: DataFrame) -> None:
+        """The summary goes first: after a stop between the two writes, the same cells still count as changed."""
+        if self._summary:
+            changed = materialize(changed)
+            touched = self.cells.matching(changed.select(*self._summary.key).distinct())
+            self.summaries.upsert(self._summary.compute(self.cells.overlay(touched, changed)))
+        self.cells.upsert(changed)
 
 
 def _latest(feed: DataFrame, key: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
@@ -84,9 +114,8 @@ def _latest(feed: DataFrame, key: Sequence[str], order: Sequence[str], value: st
 
 def _changed_rows(table: KeyedTable, changes: DataFrame, order: Sequence[str], how: str) -> DataFrame:
     """The stored rows with those ``changes`` applied that are later than their own last one."""
-    fields = changes.drop(*table.key).columns
-    # The semi-join lets a small batch filter the stored table where it lies, instead of shuffling it.
-    touched = table.read().join(changes.select(*table.key), table.key, "left_semi")
+    changes, fields = materialize(changes), changes.drop(*table.key).columns
+    touched = table.matching(changes.select(*table.key))
     paired = touched.join(changes.select(*table.key, F.struct(*fields).alias("change")), table.key, how)
     return paired.where(_is_later(order)).withColumns({name: F.col("change")[name] for name in fields})
 

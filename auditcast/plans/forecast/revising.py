@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auditcast.models import var
 from auditcast.operators.series import CELL, histories
-from auditcast.operators.updates import apply_revisions, current_cells, stored_cells
+from auditcast.operators.updates import SeriesSummary, StoredSeries
 from auditcast.plans.forecast.forecasters import HORIZON
 from auditcast.sources.store import Outputs
 from auditcast.sources.tables import read_table
@@ -18,10 +18,10 @@ def merge_series_revisions(spark: SparkSession, data_dir: str, output_dir: str |
 
     Returns the remaining cells, each marked as kept, updated or inserted.
     """
-    cells = stored_cells(Outputs(spark, output_dir), read_table(spark, data_dir, "series_points"))
-    apply_revisions(cells, read_table(spark, data_dir, "series_revisions"))
+    stored = StoredSeries(Outputs(spark, output_dir), read_table(spark, data_dir, "series_points"))
+    stored.apply_revisions(read_table(spark, data_dir, "series_revisions"))
     outcome = F.when(F.col("revision_id").isNull(), "kept").when(F.col("original"), "updated").otherwise("inserted")
-    return current_cells(cells).select(*CELL, "reading", "revision_id", outcome.alias("outcome"))
+    return stored.cells.read().dropna(subset="reading").select(*CELL, "reading", "revision_id", outcome.alias("outcome"))
 
 
 def refresh_var_forecasts(
@@ -29,18 +29,17 @@ def refresh_var_forecasts(
 ) -> DataFrame:
     """Apply the revisions, then refit only the panels they touch and replace those panels' ``forecasts``.
 
-    The first run forecasts the unrevised series beforehand. A panel that can no longer be fitted loses its
-    stored forecasts.
+    The first run forecasts the unrevised series beforehand. The stored table has a row per panel, whose list of
+    ``steps`` is null once the panel can no longer be fitted.
     """
+    summary = SeriesSummary("forecasts", ["panel_id"], lambda cells: _panel_forecasts(cells, horizon))
+    stored = StoredSeries(Outputs(spark, output_dir), read_table(spark, data_dir, "series_points"), summary)
+    stored.apply_revisions(read_table(spark, data_dir, "series_revisions"))
+    return stored.summaries.read().select("panel_id", F.inline("steps"), "refreshed")
 
-    def forecasts_of(points: DataFrame, refreshed: bool) -> DataFrame:
-        fits = var.fit(var.panels(histories(points)), F.col("n_years"))
-        return var.future(fits, horizon).withColumn("refreshed", F.lit(refreshed))
-
-    outputs, revisions = Outputs(spark, output_dir), read_table(spark, data_dir, "series_revisions")
-    cells = stored_cells(outputs, read_table(spark, data_dir, "series_points"))
-    stored = outputs["forecasts"].read_or_write(lambda: forecasts_of(cells.read(), refreshed=False))
-    apply_revisions(cells, revisions)
-    touched = revisions.select("panel_id").distinct()
-    fresh = forecasts_of(cells.read().join(touched, "panel_id", "left_semi"), refreshed=True)
-    return outputs["forecasts"].write(stored.join(touched, "panel_id", "left_anti").unionByName(fresh))
+
+def _panel_forecasts(cells: DataFrame, horizon: int) -> DataFrame:
+    ahead = var.future(var.fit(var.panels(histories(cells)), F.col("n_years")), horizon)
+    steps = ahead.groupBy("panel_id").agg(F.collect_list(F.struct("series", "step", "yr", "forecast")).alias("steps"))
+    panels = cells.groupBy("panel_id").agg((F.count("revision_id") > 0).alias("refreshed"))
+    return panels.join(steps, "panel_id", "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditcast.functions.class_metrics import CONFUSION_CELLS, UnitCosts, decision_cost, log_loss
@@ -16,10 +16,9 @@ from auditcast.sources.tables import read_table
 
 def threshold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every logged score into a class at its model's threshold, next to the report's true label."""
-    scores = score_logs.once_each(read_table(spark, data_dir, "model_scores"))
-    predicted = score_logs.with_predictions(scores, read_table(spark, data_dir, "candidate_models"))
-    labelled = score_logs.with_labels(predicted, read_table(spark, data_dir, "reports"), "left")
-    return labelled.select("row_id", "model_name", "cohort", "threshold", "prediction", "label")
+    labelled = score_logs.once_each(_with_labels(spark, data_dir, "model_scores", "left"))
+    predicted = score_logs.with_predictions(labelled, read_table(spark, data_dir, "candidate_models"))
+    return predicted.select("row_id", "model_name", "cohort", "threshold", "prediction", "label")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ def best_cost_threshold(
     missed_fraud_cost: int = UnitCosts.missed_fraud,
 ) -> DataFrame:
     """Find the threshold at which each model's valid decisions cost least."""
-    scores = _labelled_scores(spark, data_dir).where(F.col("cohort") == VALID)
+    scores = _labelled_scores(spark, data_dir, VALID)
     costs = UnitCosts(investigation_cost, missed_fraud_cost)
     return evaluation.cheapest_threshold(scores, ["model_name"], costs)
 
@@ -98,22 +97,29 @@ def logloss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_stopping_round(spark: SparkSession, data_dir: str, patience: int = 10) -> DataFrame:
     """Find where each logged training run should have stopped by valid AUC, and which round to keep."""
-    scores = _staged_scores(spark, data_dir).where(F.col("cohort") == VALID)
+    scores = _staged_scores(spark, data_dir, VALID)
     curve = evaluation.ranking_auc(scores, ["model_name", "round_no"])
     return evaluation.stopping_points(curve, ["model_name"], patience)
 
 
-def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores = score_logs.finite_scores(read_table(spark, data_dir, "model_scores"))
-    return score_logs.with_labels(scores, read_table(spark, data_dir, "reports"))
+def _with_labels(spark: SparkSession, data_dir: str, log: str, how: str = "inner") -> DataFrame:
+    return score_logs.with_labels(read_table(spark, data_dir, log), read_table(spark, data_dir, "reports"), how)
+
+
+def _labelled_scores(spark: SparkSession, data_dir: str, *cohorts: str) -> DataFrame:
+    return score_logs.finite_scores(_with_labels(spark, data_dir, "model_scores").where(_is_in(cohorts)))
+
+
+def _staged_scores(spark: SparkSession, data_dir: str, *cohorts: str) -> DataFrame:
+    staged = _with_labels(spark, data_dir, "staged_scores").where(_is_in(cohorts))
+    return score_logs.scores_per_round(score_logs.once_each(staged))
 
 
-def _staged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = score_logs.once_each(read_table(spark, data_dir, "staged_scores"))
-    return score_logs.scores_per_round(score_logs.with_labels(staged, read_table(spark, data_dir, "reports")))
+def _is_in(cohorts: tuple[str, ...]) -> Column:
+    return F.col("cohort").isin(*cohorts) if cohorts else F.lit(True)
 
 
 def _counts(spark: SparkSession, data_dir: str, *cohorts: str) -> DataFrame:
-    scores = _labelled_scores(spark, data_dir).where(F.col("cohort").isin(*cohorts))
+    scores = _labelled_scores(spark, data_dir, *cohorts)
     predicted = score_logs.with_predictions(scores, read_table(spark, data_dir, "candidate_models"))
     return evaluation.confusion(predicted, ["model_name", "cohort"])

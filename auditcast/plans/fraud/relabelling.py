@@ -12,10 +12,13 @@ from auditcast.sources.tables import read_table
 def merge_inspections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge later verdicts into a stored copy of the reports, and return each old and new label.
 
-    The copy is ``reports``. Invalid verdicts and those for unknown reports go to ``quarantine``.
+    The copy is ``reports``. Invalid verdicts and those for unknown reports go to ``quarantine``, where
+    later runs try them again, since their reports may have arrived.
     """
     outputs, inspections = Outputs(spark, output_dir), read_table(spark, data_dir, "inspections")
     table = stored_reports(outputs, read_table(spark, data_dir, "reports"))
-    outputs["quarantine"].write(rejected_verdicts(inspections, table.read()))
+    if outputs["quarantine"].exists():
+        inspections = inspections.unionByName(outputs["quarantine"].read().drop("reason"))
     apply_verdicts(table, inspections)
+    outputs["quarantine"].write(rejected_verdicts(inspections, table.matching(inspections.select("row_id"))))
     return table.read().select("row_id", "old_insp", "insp", "inspection_id")

@@ -8,8 +8,10 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import TypeVar
@@ -26,9 +28,11 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
+FITS_PER_TASK = 2_000
 
 _setup_lock = threading.RLock()
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def session_builder(app_name: str = "auditcast") -> SparkSession.Builder:
@@ -68,11 +72,23 @@ def materialize(frame: DataFrame) -> DataFrame:
 def stage(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table: for large frames that are read often, or only in part."""
     spark = frame.sparkSession
-    path = f"{filesystem.create_temporary_folder(spark, shared_root(spark), 'stage')}/rows"
+    folder = _scratch_folder.get() or filesystem.create_temporary_folder(spark, shared_root(spark), "stage")
+    path = f"{folder}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Tables that this thread stages within the block are removed when it ends, and not only with the application."""
+    with filesystem.temporary_folder(spark, shared_root(spark), "scratch") as folder:
+        outer = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(outer)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few result rows. They live in its plan, so using it starts no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -103,6 +119,11 @@ def spread_by(rows: DataFrame, *key: str, tasks_per_core: int = 4, n_keys: int |
     return rows.repartition(min(tasks, n_keys or tasks), *key)
 
 
+def spread_fits(rows: DataFrame, *key: str) -> DataFrame:
+    """Like :func:`spread_by` for rows that each take a slow fit, with more tasks once they would get too long."""
+    return rows.repartition(max(task_count(rows.sparkSession, 4), rows.count() // FITS_PER_TASK), *key)
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the Spark jobs of independent ``items`` side by side and return the results in order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

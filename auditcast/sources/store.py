@@ -8,20 +8,22 @@ and nothing is ever deleted.
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from auditcast.runtime import concurrently, empty_frame, shared_root
+from auditcast.runtime import concurrently, empty_frame, materialize, shared_root
 from auditcast.sources import filesystem
 
 MARKER = ".committed"
 SNAPSHOT, CHANGES = "snapshot", "changes"
 CHANGES_PER_SNAPSHOT = 16
+RANGE_BUCKETS, HASH_BUCKETS = 4_096, 8
+KEYS_PER_RANGE = 1 << 24
 
 # RFC 4180 quoting. Null is an empty field and the empty string is a quoted one.
 CSV_OPTIONS = {
@@ -122,56 +124,86 @@ class AppendedTable(StoredResult):
 
 
 class KeyedTable(StoredResult):
-    """A Parquet table with a unique, non-null key that takes upserts.
+    """A Parquet table with a unique, non-null key that takes upserts, partitioned into buckets by its first key.
 
-    An upsert writes only the changed rows, which readers lay over the last snapshot. After
-    ``CHANGES_PER_SNAPSHOT`` upserts, the next one folds them into a new snapshot.
+    Whole numbers go by ranges of ``keys_per_range``, so that changes to recent rows meet in few buckets; other keys
+    go by hash. An upsert writes only the changed rows, which readers lay over their bucket's last snapshot. Once a
+    bucket has ``CHANGES_PER_SNAPSHOT`` of them, the next upsert to touch it writes snapshots of its own buckets.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], schema: StructType | str):
+    def __init__(
+        self, spark: SparkSession, folder: str, key: Sequence[str], schema: StructType | str, keys_per_range: int
+    ):
         super().__init__(spark, folder)
-        self.key = list(key)
+        self.key, self.keys_per_range = list(key), keys_per_range
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from before version ``before``. An unwritten table is empty."""
-        snapshot, changes = self._layers(before)
-        if not changes:
-            return self._scan(snapshot) if snapshot else empty_frame(self.spark, self.schema)
-        changed = self._scan(changes[0]) if len(changes) == 1 else self._latest_per_key(changes)
-        return self._overlay(self._scan(snapshot), changed) if snapshot else changed
+        return self._combine(list(self._layers(before).values()))
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``keys``, the leading key columns, from their buckets alone."""
+        layers = self._layers()
+        rows = self._combine([layers[bucket] for bucket in self._buckets_of(keys)] if layers else [])
+        return rows.join(keys, keys.columns, "left_semi")
+
+    def write(self, frame: DataFrame) -> DataFrame:
+        """Store the first rows of a new table, and return them."""
+        if self.exists():
+            raise FileExistsError(f"{self.folder} is already written and only takes upserts")
+        self._commit_buckets(frame, SNAPSHOT)
+        return self.read()
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace ``rows`` by key. Repeating a committed ``version`` changes nothing."""
         if self._has(version):
             return
-        rows = rows.select(*self.schema.names)
-        if len(self._layers()[1]) < CHANGES_PER_SNAPSHOT:
-            self._commit(rows.write.format("parquet"), CHANGES, version)
-        else:
-            self._commit(self._overlay(self.read(), rows).write.format("parquet"), SNAPSHOT, version)
-
-    def _layers(self, before: int | None = None) -> tuple[_Commit | None, list[_Commit]]:
-        snapshot, changes = None, []
-        for commit in self._commits():
-            if before is not None and commit.version >= before:
-                break
-            if commit.kind == SNAPSHOT:
-                snapshot, changes = commit, []
-            else:
-                changes.append(commit)
-        return snapshot, changes
-
-    def _scan(self, commit: _Commit) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(commit.path)
-
-    def _latest_per_key(self, changes: list[_Commit]) -> DataFrame:
-        editions = (self._scan(commit).withColumn("_version", F.lit(commit.version)) for commit in changes)
-        latest = F.max_by(F.struct(*self.schema.names), "_version").alias("latest")
-        return reduce(DataFrame.unionByName, editions).groupBy(*self.key).agg(latest).select("latest.*")
-
-    def _overlay(self, base: DataFrame, changed: DataFrame) -> DataFrame:
-        return changed.unionByName(base.join(changed.select(*self.key), self.key, "left_anti"))
+        layers, kind = self._layers(), CHANGES
+        if due := {bucket for bucket, own in layers.items() if len(own) > CHANGES_PER_SNAPSHOT}:
+            rows = materialize(rows)
+            if due & (touched := self._buckets_of(rows)):
+                rows, kind = self.overlay(self._combine([layers[bucket] for bucket in touched]), rows), SNAPSHOT
+        self._commit_buckets(rows, kind, version)
+
+    def overlay(self, base: DataFrame, changed: DataFrame) -> DataFrame:
+        """What the rows of ``base`` become when ``changed`` is upserted."""
+        return changed.select(*base.columns).unionByName(base.join(changed.select(*self.key), self.key, "left_anti"))
+
+    def _bucket(self) -> Column:
+        if isinstance(self.schema[self.key[0]].dataType, IntegralType):
+            return F.pmod(F.floor(F.col(self.key[0]) / self.keys_per_range), RANGE_BUCKETS)
+        return F.pmod(F.xxhash64(self.key[0]), HASH_BUCKETS)
+
+    def _buckets_of(self, rows: DataFrame) -> set[str]:
+        return {f"bucket={number}" for (number,) in rows.select(self._bucket()).distinct().collect()}
+
+    def _commit_buckets(self, rows: DataFrame, kind: str, version: int | None = None) -> None:
+        bucketed = rows.select(*self.schema.names, self._bucket().alias("bucket")).hint("rebalance", "bucket")
+        self._commit(bucketed.write.format("parquet").partitionBy("bucket"), kind, version)
+
+    def _layers(self, before: int | None = None) -> dict[str, list[_Commit]]:
+        """Per bucket, its folders from its last snapshot on."""
+        layers = defaultdict(list)
+        for commit in (commit for commit in self._commits() if before is None or commit.version < before):
+            for bucket in filesystem.list_names(self.spark, commit.path):
+                if bucket.startswith("bucket="):
+                    earlier = [] if commit.kind == SNAPSHOT else layers[bucket]
+                    layers[bucket] = [*earlier, commit._replace(path=f"{commit.path}/{bucket}")]
+        return layers
+
+    def _combine(self, buckets: list[list[_Commit]]) -> DataFrame:
+        reader, folders = self.spark.read.schema(self.schema), [folder for own in buckets for folder in own]
+        snapshots, changes = ([it.path for it in folders if it.kind == kind] for kind in (SNAPSHOT, CHANGES))
+        base = reader.parquet(*snapshots) if snapshots else empty_frame(self.spark, self.schema)
+        if not changes:
+            return base
+        changed = reader.parquet(*changes)
+        if len({folder.version for folder in folders if folder.kind == CHANGES}) > 1:
+            # Paths sort by version.
+            latest = F.max_by(F.struct(*self.schema.names), "_metadata.file_path").alias("latest")
+            changed = changed.groupBy(*self.key).agg(latest).select("latest.*")
+        return self.overlay(base, changed) if snapshots else changed
 
 
 class Outputs:
@@ -188,15 +220,19 @@ class Outputs:
         """The folder of result ``name``."""
         return f"{self.folder}/{name}"
 
-    def keyed(self, name: str, key: Sequence[str], schema: StructType | str) -> KeyedTable:
+    def keyed(
+        self, name: str, key: Sequence[str], schema: StructType | str, keys_per_range: int | None = None
+    ) -> KeyedTable:
         """Result ``name`` as a table that takes upserts."""
-        return KeyedTable(self.spark, self.path(name), key, schema)
+        return KeyedTable(self.spark, self.path(name), key, schema, keys_per_range or KEYS_PER_RANGE)
 
     def seeded(self, name: str, key: Sequence[str], start: DataFrame) -> KeyedTable:
-        """Like :meth:`keyed`, holding the rows of ``start`` if it is new."""
+        """Like :meth:`keyed`, after inserting the rows of ``start`` whose keys it doesn't hold yet."""
         table = self.keyed(name, key, start.schema)
         if not table.exists():
             table.write(start)
+        elif not (unseen := materialize(start.join(table.read(), table.key, "left_anti"))).isEmpty():
+            table.upsert(unseen)
         return table
 
     def appended(self, name: str, schema: StructType) -> AppendedTable:

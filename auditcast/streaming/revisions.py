@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditcast.operators.series import SERIES, WindowShape, latest_inputs
-from auditcast.operators.updates import apply_revisions, stored_cells
+from auditcast.operators.updates import SeriesSummary, StoredSeries
 from auditcast.sources.store import Outputs
 from auditcast.sources.tables import read_table, stream_table
 from auditcast.streaming.runner import FILES_PER_BATCH, for_each_batch
@@ -25,14 +25,8 @@ def stream_latest_window(
     batch recomputes only the series it touches; one that has become too short is stored without inputs.
     """
     outputs = Outputs(spark, output_dir)
-    cells = stored_cells(outputs, read_table(spark, data_dir, "series_points"))
-    windows = outputs.seeded("latest_windows", SERIES, latest_inputs(cells.read(), n_in))
-
-    def store(batch: DataFrame, _batch_no: int) -> None:
-        apply_revisions(cells, batch)
-        touched = cells.read().join(batch.select(*SERIES).distinct(), list(SERIES), "left_semi")
-        windows.upsert(latest_inputs(touched, n_in))
-
+    windows = SeriesSummary("latest_windows", SERIES, lambda cells: latest_inputs(cells, n_in))
+    stored = StoredSeries(outputs, read_table(spark, data_dir, "series_points"), windows)
     revisions = stream_table(spark, data_dir, "series_revisions", files_per_batch)
-    for_each_batch(revisions, outputs, "latest_windows", store)
-    return windows.read().where(F.col("inputs").isNotNull()).select(*SERIES, "last_yr", "inputs")
+    for_each_batch(revisions, outputs, windows.name, lambda batch, _: stored.apply_revisions(batch))
+    return stored.summaries.read().where(F.col("inputs").isNotNull()).select(*SERIES, "last_yr", "inputs")

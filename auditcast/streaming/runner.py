@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from auditcast.runtime import materialize
+from auditcast.runtime import materialize, scratch_space
 from auditcast.sources.store import Outputs
 
 FILES_PER_BATCH = 1_000
@@ -32,9 +32,15 @@ def for_each_batch(
 ) -> None:
     """Hand each batch's new or changed rows and its number to ``store``.
 
-    After a stop, Spark hands over the unfinished batch again under the same number.
+    After a stop, Spark hands over the unfinished batch again under the same number. Tables staged for a batch
+    are removed after it.
     """
-    _catch_up(stream.writeStream.outputMode("update").foreachBatch(store), outputs, name)
+
+    def store_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with scratch_space(outputs.spark):
+            store(batch, batch_no)
+
+    _catch_up(stream.writeStream.outputMode("update").foreachBatch(store_and_tidy), outputs, name)
 
 
 def _catch_up(writer: DataStreamWriter, outputs: Outputs, name: str) -> None:

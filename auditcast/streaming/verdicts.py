@@ -15,8 +15,6 @@ from auditcast.sources.store import Outputs
 from auditcast.sources.tables import read_table, stream_table
 from auditcast.streaming.runner import FILES_PER_BATCH, for_each_batch
 
-_COST_COLUMNS = "model_name string, tp bigint, fp bigint, fn bigint, tn bigint, cost bigint"
-
 
 def stream_verdict_cost(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
@@ -24,29 +22,37 @@ def stream_verdict_cost(
     """Keep each model's confusion counts and cost on the reports it scored current in ``model_costs``.
 
     Stream state holds each report's standing verdict. A batch takes back what its reports counted under
-    their stored ``labels`` and counts them anew, so earlier verdicts are never aggregated again.
+    their stored ``labels`` and counts them anew, reading only their buckets. Every start takes in the scores logged
+    since the last one and recounts the stored labels, which also mends a batch that was stopped halfway.
     """
     outputs = Outputs(spark, output_dir)
-    labels = outputs.keyed("labels", ["row_id"], "row_id bigint, label int")
-    costs = outputs.keyed("model_costs", ["model_name"], _COST_COLUMNS)
+    labels, costs = outputs.keyed("labels", ["row_id"], "row_id bigint, label int"), outputs["model_costs"]
     scores = score_logs.finite_scores(read_table(spark, data_dir, "model_scores").where(F.col("cohort") == SCORE))
-    decided = score_logs.with_predictions(scores, read_table(spark, data_dir, "candidate_models"))
-    # Stored once, so that a verdict is always taken back from the same decisions it was counted for.
-    decisions = outputs["decisions"].read_or_write(lambda: decided.select("row_id", "model_name", "prediction"))
+    thresholds = materialize(read_table(spark, data_dir, "candidate_models"))
+    stored_scores = outputs.seeded("scores", score_logs.ENTRY, scores.select(*score_logs.ENTRY, "score"))
+
+    def counts(signed_labels: DataFrame, their_scores: DataFrame) -> DataFrame:
+        decided = score_logs.with_predictions(signed_labels.join(their_scores, "row_id"), thresholds)
+        return decided.groupBy("model_name").agg(*confusion_counts("sign"))
+
+    def publish(parts: DataFrame) -> None:
+        totals = parts.groupBy("model_name").agg(*(F.sum(name).alias(name) for name in CONFUSION_CELLS))
+        costs.write(totals.withColumn("cost", decision_cost(UnitCosts())))
 
     def store(batch: DataFrame, batch_no: int) -> None:
         now = materialize(batch.select("row_id", fraud_label("verdict").alias("label")))
-        replaced = labels.read(before=batch_no).join(now, "row_id", "left_semi")
+        replaced = labels.matching(now.select("row_id"))
         entries = now.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
-        changes = entries.join(decisions, "row_id").groupBy("model_name").agg(*confusion_counts("sign"))
-        totals = (
-            changes.unionByName(costs.read(before=batch_no).drop("cost"))
-            .groupBy("model_name")
-            .agg(*(F.sum(name).alias(name) for name in CONFUSION_CELLS))
-        )
-        costs.upsert(totals.withColumn("cost", decision_cost(UnitCosts())), batch_no)
+        publish(counts(entries, stored_scores.matching(now.select("row_id"))).unionByName(costs.read().drop("cost")))
         labels.upsert(now, batch_no)
 
+    recount = materialize(counts(labels.read().withColumn("sign", F.lit(1)), stored_scores.read()))
+    if not costs.exists() or not _are_equal(recount, costs.read().drop("cost")):
+        publish(recount)
     verdicts = standing_verdicts(stream_table(spark, data_dir, "inspections", files_per_batch))
     for_each_batch(verdicts, outputs, "model_costs", store)
     return costs.read()
+
+
+def _are_equal(one: DataFrame, other: DataFrame) -> bool:
+    return one.exceptAll(other).union(other.exceptAll(one)).isEmpty()

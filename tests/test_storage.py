@@ -4,11 +4,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from auditcast.operators import updates
 from auditcast.plans.forecast import logged_runs, reshaping, revising
 from auditcast.plans.fraud import cleaning, relabelling
-from auditcast.runtime import small_frame
+from auditcast.runtime import scratch_space, small_frame, stage
 from auditcast.sources import store
 from auditcast.sources.report_files import read_report_lines
+from auditcast.streaming import revisions, verdicts
 from tests import awkward
 from tests.support import assert_matches_sql, assert_same_frames, to_pandas, write_tables
 
@@ -30,6 +32,7 @@ def test_a_rerun_replaces_the_published_table(spark, awkward_dir, small_dir, out
 
 def test_upserts_survive_compaction_and_replays(spark, outputs, monkeypatch):
     monkeypatch.setattr(store, "CHANGES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(store, "KEYS_PER_RANGE", 2)
     table, expected = outputs.keyed("pairs", ["key"], PAIRS), {}
     for version in range(5):
         before, changes = dict(expected), {version: "new", version // 2: f"edition {version}"}
@@ -40,6 +43,26 @@ def test_upserts_survive_compaction_and_replays(spark, outputs, monkeypatch):
         assert dict(table.read(before=version).collect()) == before
 
 
+def test_upserts_and_their_compaction_touch_only_their_own_buckets(spark, outputs, monkeypatch):
+    monkeypatch.setattr(store, "CHANGES_PER_SNAPSHOT", 1)
+    table = outputs.keyed("pairs", ["key"], PAIRS, keys_per_range=10)
+    table.write(small_frame(spark, [(key, "first") for key in range(30)], PAIRS))
+    for edition in ("second", "third", "fourth"):
+        table.upsert(small_frame(spark, [(25, edition)], PAIRS))
+        assert [folder.name for folder in Path(table.current_path()).glob("bucket=*")] == ["bucket=2"]
+    found = table.matching(small_frame(spark, [(24,), (25,)], "key int"))
+    assert sorted(found.collect()) == [(24, "first"), (25, "fourth")] and table.read().count() == 30
+    assert len(found.inputFiles()) == 2 and all("/bucket=2/" in file for file in found.inputFiles())
+
+
+def test_tables_staged_in_scratch_space_end_with_it(spark):
+    lasting = stage(spark.range(3))
+    with scratch_space(spark):
+        file = Path(stage(lasting).inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+    assert not file.exists() and lasting.count() == stage(lasting).count() == 3
+
+
 def test_a_stopped_write_leaves_the_table_readable(spark, outputs):
     table = outputs.seeded("pairs", ["key"], small_frame(spark, [(1, "kept")], PAIRS))
     failing = F.when(F.col("id") == 7, F.raise_error("stopped")).otherwise("lost")
@@ -64,9 +87,37 @@ def test_merges_dont_depend_on_batches_or_repeats(spark, awkward_dir, tmp_path,
     assert_matches_sql(result, job, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("job", "base"),
+    [
+        (relabelling.merge_inspections, "reports"),
+        (verdicts.stream_verdict_cost, "model_scores"),
+        (revising.merge_series_revisions, "series_points"),
+        (revising.refresh_var_forecasts, "series_points"),
+        (revisions.stream_latest_window, "series_points"),
+    ],
+)
+def test_a_second_run_after_new_base_rows_equals_a_fresh_one(spark, awkward_dir, tmp_path, outputs, job, base):
+    tables = awkward.tables()
+    job(spark, write_tables(tmp_path / "tables", **tables | {base: tables[base][::2]}), outputs.folder)
+    folder = write_tables(tmp_path / "tables", **{base: tables[base][1::2]})
+    assert_same_frames(job(spark, folder, outputs.folder), job(spark, awkward_dir))
+
+
+def test_a_refresh_writes_only_the_revised_panels(spark, tmp_path, outputs, monkeypatch):
+    monkeypatch.setattr(updates, "PANELS_PER_RANGE", 2)
+    points = [(panel_id, "A", yr, float(yr**panel_id)) for panel_id in (1, 2, 3) for yr in range(6)]
+    changes = [(1, 2, "A", 5, 30.0, awkward.START), (2, 3, "A", 2, None, awkward.START)]
+    folder = write_tables(tmp_path, series_points=points, series_revisions=changes)
+    found = revising.refresh_var_forecasts(spark, folder, outputs.folder)
+    assert set(found.select("panel_id", "refreshed").collect()) == {(1, False), (2, True)}
+    written = spark.read.parquet(outputs["forecasts"].current_path()).collect()
+    assert sorted((row.panel_id, row.bucket, row.steps is None) for row in written) == [(2, 1, False), (3, 1, True)]
+
+
 def test_unusable_verdicts_are_quarantined_once(spark, tmp_path, outputs):
-    verdicts = [(1, 1, "fraud"), (2, 1, "pending"), (2, 1, "pending"), (3, 1, None), (4, 99, "ok")]
-    folder = write_tables(tmp_path, reports=[(1, "v", "p")], inspections=[(*row, awkward.START) for row in verdicts])
+    feed = [(1, 1, "fraud"), (2, 1, "pending"), (2, 1, "pending"), (3, 1, None), (4, 99, "ok")]
+    folder = write_tables(tmp_path, reports=[(1, "v", "p")], inspections=[(*row, awkward.START) for row in feed])
     relabelling.merge_inspections(spark, folder, outputs.folder)
     reasons = sorted(outputs["quarantine"].read().select("inspection_id", "reason").collect())
     assert reasons == [(2, "invalid_verdict"), (3, "invalid_verdict"), (4, "unknown_report")]
