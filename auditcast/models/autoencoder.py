@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from auditcast.models.base import Classifier, Model, TrainingData, passed_columns
 from auditcast.models.blocks import Blocks, Examples
-from auditcast.models.descent import EarlyStopping
-from auditcast.models.feedforward import MAX_INDICATOR_INPUTS, Layer, Network, Trainer, scatter
+from auditcast.models.descent import EarlyStopping, scatter
+from auditcast.models.feedforward import Layer, Network, Trainer
 from auditcast.models.scoring import apply_model
 from auditcast.operators.neighbors import neighbor_votes
 from auditcast.runtime import materialize
@@ -33,8 +33,7 @@ class Autoencoder:
 
     def fit(self, shards: DataFrame, n_numbers: int, n_slots: int = 0) -> Reconstructor:
         """Train on sharded examples until the loss stalls, and keep the final weights."""
-        n_indicators = min(n_slots, MAX_INDICATOR_INPUTS)
-        network = Network((*self.hidden, Layer(n_numbers + n_indicators, "tanh")), n_numbers, n_indicators)
+        network = Network((*self.hidden, Layer(n_numbers + n_slots, "tanh")), n_numbers, n_slots)
         loss = partial(_squared_error, network)
         trainer = Trainer(network, loss, _summed, self.learning_rate, self.batch_size, self.seed)
         stopping = EarlyStopping(self.patience)

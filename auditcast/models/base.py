@@ -12,6 +12,7 @@ from functools import reduce
 from itertools import product
 from typing import ClassVar, TypeVar
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ View = TypeVar("View")
 FEATURE_COLUMNS = ("numbers", "slots", "neighbor_slots", "u")
 HELD_OUT_SCORES = "split_no int, candidate_no int, label int, score double, weight bigint"
 MAX_SHARD_ROWS = 1 << 20
+NUMERICAL_FAILURES = (ArithmeticError, np.linalg.LinAlgError)
 
 logger = logging.getLogger(__name__)
 
@@ -140,14 +142,15 @@ class Classifier(ABC):
         """Fit every candidate on every split, and score that split's held-out examples.
 
         The result has the ``HELD_OUT_SCORES`` columns; a row stands for ``weight`` examples. A fit that
-        fails is logged and has no rows. Subclasses override this to share work between the fits.
+        fails numerically is logged and has no rows; any other error is raised. Subclasses override this to share
+        work between the fits.
         """
 
         def attempt(pair: tuple[int, int]) -> DataFrame | None:
             data, candidate = splits[pair[0]], candidates[pair[1]]
             try:
                 scores = candidate.fit(data).score(data.view(stored_held_out))
-            except Exception:
+            except NUMERICAL_FAILURES:
                 logger.exception("Fitting %s failed", candidate)
                 return None
             return scores.select(*map(F.lit, pair), "label", "score", F.lit(1))

@@ -7,6 +7,7 @@ checkpoint, so the blocks of a lost executor are rebuilt.
 from __future__ import annotations
 
 import math
+import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -18,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditcast.models.descent import narrowed
+from auditcast.models.scoring import require_broadcastable
 from auditcast.operators.batches import flat_map_batches, to_matrix, to_vector
 from auditcast.runtime import ship_package, task_count
 
@@ -26,10 +29,34 @@ MAX_BLOCKS_PER_TASK = 8
 # One task or process never adds up more partial sums than this, by number or by size.
 MAX_SUMMANDS = 128
 MAX_SUMMAND_BYTES = 256 << 20
+# Up to this size, a request travels with its tasks, which is quicker than a broadcast.
+MAX_INLINE_BYTES = 512 << 10
 
 _SCHEMA = "source int, number int, content binary"
 
-Arrays = Sequence[np.ndarray]
+
+@dataclass(frozen=True)
+class SparseRows:
+    """The ``values`` of some distinct ``rows`` of an array that is otherwise zero: what a shard has touched."""
+
+    rows: np.ndarray
+    values: np.ndarray
+
+    def __add__(self, other: SparseRows) -> SparseRows:
+        rows, places = np.unique(np.concatenate([self.rows, other.rows]), return_inverse=True)
+        values = np.zeros((len(rows), *self.values.shape[1:]), self.values.dtype)
+        values[places[: len(self.rows)]] = self.values
+        values[places[len(self.rows) :]] += other.values
+        return SparseRows(rows, values)
+
+    def dense(self, n_rows: int) -> np.ndarray:
+        """The whole array."""
+        whole = np.zeros((n_rows, *self.values.shape[1:]), self.values.dtype)
+        whole[self.rows] = self.values
+        return whole
+
+
+Arrays = Sequence[np.ndarray | SparseRows]
 
 
 @dataclass(frozen=True)
@@ -51,8 +78,7 @@ class Examples:
             others[synthetic] = to_matrix(rows["neighbor_slots"].drop_null()).reshape(others[synthetic].shape)
             moved = to_vector(rows["u"].fill_null(0.0))[:, None] * (others != slots)
             slots, shares = np.hstack([slots, others]), np.hstack([1 - moved, moved])
-        # Single precision is twice as fast; the clip keeps squares of outliers within its range.
-        numbers = to_matrix(rows["numbers"]).clip(-1e15, 1e15).astype(np.float32)
+        numbers = narrowed(to_matrix(rows["numbers"]))
         labels = to_vector(rows["label"].fill_null(0)).astype(np.float32)
         return cls(numbers, slots, shares.astype(np.float32), labels)
 
@@ -123,13 +149,20 @@ class Blocks:
     ) -> list[Arrays | None]:
         """Per source, the sum over its blocks of ``measure(block, requests[source], number)``.
 
-        The requests are broadcast. The answers, taken to be as large unless ``answer_bytes`` says more, are
+        Large requests are broadcast. The answers, taken to be as large unless ``answer_bytes`` says more, are
         added in a tree and in block order, so that the sum doesn't depend on which task finishes first.
         """
         payloads = [pickle.dumps(request, pickle.HIGHEST_PROTOCOL) for request in requests]
-        shared = self.frame.sparkSession.sparkContext.broadcast(payloads)
-        partial = self.map(lambda block, i, number: measure(block, pickle.loads(shared.value[i]), number)).frame
-        fan_in = max(2, min(MAX_SUMMANDS, MAX_SUMMAND_BYTES // max(answer_bytes, sum(map(len, payloads)))))
+        n_bytes = sum(map(len, payloads))
+        require_broadcastable(n_bytes)
+        shared = self.frame.sparkSession.sparkContext.broadcast(payloads) if n_bytes > MAX_INLINE_BYTES else None
+        inline = None if shared else payloads
+
+        def answer(block: Any, source: int, number: int) -> Arrays:
+            return measure(block, pickle.loads((inline or shared.value)[source]), number)
+
+        partial = self.map(answer).frame
+        fan_in = max(2, min(MAX_SUMMANDS, MAX_SUMMAND_BYTES // max(answer_bytes, n_bytes)))
         remaining = self.n_blocks
         while remaining > fan_in:
             teams = partial.withColumn("team", F.floor(F.col("number") / fan_in)).groupBy("source", "team")
@@ -137,7 +170,8 @@ class Blocks:
         answers = [[] for _ in requests]
         for source, _, content in zip(*partial.toArrow().sort_by("number").columns):
             answers[source.as_py()].append(content.as_buffer())
-        shared.destroy()
+        if shared:
+            shared.destroy()
         return [_add(contents) if contents else None for contents in answers]
 
 
@@ -148,7 +182,7 @@ def _entry(source: int, number: int, block: Any) -> pa.RecordBatch:
 
 
 def _add(contents: Iterable[bytes]) -> Arrays:
-    return reduce(lambda total, more: list(map(np.add, total, more)), map(pickle.loads, contents))
+    return reduce(lambda total, more: list(map(operator.add, total, more)), map(pickle.loads, contents))
 
 
 def _add_team(key: tuple[pa.Scalar, ...], team: pa.Table) -> pa.Table:

@@ -25,6 +25,11 @@ def initial_weights(shapes: Sequence[Shape], random: np.random.Generator) -> np.
     return np.concatenate(parts).astype(np.float32)
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """The values in single precision, which is twice as fast, unless their squares might then overflow."""
+    return values.astype(np.float32) if np.abs(values).max(initial=0) < 1e12 else values
+
+
 def logistic(log_odds: np.ndarray) -> np.ndarray:
     """The sigmoid, in a form that can't overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)

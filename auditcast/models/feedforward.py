@@ -1,27 +1,25 @@
-"""Feed-forward networks, trained across partitions by averaging (Zinkevich et al., 2010).
+"""Feed-forward networks, trained across partitions by local Adam with periodic averaging (Stich, 2019).
 
-Each epoch is one Spark job: every shard runs mini-batch Adam from the same broadcast weights, and the results
-are averaged by their rows. Only weights travel, so Adam's running means start afresh in each epoch. MLlib's
-perceptron has neither ReLU, dropout nor Adam.
+Each epoch is one Spark job: every shard continues mini-batch Adam from the same state, and their weights and running
+means are averaged by their rows. With one shard this is plain sequential Adam. A shard holds and returns only the
+weights of the indicators that occur in it. MLlib's perceptron has neither ReLU, dropout nor Adam.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from auditcast.models.blocks import Blocks, Examples
+from auditcast.models.blocks import Blocks, Examples, SparseRows
 from auditcast.models.descent import Shape, adam_state, adam_step, initial_weights, scatter, split_weights
 
-# Every indicator costs a row of weights that each shard sends back. More than this share rows.
-MAX_INDICATOR_INPUTS = 1 << 16
 INFERENCE_ROWS = 2048
-MAX_STRIDE = 5e-4
 
 # Maps a batch and the network's outputs to the loss's gradient, and to one figure per row for the history.
 Loss = Callable[[Examples, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -49,9 +47,24 @@ class Network:
         widths = [self.n_numbers + self.n_indicators, *(layer.units for layer in self.layers)]
         return [shape for n_in, n_out in pairwise(widths) for shape in ((n_in, n_out), (n_out,))]
 
+    def starting_weights(self, random: np.random.Generator) -> np.ndarray:
+        """A flat vector with which signals keep their size through any number of ReLU layers.
+
+        Square ones start as the identity (Le et al., 2015), so that even tiny updates of all layers add up. Others
+        are scaled by their active inputs (He et al., 2015); the few indicators that are on count as the numbers do.
+        """
+        flat = initial_weights(self.shapes, random)
+        for number, (layer, matrix) in enumerate(zip(self.layers, split_weights(flat, self.shapes)[::2])):
+            n_active = len(matrix) if number else min(len(matrix), 2 * self.n_numbers)
+            if layer.activation == "relu" and number and n_active == layer.units:
+                matrix[:] = np.eye(layer.units)
+            elif layer.activation == "relu":
+                matrix *= math.sqrt(sum(matrix.shape) / n_active)
+        return flat
+
     def input_positions(self, batch: Examples) -> np.ndarray:
         """The inputs that the batch's slots switch on."""
-        return self.n_numbers + batch.slots % max(self.n_indicators, 1)
+        return self.n_numbers + batch.slots
 
     def predict(self, flat_weights: np.ndarray, examples: Examples) -> np.ndarray:
         """The outputs without dropout."""
@@ -101,33 +114,42 @@ class Trainer:
 
     def epochs(self, shards: Blocks) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The weights and the summed summary after each epoch, for as long as the caller asks."""
-        weights = initial_weights(self.network.shapes, np.random.default_rng(self.seed))
+        state, n_steps = adam_state(self.network.starting_weights(np.random.default_rng(self.seed))), 0
+        of_inputs, of_rest = _by_input(self.network, state)
         for epoch in count():
-            ((change, n_rows, summary),) = shards.totals(partial(self._train_shard, epoch), [weights])
-            weights = weights + _stride(change / np.float32(n_rows), shards.n_blocks)
-            yield weights, summary
-
-    def _train_shard(self, epoch: int, shard: Examples, start: np.ndarray, number: int) -> list[np.ndarray]:
-        random, state, gradient = np.random.default_rng([self.seed, epoch, number]), adam_state(start), start.copy()
-        weights, gradients = (split_weights(flat, self.network.shapes) for flat in (state[0], gradient))
+            (totals,) = shards.totals(partial(self._train_shard, epoch, n_steps), [state])
+            touched, rows_behind, rest, n_rows, steps_taken, summary = totals
+            of_inputs[touched.rows] = touched.values / rows_behind.values[:, None, None]
+            of_rest[:] = rest / n_rows
+            n_steps += round(steps_taken / n_rows)
+            yield state[0].copy(), summary
+
+    def _train_shard(self, epoch: int, n_steps: int, shard: Examples, start: np.ndarray, number: int) -> list:
+        """One epoch on a shard. Its state and its number of steps come back multiplied by its rows."""
+        slots, n_numbers = np.unique(shard.slots), self.network.n_numbers
+        network, inputs = replace(self.network, n_indicators=len(slots)), np.append(range(n_numbers), n_numbers + slots)
+        of_inputs, of_rest = _by_input(self.network, start)
+        state = np.hstack([of_inputs[inputs].swapaxes(0, 1).reshape(len(start), -1), of_rest])
+        random, gradient = np.random.default_rng([self.seed, epoch, number]), np.empty_like(state[0])
+        weights, gradients = (split_weights(flat, network.shapes) for flat in (state[0], gradient))
         shuffled, figures = shard[random.permutation(len(shard))], []
-        for step_no, batch in enumerate(shuffled.chunks(self.batch_size), 1):
-            outputs, backward = self.network.run(weights, batch, random)
+        for step_no, batch in enumerate(shuffled.chunks(self.batch_size), n_steps + 1):
+            outputs, backward = network.run(weights, replace(batch, slots=np.searchsorted(slots, batch.slots)), random)
             error, figure = self.loss(batch, outputs)
             backward(error, gradients)
             adam_step(state, gradient, step_no, self.learning_rate)
             figures.append(figure)
-        return [(state[0] - start) * len(shard), len(shard), self.summarize(shuffled, np.concatenate(figures))]
-
+        of_inputs, of_rest = _by_input(network, state * len(shard))
+        touched = [SparseRows(inputs, of_inputs), SparseRows(inputs, np.full(len(inputs), len(shard)))]
+        summary = self.summarize(shuffled, np.concatenate(figures))
+        return [*touched, of_rest, len(shard), len(figures) * len(shard), summary]
 
-def _stride(mean_change: np.ndarray, n_shards: int) -> np.ndarray:
-    """The shards' summed change, as far as it stays within ``MAX_STRIDE``, but never less than their mean.
 
-    Tiny changes add up as they would in sequence, while large ones overshoot. With the mean alone, a network
-    with a tiny learning rate would need as many times more epochs as there are shards.
-    """
-    room = MAX_STRIDE / max(float(np.abs(mean_change).max()), 1e-30)
-    return mean_change * min(max(room, 1.0), n_shards)
+def _by_input(network: Network, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Views of Adam's state: that of the first matrix, with a row per input, and that of all other weights."""
+    first_shape = network.shapes[0]
+    of_first, of_rest = np.split(state, [math.prod(first_shape)], axis=1)
+    return of_first.reshape(len(state), *first_shape).swapaxes(0, 1), of_rest
 
 
 def _activate(summed: np.ndarray, activation: str | None) -> tuple[np.ndarray, np.ndarray | float]:

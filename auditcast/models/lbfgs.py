@@ -4,44 +4,49 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Generator, Sequence
+from itertools import count, islice
 
 import numpy as np
 
 
 def minimize(
-    point: np.ndarray, max_evaluations: int, tolerance: float
+    point: np.ndarray, tolerance: float, max_iterations: int | None = None
 ) -> Generator[np.ndarray, tuple[float, np.ndarray], np.ndarray]:
     """Yield points, be sent their loss and gradient, and return the best.
 
-    It ends when five steps together lower the loss by less than the share ``tolerance``.
+    It ends when five iterations together lower the loss by less than the share ``tolerance``, when no step is
+    long enough to show in the loss, or after ``max_iterations``. A line search is part of its iteration.
     """
     loss, gradient = yield point
-    memory, recent = deque(maxlen=10), deque([np.inf], maxlen=6)
-    step = -gradient
-    for _ in range(max_evaluations - 1):
+    if not np.isfinite(loss + gradient @ gradient):
+        raise FloatingPointError("The loss or its gradient is not finite")
+    memory, recent = deque(maxlen=20), deque([np.inf], maxlen=6)
+    for _ in islice(count(), max_iterations):
+        step = -_apply_inverse_curvature(memory, gradient)
         trial_loss, trial_gradient = yield point + step
-        if not trial_loss <= loss + 1e-4 * (gradient @ step):
+        while not trial_loss <= loss + 1e-4 * (gradient @ step):
             step = step / 4
-            continue
+            if not -(gradient @ step) > 1e-12 * loss:
+                return point
+            trial_loss, trial_gradient = yield point + step
         change = trial_gradient - gradient
-        if step @ change > 0:
-            memory.append((step, change))
+        if (curvature := step @ change) > 0:
+            memory.append((step, change, curvature))
         point, loss, gradient = point + step, trial_loss, trial_gradient
         recent.append(loss)
         if recent[0] - loss <= tolerance * loss:
             break
-        step = -_apply_inverse_curvature(memory, gradient)
     return point
 
 
-def _apply_inverse_curvature(memory: Sequence[tuple[np.ndarray, np.ndarray]], vector: np.ndarray) -> np.ndarray:
-    shares = []
-    for step, change in reversed(memory):
-        shares.append(step @ vector / (step @ change))
-        vector = vector - shares[-1] * change
+def _apply_inverse_curvature(memory: Sequence[tuple[np.ndarray, np.ndarray, float]], vector: np.ndarray) -> np.ndarray:
+    shares, vector = [], vector.copy()
+    for step, change, curvature in reversed(memory):
+        shares.append(step.dot(vector) / curvature)
+        vector -= shares[-1] * change
     if memory:
-        step, change = memory[-1]
-        vector = vector * (step @ change / (change @ change))
-    for (step, change), share in zip(memory, reversed(shares)):
-        vector = vector + step * (share - change @ vector / (step @ change))
+        _, change, curvature = memory[-1]
+        vector *= curvature / (change @ change)
+    for (step, change, curvature), share in zip(memory, reversed(shares)):
+        vector += step * (share - change.dot(vector) / curvature)
     return vector

@@ -3,7 +3,7 @@
 Each is solved by L-BFGS, and one Spark job per step sums the losses and gradients of them all over the shards.
 So a search reads the data no more often than a single fit, where MLlib would run every fit on its own.
 
-An exact kernel machine is quadratic in the rows. The radial kernel is therefore approximated from a fixed
+An exact kernel machine is quadratic in the rows. The radial kernel is therefore approximated from a chosen
 number of landmark rows (Nyström; Williams and Seeger, 2001), which makes the problem linear.
 """
 
@@ -21,14 +21,12 @@ from pyspark.sql import DataFrame
 
 from auditcast.functions.draws import random_bits
 from auditcast.models import lbfgs
-from auditcast.models.base import TrainingData, per_candidate, stored_held_out
-from auditcast.models.blocks import Blocks, Examples
+from auditcast.models.base import NUMERICAL_FAILURES, TrainingData, per_candidate, stored_held_out
+from auditcast.models.blocks import Blocks, Examples, SparseRows
 from auditcast.models.descent import logistic, scatter
 from auditcast.models.scoring import apply_model
 from auditcast.runtime import concurrently
 
-LANDMARKS = 256
-HINGE_SMOOTHING = 0.1
 CHUNK_ROWS = 512
 MAX_WEIGHTS_PER_JOB = 1 << 22
 
@@ -38,13 +36,13 @@ logger = logging.getLogger(__name__)
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def hinge_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The loss of a support vector machine, with its kink smoothed over a width of ``HINGE_SMOOTHING``.
+def hinge_loss(smoothing: float, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The loss of a support vector machine, with its kink smoothed over a width of ``smoothing``.
 
     L-BFGS stalls at sharp kinks, and so ends nearer the exact hinge's optimum this way than on the hinge itself.
     """
-    pull = np.clip((1 - margins) / HINGE_SMOOTHING + 0.5, 0, 1)
-    return pull * (1 - margins + HINGE_SMOOTHING * (1 - pull) / 2), -pull
+    pull = np.clip((1 - margins) / smoothing + 0.5, 0, 1)
+    return pull * (1 - margins + smoothing * (1 - pull) / 2), -pull
 
 
 def logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,13 +51,17 @@ def logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Objective(NamedTuple):
-    """``c`` times the summed loss plus half the squared norm. ``gamma`` is the kernel's, or ``None`` for none."""
+    """``c`` times the summed loss plus half the squared norm. ``gamma`` is the kernel's, or ``None`` for none.
+
+    Without a kernel, the landmarks only help to scale the problem.
+    """
 
     c: float
     gamma: float | None
     fit_intercept: bool
-    max_passes: int
     tolerance: float
+    max_iterations: int | None = None
+    n_landmarks: int = 256
 
 
 @dataclass(frozen=True)
@@ -92,20 +94,26 @@ class LinearModels:
         chunks = self._evaluate(Examples.from_arrow(batch))
         return np.block([[np.empty((len(chunk), 0)), *(margins for _, margins in found)] for chunk, found in chunks])
 
-    def derivatives(self, loss: Loss, shard: Examples) -> list[np.ndarray]:
-        """Per group, rows for the summed loss and for its gradient by the intercept and by each weight."""
-        totals = [np.zeros((2 + len(group.weights), len(group.intercepts))) for group in self.groups]
+    def derivatives(self, loss: Loss, shard: Examples) -> list[SparseRows]:
+        """Per group, rows for the summed loss and for its gradient by the intercept and by each weight.
+
+        Of the indicators, only those that occur in the shard have a row.
+        """
+        used, first_slot = np.unique(shard.slots), 2 + shard.numbers.shape[1]
+        of_features = np.concatenate([np.arange(first_slot), first_slot + used])
+        listed = [of_features if group.gamma is None else np.arange(2 + len(group.weights)) for group in self.groups]
+        totals = [np.zeros((len(rows), len(group.intercepts))) for rows, group in zip(listed, self.groups)]
         for chunk, found in self._evaluate(shard):
-            sign = 2 * chunk.labels[:, None] - 1
+            sign, slot_rows = 2 * chunk.labels[:, None] - 1, first_slot + np.searchsorted(used, chunk.slots)
             for total, group, (dense, margins) in zip(totals, self.groups, found):
                 losses, slopes = loss(sign * margins)
                 pulls = sign * slopes
                 total[:2] += losses.sum(axis=0), pulls.sum(axis=0)
-                total[2 : 2 + dense.shape[1]] += dense.T @ pulls.astype(dense.dtype)
+                total[2 : 2 + dense.shape[1]] += dense.T @ pulls
                 if group.gamma is None:
-                    entries = (2 + dense.shape[1] + chunk.slots)[:, :, None] * pulls.shape[1] + range(pulls.shape[1])
+                    entries = slot_rows[:, :, None] * pulls.shape[1] + range(pulls.shape[1])
                     np.add.at(total.ravel(), entries.ravel(), (chunk.shares[:, :, None] * pulls[:, None]).ravel())
-        return totals
+        return list(map(SparseRows, listed, totals))
 
     def _evaluate(self, examples: Examples) -> Iterator[tuple[Examples, list[tuple[np.ndarray, np.ndarray]]]]:
         """Chunks of the examples, each with every group's dense inputs and margins."""
@@ -119,27 +127,40 @@ class LinearModels:
                     rest = group.intercepts + np.einsum("rs,rsc->rc", chunk.shares, of_slots)
                 else:
                     dense, rest = _shifted_kernel(distances, group.gamma), group.intercepts
-                found.append((dense, dense @ group.weights[: dense.shape[1]].astype(dense.dtype) + rest))
+                found.append((dense, dense @ group.weights[: dense.shape[1]] + rest))
             yield chunk, found
 
 
 def fit_together(splits: Sequence[TrainingData], objectives: Sequence[Objective], loss: Loss) -> list[LinearModels]:
-    """Minimise every objective on every split. A fit that fails is logged and left out."""
-    landmarks = concurrently(splits[0].train.sparkSession, lambda data: data.view(_draw_landmarks), splits)
+    """Minimise every objective on every split. A fit that fails numerically is logged and left out.
+
+    The objectives share their landmarks, so they must agree on ``n_landmarks``.
+    """
+    (n_landmarks,) = {objective.n_landmarks for objective in objectives}
+    landmarks = concurrently(splits[0].train.sparkSession, lambda data: data.view(_draw_landmarks, n_landmarks), splits)
     problems = [list(_pose(objectives, rows, data)) for rows, data in zip(landmarks, splits)]
     with Blocks.pack([data.train for data in splits], Examples.from_arrow) as shards:
         while any(unsolved := [{p.number: p for p in own if not p.is_solved} for own in problems]):
             asked = [_current_models(rows, list(own.values())) for rows, own in zip(landmarks, unsolved)]
             answers = shards.totals(lambda shard, models, _: models.derivatives(loss, shard), asked)
             for own, models, totals in zip(unsolved, asked, answers):
-                for number, column in zip(models.candidate_nos, (column for total in totals for column in total.T)):
+                tables = (total.dense(2 + len(group.weights)) for total, group in zip(totals, models.groups))
+                for number, column in zip(models.candidate_nos, (column for table in tables for column in table.T)):
                     own[number].advance(column)
-    return list(map(_current_models, landmarks, problems))
+    return [_current_models(rows, [p for p in own if not p.has_failed]) for rows, own in zip(landmarks, problems)]
+
+
+def fit_alone(data: TrainingData, objective: Objective, loss: Loss) -> LinearModels:
+    """Minimise one objective, by the very steps that :func:`fit_together` takes for it."""
+    (models,) = fit_together([data], [objective], loss)
+    if not models.candidate_nos:
+        raise ArithmeticError(f"Fitting {objective} failed")
+    return models
 
 
 def held_out_margins(splits: Sequence[TrainingData], objectives: Sequence[Objective], loss: Loss) -> DataFrame:
     """:meth:`~auditcast.models.base.Classifier.held_out_scores` for linear models, with margins as scores."""
-    width = max(LANDMARKS, *(data.n_numbers + data.n_slots for data in splits))
+    width = max(objectives[0].n_landmarks, *(data.n_numbers + data.n_slots for data in splits))
     per_job = max(MAX_WEIGHTS_PER_JOB // (width * len(objectives)), 1)
     fits = [m for i in range(0, len(splits), per_job) for m in fit_together(splits[i : i + per_job], objectives, loss)]
 
@@ -177,8 +198,8 @@ class _Problem:
         # Near the optimum, only a few percent of the rows lie where the loss bends.
         curvature = objective.c * n_rows / 50
         self.scale = np.append(objective.fit_intercept / curvature, 1 / (1 + curvature * coordinates.variances)) ** 0.5
-        self.solver = lbfgs.minimize(np.zeros(len(self.scale)), objective.max_passes, objective.tolerance)
-        self.point, self.is_solved = next(self.solver), False
+        self.solver = lbfgs.minimize(np.zeros(len(self.scale)), objective.tolerance, objective.max_iterations)
+        self.point, self.is_solved, self.has_failed = next(self.solver), False, False
 
     def separator(self) -> tuple[np.ndarray, float]:
         """The weights and the intercept at the current point."""
@@ -196,6 +217,9 @@ class _Problem:
             self.point = self.solver.send((summed[0] + weights @ weights / 2, gradient))
         except StopIteration as end:
             self.point, self.is_solved = end.value, True
+        except NUMERICAL_FAILURES:
+            logger.exception("Fitting %s failed", self.objective)
+            self.is_solved = self.has_failed = True
 
 
 def _pose(objectives: Sequence[Objective], landmarks: Examples, data: TrainingData) -> Iterator[_Problem]:
@@ -204,7 +228,7 @@ def _pose(objectives: Sequence[Objective], landmarks: Examples, data: TrainingDa
         try:
             with np.errstate(invalid="raise", divide="raise", over="raise"):
                 problem = _Problem(number, objective, coordinates(objective.gamma), data.n_rows)
-        except (ArithmeticError, np.linalg.LinAlgError):
+        except NUMERICAL_FAILURES:
             logger.exception("Fitting %s failed", objective)
         else:
             yield problem
@@ -219,8 +243,8 @@ def _current_models(landmarks: Examples, problems: list[_Problem]) -> LinearMode
     return LinearModels(landmarks, groups)
 
 
-def _draw_landmarks(data: TrainingData) -> Examples:
-    drawn = data.train.orderBy(random_bits(0, "landmarks", "copy_no", "row_id")).limit(LANDMARKS)
+def _draw_landmarks(data: TrainingData, n_landmarks: int) -> Examples:
+    drawn = data.train.orderBy(random_bits(0, "landmarks", "copy_no", "row_id")).limit(n_landmarks)
     return Examples.from_arrow(drawn.toArrow())
 
 
@@ -244,4 +268,4 @@ def _distances_to(landmarks: Examples) -> Callable[[Examples], np.ndarray]:
 
 def _shifted_kernel(distances: np.ndarray, gamma: float) -> np.ndarray:
     """The radial kernel minus 1. The intercept absorbs the shift, which saves digits when gamma is tiny."""
-    return np.exp(np.float32(-gamma) * distances) - 1
+    return np.subtract(np.exp(np.float32(-gamma) * distances), 1, dtype=float)

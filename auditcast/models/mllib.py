@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer, classification
@@ -12,8 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from auditcast.functions.values import sigmoid
-from auditcast.models import linear
 from auditcast.models.base import Classifier, Model, TrainingData, indicator_entries, passed_columns
 from auditcast.runtime import materialize
 
@@ -28,33 +25,6 @@ class FromEstimator(Classifier):
         return TransformerModel(self.estimator.fit(data.view(_training_vectors)), data.n_slots)
 
 
-@dataclass(frozen=True)
-class LogisticRegression(Classifier):
-    """Minimises ``c`` times the summed log loss plus half the squared feature weights."""
-
-    c: float = 1.0
-    tol: float = 1e-6
-    max_iter: int = 100
-    fit_intercept: bool = True
-
-    def fit(self, data: TrainingData) -> TransformerModel:
-        # MLlib averages the loss, and by default penalises the weights of standardised features.
-        estimator = classification.LogisticRegression(
-            regParam=1 / (self.c * data.n_rows),
-            standardization=False,
-            tol=self.tol,
-            maxIter=self.max_iter,
-            fitIntercept=self.fit_intercept,
-        )
-        return FromEstimator(estimator).fit(data)
-
-    @classmethod
-    def held_out_scores(cls, splits: Sequence[TrainingData], candidates: Sequence[LogisticRegression]) -> DataFrame:
-        """Minimises the same convex loss as :meth:`fit`, for all candidates in shared passes over the data."""
-        objectives = [linear.Objective(m.c, None, m.fit_intercept, m.max_iter, m.tol) for m in candidates]
-        return linear.held_out_margins(splits, objectives, linear.logistic_loss).withColumn("score", sigmoid("score"))
-
-
 @dataclass(frozen=True)
 class DecisionTree(Classifier):
     """One unpruned tree, grown by Gini impurity."""

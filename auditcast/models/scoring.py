@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
 from auditcast.models.base import passed_columns
 from auditcast.operators.batches import extended_schema, flat_map_batches, from_matrix
@@ -15,17 +16,23 @@ from auditcast.operators.batches import extended_schema, flat_map_batches, from_
 MAX_MODEL_BYTES = 1 << 30
 
 
+def require_broadcastable(n_bytes: int) -> None:
+    """Raise ``ValueError``, which stops a search too, for a model beyond ``MAX_MODEL_BYTES``."""
+    if n_bytes > MAX_MODEL_BYTES:
+        raise ValueError(f"A model of {n_bytes} bytes is too large to broadcast; choose smaller settings")
+
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Measure a model and broadcast it."""
+    require_broadcastable(len(pickle.dumps(model, pickle.HIGHEST_PROTOCOL)))
+    return spark.sparkContext.broadcast(model)
+
+
 def apply_model(
     examples: DataFrame, model: Callable[[pa.RecordBatch], np.ndarray], column: str = "score double"
 ) -> DataFrame:
-    """Replace the feature columns by what ``model`` gives for each batch: a vector, or a matrix for arrays.
-
-    A model's settings bound its size; one beyond ``MAX_MODEL_BYTES`` is refused.
-    """
-    size = len(pickle.dumps(model, pickle.HIGHEST_PROTOCOL))
-    if size > MAX_MODEL_BYTES:
-        raise ValueError(f"A model of {size} bytes is too large to broadcast; choose smaller settings")
-    shared, passed = examples.sparkSession.sparkContext.broadcast(model), passed_columns(examples)
+    """Replace the feature columns by what ``model`` gives for each batch: a vector, or a matrix for arrays."""
+    shared, passed = broadcast_model(examples.sparkSession, model), passed_columns(examples)
     schema = extended_schema(examples.select(*passed), column)
 
     def apply(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -18,8 +19,9 @@ from auditcast.models.scoring import apply_model
 class SupportVectorMachine(Classifier):
     """Minimises ``c`` times the summed hinge loss plus half the squared norm. The score is the signed margin.
 
-    The ``rbf`` kernel is ``exp(-gamma * squared distance)``, approximated as :mod:`auditcast.models.linear`
-    describes. The ``linear`` one ignores ``gamma``.
+    The ``rbf`` kernel is ``exp(-gamma * squared distance)``, approximated from ``n_landmarks`` training rows as
+    :mod:`auditcast.models.linear` describes. The ``linear`` one ignores ``gamma``. The hinge's kink is rounded
+    over a width of ``smoothing``, and a fit runs until it meets ``tol``, however many passes that takes.
     """
 
     threshold: ClassVar[float] = 0.0
@@ -27,25 +29,27 @@ class SupportVectorMachine(Classifier):
     c: float = 10.0
     gamma: float = 0.1
     kernel: str = "rbf"
-    max_passes: int = 100
     tol: float = 1e-4
+    smoothing: float = 0.1
+    n_landmarks: int = 256
 
     def __post_init__(self):
         if self.kernel not in ("linear", "rbf"):
             raise ValueError(f"kernel must be linear or rbf, not {self.kernel!r}")
 
     def fit(self, data: TrainingData) -> MarginModel:
-        (models,) = linear.fit_together([data], [self._objective()], linear.hinge_loss)
-        if not models.candidate_nos:
-            raise ArithmeticError(f"Fitting {self} failed")
-        return MarginModel(models)
+        return MarginModel(linear.fit_alone(data, self._objective(), partial(linear.hinge_loss, self.smoothing)))
 
     @classmethod
     def held_out_scores(cls, splits: Sequence[TrainingData], candidates: Sequence[SupportVectorMachine]) -> DataFrame:
-        return linear.held_out_margins(splits, [machine._objective() for machine in candidates], linear.hinge_loss)
+        if len({(machine.smoothing, machine.n_landmarks) for machine in candidates}) > 1:
+            return super().held_out_scores(splits, candidates)
+        loss = partial(linear.hinge_loss, candidates[0].smoothing)
+        return linear.held_out_margins(splits, [machine._objective() for machine in candidates], loss)
 
     def _objective(self) -> linear.Objective:
-        return linear.Objective(self.c, self.gamma if self.kernel == "rbf" else None, True, self.max_passes, self.tol)
+        gamma = self.gamma if self.kernel == "rbf" else None
+        return linear.Objective(self.c, gamma, True, self.tol, n_landmarks=self.n_landmarks)
 
 
 @dataclass(frozen=True)

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from auditcast.functions.draws import random_uniform
 from auditcast.models.base import TrainingData, shard
 from auditcast.operators.batches import flat_map_batches, from_matrix, to_matrix
+from auditcast.operators.ordering import with_totals_before
 from auditcast.runtime import materialize
 
-QUANTILE_SAMPLE_ROWS = 50_000
-
 
 class Binning:
     """Numbers the bins of all features in one sequence, in which a split is just a bin's number.
@@ -38,12 +37,13 @@ class Binning:
 
     @classmethod
     def fit(cls, data: TrainingData, max_bins: int) -> Binning:
-        """Cut at quantiles of a hash sample: unlike a sketch's, they don't depend on the partitioning."""
-        drawn = random_uniform(0, "bins", "copy_no", "row_id") < QUANTILE_SAMPLE_ROWS / data.n_rows
-        values = data.train.where(drawn).select(F.posexplode("numbers").alias("feature", "value"))
-        ordered = values.groupBy("feature").agg(F.sort_array(F.collect_list("value")).alias("sample"))
-        ranks = F.transform(F.sequence(F.lit(1), F.lit(max_bins - 1)), lambda i: i / max_bins * F.size("sample"))
-        edges = ordered.select("feature", F.transform(ranks, lambda rank: F.col("sample")[rank.cast("int")]))
+        """Cut at the exact quantiles of all training rows, which don't depend on their partitioning."""
+        values = data.train.select(F.posexplode("numbers").alias("feature", "value")).groupBy("feature", "value").count()
+        ranked = with_totals_before(values, ["feature"], ["value"], {"rank": F.col("count")})
+        # The first of the quantiles 1 / max_bins, 2 / max_bins, ... that doesn't lie below the value.
+        quantile_no = F.greatest(F.ceil(F.col("rank") * max_bins / data.n_rows), F.lit(1))
+        at_quantile = ranked.where(quantile_no * data.n_rows < (F.col("rank") + F.col("count")) * max_bins)
+        edges = at_quantile.groupBy("feature").agg(F.collect_list("value"))
         return cls([np.unique(cuts) for _, cuts in sorted(edges.collect())], data.features.slots_per_key)
 
     def bins(self, examples: pa.RecordBatch) -> np.ndarray:
@@ -73,27 +73,26 @@ class Binning:
 
 @dataclass(frozen=True)
 class CellTable:
-    """Materialized cells, with their binning and their number."""
+    """Materialized cells, with their binning."""
 
     binning: Binning
     cells: DataFrame
-    n_cells: int
-
-    @property
-    def n_bytes(self) -> int:
-        """The size of all cells as arrays."""
-        return self.n_cells * (4 * self.binning.n_features + 16)
 
 
 def training_cells(data: TrainingData, max_bins: int) -> CellTable:
     """A view of the training examples as cells."""
-    binning = Binning.fit(data, max_bins)
-    cells = shard(binning.cells(data.train), data.n_rows, "bins", "label")
-    return CellTable(binning, cells, cells.count())
+    binning = data.view(Binning.fit, max_bins)
+    return CellTable(binning, shard(binning.cells(data.train), data.n_rows, "bins", "label"))
+
+
+def sampled_cells(data: TrainingData, max_bins: int, n_rows: int) -> DataFrame:
+    """A view with one row, whose list of ``cells`` counts at most ``n_rows`` training examples drawn at random."""
+    draw = random_uniform(0, "sample", "copy_no", "row_id")
+    sample = data.train.where(draw < 2 * n_rows / data.n_rows).orderBy(draw).limit(n_rows)
+    cells = data.view(Binning.fit, max_bins).cells(sample)
+    return materialize(cells.agg(F.collect_list(F.struct(*cells.columns)).alias("cells")))
 
 
-def held_out_cells(data: TrainingData, max_bins: int) -> CellTable:
+def held_out_cells(data: TrainingData, max_bins: int) -> DataFrame:
     """A view of the held-out examples as cells of the training bins."""
-    binning = data.view(training_cells, max_bins).binning
-    cells = materialize(binning.cells(data.held_out))
-    return CellTable(binning, cells, cells.count())
+    return materialize(data.view(Binning.fit, max_bins).cells(data.held_out))

@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 
+from auditcast.models.scoring import require_broadcastable
 from auditcast.models.trees.binning import Binning
 from auditcast.models.trees.boosting import Booster, Ensemble
 from auditcast.models.trees.cells import CellBlock, Cells, on_grid
@@ -33,6 +34,7 @@ class DepthwiseBoosting(Booster):
     min_gain: float = 1e-12
     min_leaf_weight: float = 1.0
     max_bins: int = 256
+    fit_rows: int | None = None
 
     def boost(self, cells: Cells) -> Ensemble:
         criterion = Criterion(l2=self.l2, min_weight=self.min_leaf_weight, min_gain=self.min_gain)
@@ -49,6 +51,7 @@ class LeafwiseBoosting(Booster):
     learning_rate: float = 0.1
     max_depth: int | None = None
     max_bins: int = 256
+    fit_rows: int | None = None
 
     def boost(self, cells: Cells) -> Ensemble:
         criterion, depth = Criterion(min_weight=1e-3, min_rows=self.min_leaf_rows), self.max_depth or self.max_leaves
@@ -63,6 +66,7 @@ class AdaBoost(Booster):
     max_depth: int = 10
     learning_rate: float = 1.0
     max_bins: int = 256
+    fit_rows: int | None = None
 
     def boost(self, cells: Cells) -> Ensemble:
         trees, log_total = [], math.log(cells.n_rows)
@@ -99,6 +103,7 @@ def _grow(
 ) -> Sapling:
     sapling, choose = Sapling(criterion, max_depth), partial(best_splits, binning=cells.binning, criterion=criterion)
     while len(sapling.frontier):
+        require_broadcastable(sum(part.nbytes for part in sapling.tree) + sapling.sums.nbytes)
         count = partial(_tally_frontier, cells.binning, statistics, sapling.tree, sapling.frontier)
         sapling.extend(cells.judge(count, choose, len(sapling.sums), len(sapling.frontier)))
         if max_leaves:

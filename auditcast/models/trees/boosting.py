@@ -1,8 +1,8 @@
 """Running boosters on Spark, alone or many at once.
 
-Boosting asks thousands of questions in sequence. Normally each is a Spark aggregation over the cells. A cell
-table within ``BROADCAST_CELL_BYTES`` answers faster than a job can start, so it is broadcast instead, and
-Spark distributes the fits, one per task. Both ways give the same trees.
+Boosting asks thousands of questions in sequence, and each is a Spark aggregation over all training rows, at any size.
+A search would ask millions, so its candidates can set ``fit_rows``: each then learns from a sample of at most so many
+labelled rows, side by side in a task of its own. Bins, validation and scoring always cover all rows.
 """
 
 from __future__ import annotations
@@ -10,26 +10,26 @@ from __future__ import annotations
 import logging
 import pickle
 from abc import abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditcast.models.base import HELD_OUT_SCORES, Classifier, Model, TrainingData
+from auditcast.models.base import HELD_OUT_SCORES, NUMERICAL_FAILURES, Classifier, Model, TrainingData
 from auditcast.models.descent import logistic
 from auditcast.models.scoring import apply_model
-from auditcast.models.trees.binning import Binning, CellTable, held_out_cells, training_cells
+from auditcast.models.trees.binning import Binning, CellTable, held_out_cells, sampled_cells, training_cells
 from auditcast.models.trees.cells import BlockCells, CellBlock, Cells, SpreadCells
 from auditcast.models.trees.growth import SymmetricTree, Tree
 from auditcast.operators.batches import flat_map_batches
-from auditcast.runtime import concurrently
-
-BROADCAST_CELL_BYTES = 32 << 20
+from auditcast.operators.joins import visit_cells
+from auditcast.runtime import concurrently, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -79,54 +79,65 @@ class Booster(Classifier):
     """A boosting method, written once against :class:`~auditcast.models.trees.cells.Cells`."""
 
     max_bins: int
+    fit_rows: int | None
 
     @abstractmethod
     def boost(self, cells: Cells) -> Ensemble:
         """Grow all trees."""
 
     def fit(self, data: TrainingData) -> BoostedModel:
-        table, spark = data.view(training_cells, self.max_bins), data.train.sparkSession
-        if table.n_bytes > BROADCAST_CELL_BYTES:
+        table = data.view(training_cells, self.max_bins)
+        if self.fit_rows is None:
             with closing(SpreadCells(table, data.n_rows)) as cells:
                 return BoostedModel(self.boost(cells), table)
-        shared = data.view(_broadcast, training_cells, self.max_bins)
-
-        def run(_fit_no: int) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch({"ensemble": [pickle.dumps(self.boost(BlockCells(*shared.value)))]})
-
-        return BoostedModel(pickle.loads(_one_task_each(spark, 1, run, "ensemble binary").collect()[0][0]), table)
+        if not (fitted := _fit_on_samples([data], [self]).collect()):
+            raise ArithmeticError(f"Fitting {self} failed")
+        return BoostedModel(pickle.loads(fitted[0].ensemble), table)
 
     @classmethod
     def held_out_scores(cls, splits: Sequence[TrainingData], candidates: Sequence[Booster]) -> DataFrame:
-        spark, views = splits[0].train.sparkSession, (training_cells, held_out_cells)
-        max_bins = candidates[0].max_bins
-        sizes = concurrently(spark, lambda data: sum(data.view(v, max_bins).n_bytes for v in views), splits)
-        if max(sizes) > BROADCAST_CELL_BYTES or any(other.max_bins != max_bins for other in candidates):
+        """Candidates that share their bins and ``fit_rows`` are fitted in one job and scored in another."""
+        (max_bins, fit_rows), *others = {(candidate.max_bins, candidate.fit_rows) for candidate in candidates}
+        if fit_rows is None or others:
             return super().held_out_scores(splits, candidates)
-        shared = concurrently(spark, lambda data: [data.view(_broadcast, v, max_bins) for v in views], splits)
-
-        def run(fit_no: int) -> Iterator[pa.RecordBatch]:
-            candidate_no, split_no = divmod(fit_no, len(shared))
-            training, (_, held_out) = (table.value for table in shared[split_no])
+        ensembles, n_candidates = materialize(_fit_on_samples(splits, candidates)), len(candidates)
+
+        def score(cells: pa.Table, fitted: pa.Table) -> pa.Table:
+            if not (cells.num_rows and fitted.num_rows):
+                return pa.table({})
+            tags = divmod(cells["cell"][0].as_py(), n_candidates)
+            scores = pickle.loads(fitted["ensemble"][0].as_buffer()).probabilities(CellBlock(cells).bins)
+            columns = [*(np.full(len(scores), tag, np.int32) for tag in tags), cells["label"], scores, cells["weight"]]
+            return pa.table(columns, names=["split_no", "candidate_no", "label", "score", "weight"])
+
+        held_out = concurrently(ensembles.sparkSession, lambda data: data.view(held_out_cells, max_bins), splits)
+        visits = _for_each_fit(held_out, n_candidates)
+        return visit_cells(visits, ensembles, score, HELD_OUT_SCORES, len(splits) * n_candidates, visitor_id="bins")
+
+
+def _fit_on_samples(splits: Sequence[TrainingData], candidates: Sequence[Booster]) -> DataFrame:
+    """The pickled ``ensemble`` of every fit, numbered as ``cell``. One that fails numerically has no row."""
+    spark, max_bins, fit_rows = splits[0].train.sparkSession, candidates[0].max_bins, candidates[0].fit_rows
+    samples = concurrently(spark, lambda data: data.view(sampled_cells, max_bins, fit_rows), splits)
+    binnings = [data.view(Binning.fit, max_bins) for data in splits]
+
+    def fit_each(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for fit_no, sample in zip(batch["cell"].to_pylist(), batch["cells"]):
+            split_no, candidate_no = divmod(fit_no, len(candidates))
+            cells = BlockCells(binnings[split_no], pa.RecordBatch.from_struct_array(sample.values))
             try:
-                ensemble = candidates[candidate_no].boost(BlockCells(*training))
-            except (ArithmeticError, ValueError):
+                ensemble = candidates[candidate_no].boost(cells)
+            except NUMERICAL_FAILURES:
                 logger.exception("Fitting %s failed", candidates[candidate_no])
-                return
-            tags = [np.full(held_out.num_rows, tag, dtype=np.int32) for tag in (split_no, candidate_no)]
-            columns = [*tags, held_out["label"], ensemble.probabilities(CellBlock(held_out).bins), held_out["weight"]]
-            yield from pa.table(columns, names=["split_no", "candidate_no", "label", "score", "weight"]).to_batches()
-
-        return _one_task_each(spark, len(splits) * len(candidates), run, HELD_OUT_SCORES)
-
+            else:
+                yield pa.record_batch({"cell": pa.array([fit_no], pa.int32()), "ensemble": [pickle.dumps(ensemble)]})
 
-def _broadcast(data: TrainingData, view: Callable[[TrainingData, int], CellTable], max_bins: int):
-    table = data.view(view, max_bins)
-    return data.train.sparkSession.sparkContext.broadcast((table.binning, table.cells.toArrow()))
+    fits = _for_each_fit(samples, len(candidates)).repartitionById(len(splits) * len(candidates), "cell")
+    return flat_map_batches(fits, fit_each, "cell int, ensemble binary")
 
 
-def _one_task_each(
-    spark: SparkSession, n_fits: int, run: Callable[[int], Iterator[pa.RecordBatch]], schema: str
-) -> DataFrame:
-    fits = spark.range(n_fits, numPartitions=n_fits)
-    return flat_map_batches(fits, lambda batch: run(batch["id"][0].as_py()), schema)
+def _for_each_fit(tables: Sequence[DataFrame], n_candidates: int) -> DataFrame:
+    """Each split's rows once per candidate, with the number of that fit as ``cell``."""
+    candidate_nos = F.explode(F.sequence(F.lit(0), F.lit(n_candidates - 1)))
+    tagged = reduce(DataFrame.union, (rows.withColumn("cell", F.lit(no * n_candidates)) for no, rows in enumerate(tables)))
+    return tagged.withColumn("own", candidate_nos).withColumn("cell", F.col("cell") + F.col("own")).drop("own")

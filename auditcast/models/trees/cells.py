@@ -17,7 +17,7 @@ from auditcast.models.trees.histograms import Histogram, Verdict, judge_across
 from auditcast.operators.batches import to_matrix, to_vector
 from auditcast.runtime import materialize
 
-TREES_PER_CHECKPOINT = 8
+TREES_PER_CHECKPOINT = 16
 
 
 class CellBlock:
@@ -97,9 +97,9 @@ class SpreadCells(Cells):
 
 
 class BlockCells(Cells):
-    """Cells so few that they were broadcast as one block, for use inside a task."""
+    """The cells of a bounded sample as one block, for use inside a task."""
 
-    def __init__(self, binning: Binning, cells: pa.Table):
+    def __init__(self, binning: Binning, cells: pa.Table | pa.RecordBatch):
         self._block = CellBlock(cells)
         super().__init__(binning, int(self._block.weight.sum()))
 

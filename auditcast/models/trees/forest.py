@@ -33,9 +33,6 @@ SUBTREE_ROWS = 1 << 17
 SUBTREES_PER_GROVE = 1 << 18
 ROW_TREES_PER_GROVE = 1 << 25
 
-# A tree has fewer than two nodes per row, so rows times trees bound the forests that a search may broadcast.
-MAX_SHARED_ROW_TREES = 20_000_000
-
 
 @dataclass(frozen=True)
 class RandomForest(Classifier):
@@ -66,8 +63,6 @@ class RandomForest(Classifier):
 
         It is kept with the split, so later waves of a search only add the trees that are still missing.
         """
-        if max(data.n_rows for data in splits) * max(forest.n_trees for forest in candidates) > MAX_SHARED_ROW_TREES:
-            return super().held_out_scores(splits, candidates)
         families = defaultdict(dict)
         for (split_no, data), (candidate_no, forest) in product(enumerate(splits), enumerate(candidates)):
             families[split_no, forest._family(data)][candidate_no] = Cut(forest.n_trees, forest.max_depth)

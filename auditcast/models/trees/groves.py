@@ -1,7 +1,8 @@
 """A fitted random forest, kept as small tree tops plus a table of subtrees, and scoring with it.
 
-The trees come in groves. A grove within ``BROADCAST_GROVE_BYTES`` is put together and broadcast. For a larger
-one, the rows cross the broadcast tops and are then shuffled to the subtrees they end up in.
+The trees come in groves. Those within ``BROADCAST_GROVE_BYTES`` are put together and broadcast, and one scan of the
+rows keeps a running sum through all of them. For a larger one, the rows cross the broadcast tops of a few trees at a
+time and are shuffled to the subtrees they end up in.
 """
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -17,18 +19,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditcast.functions.arrays import constant_array
 from auditcast.models.base import Model, passed_columns
-from auditcast.models.scoring import apply_model
+from auditcast.models.scoring import broadcast_model
 from auditcast.models.trees.binning import Binning
 from auditcast.models.trees.growth import Tree
 from auditcast.operators.batches import flat_map_batches, from_matrix, to_matrix, to_vector
 from auditcast.operators.joins import visit_cells
-from auditcast.runtime import stage
+from auditcast.runtime import materialize, scratch_space, stage
 
 BROADCAST_GROVE_BYTES = 128 << 20
+# A worker holds all the groves of its scan. More than this are scored by further scans.
+GROVE_BYTES_PER_SCAN = 2 << 30
+TREES_PER_SHUFFLE = 4
+PATHS_PER_STEP = 1 << 17
 
 # The fraud share of a tree whose bootstrap sample came out empty.
 ABSTENTION = 0.5
+UNLIMITED = 1 << 30
 
 
 class Crowns(NamedTuple):
@@ -48,7 +56,7 @@ class Cut(NamedTuple):
     """The first ``n_trees`` trees of a forest, down to ``max_depth``."""
 
     n_trees: int
-    max_depth: int | None = None
+    max_depth: int = UNLIMITED
 
 
 @dataclass(frozen=True)
@@ -59,9 +67,15 @@ class Grove:
     bundles: DataFrame
 
     @cached_property
+    def n_bytes(self) -> int:
+        """The measured size of the crowns and subtrees."""
+        of_subtrees = self.bundles.agg(F.sum(F.length("subtrees"))).first()[0] or 0
+        return of_subtrees + sum(part.nbytes for part in self.crowns.trees)
+
+    @property
     def is_small(self) -> bool:
-        """Whether the subtrees, as measured, may be broadcast."""
-        return (self.bundles.agg(F.sum(F.length("subtrees"))).first()[0] or 0) <= BROADCAST_GROVE_BYTES
+        """Whether the whole grove may be broadcast."""
+        return self.n_bytes <= BROADCAST_GROVE_BYTES
 
     def graft(self) -> Tree:
         """Collect the subtrees and attach them to the crowns."""
@@ -73,32 +87,37 @@ class Grove:
             stubs = np.flatnonzero(self.crowns.bundle_of == cell)
             for of_crown, of_subtrees in zip(parts[0], subtrees):
                 of_crown[stubs] = of_subtrees[self.crowns.root_of[stubs]]
+            subtrees.left[self.crowns.root_of[stubs]] = 0
             parts.append(subtrees)
             size += len(left)
         return Tree(*map(np.concatenate, zip(*parts)))
 
-    def shares(self, examples: DataFrame, binning: Binning) -> DataFrame:
-        """``row_id, share``: the fraud share of each example's leaf in every tree, with no subtree collected."""
-        shared = examples.sparkSession.sparkContext.broadcast(self.crowns)
+    def shares(self, examples: DataFrame, binning: Binning, roots: range, cuts: Sequence[Cut]) -> DataFrame:
+        """``row_id, shares``: what each of the trees at ``roots`` adds to every cut, with no subtree collected."""
+        shared = broadcast_model(examples.sparkSession, self.crowns)
+        n_trees, max_depths = np.array(cuts).T[:, :, None]
 
         def cross_crowns(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             crowns, bins = shared.value, binning.bins(batch)
             example = {"row_id": batch["row_id"], "bins": from_matrix(bins.T)}
-            for root in range(crowns.n_trees):
+            for root in roots:
                 node = crowns.trees.descend(binning, bins, root)
-                onward = {"cell": crowns.bundle_of[node], "root": crowns.root_of[node]}
-                yield pa.record_batch({**example, **onward, "share": crowns.trees.value[node]})
+                ends, depths = crowns.trees.ancestors(node, max_depths)
+                # How far each cut reaches into the subtree below; negative where it doesn't.
+                reach = np.where((crowns.bundle_of[node] >= 0) & (root < n_trees), max_depths - depths, -1)
+                shares = crowns.trees.value[ends] * ((reach < 0) & (root < n_trees))
+                onward = {"cell": crowns.bundle_of[node], "root": crowns.root_of[node], "reach": from_matrix(reach.T)}
+                yield pa.record_batch({**example, **onward, "shares": from_matrix(shares.T)})
 
         def cross_subtrees(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            share = np.full(visitors.num_rows, ABSTENTION)
-            if visitors.num_rows and residents.num_rows:
-                subtrees = pickle.loads(residents["subtrees"][0].as_buffer())
-                share = subtrees.predict(binning, to_matrix(visitors["bins"]).T, to_vector(visitors["root"]))
-            return pa.table({"row_id": visitors["row_id"], "share": share})
+            shares, reach = to_matrix(visitors["shares"]).T, to_matrix(visitors["reach"]).T
+            if visitors.num_rows:
+                shares = np.where(reach < 0, shares, _subtree_shares(binning, visitors, residents, reach))
+            return pa.table({"row_id": visitors["row_id"], "shares": from_matrix(shares.T)})
 
-        schema = "row_id bigint, bins array<int>, cell bigint, root bigint, share double"
+        schema = "row_id bigint, bins array<int>, cell bigint, root bigint, reach array<bigint>, shares array<double>"
         visits = stage(flat_map_batches(examples, cross_crowns, schema))
-        in_crown = visits.where(F.col("cell") < 0).select("row_id", "share")
+        in_crown = visits.where(F.col("cell") < 0).select("row_id", "shares")
         onward, n_bundles = visits.where(F.col("cell") >= 0), self.crowns.bundle_of.max() + 1
         return in_crown.union(visit_cells(onward, self.bundles, cross_subtrees, in_crown.schema, n_bundles))
 
@@ -116,35 +135,65 @@ class ForestModel(Model):
         return sum(grove.crowns.n_trees for grove in self.groves)
 
     def score(self, examples: DataFrame) -> DataFrame:
-        if len(self.groves) == 1 and self.groves[0].is_small:
-            return self.score_cuts(examples, [Cut(self.n_trees)]).withColumn("score", F.col("score")[0])
-        features = examples.select("row_id", "numbers", "slots")
-        shares = reduce(DataFrame.union, (self._shares(features, grove) for grove in self.groves))
-        scores = shares.groupBy("row_id").agg((F.sum("share") / self.n_trees).alias("score"))
-        return examples.select(*passed_columns(examples)).join(scores, "row_id")
-
-    def _shares(self, features: DataFrame, grove: Grove) -> DataFrame:
-        if not grove.is_small:
-            return grove.shares(features, self.binning)
-        scored = ForestModel(self.binning, [grove]).score(features)
-        return scored.select("row_id", (F.col("score") * grove.crowns.n_trees).alias("share"))
+        return self.score_cuts(examples, [Cut(self.n_trees)]).withColumn("score", F.col("score")[0])
 
     def score_cuts(self, examples: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
-        """Broadcast a forest whose size the caller has bounded, and give an array with a score per cut."""
-        whole = [(grove.graft(), grove.crowns.n_trees) for grove in self.groves]
-        return apply_model(examples, partial(_mean_shares, self.binning, whole, cuts), "score array<double>")
-
-
-def _mean_shares(
-    binning: Binning, groves: list[tuple[Tree, int]], cuts: Sequence[Cut], examples: pa.RecordBatch
-) -> np.ndarray:
-    bins, totals = binning.bins(examples), np.zeros((len(cuts), examples.num_rows))
-    for total, cut in zip(totals, cuts):
-        wanted = cut.n_trees
-        for trees, n_trees in groves:
-            roots = np.arange(min(n_trees, wanted))
-            if cut.max_depth is not None:
-                trees = trees.cut(len(roots), cut.max_depth)
-            total += trees.predict(binning, bins, roots[:, None]).sum(axis=0)
-            wanted -= len(roots)
-    return totals.T / [cut.n_trees for cut in cuts]
+        """Like :meth:`score`, with an array that has a score per cut."""
+        trees_before = accumulate((grove.crowns.n_trees for grove in self.groves), initial=0)
+        parts = [
+            (grove, [cut._replace(n_trees=min(cut.n_trees - before, grove.crowns.n_trees)) for cut in cuts])
+            for grove, before in zip(self.groves, trees_before)
+            if before < max(cuts).n_trees
+        ]
+        small, large = ([part for part in parts if part[0].is_small == wanted] for wanted in (True, False))
+        no_shares = F.array_repeat(F.lit(0.0), len(cuts))
+        rows = self._sum_by_shuffles(examples, large) if large else examples.withColumn("shares", no_shares)
+        scan_nos = np.cumsum([grove.n_bytes for grove, _ in small]) // GROVE_BYTES_PER_SCAN
+        for scan_no in np.unique(scan_nos):
+            of_scan = [part for part, number in zip(small, scan_nos) if number == scan_no]
+            rows = self._add_by_scan(stage(rows) if scan_no else rows, of_scan)
+        means = F.zip_with("shares", constant_array([cut.n_trees for cut in cuts]), lambda total, n: total / n)
+        return rows.select(*passed_columns(examples), means.alias("score"))
+
+    def _add_by_scan(self, rows: DataFrame, parts: list[tuple[Grove, list[Cut]]]) -> DataFrame:
+        binning, shared = self.binning, [(broadcast_model(rows.sparkSession, g.graft()), cuts) for g, cuts in parts]
+
+        def add_shares(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            bins, totals = binning.bins(batch), to_matrix(batch["shares"])
+            for trees, cuts in shared:
+                totals = totals + _summed_shares(trees.value, binning, bins, cuts).T
+            yield batch.set_column(batch.schema.get_field_index("shares"), "shares", from_matrix(totals))
+
+        return flat_map_batches(rows, add_shares, rows.schema)
+
+    def _sum_by_shuffles(self, examples: DataFrame, parts: list[tuple[Grove, list[Cut]]]) -> DataFrame:
+        """A few trees at a time, whose visits are reduced to one row per example and removed before the next."""
+        rows, totals = stage(examples), None
+        for grove, cuts in parts:
+            sums = F.array(*(F.sum(F.col("shares")[place]) for place in range(len(cuts)))).alias("shares")
+            roots = range(max(cuts).n_trees)
+            for first in roots[::TREES_PER_SHUFFLE]:
+                with scratch_space(rows.sparkSession):
+                    shares = grove.shares(rows, self.binning, roots[first : first + TREES_PER_SHUFFLE], cuts)
+                    totals = materialize((shares if totals is None else shares.union(totals)).groupBy("row_id").agg(sums))
+        return rows.join(totals, "row_id")
+
+
+def _summed_shares(trees: Tree, binning: Binning, bins: np.ndarray, cuts: Sequence[Cut]) -> np.ndarray:
+    """For every cut and row, the sum of the fraud shares of its leaves."""
+    n_trees, max_depths = np.array(cuts).T[:, :, None, None]
+    roots, totals = np.arange(n_trees.max())[:, None], np.zeros((len(cuts), bins.shape[1]))
+    if max_depths.min() == UNLIMITED:
+        return (trees.predict(binning, bins, roots) * (roots < n_trees)).sum(axis=1)
+    for some in np.array_split(roots, min(len(roots) * bins.shape[1] // PATHS_PER_STEP + 1, len(roots))):
+        ends, _ = trees.ancestors(trees.descend(binning, bins, some), max_depths)
+        totals += (trees.value[ends] * (some < n_trees)).sum(axis=1)
+    return totals
+
+
+def _subtree_shares(binning: Binning, visitors: pa.Table, residents: pa.Table, reach: np.ndarray) -> np.ndarray | float:
+    if not residents.num_rows:
+        return ABSTENTION
+    subtrees = pickle.loads(residents["subtrees"][0].as_buffer())
+    leaves = subtrees.descend(binning, to_matrix(visitors["bins"]).T, to_vector(visitors["root"]))
+    return subtrees.value[subtrees.ancestors(leaves, reach)[0]]

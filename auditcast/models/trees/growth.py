@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -47,13 +46,19 @@ class Tree(NamedTuple):
         """The value of each row's leaf."""
         return self.value[self.descend(binning, bins, start)]
 
-    def cut(self, n_roots: int, max_depth: int) -> Tree:
-        """The first ``n_roots`` trees, down to ``max_depth``."""
-        left, level = np.zeros_like(self.left), np.arange(n_roots)
-        for _ in range(max_depth):
-            left[level] = children = self.left[level]
-            level = np.concatenate([children[children > 0], children[children > 0] + 1])
-        return Tree(self.split, left, self.value)
+    def ancestors(self, nodes: np.ndarray, max_depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the paths to ``nodes`` end if trees are cut at ``max_depths``, and the depths of the nodes themselves.
+
+        ``max_depths`` and the first result have a row per cut.
+        """
+        parent, inner = np.arange(len(self.left)), np.flatnonzero(self.left)
+        parent[self.left[inner]] = parent[self.left[inner] + 1] = inner
+        upward = [nodes]
+        while ((above := parent[upward[-1]]) != upward[-1]).any():
+            upward.append(above)
+        paths = np.array(upward)
+        depths = np.count_nonzero(paths != paths[-1], axis=0)
+        return np.take_along_axis(paths, np.clip(depths - max_depths, 0, depths), axis=0), depths
 
 
 @dataclass(frozen=True)
@@ -65,14 +70,14 @@ class SymmetricTree:
 
     def predict(self, binning: Binning, bins: np.ndarray) -> np.ndarray:
         """The value of each row's leaf."""
-        return self.value[spell_leaves(binning, bins, self.splits, np.zeros(bins.shape[1], dtype=np.intp))]
+        return self.value[spell_leaves(binning, bins, self.splits)]
 
 
-def spell_leaves(binning: Binning, bins: np.ndarray, splits: Iterable[int], leaf: np.ndarray) -> np.ndarray:
-    """Append each row's answers to ``splits`` to its ``leaf`` number, as binary digits."""
-    for split in splits:
-        leaf = 2 * leaf + binning.goes_right(bins[binning.feature_of[split]], split)
-    return leaf
+def spell_leaves(binning: Binning, bins: np.ndarray, splits: tuple[int, ...]) -> np.ndarray:
+    """The number whose binary digits are each row's answers to ``splits``."""
+    asked = np.array(splits[::-1], bins.dtype)
+    answers = binning.goes_right(bins[binning.feature_of[asked]], asked[:, None])
+    return (np.exp2(np.arange(len(asked))) @ answers).astype(np.intp)
 
 
 class Sapling:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from auditcast.models.blocks import Blocks
+from auditcast.models.blocks import Blocks, SparseRows
 from auditcast.models.trees.binning import Binning
 from auditcast.operators.batches import to_vector
 
@@ -103,13 +103,22 @@ def judge_across(
     judge: Callable[[Histogram], Verdict],
     shape: tuple[int, int, int],
 ) -> list[Verdict]:
-    """Add up ``tallies(block, number)`` over all blocks by a Spark aggregation, and judge the result.
+    """Add up ``tallies(block, number)`` over all blocks, and judge the result.
 
-    ``shape`` counts the statistics, nodes and bins. A histogram that may exceed ``MAX_HISTOGRAM_ENTRIES`` is
-    judged by the executors in groups of whole nodes, and only their verdicts are collected.
+    ``shape`` counts the statistics, nodes and bins. The tallies of one block have no key in common. A histogram
+    that may exceed ``MAX_HISTOGRAM_ENTRIES`` is shuffled and judged by the executors in groups of whole nodes.
     """
     n_stats, n_nodes, n_bins = shape
-    names = [f"sum{i}" for i in range(n_stats)]
+    names, nodes_per_group = [f"sum{i}" for i in range(n_stats)], max(MAX_HISTOGRAM_ENTRIES // n_bins, 1)
+
+    def as_rows(block: Any, _request: None, number: int) -> list[SparseRows]:
+        keys, sums = (np.concatenate(parts, axis=-1) for parts in zip(*tallies(block, number)))
+        return [SparseRows(keys, sums.T)]
+
+    if n_nodes <= nodes_per_group:
+        ((total,),) = blocks.totals(as_rows, [None], 8 * (n_stats + 1) * n_nodes * n_bins)
+        order = np.argsort(total.rows)
+        return [judge(Histogram(total.rows[order], total.values[order].T.copy()))]
 
     def emit(block: Any, _source: int, number: int) -> Iterator[pa.RecordBatch]:
         for keys, sums in tallies(block, number):
@@ -121,9 +130,6 @@ def judge_across(
 
     partial = blocks.flat_map(emit, ", ".join(["key bigint", *(f"{name} double" for name in names)]))
     summed = partial.groupBy("key").agg(*(F.sum(name).alias(name) for name in names))
-    nodes_per_group = max(MAX_HISTOGRAM_ENTRIES // n_bins, 1)
-    if n_nodes <= nodes_per_group:
-        return [judge_table(summed.toArrow())]
     groups = summed.withColumn("group", F.floor(F.col("key") / (nodes_per_group * n_bins))).groupBy("group")
     verdicts = groups.applyInArrow(lambda t: pa.table({"verdict": [pickle.dumps(judge_table(t))]}), "verdict binary")
     return [pickle.loads(row.verdict) for row in verdicts.collect()]

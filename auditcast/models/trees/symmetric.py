@@ -6,8 +6,11 @@ node. They hold gradients and Hessians as the two parts of complex numbers, whic
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, islice
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,9 +22,21 @@ from auditcast.models.trees.growth import SymmetricTree, spell_leaves
 MAX_ENTRIES_PER_PASS = 1 << 20
 
 
+class _Level(NamedTuple):
+    """Some or all non-empty ``nodes`` of a tree that has these ``splits`` so far."""
+
+    splits: tuple[int, ...]
+    nodes: np.ndarray
+
+
 @dataclass(frozen=True)
 class SymmetricBoosting(Booster):
-    """Symmetric trees on the log loss. Leaf values take ``leaf_steps`` Newton steps."""
+    """Symmetric trees on the log loss. Leaf values take ``leaf_steps`` Newton steps.
+
+    With ``overlap``, a new tree starts in every pass, and each pass deepens all unfinished trees by one level. A
+    tree then costs one pass instead of one per level. Its last split and its leaf values see all earlier trees;
+    its upper splits see all but the last few, which matters little at a low learning rate.
+    """
 
     n_rounds: int = 1_000
     depth: int = 6
@@ -29,38 +44,40 @@ class SymmetricBoosting(Booster):
     l2: float = 3.0
     leaf_steps: int = 1
     max_bins: int = 64
+    overlap: bool = True
+    fit_rows: int | None = None
 
     def boost(self, cells: Cells) -> Ensemble:
         if self.l2 <= 0:
-            raise ValueError("Symmetric trees have empty leaves, so l2 must be positive")
-        trees = []
-        for _ in range(self.n_rounds):
-            splits = self._choose_splits(cells)
-            trees.append(SymmetricTree(splits, self.learning_rate * self._leaf_values(cells, splits)))
-            cells.add(trees[-1])
+            raise ZeroDivisionError("Symmetric trees have empty leaves, so l2 must be positive")
+        trees, growing = [], []
+        while len(trees) < self.n_rounds:
+            if len(trees) + len(growing) < self.n_rounds and (self.overlap or not growing):
+                growing.append(_Level((), np.zeros(1, dtype=np.intp)))
+            deepened = [self._deepen(level, sides) for level, sides in zip(growing, _sides_by_level(cells, growing))]
+            growing, (oldest, leaf_sums) = [level for level, _ in deepened], deepened[0]
+            if len(oldest.splits) == self.depth:
+                values = self._leaf_values(cells, growing.pop(0), leaf_sums)
+                trees.append(SymmetricTree(oldest.splits, self.learning_rate * values))
+                cells.add(trees[-1])
         return Ensemble(cells.binning, trees)
 
-    def _choose_splits(self, cells: Cells) -> tuple[int, ...]:
-        binning, splits, nodes = cells.binning, (), np.zeros(1, dtype=np.intp)
-        per_pass = max(MAX_ENTRIES_PER_PASS // binning.n_bins, 1)
-        for _ in range(self.depth):
-            quality, filled = np.zeros(binning.n_bins), []
-            for first in range(0, len(nodes), per_pass):
-                group = nodes[first : first + per_pass]
-                measure = partial(_histogram, binning, cells.n_rows, splits, group)
-                sides = _sides(cells.total(measure, 16 * len(group) * binning.n_bins), binning)
-                quality += np.einsum("snb,snb->b", sides.real / (sides.imag + self.l2), sides.real)
-                filled.append(sides.imag > 0)
-            splits += (int(quality.argmax()),)
-            if filled:
-                node, side = np.concatenate([part[:, :, splits[-1]].T for part in filled]).nonzero()
-                nodes = 2 * nodes[node] + side
-        return splits
-
-    def _leaf_values(self, cells: Cells, splits: tuple[int, ...]) -> np.ndarray:
-        value = np.zeros(2**self.depth)
-        for _ in range(self.leaf_steps):
-            sums = cells.total(partial(_leaf_sums, cells.binning, cells.n_rows, splits, value), 2 * value.nbytes)
+    def _deepen(self, level: _Level, sides: Iterator[np.ndarray]) -> tuple[_Level, np.ndarray]:
+        """The next level under the best split, and the sums of its nodes."""
+        parts = list(sides)
+        quality = sum(np.einsum("snb,snb->b", part.real / (part.imag + self.l2), part.real) for part in parts)
+        split = int(quality.argmax())
+        sums = np.concatenate([part[:, :, split].T for part in parts])
+        node, side = sums.nonzero() if sums.any() else ([0], [0])
+        return _Level((*level.splits, split), 2 * level.nodes[node] + side), sums[node, side]
+
+    def _leaf_values(self, cells: Cells, leaves: _Level, first_sums: np.ndarray) -> np.ndarray:
+        value, sums = np.zeros(2**self.depth), np.zeros(2**self.depth, complex)
+        sums[leaves.nodes] = first_sums
+        for step_no in range(self.leaf_steps):
+            if step_no:
+                measure = partial(_leaf_sums, cells.binning, cells.n_rows, leaves.splits, value)
+                sums = cells.total(measure, sums.nbytes)
             step = (sums.real + self.l2 * value) / (sums.imag + self.l2)
             value = value - step
             # Newton steps shrink quadratically, so after one this small the rest are lost in rounding.
@@ -69,6 +86,24 @@ class SymmetricBoosting(Booster):
         return value
 
 
+def _sides_by_level(cells: Cells, levels: list[_Level]) -> Iterator[Iterator[np.ndarray]]:
+    """For each level, the :func:`_sides` of runs of its nodes. Runs share a pass as far as their size allows."""
+    binning, per_pass = cells.binning, max(MAX_ENTRIES_PER_PASS // cells.binning.n_bins, 1)
+    firsts = [range(0, len(level.nodes), per_pass) for level in levels]
+    runs = [_Level(splits, nodes[at : at + per_pass]) for (splits, nodes), own in zip(levels, firsts) for at in own]
+    pass_nos = (np.cumsum([len(run.nodes) for run in runs]) - 1) // per_pass
+
+    def measured() -> Iterator[np.ndarray]:
+        for _, numbered in groupby(zip(pass_nos, runs), key=lambda pair: pair[0]):
+            asked = [run for _, run in numbered]
+            ends = np.cumsum([len(run.nodes) for run in asked])
+            histogram = cells.total(partial(_histogram, binning, cells.n_rows, asked), 16 * ends[-1] * binning.n_bins)
+            yield from np.split(_sides(histogram, binning), ends[:-1], axis=1)
+
+    sides = measured()
+    return (islice(sides, len(own)) for own in firsts)
+
+
 def _sides(histogram: np.ndarray, binning: Binning) -> np.ndarray:
     """The sums on the left and on the right, by nodes and splits. Uses up ``histogram``."""
     sides, n_ordered = np.zeros((2, *histogram.shape), complex), binning.starts[len(binning.edges)]
@@ -82,38 +117,29 @@ def _sides(histogram: np.ndarray, binning: Binning) -> np.ndarray:
     return sides
 
 
-class _Progress:
-    """A block's state while one tree grows: each cell's leaf so far, and its derivatives."""
-
-    def __init__(self, block: CellBlock, n_rows: int):
-        self.n_rows, self.weight, self.target = n_rows, block.weight, block.weight * block.label
-        self.depth, self.leaf = 0, np.zeros(len(block.label), dtype=np.intp)
-        self.odds_against = np.exp(np.clip(-block.margin, -300, 300))
-        self.per_entry = np.concatenate([self.derivatives(1.0)] * len(block.bins))
-
-    @classmethod
-    def of(cls, block: CellBlock, binning: Binning, n_rows: int, splits: tuple[int, ...]) -> _Progress:
-        self = block.memo = block.memo or cls(block, n_rows)
-        self.depth, self.leaf = len(splits), spell_leaves(binning, block.bins, splits[self.depth :], self.leaf)
-        return self
-
-    def derivatives(self, odds_factor: np.ndarray | float) -> np.ndarray:
-        probability, pairs = 1 / (1 + self.odds_against * odds_factor), np.empty(len(self.leaf), complex)
-        weighted = self.weight * probability
-        pairs.real, pairs.imag = weighted - self.target, weighted * (1 - probability)
-        return on_grid(pairs.view(float), self.n_rows).view(complex)
+def _derivatives(block: CellBlock, n_rows: int, odds_factor: np.ndarray | float = 1.0) -> np.ndarray:
+    """Each cell's gradient and Hessian, with its odds against fraud multiplied by ``odds_factor``."""
+    if block.memo is None:
+        block.memo = np.exp(np.clip(-block.margin, -300, 300))
+    probability, pairs = 1 / (1 + block.memo * odds_factor), np.empty(len(block.label), complex)
+    pairs.real, pairs.imag = block.weight * (probability - block.label), block.weight * probability * (1 - probability)
+    return on_grid(pairs.view(float), n_rows).view(complex)
 
 
-def _histogram(binning: Binning, n_rows: int, splits: tuple[int, ...], nodes: np.ndarray, block: CellBlock):
-    progress, size = _Progress.of(block, binning, n_rows, splits), len(nodes) * binning.n_bins
+def _histogram(binning: Binning, n_rows: int, runs: list[_Level], block: CellBlock) -> np.ndarray:
+    """A row of sums by bin for every node of the runs."""
+    per_entry, size = np.tile(_derivatives(block, n_rows), len(block.bins)), sum(len(run.nodes) for run in runs)
     # Cells of other nodes go to one spare row at the end.
-    row_start, sums = np.full(2 ** len(splits), size), np.zeros(size + binning.n_bins, complex)
-    row_start[nodes] = np.arange(0, size, binning.n_bins)
-    np.add.at(sums, (row_start[progress.leaf] + block.bins).ravel(), progress.per_entry)
-    return sums[:size].reshape(len(nodes), binning.n_bins)
+    sums, first = np.zeros((size + 1) * binning.n_bins, complex), 0
+    for splits, nodes in runs:
+        row_of = np.full(2 ** len(splits), size)
+        row_of[nodes], first = first + np.arange(len(nodes)), first + len(nodes)
+        row_starts = (row_of * binning.n_bins)[spell_leaves(binning, block.bins, splits)]
+        np.add.at(sums, (row_starts + block.bins).ravel(), per_entry)
+    return sums.reshape(-1, binning.n_bins)[:size]
 
 
 def _leaf_sums(binning: Binning, n_rows: int, splits: tuple[int, ...], value: np.ndarray, block: CellBlock):
-    progress, sums = _Progress.of(block, binning, n_rows, splits), np.zeros(len(value), complex)
-    np.add.at(sums, progress.leaf, progress.derivatives(np.exp(np.minimum(-value, 300))[progress.leaf]))
+    leaf, sums = spell_leaves(binning, block.bins, splits), np.zeros(len(value), complex)
+    np.add.at(sums, leaf, _derivatives(block, n_rows, np.exp(np.minimum(-value, 300))[leaf]))
     return sums

@@ -25,9 +25,6 @@ SCALED = ("quant", "val", "price")
 PAIR_MEANS = tuple(f"avg_{name}" for name in SCALED)
 DEGREE_2 = tuple(f"feature{number}" for number in range(1, 6))
 
-# Models keep weights per indicator. Vocabularies wider than this share positions by hashing.
-MAX_INDICATORS = 1 << 18
-
 
 @dataclass(frozen=True)
 class FeatureOptions:
@@ -92,11 +89,7 @@ class FeatureModel:
     @property
     def slots_per_key(self) -> tuple[int, ...]:
         """How many positions of the indicator vector each key takes; empty without indicators."""
-        if not self.vocabulary:
-            return ()
-        if self.vocabulary.width > MAX_INDICATORS:
-            return (MAX_INDICATORS // len(KEYS),) * len(KEYS)
-        return tuple(size + 1 for size in self.vocabulary.sizes.values())
+        return tuple(size + 1 for size in self.vocabulary.sizes.values()) if self.vocabulary else ()
 
     @property
     def n_slots(self) -> int:
@@ -123,9 +116,6 @@ class FeatureModel:
         vector is 1. It is empty without indicators.
         """
         slots = [F.col(f"{key}_slot") for key in KEYS] if self.vocabulary else []
-        if slots and self.vocabulary.width > self.n_slots:
-            per_key = self.slots_per_key[0]
-            slots = [number * per_key + F.pmod(F.xxhash64(s), per_key) for number, s in enumerate(slots)]
         scaled_keys = {key: self.scaler.scaled(key) for key in KEYS if self.options.scale_keys}
         numbers = (scaled_keys.get(name, name) for name in self.options.number_columns)
         return self.transform(reports).select(

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from auditcast.models.autoencoder import AutoencoderNeighbors
 from auditcast.models.base import Classifier
 from auditcast.models.experiment import Experiment, TrainedClassifier
-from auditcast.models.mllib import DecisionTree, LogisticRegression
+from auditcast.models.logistic import LogisticRegression
+from auditcast.models.mllib import DecisionTree
 from auditcast.models.naive_bayes import NaiveBayes
 from auditcast.models.perceptron import Perceptron
 from auditcast.models.svm import SupportVectorMachine

@@ -69,6 +69,14 @@ def many_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def shuffled_joins(spark, many_partitions):
+    """Plans joins as for tables that are too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def experiment(spark, medium_dir):
     return Experiment(read_table(spark, medium_dir, "coded_reports"))

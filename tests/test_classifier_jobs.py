@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from auditcast.models.experiment import Experiment
 from auditcast.models.perceptron import Perceptron
 from auditcast.models.trees.boosters import AdaBoost
+from auditcast.models.trees.boosting import Booster
 from auditcast.models.trees.forest import RandomForest
 from auditcast.operators.features import FeatureOptions
 from auditcast.plans.fraud import classifiers, cleaning, comparison, detection
@@ -32,13 +34,24 @@ def stored_csv(outputs, name):
     return to_pandas(outputs.spark.read.csv(outputs[name].current_path(), header=True, inferSchema=True))
 
 
+def with_few_jobs(classifier):
+    """A sample that holds every row gives a booster the same trees, as the tree tests show, in far fewer jobs."""
+    return replace(classifier, fit_rows=10**6) if isinstance(classifier, Booster) else classifier
+
+
+@pytest.fixture
+def quick_boosters(monkeypatch):
+    for name, (classifier, options) in classifiers.CLASSIFIERS.items():
+        monkeypatch.setitem(classifiers.CLASSIFIERS, name, (with_few_jobs(classifier), options))
+
+
 @pytest.fixture(scope="module")
 def valid_predictions(experiment, numeric_data, indicator_data):
     prepared = {data.features.options: data for data in (numeric_data, indicator_data)}
 
     def train_and_predict(name):
         classifier, options = classifiers.CLASSIFIERS[name]
-        trained = experiment.train(classifier, prepared.get(options) or experiment.training_data(options))
+        trained = experiment.train(with_few_jobs(classifier), prepared.get(options) or experiment.training_data(options))
         return to_pandas(trained.apply(experiment.cohort("valid")))
 
     return run_all(train_and_predict, reversed(classifiers.CLASSIFIERS))
@@ -52,7 +65,17 @@ def test_each_classifier_ranks_held_out_frauds_high(experiment, valid_prediction
     assert pairwise_auc(valid.label, valid.score) > LEAST_AUC[name]
 
 
-def test_a_job_scores_every_usable_report_and_stores_its_results(spark, awkward_dir, outputs):
+def test_the_perceptron_predicts_both_classes_better_than_chance(valid_predictions):
+    valid = valid_predictions["mlp"].result()
+    assert 0.02 < valid.prediction.mean() < 0.8 and valid.prediction.corr(valid.label) > 0.15
+
+
+def test_logistic_regression_with_all_features_ranks_held_out_frauds_high(spark, medium_dir):
+    valid = to_pandas(classifiers.fraud_logistic_all_features(spark, medium_dir).where("cohort = 'valid'"))
+    assert pairwise_auc(valid.label, valid.score) > 0.7
+
+
+def test_a_job_scores_every_usable_report_and_stores_its_results(spark, awkward_dir, outputs, quick_boosters):
     options = {"one_hot": True, "pair_means": True, "poly": True}
     job = classifiers.fraud_boost_depthwise(spark, awkward_dir, outputs.folder, **options)
     scores, reports = to_pandas(job, "row_id"), usable(load(awkward_dir, "coded_reports"))
@@ -88,7 +111,7 @@ def test_only_train_rows_shape_a_model_whatever_the_row_order(spark, medium_dir,
 
     def train_scores(split):
         data = split.training_data(FeatureOptions(one_hot=True, pair_means=True))
-        methods = (RandomForest(n_trees=5), AdaBoost(n_rounds=20), Perceptron(n_layers=2, max_epochs=1))
+        methods = (RandomForest(n_trees=5), with_few_jobs(AdaBoost(n_rounds=20)), Perceptron(n_layers=2, max_epochs=1))
         return [to_pandas(split.train(m, data).apply(split.cohort("train")), "row_id").score for m in methods]
 
     for found, expected in zip(train_scores(Experiment(coded)), train_scores(experiment)):
@@ -108,7 +131,7 @@ def test_one_class_gives_no_scores(spark, tmp_path):
     assert len(unscored) == 23 and unscored.score.isna().all() and unscored.prediction.isna().all()
 
 
-def test_the_leaderboard_ranks_its_contenders_on_one_split(spark, small_dir, outputs, monkeypatch):
+def test_the_leaderboard_ranks_its_contenders_on_one_split(spark, small_dir, outputs, monkeypatch, quick_boosters):
     monkeypatch.setitem(classifiers.CLASSIFIERS, "mlp", (Perceptron(max_epochs=2), FeatureOptions(one_hot=True)))
     board = to_pandas(comparison.classifier_leaderboard(spark, small_dir, outputs.folder), "place")
     assert sorted(board.model) == sorted(comparison.CONTENDERS) and board.matthew_corr_valid.is_monotonic_decreasing
@@ -117,6 +140,12 @@ def test_the_leaderboard_ranks_its_contenders_on_one_split(spark, small_dir, out
     assert stored_csv(outputs, "leaderboard").model.equals(board.model)
 
 
+@pytest.mark.slow
+def test_the_whole_leaderboard_has_a_good_winner_and_no_useless_model(spark, medium_dir):
+    board = to_pandas(comparison.classifier_leaderboard(spark, medium_dir))
+    assert board.matthew_corr_valid.max() > 0.45 and board.matthew_corr_valid.min() > 0.15
+
+
 def test_every_combination_of_feature_options_beats_chance(spark, medium_dir):
     results = to_pandas(comparison.feature_option_comparison(spark, medium_dir))
     assert len(results.drop_duplicates(["one_hot", "pair_means", "poly"])) == 8

@@ -1,15 +1,18 @@
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
 from auditcast.models.experiment import Experiment
-from auditcast.models.mllib import FromEstimator, LogisticRegression
+from auditcast.models.logistic import LogisticRegression
+from auditcast.models.mllib import FromEstimator
 from auditcast.models.naive_bayes import NaiveBayes
 from auditcast.models.svm import SupportVectorMachine
 from auditcast.operators.features import FeatureOptions
 from auditcast.plans.fraud.full_fits import logistic_coefficients
 from auditcast.sources.tables import read_table
-from tests.support import dense, held_out_scores, load, pairwise_auc, standardised, to_pandas, usable
+from tests.support import dense, held_out_scores, load, pairwise_auc, run_all, standardised, to_pandas, usable
 
 
 def logistic_optimum(features, labels, c=1.0, fit_intercept=True):
@@ -43,6 +46,18 @@ def few_rows(spark, awkward_dir):
     return Experiment(coded).training_data(FeatureOptions(one_hot=True))
 
 
+@pytest.fixture(scope="module")
+def margins_by_setting(few_rows):
+    """A nearly hard margin widens with the smoothing, so it is compared with a sharper hinge."""
+
+    def margins(setting):
+        kernel, c = setting
+        machine = SupportVectorMachine(c, kernel=kernel, **({"smoothing": 0.02, "tol": 1e-6} if c > 100 else {}))
+        return held_out_scores(machine.fit(few_rows), few_rows)
+
+    return run_all(margins, list(product(["linear", "rbf"], [1.0, 10.0, 1000.0])))
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_logistic_coefficients_are_the_optimum(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -54,7 +69,7 @@ def test_logistic_coefficients_are_the_optimum(spark, request, tables):
 
 
 @pytest.mark.parametrize("settings", [{"c": 1.0}, {"c": 4.0, "fit_intercept": False}])
-def test_both_logistic_solvers_reach_the_same_optimum(few_rows, settings):
+def test_single_fits_and_trials_reach_the_logistic_optimum(few_rows, settings):
     weights = logistic_optimum(*dense(few_rows.train, few_rows.n_slots), **settings)
     expected = 1 / (1 + np.exp(-weights[0] - dense(few_rows.held_out, few_rows.n_slots)[0] @ weights[1:]))
     classifier = LogisticRegression(tol=1e-10, **settings)
@@ -63,15 +78,25 @@ def test_both_logistic_solvers_reach_the_same_optimum(few_rows, settings):
     assert np.allclose(np.sort(in_a_search), np.sort(expected), atol=1e-4)
 
 
+@pytest.mark.parametrize("settings", [{"max_iter": 3}, {"tol": 0.1}])
+def test_a_trial_and_its_refit_stop_at_the_same_point(few_rows, settings):
+    classifier = LogisticRegression(**settings)
+    scored = to_pandas(LogisticRegression.held_out_scores([few_rows], [classifier, LogisticRegression(max_iter=1)]))
+    alone = held_out_scores(classifier.fit(few_rows), few_rows)
+    assert np.allclose(np.sort(scored.score[scored.candidate_no == 0]), np.sort(alone), atol=1e-6)
+
+
+@pytest.mark.parametrize("c", [1.0, 10.0, 1000.0])
 @pytest.mark.parametrize("kernel", ["linear", "rbf"])
-def test_margins_are_close_to_an_exact_machine(few_rows, kernel):
+def test_margins_are_close_to_an_exact_machine(few_rows, margins_by_setting, kernel, c):
     def kernel_of(a, b):
         return a @ b.T if kernel == "linear" else np.exp(-0.1 * ((a[:, None] - b) ** 2).sum(axis=2))
 
     (train, labels), (others, _) = (dense(rows, few_rows.n_slots) for rows in (few_rows.train, few_rows.held_out))
-    expected = exact_margins(kernel_of(train, train), 2.0 * labels - 1, 1.0, kernel_of(others, train))
-    found = held_out_scores(SupportVectorMachine(c=1.0, kernel=kernel).fit(few_rows), few_rows)
-    assert np.abs(found - expected).mean() < 0.05 and np.corrcoef(found, expected)[0, 1] > 0.99
+    expected = exact_margins(kernel_of(train, train), 2.0 * labels - 1, c, kernel_of(others, train))
+    found = margins_by_setting[kernel, c].result()
+    assert np.abs(found - expected).mean() < 0.05 * max(np.abs(expected).mean(), 1)
+    assert np.corrcoef(found, expected)[0, 1] > 0.99
 
 
 @pytest.mark.parametrize("name", ["numeric_data", "few_rows"])

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from itertools import count
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from auditcast.models import blocks
 from auditcast.models.blocks import Blocks, Examples
 from auditcast.models.descent import EarlyStopping, adam_state, adam_step, initial_weights, split_weights
-from auditcast.models.feedforward import Layer, Network
+from auditcast.models.feedforward import Layer, Network, Trainer
 from auditcast.models.perceptron import Perceptron
 from auditcast.models.recurrent import RecurrentNetwork
 from auditcast.plans.fraud.full_fits import autoencoder_reconstruct
@@ -34,7 +35,7 @@ def assert_gradient_matches_differences(shapes, run):
 def test_feed_forward_gradients_with_dropout_and_indicators():
     random = np.random.default_rng(1)
     network = Network((Layer(6, "tanh", 0.3), Layer(5, "relu"), Layer(2, None)), n_numbers=3, n_indicators=7)
-    batch = Examples(random.normal(size=(9, 3)), random.integers(0, 12, (9, 4)), random.random((9, 4)), np.zeros(9))
+    batch = Examples(random.normal(size=(9, 3)), random.integers(0, 7, (9, 4)), random.random((9, 4)), np.zeros(9))
     assert_gradient_matches_differences(network.shapes, lambda w: network.run(w, batch, np.random.default_rng(2)))
 
 
@@ -54,6 +55,26 @@ def test_adam_follows_its_definition():
     assert np.allclose(state[0], weights)
 
 
+def test_training_on_one_shard_is_sequential_adam(indicator_data):
+    def error(batch, outputs):
+        return (outputs - batch.labels[:, None]) / len(batch), outputs[:, 0]
+
+    rows = materialize(indicator_data.train.where("row_id % 9 = 0").coalesce(1))
+    examples = Examples.from_arrow(rows.toArrow())
+    network = Network((Layer(6, "relu", 0.2), Layer(1, None)), indicator_data.n_numbers, indicator_data.n_slots)
+    assert len(np.unique(examples.slots)) < network.n_indicators
+    trainer = Trainer(network, error, lambda _, figures: figures.sum(), 0.001, 100, seed=0)
+
+    state, step_nos = adam_state(network.starting_weights(np.random.default_rng(0))), count(1)
+    for epoch, (weights, _) in zip(range(3), trainer.epochs(Blocks.pack([rows], Examples.from_arrow))):
+        random, gradient = np.random.default_rng([0, epoch, 0]), np.empty_like(weights)
+        for batch in examples[random.permutation(len(examples))].chunks(100):
+            outputs, backward = network.run(split_weights(state[0], network.shapes), batch, random)
+            backward(error(batch, outputs)[0], split_weights(gradient, network.shapes))
+            adam_step(state, gradient, next(step_nos), 0.001)
+        assert np.allclose(weights, state[0], atol=1e-6)
+
+
 def test_early_stopping_counts_epochs_without_a_strict_improvement():
     stopping = EarlyStopping(patience=2)
     course = [(stopping.observe(loss), stopping.is_due) for loss in (3, 4, 2, 2, 5)]

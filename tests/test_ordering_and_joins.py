@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from auditcast.functions.draws import random_bits
-from auditcast.operators import features, joins, ordering
+from auditcast.operators import joins, ordering
 from auditcast.operators.encoding import Vocabulary
 from auditcast.operators.features import FeatureModel, FeatureOptions
 from auditcast.plans.fraud import cleaning, monitoring, preparation
@@ -40,27 +40,23 @@ def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, awkward_dir, m
     assert_matches_sql(job(spark, awkward_dir), job, awkward_dir)
 
 
-def test_a_shuffled_lookup_scatters_hot_and_null_keys(spark, monkeypatch, many_partitions):
+def test_a_shuffled_lookup_scatters_hot_and_null_keys(spark, monkeypatch, shuffled_joins):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEYS", 1)
     seller = F.when(F.col("row_id") % 3 == 0, -1).when(F.col("row_id") % 3 == 1, F.col("row_id"))
     rows = spark.range(9000).toDF("row_id").withColumn("id", seller)
     vocabulary = Vocabulary.fit(rows, ["id"])
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        found = to_pandas(vocabulary.with_codes(rows).withColumn("task", F.spark_partition_id()))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    found = to_pandas(vocabulary.with_codes(rows).withColumn("task", F.spark_partition_id()))
     assert found.task.value_counts().max() < 1500
     assert found.id_code.equals(found.id.rank(method="dense") - 1)
 
 
-def test_wide_vocabularies_are_hashed_into_a_bounded_vector(experiment, monkeypatch):
-    monkeypatch.setattr(features, "MAX_INDICATORS", 64)
-    model = FeatureModel.fit(experiment.labelled, FeatureOptions(one_hot=True))
-    slots = np.stack(to_pandas(model.examples(experiment.reports)).slots)
-    assert model.n_slots == 64
-    assert set(slots[:, 0]) <= set(range(32)) and set(slots[:, 1]) <= set(range(32, 64))
+def test_every_key_of_a_wide_vocabulary_has_its_own_slot(spark):
+    measures = dict.fromkeys(("quant", "val", "price"), F.lit(1.0))
+    reports = spark.range(300_000).withColumns({"row_id": F.col("id"), "prod": F.col("id") % 3, "label": F.lit(0), **measures})
+    model = FeatureModel.fit(reports, FeatureOptions(one_hot=True))
+    slots = model.examples(reports).select(F.explode("slots")).distinct()
+    assert slots.count() == 300_003 and model.n_slots == 300_005
 
 
 def test_optional_features_can_be_switched_off(spark, small_dir):

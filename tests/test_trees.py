@@ -1,18 +1,21 @@
 """The tree learners against plain, slow versions of themselves, and their distributed paths against each other."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from auditcast.models.experiment import Experiment
-from auditcast.models.trees import boosting, cells, forest, groves, histograms, symmetric
-from auditcast.models.trees.binning import training_cells
+from auditcast.models.trees import cells, forest, groves, histograms, symmetric
+from auditcast.models.trees.binning import Binning, sampled_cells, training_cells
 from auditcast.models.trees.boosters import AdaBoost, DepthwiseBoosting, LeafwiseBoosting
-from auditcast.models.trees.cells import BlockCells, CellBlock
+from auditcast.models.trees.cells import BlockCells, CellBlock, SpreadCells
 from auditcast.models.trees.forest import RandomForest
 from auditcast.models.trees.symmetric import SymmetricBoosting
 from auditcast.runtime import small_frame
 from auditcast.sources.tables import SCHEMAS
-from tests.support import held_out_scores, to_pandas
+from tests.support import dense, held_out_scores, to_pandas
 
 BINS = 16
 
@@ -73,14 +76,17 @@ def test_newton_boosting_matches_a_plain_version(problem, booster, l2, limits, s
     assert np.allclose(problem.probabilities(booster), 1 / (1 + np.exp(-margin)))
 
 
+@pytest.mark.parametrize("overlap", [False, True])
 @pytest.mark.parametrize("entries_per_pass", [symmetric.MAX_ENTRIES_PER_PASS, 1])
-def test_symmetric_boosting_matches_a_plain_version(problem, monkeypatch, entries_per_pass):
+def test_symmetric_boosting_matches_a_plain_version(problem, monkeypatch, entries_per_pass, overlap):
     monkeypatch.setattr(symmetric, "MAX_ENTRIES_PER_PASS", entries_per_pass)
-    margin = np.zeros(len(problem.label))
-    for _ in range(3):
+    margin, margins_before = np.zeros(len(problem.label)), []
+    for tree_no in range(5):
         leaves = [np.ones(len(margin), dtype=bool)]
-        for _ in range(3):
-            gains = sum(problem.gains(rows, *problem.derivatives(margin), 3.0) for rows in leaves)
+        margins_before.append(margin.copy())
+        for levels_left in (2, 1, 0):
+            seen = margins_before[max(tree_no - levels_left * overlap, 0)]
+            gains = sum(problem.gains(rows, *problem.derivatives(seen), 3.0) for rows in leaves)
             right = problem.goes_right[gains.argmax()]
             leaves = [rows & side for rows in leaves for side in (right, ~right)]
         for rows in leaves:
@@ -89,7 +95,7 @@ def test_symmetric_boosting_matches_a_plain_version(problem, monkeypatch, entrie
                 gradient, hessian = problem.derivatives(margin + value)
                 value -= (gradient[rows].sum() + 3 * value) / (hessian[rows].sum() + 3)
             margin[rows] += 0.2 * value
-    booster = SymmetricBoosting(n_rounds=3, depth=3, learning_rate=0.2, leaf_steps=10)
+    booster = SymmetricBoosting(n_rounds=5, depth=3, learning_rate=0.2, leaf_steps=10, overlap=overlap)
     assert np.allclose(problem.probabilities(booster), 1 / (1 + np.exp(-margin)))
 
 
@@ -121,11 +127,36 @@ def test_adaboost_ends_at_a_perfect_fit(problem):
     ids=lambda booster: type(booster).__name__,
 )
 def test_boosting_across_partitions_gives_the_same_trees(indicator_data, monkeypatch, booster):
-    from_broadcast = held_out_scores(booster.fit(indicator_data), indicator_data)
-    monkeypatch.setattr(boosting, "BROADCAST_CELL_BYTES", 0)
+    from_one_block = held_out_scores(replace(booster, fit_rows=10**6).fit(indicator_data), indicator_data)
     monkeypatch.setattr(cells, "TREES_PER_CHECKPOINT", 2)
     monkeypatch.setattr(histograms, "MAX_HISTOGRAM_ENTRIES", 1000)
-    assert np.array_equal(held_out_scores(booster.fit(indicator_data), indicator_data), from_broadcast)
+    assert np.array_equal(held_out_scores(booster.fit(indicator_data), indicator_data), from_one_block)
+
+
+def test_by_default_every_pass_sums_all_rows_over_several_tasks(numeric_data, monkeypatch):
+    total, rows_by_task = SpreadCells.total, []
+
+    def count_rows_first(self, *question):
+        rows_by_task.append(total(self, lambda b: np.bincount([TaskContext.get().partitionId()], [b.weight.sum()], 99), 0))
+        return total(self, *question)
+
+    monkeypatch.setattr(SpreadCells, "total", count_rows_first)
+    SymmetricBoosting(n_rounds=4).fit(numeric_data)
+    assert len(rows_by_task) == 4 + 5
+    assert all(rows.sum() == numeric_data.n_rows and rows.max() < rows.sum() for rows in rows_by_task)
+
+
+def test_a_bounded_fit_samples_its_training_rows_but_is_validated_on_all(numeric_data):
+    assert sum(cell.weight for cell in sampled_cells(numeric_data, BINS, 500).first().cells) == 500
+    candidates = [DepthwiseBoosting(n_rounds=n, max_bins=BINS, fit_rows=500) for n in (1, 2)]
+    scored = to_pandas(DepthwiseBoosting.held_out_scores([numeric_data], candidates))
+    assert scored.groupby("candidate_no").weight.sum().tolist() == [numeric_data.held_out.count()] * 2
+
+
+def test_cut_points_are_the_exact_quantiles_of_all_training_rows(numeric_data, many_partitions):
+    ordered = np.sort(dense(numeric_data.train, 0)[0], axis=0)
+    expected = map(np.unique, ordered[np.arange(1, 50) * len(ordered) // 50].T)
+    assert all(map(np.array_equal, Binning.fit(numeric_data, 50).edges, expected))
 
 
 def test_the_loss_history_ends_at_the_final_training_loss(numeric_data):
@@ -135,18 +166,29 @@ def test_the_loss_history_ends_at_the_final_training_loss(numeric_data):
     assert history.logloss.iloc[-1] == pytest.approx(-np.log(np.abs(1 - scored.label - scored.score)).mean())
 
 
-def test_a_forest_is_the_same_with_crowns_groves_and_shuffled_scoring(numeric_data, monkeypatch):
-    settings = RandomForest(n_trees=4)
-    from_one_piece = held_out_scores(settings.fit(numeric_data), numeric_data)
+def test_a_forest_is_the_same_with_crowns_groves_and_shuffled_scoring(numeric_data, monkeypatch, capsys):
+    def scores(model):
+        cuts = [groves.Cut(5), groves.Cut(1, 1), groves.Cut(4, 7)]
+        return np.stack(to_pandas(model.score_cuts(numeric_data.held_out, cuts), "row_id").score)
+
+    settings = RandomForest(n_trees=5)
+    from_one_piece = scores(settings.fit(numeric_data))
     monkeypatch.setattr(forest, "SUBTREE_ROWS", 700)
-    monkeypatch.setattr(forest, "ROW_TREES_PER_GROVE", 2 * numeric_data.n_rows)
+    monkeypatch.setattr(forest, "ROW_TREES_PER_GROVE", 3 * numeric_data.n_rows)
     model = settings.fit(numeric_data)
     assert len(model.groves) == 2 and all(len(grove.crowns.trees.left) > 10 for grove in model.groves)
-    assert np.allclose(held_out_scores(model, numeric_data), from_one_piece)
-    monkeypatch.setattr(groves, "BROADCAST_GROVE_BYTES", 0)
-    model = settings.fit(numeric_data)
-    assert not any(grove.is_small for grove in model.groves)
-    assert np.allclose(held_out_scores(model, numeric_data), from_one_piece)
+    assert np.allclose(scores(model), from_one_piece)
+    assert np.allclose(held_out_scores(model, numeric_data), from_one_piece[:, 0])
+    model.score(numeric_data.held_out).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Scan") == plan.count("MapInArrow") == 1 and "Join" not in plan and "Exchange" not in plan
+
+    monkeypatch.setattr(groves, "GROVE_BYTES_PER_SCAN", 1)
+    assert np.allclose(scores(model), from_one_piece)
+    monkeypatch.setattr(groves, "BROADCAST_GROVE_BYTES", model.groves[1].n_bytes)
+    monkeypatch.setattr(groves, "TREES_PER_SHUFFLE", 2)
+    assert [grove.is_small for grove in model.groves] == [False, True]
+    assert np.allclose(scores(model), from_one_piece)
 
 
 def test_unpruned_trees_fit_their_training_rows(numeric_data):
