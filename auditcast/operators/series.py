@@ -123,13 +123,45 @@ def year_vectors(cells: DataFrame, members: DataFrame, by: Sequence[str], value:
     A series without a cell in that year has a null in its place.
     """
     names = members.groupBy(*by).agg(F.sort_array(F.collect_set("series")).alias("series_names"))
+    calendar = cells.groupBy(*by).agg(F.collect_set("yr").alias("yrs"))
+    # The names go to each year, so that the vectors of one large group never meet in one task.
+    named_years = names.join(calendar, list(by)).select(*by, "series_names", F.explode("yrs").alias("yr"))
     entry = F.struct(F.col("series").alias("name"), F.col(value).alias("value"))
     years = cells.groupBy(*by, "yr").agg(F.collect_set(entry).alias("entries"))
     vector = values_by_name("series_names", "entries").alias(f"{value}s")
-    return years.join(names, list(by)).select(*by, "yr", "series_names", vector)
+    return years.join(named_years, [*by, "yr"]).select(*by, "yr", "series_names", vector)
 
 
 def panel_vectors(points: DataFrame) -> DataFrame:
     """``panel_id, yr, series_names, readings``: all of a panel's series side by side."""
     present = points.where(is_finite("reading"))
     return year_vectors(present, present, ["panel_id"], "reading")
+
+
+def panel_windows(points: DataFrame, shape: WindowShape) -> DataFrame:
+    """Like :func:`supervised_windows` for a panel's vectors, over the years in which all its series have a reading.
+
+    Only the years themselves are numbered per panel. Each vector then goes to the windows that it is part of, so
+    the windows of one large panel are assembled by many tasks.
+    """
+    present = points.where(is_finite("reading"))
+    entries = F.sort_array(F.collect_set(F.struct("series", "reading"))).alias("entries")
+    vectors = present.groupBy("panel_id", "yr").agg(entries)
+    widths = present.groupBy("panel_id").agg(F.count_distinct("series").alias("width"))
+    complete = vectors.select("panel_id", "yr", F.size("entries").alias("width")).join(widths, ["panel_id", "width"])
+    calendars = complete.groupBy("panel_id").agg(F.sort_array(F.collect_list("yr")).alias("yrs"))
+
+    last_window, place = F.size("yrs") - shape.length, F.col("place")
+    numbered = calendars.where(last_window >= 0).select("*", F.posexplode("yrs").alias("place", "yr"))
+    windows = F.sequence(F.greatest(place - shape.length + 1, F.lit(0)), F.least(place, last_window)).alias("windows")
+    dealt = vectors.join(numbered.select("panel_id", "yr", "place", windows), ["panel_id", "yr"])
+    names_once = F.when(place == F.col("window_no"), F.col("entries.series")).alias("series")
+    span = F.sort_array(F.collect_list(F.struct("yr", F.col("entries.reading").alias("readings"), names_once)))
+    spans = dealt.withColumn("window_no", F.explode("windows")).groupBy("panel_id", "window_no").agg(span.alias("span"))
+    return spans.select(
+        "panel_id",
+        F.col("span.yr")[shape.n_in - 1].alias("end_yr"),
+        F.col("span.series")[0].alias("series_names"),
+        F.slice("span.readings", 1, shape.n_in).alias("inputs"),
+        F.slice("span.readings", shape.n_in + 1, shape.n_out).alias("targets"),
+    )

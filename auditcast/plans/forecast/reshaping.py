@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from auditcast.functions.values import finite, is_finite
 from auditcast.operators import series
 from auditcast.operators.series import CELL, SERIES, WindowShape
+from auditcast.runtime import stage
 from auditcast.sources import series_files
 from auditcast.sources.store import Outputs
 from auditcast.sources.tables import read_table
@@ -84,9 +85,7 @@ def sliding_windows_multi(
     spark: SparkSession, data_dir: str, n_in: int = WindowShape.n_in, n_out: int = WindowShape.n_out
 ) -> DataFrame:
     """Cut every panel into windows of vectors, over the years in which all its series have a reading."""
-    vectors = series.panel_vectors(read_table(spark, data_dir, "series_points"))
-    complete = vectors.where(F.forall("readings", lambda reading: reading.isNotNull()))
-    return series.supervised_windows(complete, ["panel_id"], "readings", WindowShape(n_in, n_out))
+    return series.panel_windows(read_table(spark, data_dir, "series_points"), WindowShape(n_in, n_out))
 
 
 def latest_window(spark: SparkSession, data_dir: str, n_in: int = WindowShape.n_in) -> DataFrame:
@@ -96,6 +95,6 @@ def latest_window(spark: SparkSession, data_dir: str, n_in: int = WindowShape.n_
 
 
 def _ingest(files: DataFrame, outputs: Outputs) -> DataFrame:
-    lines = series_files.checked_lines(files)
+    lines = stage(series_files.checked_lines(files))
     stored = outputs.write(readings=series_files.long_readings(lines), quarantine=series_files.rejections(lines))
     return stored["readings"]

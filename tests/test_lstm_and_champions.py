@@ -1,7 +1,9 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from auditcast.models import lstm
+from auditcast.models import arima, lstm
+from auditcast.models.recurrent import RecurrentNetwork
 from auditcast.operators.series import WindowShape, histories
 from auditcast.plans.forecast import champions, forecasters, reshaping
 from auditcast.sources.tables import read_table
@@ -37,12 +39,12 @@ def test_a_network_per_panel(spark, request, tables):
     assert np.median([row.mape_val for row in rows if row.mape_val is not None]) < 8
 
 
-def test_a_very_wide_panel_is_divided_but_keeps_all_its_series(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(lstm, "MAX_SERIES_PER_NETWORK", 20)
-    folder = write_tables(tmp_path, series_points=[(1, f"s{n}", yr, n + yr / 2) for n in range(60) for yr in range(9)])
-    fits = lstm.fit_panels(histories(read_table(spark, folder, "series_points")), WindowShape())
+def test_a_very_wide_panel_is_one_network(spark, tmp_path):
+    folder = write_tables(tmp_path, series_points=[(1, f"s{n}", yr, n + yr / 2) for n in range(4200) for yr in range(9)])
+    series = histories(read_table(spark, folder, "series_points"))
+    fits = lstm.fit_panels(series, WindowShape(), RecurrentNetwork(units=8, decoder=True))
     rows = lstm.one_step_errors(lstm.series_of_panels(fits), WindowShape()).collect()
-    assert fits.count() == 3 and len(rows) == 60
+    assert fits.count() == 1 and len(rows) == 4200
     assert_one_step_errors(rows, series_of(folder))
 
 
@@ -63,6 +65,13 @@ def test_window_lengths_are_parameters(spark, tmp_path):
     assert vectors.collect() == [(5, [[10], [20], [30], [50]], [[60]])]
 
 
+@pytest.mark.parametrize(("job", "n_rows"), [(reshaping.sliding_windows_multi, 196), (reshaping.stack_series, 200)])
+def test_one_large_panel_is_spread_over_several_tasks(spark, tmp_path, shuffled_joins, job, n_rows):
+    folder = write_tables(tmp_path, series_points=[(1, f"s{n}", yr, 1.0) for n in range(50) for yr in range(200)])
+    per_task = to_pandas(job(spark, folder).select("*", F.spark_partition_id().alias("task"))).task.value_counts()
+    assert per_task.sum() == n_rows and per_task.max() < n_rows / 4
+
+
 def test_lstm_forecasts_start_from_the_latest_points_and_ignore_other_series(spark, awkward_dir, outputs):
     forecasts, series = forecasters.lstm_univariate_forecast(spark, awkward_dir, outputs.folder), series_of(awkward_dir)
     for row in outputs["forecasts"].read().collect():
@@ -104,3 +113,12 @@ def test_the_champion_is_the_best_candidate_and_keeps_its_own_forecast(spark, aw
     n_series = len(load(awkward_dir, "series_points").drop_duplicates(["panel_id", "series"]))
     assert len(found) / 2 + outputs["omitted"].read().count() == n_series
     assert_same_frames(outputs["forecasts"].read_csv(published.schema), published)
+
+
+def test_a_champion_whose_refit_fails_is_listed(spark, awkward_dir, outputs, monkeypatch):
+    fit_whole = arima.fit_whole
+    monkeypatch.setattr(arima, "fit_whole", lambda *given: fit_whole(*given).withColumn("reason", F.lit("fit_failed")))
+    published = to_pandas(champions.champion_forecast(spark, awkward_dir, outputs.folder))
+    omitted = to_pandas(outputs["omitted"].read())
+    assert "arima" not in set(published.model) and "fit_failed" in set(omitted.reason)
+    assert len(published) / 2 + len(omitted) == len(load(awkward_dir, "series_points").groupby(["panel_id", "series"]))
