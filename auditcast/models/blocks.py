@@ -11,17 +11,17 @@ import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from auditcast.models.descent import narrowed
 from auditcast.models.scoring import require_broadcastable
-from auditcast.operators.batches import flat_map_batches, to_matrix, to_vector
+from auditcast.operators.batches import flat_map_batches, freeze_imports, to_matrix, to_vector
 from auditcast.runtime import ship_package, task_count
 
 MAX_BLOCKS_PER_TASK = 8
@@ -57,6 +57,8 @@ class SparseRows:
 
 
 Arrays = Sequence[np.ndarray | SparseRows]
+# A block's source and number, and what was measured on it.
+Answer = tuple[tuple[int, int], Arrays]
 
 
 @dataclass(frozen=True)
@@ -150,7 +152,8 @@ class Blocks:
         """Per source, the sum over its blocks of ``measure(block, requests[source], number)``.
 
         Large requests are broadcast. The answers, taken to be as large unless ``answer_bytes`` says more, are
-        added in a tree and in block order, so that the sum doesn't depend on which task finishes first.
+        added in a tree and in block order, so that the sum doesn't depend on which task finishes first. Learners
+        ask thousands of times, so this is an RDD job, as in MLlib: planning a query would take as long as running it.
         """
         payloads = [pickle.dumps(request, pickle.HIGHEST_PROTOCOL) for request in requests]
         n_bytes = sum(map(len, payloads))
@@ -158,21 +161,22 @@ class Blocks:
         shared = self.frame.sparkSession.sparkContext.broadcast(payloads) if n_bytes > MAX_INLINE_BYTES else None
         inline = None if shared else payloads
 
-        def answer(block: Any, source: int, number: int) -> Arrays:
-            return measure(block, pickle.loads((inline or shared.value)[source]), number)
+        def answer(row: Row) -> Answer:
+            freeze_imports()
+            request = pickle.loads((inline or shared.value)[row.source])
+            return (row.source, row.number), measure(pickle.loads(row.content), request, row.number)
 
-        partial = self.map(answer).frame
+        answers, remaining = self.frame.rdd.map(answer), self.n_blocks
         fan_in = max(2, min(MAX_SUMMANDS, MAX_SUMMAND_BYTES // max(answer_bytes, n_bytes)))
-        remaining = self.n_blocks
         while remaining > fan_in:
-            teams = partial.withColumn("team", F.floor(F.col("number") / fan_in)).groupBy("source", "team")
-            partial, remaining = teams.applyInArrow(_add_team, _SCHEMA), math.ceil(remaining / fan_in)
-        answers = [[] for _ in requests]
-        for source, _, content in zip(*partial.toArrow().sort_by("number").columns):
-            answers[source.as_py()].append(content.as_buffer())
+            remaining = math.ceil(remaining / fan_in)
+            answers = answers.groupBy(partial(_team, fan_in), remaining * len(requests)).mapValues(_add)
+        by_source = [[] for _ in requests]
+        for tag, arrays in answers.collect():
+            by_source[tag[0]].append((tag, arrays))
         if shared:
             shared.destroy()
-        return [_add(contents) if contents else None for contents in answers]
+        return [_add(own) if own else None for own in by_source]
 
 
 def _entry(source: int, number: int, block: Any) -> pa.RecordBatch:
@@ -181,10 +185,11 @@ def _entry(source: int, number: int, block: Any) -> pa.RecordBatch:
     return pa.record_batch([*tags, content], names=["source", "number", "content"])
 
 
-def _add(contents: Iterable[bytes]) -> Arrays:
-    return reduce(lambda total, more: list(map(operator.add, total, more)), map(pickle.loads, contents))
+def _team(size: int, answer: Answer) -> tuple[int, int]:
+    (source, number), _ = answer
+    return source, number // size
 
 
-def _add_team(key: tuple[pa.Scalar, ...], team: pa.Table) -> pa.Table:
-    total = _add(content.as_buffer() for content in team.sort_by("number")["content"])
-    return pa.Table.from_batches([_entry(key[0].as_py(), key[1].as_py(), total)])
+def _add(answers: Iterable[Answer]) -> Arrays:
+    in_order = (arrays for _, arrays in sorted(answers, key=operator.itemgetter(0)))
+    return reduce(lambda total, more: list(map(operator.add, total, more)), in_order)

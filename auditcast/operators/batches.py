@@ -43,7 +43,7 @@ def flat_map_batches(
     """Replace every non-empty batch of ``rows`` by the batches that ``expand`` gives for it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _freeze_imports()
+        freeze_imports()
         for batch in batches:
             if batch.num_rows:
                 yield from expand(batch)
@@ -53,6 +53,6 @@ def flat_map_batches(
 
 
 @cache
-def _freeze_imports() -> None:
+def freeze_imports() -> None:
     """Workers collect garbage after every task. Walking the imported modules takes longer than a short task."""
     gc.freeze()
