@@ -7,6 +7,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,13 +21,17 @@ def jobs() -> dict[str, Job]:
     found = {}
     for package in map(importlib.import_module, JOB_PACKAGES):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                is_own = function.__module__ == entry.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+            found |= jobs_in(importlib.import_module(entry.name))
     return found
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions that start with ``(spark, data_dir)``, by name."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    own = {name: job for name, job in functions if job.__module__ == module.__name__ and not name.startswith("_")}
+    return {name: job for name, job in own.items() if [*inspect.signature(job).parameters][:2] == ["spark", "data_dir"]}
+
+
 def equivalent_sql(job: Job) -> str | None:
     """The DuckDB query beside a job's module that states its result by brute force, if there is one."""
     package = job.__module__.rpartition(".")[0]

@@ -12,13 +12,16 @@ from auditcast.runtime import session_builder
 from auditcast.sources.store import Outputs
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, store what it returns as ``result`` beside its other outputs, and show the first rows."""
-    known = jobs()
+def main(argv: Sequence[str] | None = None, known: dict[str, Job] | None = None) -> None:
+    """Run one job, store what it returns as ``result`` beside its other outputs, and show the first rows.
+
+    The job is one of those ``known``, by default the fraud detection and forecasting jobs.
+    """
+    known = known or jobs()
     listing = "\n".join(f"  {name:31}{inspect.getdoc(job).splitlines()[0]}" for name, job in known.items())
     parser = argparse.ArgumentParser(
         prog="auditcast",
-        description="Run a fraud detection or forecasting job.",
+        description="Run a job on a folder of tables.",
         epilog=f"jobs:\n{listing}".replace("``", ""),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )

@@ -55,7 +55,8 @@ class LogisticModel(Model):
     def score(self, examples: DataFrame) -> DataFrame:
         table = pa.table({"slot": np.arange(len(self.slot_weights), dtype=np.int32), "weight": self.slot_weights})
         require_broadcastable(table.nbytes)
-        rows, terms = examples, [F.col("numbers")[no] * weight for no, weight in enumerate(self.number_weights.tolist())]
+        rows = examples
+        terms = [F.col("numbers")[no] * weight for no, weight in enumerate(self.number_weights.tolist())]
         for key_no in range(self.n_keys):
             weights = examples.sparkSession.createDataFrame(table).toDF(f"_slot{key_no}", f"_weight{key_no}")
             rows = rows.join(F.broadcast(weights), F.col("slots")[key_no] == F.col(f"_slot{key_no}"), "left")

@@ -38,8 +38,9 @@ class Binning:
     @classmethod
     def fit(cls, data: TrainingData, max_bins: int) -> Binning:
         """Cut at the exact quantiles of all training rows, which don't depend on their partitioning."""
-        values = data.train.select(F.posexplode("numbers").alias("feature", "value")).groupBy("feature", "value").count()
-        ranked = with_totals_before(values, ["feature"], ["value"], {"rank": F.col("count")})
+        values = data.train.select(F.posexplode("numbers").alias("feature", "value"))
+        counted = values.groupBy("feature", "value").count()
+        ranked = with_totals_before(counted, ["feature"], ["value"], {"rank": F.col("count")})
         # The first of the quantiles 1 / max_bins, 2 / max_bins, ... that doesn't lie below the value.
         quantile_no = F.greatest(F.ceil(F.col("rank") * max_bins / data.n_rows), F.lit(1))
         at_quantile = ranked.where(quantile_no * data.n_rows < (F.col("rank") + F.col("count")) * max_bins)

@@ -138,6 +138,6 @@ def _fit_on_samples(splits: Sequence[TrainingData], candidates: Sequence[Booster
 
 def _for_each_fit(tables: Sequence[DataFrame], n_candidates: int) -> DataFrame:
     """Each split's rows once per candidate, with the number of that fit as ``cell``."""
-    candidate_nos = F.explode(F.sequence(F.lit(0), F.lit(n_candidates - 1)))
-    tagged = reduce(DataFrame.union, (rows.withColumn("cell", F.lit(no * n_candidates)) for no, rows in enumerate(tables)))
-    return tagged.withColumn("own", candidate_nos).withColumn("cell", F.col("cell") + F.col("own")).drop("own")
+    tagged = reduce(DataFrame.union, (rows.withColumn("cell", F.lit(number)) for number, rows in enumerate(tables)))
+    first = F.col("cell") * n_candidates
+    return tagged.withColumn("cell", F.explode(F.sequence(first, first + n_candidates - 1)))

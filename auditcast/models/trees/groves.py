@@ -175,7 +175,8 @@ class ForestModel(Model):
             for first in roots[::TREES_PER_SHUFFLE]:
                 with scratch_space(rows.sparkSession):
                     shares = grove.shares(rows, self.binning, roots[first : first + TREES_PER_SHUFFLE], cuts)
-                    totals = materialize((shares if totals is None else shares.union(totals)).groupBy("row_id").agg(sums))
+                    so_far = shares if totals is None else shares.union(totals)
+                    totals = materialize(so_far.groupBy("row_id").agg(sums))
         return rows.join(totals, "row_id")
 
 

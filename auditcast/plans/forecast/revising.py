@@ -21,7 +21,8 @@ def merge_series_revisions(spark: SparkSession, data_dir: str, output_dir: str |
     stored = StoredSeries(Outputs(spark, output_dir), read_table(spark, data_dir, "series_points"))
     stored.apply_revisions(read_table(spark, data_dir, "series_revisions"))
     outcome = F.when(F.col("revision_id").isNull(), "kept").when(F.col("original"), "updated").otherwise("inserted")
-    return stored.cells.read().dropna(subset="reading").select(*CELL, "reading", "revision_id", outcome.alias("outcome"))
+    remaining = stored.cells.read().dropna(subset="reading")
+    return remaining.select(*CELL, "reading", "revision_id", outcome.alias("outcome"))
 
 
 def refresh_var_forecasts(

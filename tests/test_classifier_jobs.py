@@ -51,7 +51,8 @@ def valid_predictions(experiment, numeric_data, indicator_data):
 
     def train_and_predict(name):
         classifier, options = classifiers.CLASSIFIERS[name]
-        trained = experiment.train(with_few_jobs(classifier), prepared.get(options) or experiment.training_data(options))
+        data = prepared.get(options) or experiment.training_data(options)
+        trained = experiment.train(with_few_jobs(classifier), data)
         return to_pandas(trained.apply(experiment.cohort("valid")))
 
     return run_all(train_and_predict, reversed(classifiers.CLASSIFIERS))

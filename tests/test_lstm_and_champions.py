@@ -40,7 +40,8 @@ def test_a_network_per_panel(spark, request, tables):
 
 
 def test_a_very_wide_panel_is_one_network(spark, tmp_path):
-    folder = write_tables(tmp_path, series_points=[(1, f"s{n}", yr, n + yr / 2) for n in range(4200) for yr in range(9)])
+    points = [(1, f"s{n}", yr, n + yr / 2) for n in range(4200) for yr in range(9)]
+    folder = write_tables(tmp_path, series_points=points)
     series = histories(read_table(spark, folder, "series_points"))
     fits = lstm.fit_panels(series, WindowShape(), RecurrentNetwork(units=8, decoder=True))
     rows = lstm.one_step_errors(lstm.series_of_panels(fits), WindowShape()).collect()

@@ -52,8 +52,8 @@ def test_a_shuffled_lookup_scatters_hot_and_null_keys(spark, monkeypatch, shuffl
 
 
 def test_every_key_of_a_wide_vocabulary_has_its_own_slot(spark):
-    measures = dict.fromkeys(("quant", "val", "price"), F.lit(1.0))
-    reports = spark.range(300_000).withColumns({"row_id": F.col("id"), "prod": F.col("id") % 3, "label": F.lit(0), **measures})
+    measures = dict.fromkeys(("quant", "val", "price"), F.lit(1.0)) | {"label": F.lit(0)}
+    reports = spark.range(300_000).withColumns({"row_id": F.col("id"), "prod": F.col("id") % 3, **measures})
     model = FeatureModel.fit(reports, FeatureOptions(one_hot=True))
     slots = model.examples(reports).select(F.explode("slots")).distinct()
     assert slots.count() == 300_003 and model.n_slots == 300_005

@@ -136,8 +136,11 @@ def test_boosting_across_partitions_gives_the_same_trees(indicator_data, monkeyp
 def test_by_default_every_pass_sums_all_rows_over_several_tasks(numeric_data, monkeypatch):
     total, rows_by_task = SpreadCells.total, []
 
+    def rows_of_task(block):
+        return np.bincount([TaskContext.get().partitionId()], [block.weight.sum()], 99)
+
     def count_rows_first(self, *question):
-        rows_by_task.append(total(self, lambda b: np.bincount([TaskContext.get().partitionId()], [b.weight.sum()], 99), 0))
+        rows_by_task.append(total(self, rows_of_task, 0))
         return total(self, *question)
 
     monkeypatch.setattr(SpreadCells, "total", count_rows_first)
