@@ -69,7 +69,7 @@ class BytePairModel:
         self._merges = [(ids[left], ids[right], ids[left + right]) for left, right in merges]
         self._ranks = {left * self._n_ids + right: rank for rank, (left, right, _) in enumerate(self._merges)}
 
-        spelled = {number: bytes(map(byte_of.get, token)) for token, number in ids.items() if token not in self._special}
+        spelled = {ids[token]: bytes(map(byte_of.get, token)) for token in ids.keys() - self._special.keys()}
         spelled |= {number: token.encode() for token, number in self._special.items()}
         self._spellings = pa.array([spelled.get(number, b"") for number in range(self._n_ids + 1)])
         longest_first = "|".join(map(regex.escape, sorted(self._special, key=len, reverse=True)))

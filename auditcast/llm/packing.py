@@ -84,7 +84,8 @@ def assemble_sequences(packed: DataFrame, id_column: str = "doc_id") -> DataFram
     in_order = F.sort_array(F.collect_list(F.struct("offset", F.col(id_column).alias("id"), "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     layout = F.col("pieces.id").alias("documents"), F.col("pieces.offset").alias("offsets")
-    return packed.groupBy("sequence_id").agg(in_order.alias("pieces")).select("sequence_id", joined.alias("ids"), *layout)
+    sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
+    return sequences.select("sequence_id", joined.alias("ids"), *layout)
 
 
 def _number_by_length(pieces: DataFrame, counts: dict[int, int], key: list[Column]) -> DataFrame:

@@ -124,7 +124,12 @@ FINDERS = (
         is_base=True,
     ),
     Finder(
-        "ip", DIGIT, r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _has_byte_parts, "address|client|host|ip|server", is_base=True
+        "ip",
+        DIGIT,
+        r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+        _has_byte_parts,
+        "address|client|host|ip|server",
+        is_base=True,
     ),
     Finder(
         "card",

@@ -117,8 +117,8 @@ def keep_good(docs: DataFrame, model: QualityModel, min_score: float = 0.3, text
 def measure(texts: pa.Array) -> np.ndarray:
     """A row of ``MEASURES`` for each text, none of which goes by its language or length. Zeros if it has no words."""
     words = Words.of(texts)
-    lengths = to_vector(pc.utf8_length(words.vocabulary))[words.codes]
-    parts = zip(texts.cast(pa.binary()).to_pylist(), words.by_text(words.codes.astype(np.uint64)), words.by_text(lengths))
+    codes, lengths = words.codes.astype(np.uint64), to_vector(pc.utf8_length(words.vocabulary))[words.codes]
+    parts = zip(texts.cast(pa.binary()).to_pylist(), words.by_text(codes), words.by_text(lengths))
     return np.array([_measure_text(*own) for own in parts]).reshape(len(texts), len(MEASURES))
 
 

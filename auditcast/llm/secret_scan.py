@@ -15,7 +15,7 @@ from auditcast.llm import char_network
 from auditcast.llm.char_network import Snippet
 from auditcast.llm.frames import bounded_sample, store
 from auditcast.llm.logistic import fit_logistic
-from auditcast.llm.secret_candidates import find_candidates
+from auditcast.llm.secret_candidates import Candidate, find_candidates
 from auditcast.llm.secret_examples import made_up_findings
 from auditcast.llm.spans import redact
 from auditcast.llm.texts import map_texts
@@ -58,10 +58,12 @@ class SecretModel:
     def _scan(self, texts: pa.Array) -> list[list[tuple]]:
         found = find_candidates(texts)
         scores = iter(self.scores([candidate.snippet for own in found for candidate in own]).tolist())
-        return [
-            [(it.kind, it.start, it.end, it.base, score) for it, score in zip(own, scores) if it.base or score >= self.threshold]
-            for own in found
-        ]
+
+        def reported(candidates: list[Candidate]) -> list[tuple]:
+            scored = zip(candidates, scores)
+            return [(*candidate[:4], score) for candidate, score in scored if candidate.base or score >= self.threshold]
+
+        return list(map(reported, found))
 
 
 def bootstrap_findings(docs: DataFrame, n_made_up: int = 8000, text_column: str = "text", seed: int = 0) -> DataFrame:
@@ -143,7 +145,8 @@ def _count_margins(findings: DataFrame, weights: np.ndarray) -> np.ndarray:
     def score(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         snippets = list(map(Snippet, *(batch[name].to_pylist() for name in Snippet._fields)))
         margins = np.clip(char_network.margins(weights, snippets), -MAX_MARGIN, MAX_MARGIN)
-        yield pa.record_batch({"margin": np.floor(margins * BINS_PER_UNIT) / BINS_PER_UNIT, "label": batch["is_secret"]})
+        rounded = np.floor(margins * BINS_PER_UNIT) / BINS_PER_UNIT
+        yield pa.record_batch({"margin": rounded, "label": batch["is_secret"]})
 
     counted = flat_map_batches(findings, score, "margin double, label boolean").groupBy("margin", "label").count()
     return np.array(sorted(counted.collect()), float).reshape(-1, 3).T

@@ -20,7 +20,7 @@ def chain_problem():
 
 def path_chances(scores, transitions) -> dict[tuple, float]:
     paths = list(product(range(3), repeat=len(scores)))
-    totals = [scores[range(len(path)), path].sum() + sum(transitions[step] for step in pairwise(path)) for path in paths]
+    totals = [scores[range(len(path)), path].sum() + sum(map(transitions.item, pairwise(path))) for path in paths]
     return dict(zip(paths, np.exp(totals) / np.exp(totals).sum()))
 
 

@@ -24,13 +24,14 @@ LAYOUTS = {
     f"<aside>{CHATTER}</aside><section id=comments><article>{CHATTER * 9}</article></section></main><footer>© Us",
     "named boxes": f'<div class="cookie-notice">{CHATTER}</div><div class="page has-sidebar"><div class=post>{BODY}'
     f"<div class=adSlot>Buy now, pay later.</div></div><div id=sidebar>{CHATTER * 3}</div></div>",
-    "unnamed boxes": f"<div class=a><ul>{MENU}</ul></div><div class=b>Buy now, pay later.</div><div class=c>{BODY}</div>"
-    f"<div class=d><div>{CHATTER * 4}</div></div><div class=e><p>All rights reserved.</div>",
+    "unnamed boxes": f"<div class=a><ul>{MENU}</ul></div><div class=b>Buy now, pay later.</div>"
+    f"<div class=c>{BODY}</div><div class=d><div>{CHATTER * 4}</div></div><div class=e><p>All rights reserved.</div>",
     "table": f"<table><tr><td class=l><ul>{MENU}</ul><td class=r>{BODY}</table>",
-    "wrapped in a form": f"<form><nav>Menu</nav><div>{BODY}</div><label>Name <input></label><button>Send</button></form>",
+    "in a form": f"<form><nav>Menu</nav><div>{BODY}</div><label>Name <input></label><button>Send</button></form>",
     "article header": f"<article><header>{BODY.replace('</h1>', '</h1></header>')}<footer>Tags</footer></article>",
     "links in the article": f"<article>{BODY}<ul class=more>{MENU}</ul><form>{CHATTER}</form></article>",
 }
+SOUP = [*re.findall("<[^>]*>", "".join(LAYOUTS.values())), *'<>&"= x', "<!--", "<![", "<svg/>", "<script>"]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -48,7 +49,7 @@ def test_ratios_alone_decide_where_nothing_is_marked():
     ("page", "text"),
     [
         ("<p>a &amp;lt; b&nbsp;&#233;&#x1F600;  \n c</p>", "a &lt; b é😀 c"),
-        ("<p>un<b>bro</b>ken <a href=x>link</a>, text<br>next<p><b>open<p>again", "unbroken link, text\nnext\nopen\nagain"),
+        ("<p>un<b>bro</b>ken <a href=x>link</a>.<br>next<p><b>open<p>again", "unbroken link.\nnext\nopen\nagain"),
         ("<p>seen <span hidden>not</span><i style='display: none'>this</i>1 < 2</div></p>", "seen 1 < 2"),
         ("<p>kept<noscript><p>enable scripts</p></noscript></p>", "kept"),
         ("\ufeffbare text", "bare text"),
@@ -62,7 +63,7 @@ def test_markup_references_and_white_space(page, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*re.findall("<[^>]*>", "".join(LAYOUTS.values())), *"<>&\"= x", "<!--", "<![", "<svg/>"])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_lines(parts):
     assert all(line == " ".join(line.split()) != "" for line in extract("".join(parts)).splitlines())
 

@@ -79,7 +79,8 @@ def test_the_job_needs_hardly_more_sequences_than_its_tokens_fill(spark, medium_
 
 def test_a_hot_length_and_repeated_pieces_are_placed_whatever_their_order(spark, many_partitions):
     length = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 2999 % 20 + 1).alias("length")
-    pieces = with_clashes(spark.range(3000).select((F.col("id") % 2999).alias("doc_id"), length, F.lit(0).alias("offset")))
+    doc_id = (F.col("id") % 2999).alias("doc_id")
+    pieces = with_clashes(spark.range(3000).select(doc_id, length, F.lit(0).alias("offset")))
     one, other = (
         to_pandas(packing.pack(rows, 20, key=("doc_id",)), "sequence_id", "offset")
         for rows in (pieces, pieces.orderBy(F.desc("doc_id")))
