@@ -18,7 +18,7 @@ from auditcast.runtime import ship_package
 
 # A signature holds the table's number above its sign bits.
 MAX_BITS = 48
-BUCKETS_PER_VECTOR = 16
+BUCKETS_PER_VECTOR = 256
 
 
 def near_duplicate_vectors(
