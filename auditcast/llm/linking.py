@@ -27,7 +27,7 @@ from auditcast.runtime import ship_package, spread_by
 Verifier = Callable[[pa.ListArray, pa.ListArray, np.ndarray], np.ndarray]
 
 # Blocks grow with the square root of their group, which weighs copying against uneven tasks, up to these bounds.
-SMALLEST_SPLIT = 64
+SMALLEST_SPLIT = 32
 BLOCK_NODES = 1024
 BLOCK_VALUES = 1 << 20
 ANCHORS_PER_STEP = 512
