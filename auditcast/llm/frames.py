@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditcast.functions.draws import random_uniform
 from auditcast.operators import joins
-from auditcast.runtime import stage
+from auditcast.operators.batches import freeze_imports, to_vector
+from auditcast.runtime import ship_package, spread_by, stage
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Covers a number, a pair of numbers or a 128-bit digest, which is all that lookup tables hold.
 FIELD_BYTES = 24
+GROUPS_PER_BATCH = 128
 
 
 def store(frame: DataFrame) -> DataFrame:
@@ -64,6 +70,31 @@ def bounded_sample(rows: DataFrame, limit: int, population: Column | int, *key:
     return rows.where(expected_rank < 2 * limit).orderBy(expected_rank).limit(limit)
 
 
+def map_groups(rows: DataFrame, key: Sequence[str], compute: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Replace the rows of each ``key``, which is whole numbers, by ``compute(rows)``. The caller bounds their size.
+
+    Groups are cut out of sorted batches. ``applyInArrow`` opens a stream for each, which costs more than the work
+    when most have two or three rows.
+    """
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            keys = np.column_stack([to_vector(batch[name]) for name in key])
+            changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            for start, end in pairwise([0, *changes.tolist(), len(keys)]):
+                yield keys[start].tolist(), batch[start:end]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        freeze_imports()
+        groups = ([part for _, part in parts] for _, parts in groupby(runs(batches), itemgetter(0)))
+        results = (compute(pa.Table.from_batches(parts)) for parts in groups)
+        while some := list(islice(results, GROUPS_PER_BATCH)):
+            yield from pa.concat_tables(some).combine_chunks().to_batches()
+
+    ship_package(rows.sparkSession)
+    return spread_by(rows, *key).sortWithinPartitions(*key).mapInArrow(run, schema)
+
+
 def columns_of(rows: DataFrame) -> list[Column]:
     """All columns by name, whatever characters the names hold."""
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]

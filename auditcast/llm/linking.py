@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditcast.llm.components import connected_components
-from auditcast.llm.frames import look_up, store
+from auditcast.llm.frames import look_up, map_groups, store
 from auditcast.operators.batches import to_vector
-from auditcast.runtime import ship_package, spread_by
 
 # Takes the contents of two lists of nodes and a matrix of the pairs to examine, and returns those that link.
 Verifier = Callable[[pa.ListArray, pa.ListArray, np.ndarray], np.ndarray]
@@ -31,6 +31,8 @@ SMALLEST_SPLIT = 32
 BLOCK_NODES = 1024
 BLOCK_VALUES = 1 << 20
 ANCHORS_PER_STEP = 512
+TILE = ("anchor", "first", "second")
+FOUND = "node long, n_links long, root long"
 
 
 def distinct_nodes(profiles: DataFrame) -> DataFrame:
@@ -47,9 +49,7 @@ def link_nodes(nodes: DataFrame, postings: DataFrame, verify: Verifier) -> DataF
     with every true partner. The most crowded ones are, which is what keeps boilerplate from forming groups.
     """
     members = store(nodes.select("node", "weight", "content").join(_anchors(postings), "node"))
-    ship_package(nodes.sparkSession)
-    tiles = spread_by(_tile_visits(members), "anchor", "first", "second").groupBy("anchor", "first", "second")
-    found = store(tiles.applyInArrow(lambda tile: _examine(tile, verify), "node long, n_links long, root long"))
+    found = store(map_groups(_tile_visits(members), TILE, partial(_examine, verify), FOUND))
     n_links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     return n_links.join(connected_components(found, "node", "root"), "node")
 
@@ -92,9 +92,9 @@ def _tile_visits(members: DataFrame) -> DataFrame:
     return paired.select(*visits.columns, "block", *tile)
 
 
-def _examine(tile: pa.Table, verify: Verifier) -> pa.Table:
+def _examine(verify: Verifier, tile: pa.Table) -> pa.Table:
     nodes, weights, blocks = (to_vector(tile[name]) for name in ("node", "weight", "block"))
-    anchor, first, second = (tile[name][0].as_py() for name in ("anchor", "first", "second"))
+    anchor, first, second = (tile[name][0].as_py() for name in TILE)
     left, right = np.flatnonzero(blocks == first), np.flatnonzero(blocks == second)
     pairs = ~_meet_earlier(tile["anchors"].combine_chunks(), anchor, left, right)
     if first == second:

@@ -1,10 +1,11 @@
 from random import Random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from auditcast.llm import linking
 from auditcast.llm.components import connected_components
-from auditcast.llm.frames import SHUFFLE_CLEANUP, bounded_sample, one_row_per_id, store
+from auditcast.llm.frames import SHUFFLE_CLEANUP, bounded_sample, map_groups, one_row_per_id, store
 from auditcast.runtime import small_frame
 from tests.llm.support import classes_by_brute_force, documents
 
@@ -28,6 +29,15 @@ def test_a_hot_group_is_cut_into_tiles_of_bounded_size(spark, monkeypatch):
     assert len(sizes) == 55 and max(sizes) < 270
 
 
+def test_groups_stay_whole_across_the_borders_of_batches(spark):
+    def summarise(group):
+        return pa.table({"low": [min(group["id"].to_pylist())], "n_rows": [len(group)]})
+
+    rows = spark.range(26_000).withColumns({"a": F.least("id", F.lit(1000)), "b": F.col("id") % 2})
+    found = dict(map_groups(rows, ["a", "b"], summarise, "low long, n_rows long").collect())
+    assert found == dict.fromkeys(range(1000), 1) | {1000: 12_500, 1001: 12_500}
+
+
 def test_one_row_of_each_id_is_chosen_whatever_the_order(spark):
     rows = [(1, "a"), (1, "b"), (1, None), (2, "c"), (2, "c"), (None, "d")]
     chosen = [sorted(one_row_per_id(documents(spark, order), "doc_id").collect()) for order in (rows, rows[::-1])]
