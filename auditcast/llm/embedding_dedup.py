@@ -19,6 +19,8 @@ from auditcast.runtime import ship_package
 # A signature holds the table's number above its sign bits.
 MAX_BITS = 48
 BUCKETS_PER_VECTOR = 256
+# Far above the rounding error of a cosine, so that no link is inferred that computing it would refuse.
+ROUNDING_MARGIN = 1e-10
 
 
 def near_duplicate_vectors(
@@ -60,7 +62,8 @@ def near_duplicate_vectors(
     postings = signed.select("node", "space", F.explode("signatures").alias("signature")).select(
         "node", F.lit(0).alias("band"), F.struct("space", "signature").alias("bucket"), F.lit(0).alias("spare")
     )
-    links = link_nodes(nodes, postings, partial(_close_pairs, min_cosine))
+    at_half_angle = math.cos(math.acos(min_cosine) / 2) + ROUNDING_MARGIN
+    links = link_nodes(nodes, postings, partial(_close_pairs, min_cosine), partial(_close_pairs, at_half_angle))
     return with_components(profiles.drop("space"), distinct, links).withColumnRenamed("id", id_column)
 
 

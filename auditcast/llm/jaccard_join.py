@@ -31,12 +31,14 @@ def similar_documents(
     shingle_words: int = 5,
     id_column: str = "doc_id",
     text_column: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """Link all documents whose sets of shingles have a Jaccard similarity of at least ``min_similarity``.
 
     Returns per id ``n_shingles``, ``n_links`` (the other documents linked directly), ``component_id`` (the smallest
     id reachable by links) and ``kept`` (it is that id). Words lie between ASCII white space, with A-Z lowered, and
-    shingles are compared by 64-bit hashes. Sketches prune well from a similarity of about 0.65.
+    shingles are compared by 64-bit hashes. Sketches prune well from a similarity of about 0.65. Without
+    ``count_links`` there is no ``n_links``, and the same components take fewer comparisons in crowds of near copies.
 
     A text with fewer than ``shingle_words`` words is one shingle. A null text or one without words has none and
     links with nothing. Rows without an id are left out, rows that share one count once, and other columns are
@@ -59,8 +61,10 @@ def similar_documents(
     nodes = store(chosen.select("node", "weight", sketched.alias("set")).select("node", "weight", "set.*"))
     bands = nodes.select("node", F.inline("bands"))
     postings = bands.select("node", "band", "spare", F.explode("keys").alias("bucket"))
-    links = link_nodes(nodes, postings, partial(_verify, sketcher))
-    return with_components(profiles.drop("bands"), distinct, links).withColumnRenamed("id", id_column)
+    closeness = sketcher.threshold.halfway() if count_links else sketcher.threshold
+    links = link_nodes(nodes, postings, partial(_verify, sketcher), closeness.verify)
+    classes = with_components(profiles.drop("bands"), distinct, links)
+    return (classes if count_links else classes.drop("n_links")).withColumnRenamed("id", id_column)
 
 
 def drop_near_duplicates(
@@ -72,7 +76,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, one row of the smallest id in each component of :func:`similar_documents`."""
     unique = one_row_per_id(docs, id_column)
-    classes = similar_documents(unique, min_similarity, shingle_words, id_column, text_column)
+    classes = similar_documents(unique, min_similarity, shingle_words, id_column, text_column, count_links=False)
     kept = join_by_id(unique, classes.where(~F.col("kept")).select(id_column), id_column, "anti")
     return kept.select(*columns_of(docs))
 

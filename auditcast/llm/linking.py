@@ -3,9 +3,11 @@
 1. Exact copies collapse into one *node*, named by their smallest id and weighted by their number.
 2. Each node lists the buckets that it hashes to. Buckets with the same smallest node, their *anchor*, merge into
    one group, so near copies that share hundreds of buckets travel to only a few groups.
-3. A large group is cut into blocks, and each pair of blocks is a *tile* that one task verifies in bounded memory.
-   A pair of nodes is examined only in the group of the smallest anchor that both have.
-4. A tile returns one row per linked node: its number of links there, and the smallest node that it reaches there.
+3. In a crowded group, the nodes close to one pivot form a *core*. They link with each other by the triangle
+   inequality, so a crowd of near copies takes one comparison per node and not one per pair.
+4. A large group is cut into blocks, and each pair of blocks is a *tile* that one task verifies in bounded memory.
+   A pair of nodes is examined only in the group of the smallest anchor that both have, and never within a core.
+5. A tile returns one row per linked node: its number of links there, and the smallest node that it reaches there.
 """
 
 from __future__ import annotations
@@ -16,11 +18,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditcast.llm.components import connected_components
-from auditcast.llm.frames import look_up, map_groups, store
+from auditcast.llm.frames import join_by_id, look_up, map_groups, store
 from auditcast.operators.batches import to_vector
 
 # Takes the contents of two lists of nodes and a matrix of the pairs to examine, and returns those that link.
@@ -31,6 +33,8 @@ SMALLEST_SPLIT = 32
 BLOCK_NODES = 1024
 BLOCK_VALUES = 1 << 20
 ANCHORS_PER_STEP = 512
+# Up to this size, examining a group's pairs is cheaper than finding its core. The links are the same either way.
+CROWD_NODES = 256
 TILE = ("anchor", "first", "second")
 FOUND = "node long, n_links long, root long"
 
@@ -41,15 +45,25 @@ def distinct_nodes(profiles: DataFrame) -> DataFrame:
     return store(copies.agg(F.min("id").alias("node"), F.count("*").alias("weight")))
 
 
-def link_nodes(nodes: DataFrame, postings: DataFrame, verify: Verifier) -> DataFrame:
-    """Verify all pairs of nodes that share a bucket; return ``node, n_links, component_id`` for the linked ones.
+def link_nodes(nodes: DataFrame, postings: DataFrame, verify: Verifier, is_close: Verifier) -> DataFrame:
+    """Find the links among nodes that share a bucket; return ``node, n_links, component_id`` for the linked ones.
 
     ``nodes`` has ``node``, ``weight`` and an array ``content``. ``postings`` has ``node``, ``band``, ``bucket`` and
     ``spare``: so many of the node's buckets in that band may be passed over, because it shares more than that
     with every true partner. The most crowded ones are, which is what keeps boilerplate from forming groups.
+
+    ``is_close`` accepts half the distance that ``verify`` does. If it is ``verify`` itself, cores are larger and
+    components still exact, but ``n_links`` is only an upper bound.
     """
     members = store(nodes.select("node", "weight", "content").join(_anchors(postings), "node"))
-    found = store(map_groups(_tile_visits(members), TILE, partial(_examine, verify), FOUND))
+    examine, crowds = partial(_examine, verify), _crowds(members)
+    if crowds.isEmpty():
+        found = map_groups(_tile_visits(members.withColumn("core", F.lit(None).cast("long"))), TILE, examine, FOUND)
+    else:
+        cores = _cores(members, crowds, is_close)
+        marked = join_by_id(members, cores.drop("weight"), "node", "left")
+        found = map_groups(_tile_visits(marked), TILE, examine, FOUND).unionByName(_links_within(cores))
+    found = store(found)
     n_links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     return n_links.join(connected_components(found, "node", "root"), "node")
 
@@ -79,19 +93,88 @@ def _anchors(postings: DataFrame) -> DataFrame:
     return chosen.groupBy("node").agg(F.collect_set("col").alias("anchors"))
 
 
+def _crowds(members: DataFrame) -> DataFrame:
+    """The ``anchor`` of each crowded group, and its pivot as ``core``."""
+    groups = members.select("node", F.explode("anchors").alias("anchor")).groupBy("anchor")
+    sized = groups.agg(_drawn("node").alias("core"), F.count("*").alias("n_rows"))
+    return store(sized.where(F.col("n_rows") > CROWD_NODES))
+
+
+def _drawn(node: str) -> Column:
+    """A random node of a group, so seldom an outlier, and mostly the same in groups that largely overlap."""
+    return F.min_by(node, F.xxhash64(node))
+
+
+def _cores(members: DataFrame, crowds: DataFrame, is_close: Verifier) -> DataFrame:
+    """``node, weight, core`` for the members of crowds that are close to the one pivot that they are compared with."""
+    visits = look_up(members.select("node", F.explode("anchors").alias("anchor")), crowds, "anchor", ["node"])
+    chosen = visits.where(F.col("core").isNotNull()).groupBy("node").agg(_drawn("core").alias("core"))
+    contents = members.drop("anchors")
+    candidates = join_by_id(contents, chosen, "node")
+    n_blocks = _n_blocks(F.count("*"), F.sum(F.size("content")), F.lit(BLOCK_NODES))
+    sizes = store(candidates.groupBy("core").agg(F.count("*").alias("n_rows"), n_blocks.alias("n_blocks")))
+
+    dealt = look_up(candidates, sizes, "core", ["node"]).withColumn("block", F.pmod(F.hash("node"), "n_blocks"))
+    pivots = join_by_id(contents, sizes.select(F.col("core").alias("node"), "core", "n_blocks"), "node")
+    copied = pivots.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    blocks = dealt.withColumn("is_pivot", F.lit(False)).unionByName(copied.withColumn("is_pivot", F.lit(True)))
+    keep_close = partial(_close_to_pivot, is_close)
+    return store(map_groups(blocks, ("core", "block"), keep_close, "node long, weight long, core long"))
+
+
+def _close_to_pivot(is_close: Verifier, block: pa.Table) -> pa.Table:
+    is_pivot, contents = to_vector(block["is_pivot"]), block["content"].combine_chunks()
+    pairs = np.ones((1, len(block) - 1), bool)
+    if pairs.any():
+        pairs = is_close(contents.filter(is_pivot), contents.filter(~is_pivot), pairs)
+    return block.select(["node", "weight", "core"]).take(np.flatnonzero(~is_pivot)[pairs[0]])
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    totals = store(cores.groupBy("core").agg(F.sum("weight").alias("total"), F.count("*").alias("n_rows")))
+    n_links = (F.col("total") - F.col("weight")).alias("n_links")
+    return look_up(cores, totals, "core", ["node"]).select("node", n_links, F.col("core").alias("root"))
+
+
 def _tile_visits(members: DataFrame) -> DataFrame:
-    """One copy of each member for every tile, ``anchor, first, second``, that its ``block`` is part of."""
+    """One copy of each member for every tile, ``anchor, first, second``, that its ``block`` is part of.
+
+    The largest core of a group fills inner blocks of its own, which meet only the outer blocks.
+    """
     visits = members.withColumn("anchor", F.explode("anchors"))
-    block_nodes = F.least(F.sqrt(SMALLEST_SPLIT * F.count("*")), F.lit(BLOCK_NODES))
-    n_blocks = F.ceil(F.greatest(F.count("*") / block_nodes, F.sum(F.size("content")) / BLOCK_VALUES))
-    groups = store(visits.groupBy("anchor").agg(F.count("*").alias("n_rows"), n_blocks.cast("int").alias("n_blocks")))
-    sized = look_up(visits, groups.where(F.col("n_rows") > 1), "anchor", ["node"]).where(F.col("n_blocks").isNotNull())
-    dealt = sized.withColumn("block", F.pmod(F.hash("node", "anchor"), "n_blocks"))
-    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    sized = look_up(visits, _layouts(visits), "anchor", ["node"]).where(F.col("n_outer").isNotNull())
+    is_inner, lot = F.col("core") == F.col("inner_core"), F.hash("node", "anchor")
+    n_outer, n_inner = F.col("n_outer"), F.col("n_inner")
+    block = F.when(is_inner, n_outer + F.pmod(lot, n_inner)).otherwise(F.pmod(lot, n_outer))
+    n_met = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
+    paired = sized.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
     tile = F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")
     return paired.select(*visits.columns, "block", *tile)
 
 
+def _layouts(visits: DataFrame) -> DataFrame:
+    """For each group with a pair to examine: its largest core, and its numbers of inner and outer blocks."""
+    amounts = F.count("*").alias("n_rows"), F.sum(F.size("content")).alias("n_values")
+    parts = visits.groupBy("anchor", "core").agg(*amounts)
+    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("n_rows", "n_values", "core"))).alias("inner")
+    groups = parts.groupBy("anchor").agg(largest, *(F.sum(name).alias(name) for name in ("n_rows", "n_values")))
+    n_rows, n_values = F.col("n_rows"), F.col("n_values")
+    inner_rows, inner_values = F.zeroifnull("inner.n_rows"), F.zeroifnull("inner.n_values")
+    block_nodes = F.least(F.sqrt(SMALLEST_SPLIT * n_rows), F.lit(BLOCK_NODES))
+    layouts = groups.where(n_rows > F.greatest(inner_rows, F.lit(1))).select(
+        "anchor",
+        "n_rows",
+        F.col("inner.core").alias("inner_core"),
+        _n_blocks(inner_rows, inner_values, block_nodes).alias("n_inner"),
+        _n_blocks(n_rows - inner_rows, n_values - inner_values, block_nodes).alias("n_outer"),
+    )
+    return store(layouts)
+
+
+def _n_blocks(n_rows: Column, n_values: Column, block_nodes: Column) -> Column:
+    return F.ceil(F.greatest(n_rows / block_nodes, n_values / BLOCK_VALUES)).cast("int")
+
+
 def _examine(verify: Verifier, tile: pa.Table) -> pa.Table:
     nodes, weights, blocks = (to_vector(tile[name]) for name in ("node", "weight", "block"))
     anchor, first, second = (tile[name][0].as_py() for name in TILE)
@@ -99,6 +182,9 @@ def _examine(verify: Verifier, tile: pa.Table) -> pa.Table:
     pairs = ~_meet_earlier(tile["anchors"].combine_chunks(), anchor, left, right)
     if first == second:
         pairs &= left[:, None] < right
+    if tile["core"].null_count < len(tile):
+        has_core, cores = to_vector(tile["core"].is_valid()), to_vector(tile["core"].fill_null(0))
+        pairs &= ~(np.outer(has_core[left], has_core[right]) & np.equal.outer(cores[left], cores[right]))
     if pairs.any():
         contents = tile["content"].combine_chunks()
         pairs = verify(contents.take(left), contents.take(right), pairs)

@@ -7,7 +7,6 @@ follow them characterise what a document says. Fingerprints are compared by the
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -119,7 +118,7 @@ def matching_documents(
     distinct = distinct_nodes(prints)
     contents = prints.withColumnsRenamed({"id": "node", "signatures": "content"})
     nodes = join_by_id(contents, distinct.select("node", "weight"), "node")
-    links = link_nodes(nodes, _postings(nodes, min_likeness), partial(_verify, threshold))
+    links = link_nodes(nodes, _postings(nodes, min_likeness), threshold.verify, threshold.halfway().verify)
     classes = with_components(prints.select("id", "n_signatures", "digest"), distinct, links)
     return classes.withColumnRenamed("id", id_column)
 
@@ -134,14 +133,6 @@ def _postings(nodes: DataFrame, min_likeness: float) -> DataFrame:
     return listed.select("node", "band", "spare", F.xxhash64("band", "signature").alias("bucket"))
 
 
-def _verify(
-    threshold: token_sets.JaccardThreshold, left: pa.ListArray, right: pa.ListArray, pairs: np.ndarray
-) -> np.ndarray:
-    one, other = token_sets.from_column(left), token_sets.from_column(right)
-    plausible = pairs & threshold.sizes_agree(token_sets.sizes_of(one), token_sets.sizes_of(other))
-    return threshold.similar_pairs(one, other, plausible)
-
-
 def _number_repeats(chains: np.ndarray) -> np.ndarray:
     """Turn a sorted multiset into a set with the same Jaccard similarities."""
     repeat_no = np.arange(len(chains)) - np.searchsorted(chains, chains)

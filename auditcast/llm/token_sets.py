@@ -40,10 +40,15 @@ class JaccardThreshold:
     Sets are partitioned by size: band b holds the sizes up to ``2 ** b`` that no lower band holds.
     """
 
-    def __init__(self, similarity: float):
+    def __init__(self, similarity: float | Fraction):
         if not 0 < similarity <= 1:
             raise ValueError("The similarity must be in (0, 1]")
-        self._shared, self._whole = Fraction(similarity).limit_denominator(1_000_000).as_integer_ratio()
+        exact = similarity if isinstance(similarity, Fraction) else Fraction(similarity).limit_denominator(1_000_000)
+        self._shared, self._whole = exact.as_integer_ratio()
+
+    def halfway(self) -> JaccardThreshold:
+        """The threshold at half the Jaccard distance. Two sets that reach it with a third reach this one together."""
+        return JaccardThreshold(Fraction(self._shared + self._whole, 2 * self._whole))
 
     def bands(self, size: int) -> range:
         """A set's own band and those of its larger partners. A pair meets in the band of its larger set."""
@@ -66,6 +71,11 @@ class JaccardThreshold:
         """For each left and right size, whether sets of these sizes can be similar at all."""
         return np.minimum.outer(left, right) >= self.min_overlap(np.maximum.outer(left, right))
 
+    def verify(self, left: pa.ListArray, right: pa.ListArray, pairs: np.ndarray) -> np.ndarray:
+        """:meth:`similar_pairs` for two columns of sets, without counting where their sizes already decide."""
+        one, other = from_column(left), from_column(right)
+        return self.similar_pairs(one, other, pairs & self.sizes_agree(sizes_of(one), sizes_of(other)))
+
     def similar_pairs(self, left: list[np.ndarray], right: list[np.ndarray], pairs: np.ndarray) -> np.ndarray:
         """Of the marked ``pairs`` of left and right sets, those that reach the threshold, by counting tokens."""
         similar = np.zeros_like(pairs)

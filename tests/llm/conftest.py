@@ -12,8 +12,9 @@ def empty_corpus(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(monkeypatch):
-    """Lowers the size bounds, so that a few rows need salted lookups and groups cut into many tiles."""
+    """Lowers the size bounds, so that a few rows need salted lookups, cores, and groups cut into many tiles."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEYS", 2)
     monkeypatch.setattr(linking, "BLOCK_NODES", 16)
     monkeypatch.setattr(linking, "BLOCK_VALUES", 2000)
+    monkeypatch.setattr(linking, "CROWD_NODES", 12)

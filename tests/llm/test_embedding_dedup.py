@@ -24,6 +24,7 @@ def test_links_equal_brute_force_with_a_hot_group_and_odd_vectors(spark, as_if_h
     centres = random.normal(size=(30, 24))
     which = [0] * 70 + list(range(30)) * 3
     vectors = [((centres[n] + random.normal(0, 0.14, 24)).tolist(), int(random.random() < 0.2)) for n in which]
+    vectors += [((centres[0] + random.normal(0, 0.05, 24)).tolist(), 0) for _ in range(80)]
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     vectors += [vectors[0]] * 5 + [(vector, 0) for vector in odd * 2] + [(vectors[1][0], None)] * 2
     vectors += [([size, size], 0) for size in (1.0, 1e300, 1e-300, -1.0)]

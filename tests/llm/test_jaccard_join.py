@@ -47,6 +47,16 @@ def test_links_equal_brute_force_with_hot_groups_boilerplate_and_odd_rows(spark,
     assert_equals_brute_force(similar_documents(docs), dict(enumerate(texts)))
 
 
+def test_a_loose_crowd_has_exact_components_without_link_counts(spark):
+    random = Random(2)
+    original = random_words(random, 130)
+    texts = [" ".join(with_edits(random, original, random.randint(1, 7))) for _ in range(600)]
+    expected = classes_by_brute_force(dict(enumerate(map(shingles, texts))), are_similar)
+    found = similar_documents(documents(spark, texts), count_links=False)
+    assert "n_links" not in found.columns and len({component for _, component in expected.values()}) > 50
+    assert dict(found.select("doc_id", "component_id").collect()) == {key: own[1] for key, own in expected.items()}
+
+
 def test_the_job_equals_brute_force(spark, small_dir):
     docs = load(small_dir, "documents")
     assert_equals_brute_force(jobs.document_duplicates(spark, small_dir), dict(zip(docs.doc_id, docs.text)))

@@ -1,11 +1,13 @@
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from auditcast.llm import linking
 from auditcast.llm.components import connected_components
 from auditcast.llm.frames import SHUFFLE_CLEANUP, bounded_sample, map_groups, one_row_per_id, store
+from auditcast.llm.token_sets import JaccardThreshold
 from auditcast.runtime import small_frame
 from tests.llm.support import classes_by_brute_force, documents
 
@@ -24,11 +26,41 @@ def test_components_of_a_shuffled_path_a_star_and_random_edges(spark):
 def test_a_hot_group_is_cut_into_tiles_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_NODES", 100)
     members = spark.range(1000).select(F.col("id").alias("node"), F.array("id").alias("content"))
-    visits = linking._tile_visits(members.withColumn("anchors", F.array(F.lit(0))))
+    visits = linking._tile_visits(members.withColumns({"anchors": F.array(F.lit(0)), "core": F.lit(None).cast("long")}))
     sizes = [row["count"] for row in visits.groupBy("anchor", "first", "second").count().collect()]
     assert len(sizes) == 55 and max(sizes) < 270
 
 
+def test_a_core_meets_only_the_rest_of_its_group(spark):
+    node = F.col("id")
+    anchors = F.when(node < 20, F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(20)))
+    columns = {"node": node, "content": F.array(node), "anchors": anchors, "core": F.when(node >= 20, 77)}
+    visits = linking._tile_visits(spark.range(50_020).withColumns(columns).drop("id"))
+    counts = {(row.anchor, row.core): row["count"] for row in visits.groupBy("anchor", "core").count().collect()}
+    # The one outer block meets itself and 49 inner blocks.
+    assert counts == {(0, 77): 50_000, (0, None): 20 * (1 + 49)}
+
+
+def test_overlapping_cores_keep_link_counts_exact(spark, as_if_huge):
+    def within(distance):
+        return lambda left, right, pairs: pairs & (abs(np.subtract.outer(left.flatten(), right.flatten())) <= distance)
+
+    random = Random(0)
+    places = {node: random.choice([0, 100, 112]) + random.randrange(16) for node in range(-30, 120)}
+    rows = [(node, 2, [at]) for node, at in places.items()]
+    nodes = small_frame(spark, rows, "node long, weight long, content array<long>")
+    buckets = [(node, 0, 2 * ((at + 10 * shift) // 20) + shift, 0) for node, at in places.items() for shift in (0, 1)]
+    postings = small_frame(spark, buckets, "node long, band int, bucket long, spare int")
+    expected = classes_by_brute_force(places, lambda one, other: abs(one - other) <= 10)
+    found = linking.link_nodes(nodes, postings, within(10), within(5)).collect()
+    assert {row.node: (row.n_links / 2, row.component_id) for row in found} == expected
+
+
+def test_halfway_thresholds_are_exact():
+    assert JaccardThreshold(0.75).halfway().min_overlap(800) == 700
+    assert JaccardThreshold(0.999998).halfway().halfway().min_overlap(2_000_000) == 1_999_999
+
+
 def test_groups_stay_whole_across_the_borders_of_batches(spark):
     def summarise(group):
         return pa.table({"low": [min(group["id"].to_pylist())], "n_rows": [len(group)]})
