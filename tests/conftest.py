@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark import RDD
 
 from auditcast.models.experiment import Experiment
 from auditcast.operators.features import FeatureOptions
@@ -61,6 +62,14 @@ def outputs(spark, tmp_path):
     return Outputs(spark, str(tmp_path / "outputs"))
 
 
+@pytest.fixture
+def collected(monkeypatch):
+    """What each RDD job has returned to the driver."""
+    collect, results = RDD.collect, []
+    monkeypatch.setattr(RDD, "collect", lambda rdd: results.append(found := collect(rdd)) or found)
+    return results
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keeps small shuffles in all their partitions, so that tests cross partition borders."""

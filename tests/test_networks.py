@@ -88,6 +88,14 @@ def test_partial_sums_add_up_through_several_levels(spark, monkeypatch):
     assert packed.totals(lambda ids, factor, _: [ids.sum() * factor], [2, 3, 4]) == [[9900], [30], None]
 
 
+@pytest.mark.parametrize("exact", [False, True])
+def test_the_driver_gets_one_sum_however_many_blocks_there_are(spark, collected, exact):
+    packed = Blocks.pack([materialize(spark.range(100, numPartitions=20))] * 2, lambda rows: rows["id"].to_numpy())
+    totals = packed.totals(lambda ids, factor, _: [np.full(10_000, ids.sum() * factor)], [1, 2], 80_000, exact)
+    assert [set(total) for (total,) in totals] == [{4950}, {9900}]
+    assert list(map(len, collected)) == [2]
+
+
 def test_the_perceptron_stops_early_and_restores_its_best_epoch(indicator_data):
     model = Perceptron(n_layers=3, units=32, learning_rate=0.01, patience=2).fit(indicator_data)
     history, scored = to_pandas(model.history(), "epoch"), to_pandas(model.score(indicator_data.held_out))
