@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
+from auditcast.models import blocks
 from auditcast.models.experiment import Experiment
 from auditcast.models.trees import cells, forest, groves, histograms, symmetric
 from auditcast.models.trees.binning import Binning, sampled_cells, training_cells
@@ -213,3 +214,14 @@ def test_cuts_of_a_shared_forest_equal_forests_grown_alone(numeric_data):
         for number, candidate in enumerate(wave):
             alone = held_out_scores(candidate.fit(numeric_data), numeric_data)
             assert np.allclose(np.sort(shared.score[shared.candidate_no == number]), np.sort(alone))
+
+
+@pytest.mark.parametrize("entries_per_group", [histograms.MAX_HISTOGRAM_ENTRIES, 100])
+def test_only_the_chosen_splits_of_many_blocks_are_collected(numeric_data, monkeypatch, collected, entries_per_group):
+    monkeypatch.setattr(blocks, "FEW_BLOCKS", 1)
+    monkeypatch.setattr(histograms, "MAX_HISTOGRAM_ENTRIES", entries_per_group)
+    booster = DepthwiseBoosting(n_rounds=2, max_depth=3, max_bins=BINS)
+    model = booster.fit(numeric_data)
+    whole = Problem(model.table)
+    assert np.array_equal(model.ensemble.probabilities(whole.bins), whole.probabilities(booster))
+    assert all(len(verdict.gain) < 16 for verdicts in collected for verdict in verdicts)
