@@ -1,5 +1,6 @@
 """The tree learners against plain, slow versions of themselves, and their distributed paths against each other."""
 
+from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
@@ -13,6 +14,7 @@ from auditcast.models.trees.binning import Binning, sampled_cells, training_cell
 from auditcast.models.trees.boosters import AdaBoost, DepthwiseBoosting, LeafwiseBoosting
 from auditcast.models.trees.cells import BlockCells, CellBlock, SpreadCells
 from auditcast.models.trees.forest import RandomForest
+from auditcast.models.trees.growth import Tree
 from auditcast.models.trees.symmetric import SymmetricBoosting
 from auditcast.runtime import small_frame
 from auditcast.sources.tables import SCHEMAS
@@ -225,3 +227,20 @@ def test_only_the_chosen_splits_of_many_blocks_are_collected(numeric_data, monke
     whole = Problem(model.table)
     assert np.array_equal(model.ensemble.probabilities(whole.bins), whole.probabilities(booster))
     assert all(len(verdict.gain) < 16 for verdicts in collected for verdict in verdicts)
+
+
+def test_a_tree_is_applied_once_however_many_passes_follow(spark, numeric_data):
+    n_predicted = spark.sparkContext.accumulator(0)
+
+    class CountedTree(Tree):
+        def predict(self, binning, bins):
+            n_predicted.add(bins.shape[1])
+            return Tree.predict(self, binning, bins)
+
+    table = numeric_data.view(training_cells, BINS)
+    with closing(SpreadCells(table, numeric_data.n_rows)) as spread:
+        for n_trees in range(4):
+            for _ in range(6):
+                assert spread.total(lambda block: block.weight @ block.margin, 8) == n_trees * numeric_data.n_rows
+            spread.add(CountedTree(np.zeros(1, int), np.zeros(1, int), np.ones(1)))
+    assert n_predicted.value == 3 * table.cells.count()
