@@ -1,9 +1,11 @@
+import pickle
 from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
+from auditcast.models import linear
 from auditcast.models.experiment import Experiment
 from auditcast.models.logistic import LogisticRegression
 from auditcast.models.mllib import FromEstimator
@@ -116,3 +118,14 @@ def test_any_mllib_classifier_can_be_plugged_in(numeric_data):
     model = FromEstimator(GBTClassifier(maxIter=2, maxDepth=3, seed=0)).fit(numeric_data)
     scored = to_pandas(model.score(numeric_data.held_out))
     assert pairwise_auc(scored.label, scored.score) > 0.75
+
+
+def test_wide_fits_take_the_same_steps_without_collecting_a_gradient(indicator_data, monkeypatch, collected):
+    objectives = [linear.Objective(1.0, None, True, 1e-6, 5), linear.Objective(4.0, None, False, 1e-6, 2)]
+    (expected,) = linear.fit_together([indicator_data], objectives, linear.logistic_loss)[0].groups
+    collected.clear()
+    monkeypatch.setattr(linear, "MAX_DRIVER_WEIGHTS", indicator_data.n_slots)
+    (sliced,) = linear.fit_together([indicator_data], objectives, linear.logistic_loss)[0].groups
+    assert sliced.weights == pytest.approx(expected.weights, abs=1e-9)
+    assert sliced.intercepts == pytest.approx(expected.intercepts, abs=1e-9)
+    assert max(len(pickle.dumps(of_pass)) for of_pass in collected[:-1]) < expected.weights.nbytes / 2
