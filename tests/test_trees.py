@@ -9,7 +9,7 @@ from pyspark import TaskContext
 
 from auditcast.models import blocks
 from auditcast.models.experiment import Experiment
-from auditcast.models.trees import cells, forest, groves, histograms, symmetric
+from auditcast.models.trees import boosters, cells, forest, groves, histograms, symmetric
 from auditcast.models.trees.binning import Binning, sampled_cells, training_cells
 from auditcast.models.trees.boosters import AdaBoost, DepthwiseBoosting, LeafwiseBoosting
 from auditcast.models.trees.cells import BlockCells, CellBlock, SpreadCells
@@ -244,3 +244,19 @@ def test_a_tree_is_applied_once_however_many_passes_follow(spark, numeric_data):
                 assert spread.total(lambda block: block.weight @ block.margin, 8) == n_trees * numeric_data.n_rows
             spread.add(CountedTree(np.zeros(1, int), np.zeros(1, int), np.ones(1)))
     assert n_predicted.value == 3 * table.cells.count()
+
+
+@pytest.mark.parametrize("finishing_cells", [cells.FINISHING_CELLS, 0])
+def test_the_last_few_cells_finish_their_tree_in_one_pass(numeric_data, monkeypatch, collected, finishing_cells):
+    def weigh_a_quarter(block):
+        weight = block.weight * (block.bins[0] % 4 == 0)
+        return np.array([weight * block.label, weight])
+
+    monkeypatch.setattr(blocks, "FEW_BLOCKS", 1)
+    monkeypatch.setattr(cells, "FINISHING_CELLS", finishing_cells)
+    table, question = numeric_data.view(training_cells, BINS), (weigh_a_quarter, histograms.Criterion(), 5)
+    with closing(SpreadCells(table, numeric_data.n_rows)) as spread:
+        grown = boosters._grow(spread, *question)
+    expected = boosters._grow(BlockCells(table.binning, table.cells.toArrow()), *question)
+    np.testing.assert_equal([*grown.tree, grown.sums], [*expected.tree, expected.sums])
+    assert len(collected) == (1 if finishing_cells else 5)
