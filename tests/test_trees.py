@@ -260,3 +260,22 @@ def test_the_last_few_cells_finish_their_tree_in_one_pass(numeric_data, monkeypa
     expected = boosters._grow(BlockCells(table.binning, table.cells.toArrow()), *question)
     np.testing.assert_equal([*grown.tree, grown.sums], [*expected.tree, expected.sums])
     assert len(collected) == (1 if finishing_cells else 5)
+
+
+def test_a_large_forest_is_scored_without_collecting_its_subtrees(numeric_data, monkeypatch):
+    def scores(cuts):
+        return np.stack(to_pandas(model.score_cuts(numeric_data.held_out, cuts), "row_id").score)
+
+    monkeypatch.setattr(blocks, "FEW_BLOCKS", 1)
+    monkeypatch.setattr(forest, "SUBTREE_ROWS", 700)
+    monkeypatch.setattr(forest, "ROW_TREES_PER_GROVE", 2 * numeric_data.n_rows)
+    model = RandomForest(n_trees=3).fit(numeric_data)
+    cuts = [groves.Cut(3), groves.Cut(1), groves.Cut(1, 1), groves.Cut(3, 7)]
+    from_the_driver = scores(cuts)
+    monkeypatch.setattr(groves, "COLLECTED_BYTES", 0)
+    monkeypatch.setattr(groves, "CRATE_BYTES", model.groves[0].n_bytes // 2)
+    monkeypatch.delattr(groves.Grove, "graft")
+    assert np.allclose(scores(cuts), from_the_driver)
+    monkeypatch.setattr(groves, "GROVE_BYTES_PER_SCAN", 1)
+    assert np.allclose(scores(cuts[:2]), from_the_driver[:, :2])
+    assert model.score(numeric_data.held_out.limit(0)).count() == 0
