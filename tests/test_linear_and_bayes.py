@@ -129,3 +129,17 @@ def test_wide_fits_take_the_same_steps_without_collecting_a_gradient(indicator_d
     assert sliced.weights == pytest.approx(expected.weights, abs=1e-9)
     assert sliced.intercepts == pytest.approx(expected.intercepts, abs=1e-9)
     assert max(len(pickle.dumps(of_pass)) for of_pass in collected[:-1]) < expected.weights.nbytes / 2
+
+
+def test_kernel_distances_look_up_only_the_slots_shared_with_a_landmark(monkeypatch):
+    looked_up, scatter = [], linear.scatter
+
+    class Watched(np.ndarray):
+        def __getitem__(self, places):
+            looked_up.extend(places)
+            return np.asarray(self)[places]
+
+    monkeypatch.setattr(linear, "scatter", lambda *arguments: scatter(*arguments).view(Watched))
+    rows = linear.Examples(np.arange(4.0)[:, None], np.arange(4)[:, None], np.ones((4, 1)), np.zeros(4))
+    assert linear._distances_to(rows[:1])(rows).ravel().tolist() == [0, 3, 6, 11]
+    assert looked_up == [0]
