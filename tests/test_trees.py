@@ -226,7 +226,8 @@ def test_only_the_chosen_splits_of_many_blocks_are_collected(numeric_data, monke
     model = booster.fit(numeric_data)
     whole = Problem(model.table)
     assert np.array_equal(model.ensemble.probabilities(whole.bins), whole.probabilities(booster))
-    assert all(len(verdict.gain) < 16 for verdicts in collected for verdict in verdicts)
+    plans = [found if isinstance(found, list) else [found] for of_pass in collected for found in of_pass]
+    assert plans and all(len(splits.gain) < 16 for plan in plans for splits in plan)
 
 
 def test_a_tree_is_applied_once_however_many_passes_follow(spark, numeric_data):
