@@ -1,3 +1,4 @@
+import pickle
 from dataclasses import replace
 from itertools import count
 
@@ -5,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from auditcast.models import blocks
+from auditcast.models import blocks, perceptron, sliced_adam
 from auditcast.models.blocks import Blocks, Examples
 from auditcast.models.descent import EarlyStopping, adam_state, adam_step, initial_weights, split_weights
 from auditcast.models.feedforward import Layer, Network, Trainer
@@ -126,3 +127,19 @@ def test_the_autoencoder_reconstructs_every_report(spark, medium_dir):
     assert np.abs(outputs).max() <= 1 and np.allclose(found.mse, ((inputs - outputs) ** 2).mean(axis=1))
     assert len(np.unique(np.hstack([inputs, outputs]), axis=0)) == len(np.unique(inputs, axis=0)) < len(inputs)
     assert found.mse[labelled].mean() < 0.8
+
+
+def test_a_wide_perceptron_learns_the_same_without_collecting_its_epochs(indicator_data, monkeypatch, collected):
+    settings = Perceptron(n_layers=3, units=16, learning_rate=0.01, max_epochs=3)
+    monkeypatch.setattr(EarlyStopping, "observe", lambda *_, turns=count(): next(turns) % 3 < 2)
+    expected = settings.fit(indicator_data)
+    collected.clear()
+    monkeypatch.setattr(perceptron, "MAX_DRIVER_STATE_BYTES", 0)
+    monkeypatch.setattr(sliced_adam, "SLICE_BYTES", expected.weights.nbytes)
+    sliced = settings.fit(indicator_data)
+    assert max(len(pickle.dumps(of_epoch)) for of_epoch in collected[:-1]) < 200
+    assert np.array_equal(sliced.weights, expected.weights)
+    assert sliced.history().collect() == expected.history().collect()
+
+    unchecked = replace(indicator_data, held_out=indicator_data.held_out.where(F.lit(False)))
+    assert to_pandas(replace(settings, max_epochs=1).fit(unchecked).history()).auc_valid.isna().all()
