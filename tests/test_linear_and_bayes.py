@@ -1,4 +1,5 @@
 import pickle
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -143,3 +144,18 @@ def test_kernel_distances_look_up_only_the_slots_shared_with_a_landmark(monkeypa
     rows = linear.Examples(np.arange(4.0)[:, None], np.arange(4)[:, None], np.ones((4, 1)), np.zeros(4))
     assert linear._distances_to(rows[:1])(rows).ravel().tolist() == [0, 3, 6, 11]
     assert looked_up == [0]
+
+
+def test_wide_trials_share_their_passes_and_collect_no_weights(indicator_data, monkeypatch, collected):
+    def scores(data, trials):
+        scored = to_pandas(LogisticRegression.held_out_scores([data], trials), "candidate_no", "label", "score")
+        return scored[["split_no", "candidate_no", "label", "score", "weight"]].to_numpy()
+
+    first = [LogisticRegression(max_iter=1), LogisticRegression(max_iter=2), LogisticRegression(c=4.0, max_iter=3)]
+    later, data = [LogisticRegression(max_iter=4), LogisticRegression(4.0, 1e-6, 1, False)], replace(indicator_data)
+    expected = [scores(indicator_data, trials) for trials in (first, later)]
+    monkeypatch.setattr(linear, "MAX_DRIVER_WEIGHTS", 0)
+    monkeypatch.delattr(linear.SlicedGradients, "weights")
+    assert np.allclose(scores(data, first), expected[0]) and np.allclose(scores(data, later), expected[1])
+    collected.clear()
+    assert len(scores(data, [LogisticRegression(max_iter=3)])) == data.held_out.count() and not collected
