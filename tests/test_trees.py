@@ -280,3 +280,11 @@ def test_a_large_forest_is_scored_without_collecting_its_subtrees(numeric_data,
     monkeypatch.setattr(groves, "GROVE_BYTES_PER_SCAN", 1)
     assert np.allclose(scores(cuts[:2]), from_the_driver[:, :2])
     assert model.score(numeric_data.held_out.limit(0)).count() == 0
+
+
+def test_later_waves_of_a_search_collect_no_grove_again(numeric_data, monkeypatch):
+    data, graft, grafted = replace(numeric_data), groves.Grove.graft, []
+    monkeypatch.setattr(groves.Grove, "graft", lambda grove: grafted.append(grove.crowns.n_trees) or graft(grove))
+    for n_trees in (3, 2, 4):
+        assert RandomForest.held_out_scores([data], [RandomForest(n_trees)]).count() == data.held_out.count()
+    assert grafted == [3, 1]
