@@ -159,3 +159,15 @@ def test_wide_trials_share_their_passes_and_collect_no_weights(indicator_data, m
     assert np.allclose(scores(data, first), expected[0]) and np.allclose(scores(data, later), expected[1])
     collected.clear()
     assert len(scores(data, [LogisticRegression(max_iter=3)])) == data.held_out.count() and not collected
+
+
+def test_a_sliced_pass_sorts_no_slots(monkeypatch):
+    random = np.random.default_rng(0)
+    slots, labels, weights = np.arange(80).reshape(20, 4) % 7, np.arange(20) % 2, random.normal(size=(7, 2))
+    shard = linear.Examples(random.normal(size=(20, 3)), slots, random.random((20, 4)), labels)
+    models = linear.LinearModels(shard, [linear.Separators(None, [0, 1], random.normal(size=(3, 2)), np.ones(2))])
+    (expected,) = linear._with_slot_weights(models, weights).derivatives(linear.logistic_loss, shard)
+    with monkeypatch.context() as patched:
+        patched.delattr(np, "unique")
+        found = linear._sliced_derivatives(models, linear.logistic_loss, shard, weights)
+    assert np.allclose(np.vstack(found), expected.values)
