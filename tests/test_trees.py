@@ -288,3 +288,13 @@ def test_later_waves_of_a_search_collect_no_grove_again(numeric_data, monkeypatc
     for n_trees in (3, 2, 4):
         assert RandomForest.held_out_scores([data], [RandomForest(n_trees)]).count() == data.held_out.count()
     assert grafted == [3, 1]
+
+
+def test_more_groves_take_no_more_passes(numeric_data, monkeypatch, collected):
+    monkeypatch.setattr(forest, "SUBTREE_ROWS", 1500)
+    as_one = RandomForest(n_trees=3).fit(numeric_data)
+    n_passes = len(collected)
+    monkeypatch.setattr(forest, "ROW_TREES_PER_GROVE", numeric_data.n_rows)
+    as_three = RandomForest(n_trees=3).fit(numeric_data)
+    assert len(as_three.groves) == 3 and len(collected) == 2 * n_passes > 0
+    assert np.allclose(held_out_scores(as_three, numeric_data), held_out_scores(as_one, numeric_data))
