@@ -117,3 +117,11 @@ def test_a_column_that_nobody_has_stays_null(spark):
     rows = [(1, "a", "p", None, 1.0), (2, "b", "p", float("nan"), None)]
     cleaned = clean(small_frame(spark, rows, REPORT_COLUMNS)).select("quant", "val").collect()
     assert cleaned == [(None, 1.0), (None, 1.0)]
+
+
+def test_the_tree_is_cut_a_whole_level_at_a_time(monkeypatch):
+    cut, calls = KdTree._cut, []
+    monkeypatch.setattr(KdTree, "_cut", lambda *arguments: calls.append(1) or cut(*arguments))
+    points = np.random.default_rng(0).normal(size=(1024, 4)) * (np.arange(4) > 0)
+    assert list(zip(*KdTree(points, 1, 3, 4).nearest(points[:20] * 3)[:3])) == brute_force(points[:20] * 3, points, 3)
+    assert len(calls) == 9
