@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Transformer, classification
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
@@ -25,19 +25,6 @@ class FromEstimator(Classifier):
         return TransformerModel(self.estimator.fit(data.view(_training_vectors)), data.n_slots)
 
 
-@dataclass(frozen=True)
-class DecisionTree(Classifier):
-    """One unpruned tree, grown by Gini impurity."""
-
-    max_depth: int = 30
-    max_bins: int = 256
-    seed: int = 0
-
-    def fit(self, data: TrainingData) -> TransformerModel:
-        tree = classification.DecisionTreeClassifier(maxDepth=self.max_depth, maxBins=self.max_bins, seed=self.seed)
-        return FromEstimator(tree).fit(data)
-
-
 @dataclass(frozen=True)
 class TransformerModel(Model):
     """A fitted ``pyspark.ml`` classifier."""

@@ -6,15 +6,18 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark import TaskContext
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from auditcast.models import blocks
 from auditcast.models.experiment import Experiment
+from auditcast.models.mllib import FromEstimator
 from auditcast.models.trees import boosters, cells, forest, groves, histograms, symmetric
 from auditcast.models.trees.binning import Binning, sampled_cells, training_cells
 from auditcast.models.trees.boosters import AdaBoost, DepthwiseBoosting, LeafwiseBoosting
 from auditcast.models.trees.cells import BlockCells, CellBlock, SpreadCells
 from auditcast.models.trees.forest import RandomForest
 from auditcast.models.trees.growth import Tree
+from auditcast.models.trees.single import DecisionTree
 from auditcast.models.trees.symmetric import SymmetricBoosting
 from auditcast.runtime import small_frame
 from auditcast.sources.tables import SCHEMAS
@@ -298,3 +301,12 @@ def test_more_groves_take_no_more_passes(numeric_data, monkeypatch, collected):
     as_three = RandomForest(n_trees=3).fit(numeric_data)
     assert len(as_three.groves) == 3 and len(collected) == 2 * n_passes > 0
     assert np.allclose(held_out_scores(as_three, numeric_data), held_out_scores(as_one, numeric_data))
+
+
+@pytest.mark.parametrize(("max_depth", "max_bins"), [(30, 256), (9, BINS)])
+def test_a_single_tree_is_finished_in_tasks_and_equals_mllibs(numeric_data, monkeypatch, max_depth, max_bins):
+    expected = FromEstimator(DecisionTreeClassifier(maxDepth=max_depth, maxBins=max_bins)).fit(numeric_data)
+    monkeypatch.setattr(forest, "SUBTREE_ROWS", 1500)
+    model = DecisionTree(max_depth, max_bins).fit(numeric_data)
+    assert 1 < len(model.groves[0].crowns.trees.left) < expected.transformer.numNodes / 4
+    assert np.array_equal(held_out_scores(model, numeric_data), held_out_scores(expected, numeric_data))
