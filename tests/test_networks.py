@@ -143,3 +143,14 @@ def test_a_wide_perceptron_learns_the_same_without_collecting_its_epochs(indicat
 
     unchecked = replace(indicator_data, held_out=indicator_data.held_out.where(F.lit(False)))
     assert to_pandas(replace(settings, max_epochs=1).fit(unchecked).history()).auc_valid.isna().all()
+
+
+def test_adam_updates_a_large_state_in_short_runs_with_the_same_result(monkeypatch):
+    weights, gradient = np.random.default_rng(0).standard_normal((2, 300_007), np.float32)
+    whole, piecewise, lengths, sqrt = adam_state(weights), adam_state(weights), [], np.sqrt
+    for state, own in zip(np.array_split(piecewise, 100, axis=1), np.array_split(gradient.copy(), 100)):
+        adam_step(state, own, 1, 0.01)
+    monkeypatch.setattr(np, "sqrt", lambda values, out: lengths.append(len(values)) or sqrt(values, out=out))
+    adam_step(whole, gradient, 1, 0.01)
+    assert np.array_equal(whole, piecewise)
+    assert sum(lengths) == len(weights) and max(lengths) < 50_000
