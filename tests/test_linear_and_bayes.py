@@ -1,12 +1,13 @@
 import pickle
 from dataclasses import replace
+from functools import partial
 from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
-from auditcast.models import linear
+from auditcast.models import blocks, linear
 from auditcast.models.experiment import Experiment
 from auditcast.models.logistic import LogisticRegression
 from auditcast.models.mllib import FromEstimator
@@ -171,3 +172,19 @@ def test_a_sliced_pass_sorts_no_slots(monkeypatch):
         patched.delattr(np, "unique")
         found = linear._sliced_derivatives(models, linear.logistic_loss, shard, weights)
     assert np.allclose(np.vstack(found), expected.values)
+
+
+def test_gradients_of_several_shards_add_up_to_the_dense_one_without_sorting(monkeypatch):
+    random, loss = np.random.default_rng(0), partial(linear.hinge_loss, 0.1)
+    slots, labels, weights = 2 * random.integers(20, size=(9000, 4)), np.arange(9000) % 2, random.normal(size=(43, 4))
+    rows = linear.Examples(random.normal(size=(9000, 3)), slots, random.random((9000, 4)), labels)
+    models = linear.LinearModels(rows[:5], [linear.Separators(None, [0, 1, 2, 3], weights, np.ones(4))])
+    with monkeypatch.context() as patched:
+        patched.delattr(np, "unique")
+        (found,) = blocks._add(enumerate(models.derivatives(loss, shard) for shard in rows.chunks(4499)))
+
+    features, sign = np.hstack([rows.numbers, linear.scatter(rows.shares, slots, 40)]), 2 * labels[:, None] - 1
+    losses, slopes = loss(sign * (features @ weights + 1))
+    expected = np.vstack([losses.sum(axis=0), (sign * slopes).sum(axis=0), features.T @ (sign * slopes)])
+    assert found.rows.tolist() == [*range(5), *range(5, 45, 2)]
+    assert np.allclose(found.dense(45), expected)
