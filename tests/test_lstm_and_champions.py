@@ -123,3 +123,12 @@ def test_a_champion_whose_refit_fails_is_listed(spark, awkward_dir, outputs, mon
     omitted = to_pandas(outputs["omitted"].read())
     assert "arima" not in set(published.model) and "fit_failed" in set(omitted.reason)
     assert len(published) / 2 + len(omitted) == len(load(awkward_dir, "series_points").groupby(["panel_id", "series"]))
+
+
+@pytest.mark.parametrize(("decoder", "n_gates"), [(False, 8), (True, 13)])
+def test_a_first_step_evaluates_no_forget_gate(monkeypatch, decoder, n_gates):
+    network, random, sizes, tanh = RecurrentNetwork(4, decoder), np.random.default_rng(0), [], np.tanh
+    weights = [random.normal(size=shape) for shape in network.shapes(1, 2)]
+    monkeypatch.setattr(np, "tanh", lambda values, *out: sizes.append(values.size) or tanh(values, *out))
+    network.run(weights, random.normal(size=(3, 5, 1)), 2)
+    assert sum(sizes) == n_gates * 5 * network.units
