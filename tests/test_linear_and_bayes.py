@@ -188,3 +188,14 @@ def test_gradients_of_several_shards_add_up_to_the_dense_one_without_sorting(mon
     expected = np.vstack([losses.sum(axis=0), (sign * slopes).sum(axis=0), features.T @ (sign * slopes)])
     assert found.rows.tolist() == [*range(5), *range(5, 45, 2)]
     assert np.allclose(found.dense(45), expected)
+
+
+def test_collected_gradients_are_bounded_over_all_splits(numeric_data, indicator_data, monkeypatch):
+    splits = [indicator_data, numeric_data, replace(indicator_data)]
+    objectives = [linear.Objective(1.0, None, True, 1e-6, 2)]
+    expected, fit, held = linear.fit_together(splits, objectives, linear.logistic_loss), linear._fit_on_driver, []
+    monkeypatch.setattr(linear, "MAX_COLLECTED_WEIGHTS", indicator_data.n_slots)
+    monkeypatch.setattr(linear, "_fit_on_driver", lambda own, *others: held.extend(own) or fit(own, *others))
+    for found, wanted in zip(linear.fit_together(splits, objectives, linear.logistic_loss), expected, strict=True):
+        assert found.groups[0].weights == pytest.approx(wanted.groups[0].weights, abs=1e-9)
+    assert [data.n_slots for data in held] == [indicator_data.n_slots, 0]
