@@ -1,11 +1,17 @@
+import tracemalloc
+from dataclasses import replace
+from itertools import count
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from auditcast.models import arima, lstm
+from auditcast.models.descent import EarlyStopping, adam_state, adam_step, split_weights
 from auditcast.models.recurrent import RecurrentNetwork
 from auditcast.operators.series import WindowShape, histories
 from auditcast.plans.forecast import champions, forecasters, reshaping
+from auditcast.runtime import task_count
 from auditcast.sources.tables import read_table
 from tests.support import aligned_panels_of, assert_same_frames, errors_of, load, series_of, to_pandas, write_tables
 
@@ -132,3 +138,62 @@ def test_a_first_step_evaluates_no_forget_gate(monkeypatch, decoder, n_gates):
     monkeypatch.setattr(np, "tanh", lambda values, *out: sizes.append(values.size) or tanh(values, *out))
     network.run(weights, random.normal(size=(3, 5, 1)), 2)
     assert sum(sizes) == n_gates * 5 * network.units
+
+
+def random_windows(n_windows, n_series):
+    steps = np.random.default_rng(n_windows).standard_normal((5, n_windows, n_series), np.float32)
+    return steps[:3], steps[3:]
+
+
+def single_point_panels(spark, folder, per_task):
+    """Panels that are too short to train on, so many that the usual number of tasks would each get ``per_task``."""
+    return write_tables(folder, series_points=[(n, "A", 2000, 1.0) for n in range(per_task * task_count(spark, 4))])
+
+
+def largest_task(fits):
+    return fits.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@pytest.mark.parametrize(("decoder", "n_series"), [(False, 1), (True, 3)])
+@pytest.mark.parametrize("n_windows", [18, 65])
+def test_training_is_plain_adam_on_shuffled_batches(decoder, n_series, n_windows):
+    network = RecurrentNetwork(8, decoder, learning_rate=0.01)
+    (inputs, targets), validation = random_windows(n_windows, n_series), random_windows(6, n_series)
+    start = replace(network, max_epochs=0).train((inputs, targets), validation)
+    state = adam_state(np.concatenate([part.ravel() for part in start]))
+    gradient, shapes = np.empty_like(state[0]), network.shapes(n_series, 2)
+    weights, random = split_weights(state[0], shapes), np.random.default_rng(network.seed)
+    stopping, step_nos = EarlyStopping(network.patience), count(1)
+    for _ in range(network.max_epochs):
+        for batch in np.array_split(random.permutation(n_windows), -(-n_windows // network.batch_size)):
+            outputs, backward = network.run(weights, inputs[:, batch], 2)
+            backward((outputs - targets[:, batch]) * (2 / outputs.size), split_weights(gradient, shapes))
+            adam_step(state, gradient, next(step_nos), network.learning_rate)
+        stopping.observe(np.mean((network.run(weights, validation[0], 2)[0] - validation[1]) ** 2))
+        if stopping.is_due:
+            break
+    assert stopping.is_due and all(map(np.array_equal, network.train((inputs, targets), validation), weights))
+
+
+@pytest.mark.parametrize(("network", "n_series"), [(lstm.UNIVARIATE, 1), (lstm.MULTIVARIATE, 3)])
+def test_later_epochs_reuse_the_arrays_of_the_first(monkeypatch, network, n_series):
+    temporary_bytes = []
+
+    def observe(*_):
+        current, peak = tracemalloc.get_traced_memory()
+        temporary_bytes.append(peak - current)
+        tracemalloc.reset_peak()
+
+    monkeypatch.setattr(EarlyStopping, "observe", observe)
+    tracemalloc.start()
+    try:
+        replace(network, max_epochs=4).train(random_windows(32, n_series), random_windows(8, n_series))
+    finally:
+        tracemalloc.stop()
+    encoder_gates = np.empty((3, 32, 4 * network.units), np.float32)
+    assert max(temporary_bytes[1:]) < encoder_gates.nbytes / 2
+
+
+def test_many_panels_train_in_short_tasks(spark, tmp_path):
+    series = histories(read_table(spark, single_point_panels(spark, tmp_path, 150), "series_points"))
+    assert largest_task(lstm.fit_panels(series, WindowShape())) < 100
