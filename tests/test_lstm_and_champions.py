@@ -197,3 +197,12 @@ def test_later_epochs_reuse_the_arrays_of_the_first(monkeypatch, network, n_seri
 def test_many_panels_train_in_short_tasks(spark, tmp_path):
     series = histories(read_table(spark, single_point_panels(spark, tmp_path, 150), "series_points"))
     assert largest_task(lstm.fit_panels(series, WindowShape())) < 100
+
+
+@pytest.mark.parametrize("job", [forecasters.lstm_univariate_forecast])
+def test_many_series_train_in_short_tasks(spark, tmp_path, monkeypatch, job):
+    fit_series, plans = lstm.fit_series, []
+    monkeypatch.setattr(lstm, "fit_series", lambda *given: plans.append(fit_series(*given)) or plans[-1])
+    job(spark, single_point_panels(spark, tmp_path, 400))
+    (fits,) = plans
+    assert largest_task(fits) < 300
