@@ -6,12 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from auditcast import runtime
 from auditcast.models import arima, lstm
 from auditcast.models.descent import EarlyStopping, adam_state, adam_step, split_weights
 from auditcast.models.recurrent import RecurrentNetwork
 from auditcast.operators.series import WindowShape, histories
 from auditcast.plans.forecast import champions, forecasters, reshaping
-from auditcast.runtime import task_count
 from auditcast.sources.tables import read_table
 from tests.support import aligned_panels_of, assert_same_frames, errors_of, load, series_of, to_pandas, write_tables
 
@@ -145,9 +145,11 @@ def random_windows(n_windows, n_series):
     return steps[:3], steps[3:]
 
 
-def single_point_panels(spark, folder, per_task):
-    """Panels that are too short to train on, so many that the usual number of tasks would each get ``per_task``."""
-    return write_tables(folder, series_points=[(n, "A", 2000, 1.0) for n in range(per_task * task_count(spark, 4))])
+@pytest.fixture
+def many_panels_dir(spark, tmp_path, monkeypatch):
+    """600 panels that are too short to train on, for a session that one task would keep busy."""
+    monkeypatch.setattr(runtime, "task_count", lambda *_: 1)
+    return write_tables(tmp_path, series_points=[(n, "A", 2000, 1.0) for n in range(600)])
 
 
 def largest_task(fits):
@@ -194,15 +196,17 @@ def test_later_epochs_reuse_the_arrays_of_the_first(monkeypatch, network, n_seri
     assert max(temporary_bytes[1:]) < encoder_gates.nbytes / 2
 
 
-def test_many_panels_train_in_short_tasks(spark, tmp_path):
-    series = histories(read_table(spark, single_point_panels(spark, tmp_path, 150), "series_points"))
+def test_many_panels_train_in_short_tasks(spark, many_panels_dir):
+    series = histories(read_table(spark, many_panels_dir, "series_points"))
     assert largest_task(lstm.fit_panels(series, WindowShape())) < 100
 
 
-@pytest.mark.parametrize("job", [forecasters.lstm_univariate_forecast])
-def test_many_series_train_in_short_tasks(spark, tmp_path, monkeypatch, job):
+@pytest.mark.parametrize(
+    "job", [forecasters.lstm_univariate_forecast, champions.champion_forecast, champions.forecast_leaderboard]
+)
+def test_many_series_train_in_short_tasks(spark, many_panels_dir, monkeypatch, job):
     fit_series, plans = lstm.fit_series, []
     monkeypatch.setattr(lstm, "fit_series", lambda *given: plans.append(fit_series(*given)) or plans[-1])
-    job(spark, single_point_panels(spark, tmp_path, 400))
+    job(spark, many_panels_dir)
     (fits,) = plans
     assert largest_task(fits) < 300
